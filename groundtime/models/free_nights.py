@@ -1,7 +1,9 @@
 """The chance that an aircraft stays on the ground all night, from its own earlier nights."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,6 +13,13 @@ from groundtime.operators.fleet import known_aircraft
 from groundtime.sources.scratch import stage
 
 
+class Weights(NamedTuple):
+    """The log odds of a free night are the intercept plus each habit times its weight."""
+
+    intercept: float
+    per_habit: list[float]
+
+
 def examples(aircraft_days: DataFrame) -> DataFrame:
     """Each known aircraft-day with its outcome, `free_night`, and `habits` drawn from earlier dates alone.
 
@@ -28,20 +37,22 @@ def examples(aircraft_days: DataFrame) -> DataFrame:
     )
 
 
-def fit(training: DataFrame) -> LogisticRegressionModel | None:
-    """Weigh the habits of the `examples`; None unless both outcomes occur."""
+def fit(training: DataFrame) -> Weights:
+    """Weigh the habits of the `examples` by logistic regression.
+
+    Unless both outcomes occur there is nothing to learn, and the aircraft's past rate is used as it is.
+    """
     if training.select("free_night").distinct().count() < 2:
-        return None
+        return Weights(0.0, [1.0])
     labelled = training.select(array_to_vector("habits").alias("features"), F.expr("double(free_night) as label"))
-    return LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
+    return Weights(model.intercept, model.coefficients.toArray().tolist())
 
 
-def predict(model: LogisticRegressionModel | None, rows: DataFrame) -> DataFrame:
-    """Replace the habits of the `examples` by a `probability`. Without a model it is the aircraft's past rate."""
-    if model is None:
-        return rows.withColumn("probability", F.expr("1 / (1 + exp(-habits[0]))")).drop("habits")
-    scored = model.transform(rows.withColumn("features", array_to_vector("habits")))
-    return scored.select(*rows.drop("habits").columns, vector_to_array("probability")[1].alias("probability"))
+def predict(weights: Weights, rows: DataFrame) -> DataFrame:
+    """Replace the habits of the `examples` by the `probability` of a free night."""
+    terms = (F.col("habits")[index] * weight for index, weight in enumerate(weights.per_habit))
+    return rows.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(weights.intercept))))).drop("habits")
 
 
 def backtest(aircraft_days: DataFrame, days: DateRange, held_out_days: int = 28) -> DataFrame:

@@ -4,17 +4,27 @@ Every file has its own header. Headers are joined to the lines, so a file is nev
 task and a huge one is parsed by as many tasks as its size calls for.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions import csv_text
 from groundtime.operators.gates import GateError
 from groundtime.operators.skew import Lookup
 from groundtime.schema import REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES
+from groundtime.sources.scratch import stage
 
 _FILES_NAMED_IN_AN_ERROR = 20
 
 
+def number_lines(raw_lines: DataFrame) -> DataFrame:
+    """Turn `csv_files.read_raw_lines` into such a table. Each block of a file counts on from those before it."""
+    lines = stage(raw_lines)
+    blocks = lines.groupBy("source", "block").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("source").orderBy("block"))
+    shifts = Lookup(blocks.select("source", "block", (lines_so_far - F.col("last")).alias("shift")))
+    return shifts.join(lines, ["source", "block"]).selectExpr("source", "position + shift as line_no", "line_text")
+
+
 def header_gate(lines: DataFrame) -> DataFrame:
     """For each file, the business key columns that its header lacks. A missing or broken header has no columns."""
     names = F.coalesce("names", F.array())

@@ -43,10 +43,3 @@ def require_sound_key(flights: DataFrame) -> None:
     failed = [f"{check.check_name} = {check.failures}" for check in key_report(flights).where("not passed").collect()]
     if failed:
         raise GateError(f"The business key fails its checks: {', '.join(failed)}")
-
-
-def require_unique_key(flights: DataFrame) -> None:
-    """Raise GateError if a key occurs more than once."""
-    repeated = flights.groupBy(*FLIGHT_KEY).count().where("count > 1").count()
-    if repeated:
-        raise GateError(f"The business key fails its checks: repeated_keys = {repeated}")

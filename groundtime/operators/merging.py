@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundtime.functions.values import sums
 from groundtime.operators.gates import require_columns
 from groundtime.operators.mastering import master, tie_breaks, usable
 from groundtime.schema import FLIGHT_KEY, payload_columns, source_columns
@@ -64,12 +65,18 @@ def upsert(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def outcome_counts(merged: DataFrame) -> DataFrame:
-    """What a `merge` did to each flight date."""
-    return merged.groupBy("flight_date").agg(
-        F.expr("count_if(outcome != 'inserted') as rows_before"),
-        F.expr("count_if(outcome in ('changed', 'unchanged')) as replaced_rows"),
-        F.expr("count_if(outcome = 'changed') as changed_rows"),
-        F.expr("count_if(outcome = 'inserted') as inserted_rows"),
+    """What a `merge` did to each flight date, and how many keys the date now holds more than once."""
+    counts = {
+        "rows_before": "outcome != 'inserted'",
+        "replaced_rows": "outcome in ('changed', 'unchanged')",
+        "changed_rows": "outcome = 'changed'",
+        "inserted_rows": "outcome = 'inserted'",
+    }
+    return (
+        merged.groupBy(*FLIGHT_KEY)
+        .agg(*[F.expr(f"count_if({test}) as {name}") for name, test in counts.items()])
+        .groupBy("flight_date")
+        .agg(*sums(*counts), F.expr("count_if(rows_before + inserted_rows > 1) as repeated_keys"))
     )
 
 

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 class Merged(NamedTuple):
-    """The dates that a merge rewrote, and its counts for each. The counts can be read until the next merge."""
+    """The dates that a merge rewrote, and its counts for each."""
 
     dates: list[date]
     outcomes: DataFrame
@@ -35,9 +35,9 @@ def merge_batch(lake: Lake, feed: DataFrame, rule: merging.Rule = merging.feed_w
     require_columns(feed.columns, BUSINESS_KEY, "The feed")
     dates = calendar.flight_dates(mastering.usable(feed))
     staged = silver.stage_merge(lake, feed, dates, rule)
-    silver.publish_merge(lake, staged)
+    silver.publish_merge(lake, staged.rows)
     log.info("Silver: %d dates rewritten", len(dates))
-    return Merged(dates, merging.outcome_counts(staged))
+    return Merged(dates, staged.outcomes)
 
 
 def refresh_gold(lake: Lake, changed: Sequence[date]) -> list[date]:

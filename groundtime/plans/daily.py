@@ -55,9 +55,14 @@ class DailyJob:
             verdicts = feed_checks.run_verdicts(lake.deliveries.read_dates(runs), self.band, self.policy)
         else:
             verdicts = feed_checks.refuse_runs(feed, "MISSING_KEY_COLUMNS")
-        lake.verdicts.replace_dates(verdicts)
-        for refused in lake.verdicts.read_dates(runs).where("not accepted").collect():
-            log.warning("Run %s is refused: %s", refused.run_date, refused.reasons)
+        lake.verdicts.replace_dates(verdicts, runs)
+        for run_date, reasons in self.refusals(runs).items():
+            log.warning("Run %s is refused: %s", run_date, reasons)
+
+    def refusals(self, runs: Sequence[date]) -> dict[date, str]:
+        """Those of the runs that were refused, with the reasons."""
+        refused = self.lake.verdicts.read_dates(runs).where("not accepted").select("run_date", "reasons")
+        return dict(sorted(refused.collect()))
 
     def open_runs(self) -> list[date]:
         """The accepted runs that the ledger lacks, oldest first."""
@@ -75,8 +80,8 @@ class DailyJob:
         staged = silver.stage_merge(lake, feed, self._days_of(run_date), merging.latest_run_wins)
         # A second attempt may find its own changes already in Silver, so the first attempt's counts are kept.
         if not lake.outcomes.has_rows_on(run_date):
-            lake.outcomes.replace_dates(merging.outcome_counts(staged).withColumn("run_date", F.lit(run_date)))
-        silver.publish_merge(lake, staged)
+            lake.outcomes.replace_dates(staged.outcomes.withColumn("run_date", F.lit(run_date)), [run_date])
+        silver.publish_merge(lake, staged.rows)
 
     def finish(self, run_date: date) -> None:
         """Refresh Gold for a merged run, and enter the run's days in the ledger."""

@@ -7,15 +7,24 @@ that copy was cut short, in which case it is made again before anything else hap
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.operators import gates, merging
+from groundtime.operators import merging
+from groundtime.operators.gates import GateError
 from groundtime.sources import files
 from groundtime.sources.lake import Lake
 
 
+class StagedMerge(NamedTuple):
+    """The merged rows as they were written aside, and one row of counts for each of their dates."""
+
+    rows: DataFrame
+    outcomes: DataFrame
+
+
 def start_over(lake: Lake, flights: DataFrame) -> int:
     """Replace Silver with the mastered history and return its row count.
 
@@ -30,8 +39,8 @@ def start_over(lake: Lake, flights: DataFrame) -> int:
     return rows
 
 
-def stage_merge(lake: Lake, feed: DataFrame, dates: Sequence[date], rule: merging.Rule) -> DataFrame:
-    """Write aside what the feed's `dates` will hold after the merge, and return those rows with their outcomes.
+def stage_merge(lake: Lake, feed: DataFrame, dates: Sequence[date], rule: merging.Rule) -> StagedMerge:
+    """Write aside what the feed's `dates` will hold after the merge.
 
     Raises GateError if a key would repeat. The key includes the date and no other date changes,
     so checking these rows shows that the key stays unique across all of Silver.
@@ -41,9 +50,12 @@ def stage_merge(lake: Lake, feed: DataFrame, dates: Sequence[date], rule: mergin
     files.require(lake.spark, [lake.silver.path])
     merged = merging.merge(lake.silver.read_dates(dates), feed, rule)
     lake.pending_merge.replace(merged)
-    staged = lake.pending_merge.read(merged.schema)
-    gates.require_unique_key(staged)
-    return staged
+    rows = lake.pending_merge.read(merged.schema)
+    per_date = merging.outcome_counts(rows).toArrow()
+    repeated_keys = sum(per_date["repeated_keys"].to_pylist())
+    if repeated_keys:
+        raise GateError(f"The merge would leave {repeated_keys} repeated keys in Silver")
+    return StagedMerge(rows, lake.spark.createDataFrame(per_date.drop_columns("repeated_keys")))
 
 
 def publish_merge(lake: Lake, staged: DataFrame) -> None:

@@ -3,3 +3,22 @@
 The folder holds the delivered tables named in `sources.inputs`, and is never written to. A query
 that tries out a job does so in a temporary lake and returns what the job stored there.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from groundtime.queries import deliveries, feed, flights, ground_time, operations, predictions, profile
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (profile, deliveries, flights, ground_time, feed, operations, predictions)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

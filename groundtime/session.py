@@ -1,6 +1,7 @@
 """A Spark session set up for these jobs. The library works with any other session as well."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +17,16 @@ SETTINGS = {
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Master, memory and parallelism come from `settings` or spark-submit."""
     return SparkSession.builder.appName("groundtime").config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Give a setting this value inside the block, unless the session has one of its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -67,6 +67,16 @@ def read_with_lineage(spark: SparkSession, path: str, types: Mapping[str, str],
     )
 
 
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line as `line_text`, with its file as `source`, and the `block` and `position` at which it was read."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def write_sorted_file(rows: DataFrame, order: Sequence[str], target: str) -> None:
     """Write a summary as the single file `target`, with an upper-case header, in place of an earlier one.
 

@@ -1,13 +1,14 @@
 """Parquet tables addressed by path."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from groundtime.session import unless_configured
 from groundtime.sources import files
 
 
@@ -20,6 +21,7 @@ class Table:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows. A caller that knows the schema saves the job that looks it up."""
+        files.require(self.spark, [self.path])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> int:
@@ -29,13 +31,13 @@ class Table:
         return written.get["rows"]
 
 
-@dataclass(frozen=True)
+@dataclass
 class DatedTable:
     """A table with one folder per date, whose dates can be read and replaced apart from the others.
 
-    `schema` is what the table reads as while it is empty. With `holds_records` it stores flight
-    records: it then keeps undeclared columns, and a large date is spread over many files.
-    Otherwise it is a summary with a few rows per date, kept in one file each.
+    With `holds_records` it stores flight records: it keeps any columns beyond the declared
+    `schema`, and a large date is spread over many files. Otherwise it is a summary with a few
+    rows per date, kept in one file each.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class DatedTable:
     date_column: str
     schema: str
     holds_records: bool = False
+    _written_schema: StructType | None = field(default=None, init=False, repr=False)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -59,49 +62,55 @@ class DatedTable:
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of the given dates. The files of other dates are not even listed."""
-        folders = self._existing_folders(dates)
-        if folders:
-            return self._scan(folders)
-        return self._scan(self._existing_folders(self.dates()[:1])).limit(0)
+        folders = self._folders(dates)
+        return self._scan(folders) if folders else self._scan(self._folders(self.dates()[:1])).limit(0)
 
     def has_rows_on(self, day: date) -> bool:
-        folders = self._existing_folders([day])
+        folders = self._folders([day])
         return bool(folders) and not self._scan(folders).isEmpty()
 
     def replace(self, rows: DataFrame) -> int:
         """Store `rows` in place of the whole table, and return how many they are."""
-        return self._write(rows, "static")["rows"]
+        return self._write(rows, "static", self._cores())["rows"]
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> list[date]:
-        """Replace the dates that occur in `rows` and return them. Any other of `dates` is left without rows."""
-        written = self._write(rows, "dynamic")["dates"]
-        self.clear_dates(set(dates).difference(written))
-        return sorted(written)
+    def replace_dates(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
+        """Replace the dates that occur in `rows`. Any other of `dates` is left without rows."""
+        written = self._write(rows, "dynamic", min(len(dates), self._cores()) or self._cores())
+        self.clear_dates(set(dates).difference(written["dates"]))
 
-    def clear_dates(self, dates: Iterable[date]) -> None:
+    def clear_dates(self, dates: Collection[date]) -> None:
         """Leave the given dates without rows."""
-        for folder in self._existing_folders(dates):
+        for folder in self._folders(dates) if dates else []:
             self._scan([folder]).drop(self.date_column).limit(0).write.parquet(folder, mode="overwrite")
 
-    def _existing_folders(self, dates: Iterable[date]) -> list[str]:
-        folders = (f"{self.path}/{self.date_column}={day.isoformat()}" for day in sorted(set(dates)))
+    def _folders(self, dates: Iterable[date]) -> list[str]:
+        folders = (f"{self.path}/{self.date_column}={day}" for day in sorted(set(dates)))
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
-        if not (folders and self.holds_records):
+        if self.holds_records and self._written_schema:
+            reader = reader.schema(self._written_schema)
+        elif not (self.holds_records and folders):
             reader = reader.schema(self.schema)
-        return reader.parquet(*folders)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> dict:
-        if self.holds_records:
-            rows = rows.hint("rebalance", self.date_column)
-        else:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
+        # Left alone, Spark lists the folders with one task each.
+        with unless_configured(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", self._cores()):
+            return reader.parquet(*folders)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str, summary_tasks: int) -> dict:
+        by_date = (
+            rows.hint("rebalance", self.date_column)
+            if self.holds_records
+            else rows.repartition(summary_tasks, self.date_column)
+        )
         written = Observation()
         (
-            rows.observe(written, F.count("*").alias("rows"), F.collect_set(self.date_column).alias("dates"))
+            by_date.observe(written, F.count("*").alias("rows"), F.collect_set(self.date_column).alias("dates"))
             .write.option("partitionOverwriteMode", overwrite_mode)
             .parquet(self.path, mode="overwrite", partitionBy=self.date_column)
         )
+        self._written_schema = rows.schema
         return written.get
+
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism

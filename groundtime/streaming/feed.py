@@ -4,11 +4,9 @@ Each job saves its progress in the lake and resumes from there when it is starte
 a watermark: a correction counts however late it arrives.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +14,7 @@ from groundtime.operators import feed_checks, mastering, merging
 from groundtime.operators.feed_checks import FeedPolicy
 from groundtime.plans import corrections
 from groundtime.schema import FEED_SCHEMA, source_columns
+from groundtime.session import unless_configured
 from groundtime.sources.lake import Lake
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -66,7 +65,7 @@ class FeedStream:
         records = mastering.with_key(feed).select(*source_columns(feed))
         digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
         first_seen = records.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-        with _state_on_disk(self.lake.spark):
+        with unless_configured(self.lake.spark, _STATE_STORE_SETTING, _ROCKSDB):
             return self._writer(first_seen, "new_versions").start(self.lake.new_versions.path, "parquet")
 
     def monitor(self, policy: FeedPolicy = FeedPolicy()) -> StreamingQuery:
@@ -85,16 +84,3 @@ class FeedStream:
     def _writer(self, rows: DataFrame, job: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.lake.stream_progress(job))
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session has chosen a store itself."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
