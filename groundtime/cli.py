@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     add(profile)
 
     command = add(daily)
-    command.add_argument("runs", nargs="*", type=_dated_path, metavar="RUN_DATE=PATH", help="a run's CSV file or folder")
+    command.add_argument("runs", nargs="*", type=_dated_path, metavar="RUN_DATE=PATH", help="a CSV file or folder")
     command.add_argument("--volume", nargs=2, type=float, metavar=("LOW", "HIGH"), help="the rows allowed per day")
 
     add(land_files).add_argument("folder", metavar="FOLDER")

@@ -106,7 +106,9 @@ def airline_hours(flights: DataFrame, days: DateRange) -> DataFrame:
 
     The 24 hours travel as columns of an aircraft-day, so idle hours need no rows and no join.
     """
-    hours = {f"hour_{hour}": minutes_within("start_minute", "end_minute", 60 * hour, 60 * hour + 60) for hour in range(24)}
+    hours = {
+        f"hour_{hour}": minutes_within("start_minute", "end_minute", 60 * hour, 60 * (hour + 1)) for hour in range(24)
+    }
     return (
         _per_aircraft_day(day_pieces(flights, days).withColumns(hours), ["flight_minutes", *hours])
         .select("flight_date", "airline", F.posexplode(F.array(*hours)).alias("hour_of_day", "flight_minutes"))

@@ -1,6 +1,6 @@
 """Which dates a table covers. However many rows it has, its dates are few enough to handle as values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -30,14 +30,14 @@ class DateRange(NamedTuple):
 
 def flight_dates(records: DataFrame) -> list[date]:
     """The real flight dates that occur in `records`, in order."""
-    dates = records.select(clock.flight_date().alias("flight_date")).distinct()
+    dates = records.select("year", "month", "day").distinct().select(clock.flight_date().alias("flight_date"))
     return sorted(row.flight_date for row in dates.collect() if row.flight_date)
 
 
-def dated_on(dates: Sequence[date]) -> Column:
+def dated_on(dates: Collection[date]) -> Column:
     """Whether a delivered record's flight date is one of `dates`. The year and month tests reach the Parquet scan."""
     months = F.col("year").isin({day.year for day in dates}) & F.col("month").isin({day.month for day in dates})
-    return months & clock.flight_date().isin(list(dates))
+    return months & clock.flight_date().isin(sorted(dates))
 
 
 def with_neighbours(dates: Iterable[date]) -> set[date]:

@@ -114,4 +114,5 @@ def _absent_keys(names: Column) -> Column:
 
 
 def _with_fields(lines: DataFrame, headers: Lookup) -> DataFrame:
-    return headers.join(lines.where("line_no > 1"), ["source"]).withColumn("fields", csv_text.fields(F.col("line_text")))
+    records = headers.join(lines.where("line_no > 1"), ["source"])
+    return records.withColumn("fields", csv_text.fields(F.col("line_text")))

@@ -67,7 +67,8 @@ def delay_chains(flights: DataFrame, crowded_tails: DataFrame | None) -> DataFra
     the pieces at the two ends of each slice are brought together and chained again.
     """
     scheduled_start = (F.col("starts") - F.col("departure_delay")).alias("scheduled_start")
-    head = F.struct(scheduled_start, "airline", "flight_number", "scheduled_departure", "flight_date", "departure_delay")
+    order = [scheduled_start, "airline", "flight_number", "scheduled_departure"]
+    head = F.struct(*order, "flight_date", "departure_delay")
     single_flights = aircraft_legs(flights).select(
         "tail_number",
         head.alias("head"),

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
-from groundtime.functions.values import total
+from groundtime.functions.values import sum_where, total
 from groundtime.operators.calendar import dated_on, flight_dates
 from groundtime.operators.mastering import key_fault, master, mastering_order, narrow, usable, with_key
-from groundtime.operators.skew import Lookup, first_per_key
+from groundtime.operators.skew import Lookup, first_per_key_in_groups
 from groundtime.schema import BUSINESS_KEY, FLIGHT_KEY, payload_columns
 
 
@@ -80,6 +80,38 @@ def omissions(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def shorter_feeds(history: DataFrame, feed: DataFrame, longest_days: int) -> DataFrame:
+    """What the runs would have shipped and lost, had they been cut to each length up to `longest_days`.
+
+    Each run sees a flight at a greater age. So with a shorter feed the flight would have ended as
+    its last record that is young enough, or be missing if it has none.
+    """
+    payload = F.struct(*payload_columns(history))
+    age = F.datediff("run_date", "flight_date")
+    all_runs = _by_run().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kinds_of_record = (
+        _run_records(history.where(_carried_by(feed)), feed)
+        .select(
+            age.alias("age"),
+            F.lead(age).over(_by_run()).alias("next_age"),
+            (F.row_number().over(_by_run()) == 1).alias("adds_flight"),
+            (payload != F.last(payload).over(all_runs)).alias("outdated"),
+        )
+        .groupBy("age", "next_age", "adds_flight", "outdated")
+        .agg(F.count("*").alias("records"))
+    )
+    stays = F.expr("(age is null or age <= feed_days) and next_age > feed_days")
+    return (
+        kinds_of_record.withColumn("feed_days", F.explode(F.sequence(F.lit(1), F.lit(longest_days))))
+        .groupBy("feed_days")
+        .agg(
+            sum_where(F.expr("age <= feed_days"), "records").alias("shipped_rows"),
+            sum_where(stays & F.col("outdated"), "records").alias("stale_flights"),
+            sum_where(F.expr("adds_flight and age > feed_days"), "records").alias("missing_flights"),
+        )
+    )
+
+
 def key_health(history: DataFrame, feed: DataFrame) -> DataFrame:
     """For each run: its unusable rows and repeated keys, and the whole table's rows and repeated keys after it."""
     history, feed, carried = narrow(history), narrow(feed), _carried_by(feed)
@@ -126,7 +158,7 @@ def _carried_by(feed: DataFrame) -> Column:
 def _run_records(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The best record of each key in each run. The history is the run with a null date, which sorts first."""
     records = history.unionByName(usable(feed), allowMissingColumns=True)
-    return first_per_key(with_key(records), [*FLIGHT_KEY, "run_date"], mastering_order(records))
+    return first_per_key_in_groups(with_key(records), [*FLIGHT_KEY, "run_date"], mastering_order(records), FLIGHT_KEY)
 
 
 def _with_previous(run_records: DataFrame) -> DataFrame:

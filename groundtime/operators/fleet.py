@@ -114,7 +114,8 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     change_type = (
         F.when(F.isnull("old_availability"), "added")
         .when(F.isnull("new_availability"), "removed")
-        .when(F.expr("old_availability != new_availability or old_night_availability != new_night_availability"), "changed")
+        .when(F.expr("old_availability != new_availability"), "changed")
+        .when(F.expr("old_night_availability != new_night_availability"), "changed")
     )
     return (
         old.join(new, ["flight_date", "airline"], "full")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def with_positions(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Add the running and the total count of each group, which `percentile` reads."""
-    group = Window.partitionBy(*keys)
-    return histogram.withColumns({"_reached": F.sum(count).over(group.orderBy(value)), "_total": F.sum(count).over(group)})
+    group, counted = Window.partitionBy(*keys), F.sum(count)
+    return histogram.withColumns({"_reached": counted.over(group.orderBy(value)), "_total": counted.over(group)})
 
 
 def percentile(value: str, percent: int) -> Column:

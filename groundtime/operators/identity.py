@@ -3,9 +3,7 @@
 A merge matches on the key, so a correction to the tail, number or time adds a row and leaves the old one.
 """
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.operators.graph import connected_components
@@ -14,6 +12,7 @@ from groundtime.schema import BUSINESS_KEY, FLIGHT_KEY, UNKNOWN_TAIL
 from groundtime.sources.scratch import stage
 
 _CORRECTABLE = ["flight_number", "tail_number", "scheduled_departure"]
+_LINK_COLUMNS = [*BUSINESS_KEY, "flight_date", "origin_airport", "ingested_at"]
 
 
 def unknown_tail_candidates(flights: DataFrame) -> DataFrame:
@@ -58,22 +57,15 @@ def identity_groups(flights: DataFrame) -> DataFrame:
 def _links(flights: DataFrame) -> DataFrame:
     """An edge from each row to the best row with the same signature, and so never all pairs of them.
 
-    A signature is a row's key and origin with one correctable column blanked out. Nearly all are
-    unique, so their hashes are counted first and only rows with a shared hash are compared in full.
+    Nearly all signatures are unique, so their hashes are counted first and only rows with a shared
+    hash are compared in full.
     """
-    values = {name: name for name in _CORRECTABLE} | {"tail_number": f"nullif(tail_number, '{UNKNOWN_TAIL}')"}
-    signatures = []
-    for agreeing in combinations(_CORRECTABLE, 2):
-        parts = ", ".join(f"{name if name in agreeing else 'null'} as {name}" for name in _CORRECTABLE)
-        known = " and ".join(f"{values[name]} is not null" for name in agreeing)
-        signatures.append(f"if({known}, struct(flight_date, airline, origin_airport, {parts}), null)")
-
     # Nodes are ordered so that the lowest is the lead.
-    age = "timestamp_ntz '1970-01-01 00:00:00' - ingested_at as age"
-    node = f"struct({age}, {', '.join(_CORRECTABLE)}, year, month, day, airline) as node"
+    age = F.expr("timestamp_ntz '1970-01-01 00:00:00' - ingested_at").alias("age")
+    node = F.struct(age, *_CORRECTABLE, "year", "month", "day", "airline")
     signed = (
-        flights.where("origin_airport is not null")
-        .selectExpr(node, f"explode(array({', '.join(signatures)})) as signature")
+        stage(flights.where("origin_airport is not null").select(*_LINK_COLUMNS))
+        .select(node.alias("node"), F.explode(F.array(*map(_signature, _CORRECTABLE))).alias("signature"))
         .where("signature is not null")
         .withColumn("digest", F.xxhash64("signature"))
     )
@@ -81,3 +73,10 @@ def _links(flights: DataFrame) -> DataFrame:
     candidates = stage(shared.join(signed, ["digest"], "left_semi").drop("digest"))
     best = Lookup(candidates.groupBy("signature").agg(F.min("node").alias("target")))
     return best.join(candidates, ["signature"]).where("node != target").select("node", "target")
+
+
+def _signature(corrected: str) -> Column:
+    """What two rows share if they differ at most in the `corrected` column; null if that rests on an unknown tail."""
+    values = [F.lit(None).alias(name) if name == corrected else name for name in _CORRECTABLE]
+    signature = F.struct("flight_date", "airline", "origin_airport", *values)
+    return signature if corrected == "tail_number" else F.when(F.col("tail_number") != UNKNOWN_TAIL, signature)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions import clock
 from groundtime.functions.values import any_blank
-from groundtime.operators.skew import Limits, first_per_key, number_rows
+from groundtime.operators.skew import Limits, first_per_key, first_per_key_in_groups, number_rows, split_groups
 from groundtime.schema import FLIGHT_KEY, MINUTE_COLUMNS, UNKNOWN_TAIL, payload_columns
 
 # Why a row was set aside.
@@ -85,9 +85,20 @@ def master(records: DataFrame) -> DataFrame:
     return with_clock_minutes(first_per_key(with_key(records), FLIGHT_KEY, mastering_order(records)))
 
 
+def master_by_aircraft(records: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """`master`, with each aircraft's flights in one partition, so that work per aircraft needs no further shuffle."""
+    best = first_per_key_in_groups(with_key(records), FLIGHT_KEY, mastering_order(records), ["tail_number"], limits)
+    return with_clock_minutes(best)
+
+
 def rank_records(records: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Every record, prepared, with its `row_rank` within its business key. Rank 1 is what `master` keeps."""
-    return number_rows(prepare(records), FLIGHT_KEY, mastering_order(records), "row_rank", limits)
+    """Every record, prepared, with its `row_rank` within its business key. Rank 1 is what `master` keeps.
+
+    The shuffle that ranks the records also arranges them by date, so they can be stored without another.
+    """
+    in_parts = split_groups(prepare(records), "flight_date", FLIGHT_KEY, limits)
+    keys, order = [*FLIGHT_KEY, "_part"], mastering_order(records)
+    return number_rows(in_parts, keys, order, "row_rank", ["flight_date", "_part"], limits).drop("_part")
 
 
 def winners(ranked: DataFrame) -> DataFrame:

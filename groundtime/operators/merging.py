@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.values import sums
 from groundtime.operators.gates import require_columns
-from groundtime.operators.mastering import master, tie_breaks, usable
-from groundtime.schema import FLIGHT_KEY, payload_columns, source_columns
+from groundtime.operators.mastering import master, mastering_order, tie_breaks, usable, with_clock_minutes, with_key
+from groundtime.operators.skew import first_per_key_in_groups
+from groundtime.schema import FLIGHT_KEY, PREPARED_COLUMNS, payload_columns, source_columns
 
 # A rule says when the struct `incoming` replaces the struct `stored`, given the names of the tie-breaks.
 Rule = Callable[[Sequence[str]], Column]
@@ -59,9 +60,18 @@ def merge(stored: DataFrame, feed: DataFrame, rule: Rule = feed_wins) -> DataFra
     )
 
 
-def upsert(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """`stored` after merging the whole feed as one batch. Merging the same feed again changes nothing."""
-    return merge(stored, feed).drop("outcome")
+def upsert(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The mastered `history` after merging the whole feed as one batch. Merging it again changes nothing.
+
+    Feed rows simply rank above the history's. So the history may be mastered or as delivered, and
+    mastering both sides and merging them take one shuffle together.
+    """
+    require_columns(feed.columns, source_columns(history), "The feed")
+    delivered = history.drop(*PREPARED_COLUMNS)
+    corrections = usable(feed).select(*delivered.columns, F.lit(True).alias("_from_feed"))
+    records = with_key(delivered.withColumn("_from_feed", F.lit(False)).unionByName(corrections))
+    order = [F.desc("_from_feed"), *mastering_order(delivered)]
+    return with_clock_minutes(first_per_key_in_groups(records, FLIGHT_KEY, order, ["tail_number"]).drop("_from_feed"))
 
 
 def outcome_counts(merged: DataFrame) -> DataFrame:

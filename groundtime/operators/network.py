@@ -19,13 +19,15 @@ def clock_offsets(flights: DataFrame) -> DataFrame:
     links = stage(_clock_links(flights))
     airports = links.groupBy(F.col("from_node").alias("node")).agg(*sums("departures"))
     root = airports.orderBy(F.desc("departures"), "node").limit(1)
-    labels = least_labels(
-        root.selectExpr("node", "struct(0 as hops, 0L as doubt, string(null) as parent, 0 as offset) as label"),
-        links,
-        F.expr(
-            "struct(label.hops + 1 as hops, -observations as doubt, from_node as parent, label.offset + difference as offset)"
-        ),
+    # Labels compare field by field: the fewest hops, then the best observed link, then the lowest parent.
+    at_root = "struct(0 as hops, 0L as doubt, string(null) as parent, 0 as offset)"
+    one_link_on = F.struct(
+        F.expr("label.hops + 1 as hops"),
+        F.expr("-observations as doubt"),
+        F.expr("from_node as parent"),
+        F.expr("label.offset + difference as offset"),
     )
+    labels = least_labels(root.selectExpr("node", f"{at_root} as label"), links, one_link_on)
     return airports.join(labels, "node", "left").selectExpr(
         "node as airport", "label.hops", "label.parent as parent_airport", "label.offset as offset_minutes"
     )
@@ -57,11 +59,11 @@ def ways_to_base(flights: DataFrame) -> DataFrame:
         "struct(airline, origin_airport as airport) as to_node",
         "route_minutes",
     )
-    labels = least_labels(
-        bases.selectExpr("struct(airline, base_airport as airport) as node", "struct(0L as minutes, 0 as legs) as label"),
-        edges,
-        F.expr("struct(label.minutes + route_minutes as minutes, label.legs + 1 as legs)"),
+    at_base = bases.selectExpr(
+        "struct(airline, base_airport as airport) as node", "struct(0L as minutes, 0 as legs) as label"
     )
+    one_leg_further = F.expr("struct(label.minutes + route_minutes as minutes, label.legs + 1 as legs)")
+    labels = least_labels(at_base, edges, one_leg_further)
     return (
         edges.selectExpr("explode(array(from_node, to_node)) as node")
         .distinct()
@@ -90,7 +92,10 @@ def _clock_links(flights: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("observations"), F.count_if(upward).alias("upward"))
         .groupBy("low", "high")
-        .agg(F.expr("min_by(difference, struct(-observations, difference)) as commonest"), *sums("observations", "upward"))
+        .agg(
+            F.expr("min_by(difference, struct(-observations, difference)) as commonest"),
+            *sums("observations", "upward"),
+        )
         .selectExpr(
             "observations",
             "stack(2, low, high, commonest, upward, high, low, -commonest, observations - upward)"

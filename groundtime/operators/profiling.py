@@ -101,8 +101,9 @@ def unlisted_codes(records: DataFrame, airlines: DataFrame, airports: DataFrame)
             F.max("flight_date").alias("last_day"),
         )
     )
+    either_end = "explode(array('origin_airport', 'destination_airport')) as column_name"
     listed = airlines.selectExpr("'airline' as column_name", "airline_code as code").unionByName(
-        airports.selectExpr("explode(array('origin_airport', 'destination_airport')) as column_name", "airport_code as code")
+        airports.selectExpr(either_end, "airport_code as code")
     )
     return used.join(listed, ["column_name", "code"], "left_anti")
 

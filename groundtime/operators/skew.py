@@ -8,26 +8,55 @@ It only chooses the route that a key takes, never the result.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from groundtime.session import shuffle_partitions
 from groundtime.sources.scratch import stage, stage_and_measure
 
 Order = Sequence[Column | str]
 
-# Beyond this many crowded keys, the rest each hold under a thousandth of the rows and need no help.
-_MAX_CROWDED_KEYS = 1000
 _SAMPLED_ROWS_PER_CROWDED_KEY = 50
 
 
 @dataclass(frozen=True)
 class Limits:
-    """When a key counts as crowded, and how large a lookup table may be to go to every executor."""
+    """The sizes at which a key or a table takes another route."""
 
+    # A key with fewer rows is never crowded.
     crowded_rows: int = 50_000
+    # The most rows in a part of a split group. As flight records they make about 128 MB of Parquet.
+    part_rows: int = 5_000_000
+    # A larger lookup table is not sent to every executor.
     broadcast_bytes: int = 64 * 1024 * 1024
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limits: Limits = Limits()) -> DataFrame | None:
+    """The keys that would each overfill a shuffle partition; None if there are none.
+
+    There cannot be more of them than partitions, so they are always few enough to broadcast.
+    """
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / limits.crowded_rows)
+    sample = Observation()
+    largest = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .observe(sample, F.count("*").alias("rows"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("_sampled"))
+        .where(F.col("_sampled") >= limits.crowded_rows * fraction)
+        .orderBy(F.desc("_sampled"))
+        .limit(partitions)
+    )
+    found = largest.toArrow()
+    if found.num_rows:
+        found = found.filter(pc.field("_sampled") >= sample.get["rows"] / partitions)
+    return F.broadcast(spark.createDataFrame(found, largest.schema).drop("_sampled")) if found.num_rows else None
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key.
 
@@ -38,14 +67,36 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limits: Limits = Limits()) -> DataFrame | None:
-    """The keys with about `limits.crowded_rows` rows or more, few enough to broadcast; None if there are none."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / limits.crowded_rows)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
-    crowded = counts.where(F.col("_sampled") >= limits.crowded_rows * fraction)
-    if crowded.isEmpty():
-        return None
-    return F.broadcast(stage(crowded.orderBy(F.desc("_sampled"), *keys).limit(_MAX_CROWDED_KEYS).select(*keys)))
+def first_per_key_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, group: Sequence[str], limits: Limits = Limits()
+) -> DataFrame:
+    """`first_per_key`, shuffled on a `group` of the key's columns, so that later steps per group need no shuffle.
+
+    A crowded group is not brought together. Its rows are thinned out and spread by their whole key.
+    """
+    crowded = crowded_keys(rows, group, limits)
+    if crowded is None:
+        return first_per_key(rows.repartition(*group), keys, order)
+    ordinary = first_per_key(_join(rows, crowded, group, "left_anti").repartition(*group), keys, order)
+    return ordinary.unionByName(first_per_key(_join(rows, crowded, group, "left_semi"), keys, order))
+
+
+def split_groups(rows: DataFrame, group: str, keys: Sequence[str], limits: Limits = Limits()) -> DataFrame:
+    """Add `_part`, which deals the keys of each group into parts of a size that suits one task.
+
+    The groups are counted exactly, so this is for a column with few values, such as a date.
+    """
+    spark = rows.sparkSession
+    counting = rows.groupBy(group).agg(F.count("*").alias("_rows"))
+    counts = counting.toArrow()
+    even_share = (pc.sum(counts["_rows"]).as_py() or 0) / shuffle_partitions(spark)
+    part_rows = min(max(even_share, limits.crowded_rows), limits.part_rows)
+    large = counts.filter(pc.field("_rows") > part_rows)
+    parts = F.lit(1)
+    if large.num_rows:
+        rows = _join(rows, F.broadcast(spark.createDataFrame(large, counting.schema)), [group], "left")
+        parts = F.coalesce(F.ceil(F.col("_rows") / part_rows), parts)
+    return rows.withColumn("_part", F.pmod(F.xxhash64(*keys), parts)).drop("_rows")
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order, crowded: DataFrame | None) -> DataFrame:
@@ -56,24 +107,31 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order, crowded: Da
     return whole.unionByName(_sort_in_slices(rows, keys, order, crowded).drop("_position"))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, limits: Limits = Limits()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, group: Sequence[str] = (), limits: Limits = Limits()
+) -> DataFrame:
     """Add the column `name`, which numbers each key's rows from 1 in `order`.
 
-    A crowded key is sorted by many tasks, and each slice counts on from the ones before it.
+    A crowded key is sorted by many tasks, and each slice counts on from the ones before it. The
+    other rows are shuffled on `group`, some of the key's columns, or by default on all of them.
     """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+
+    def numbered(ordinary: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return ordinary.repartition(*(group or keys)).withColumn(name, number.cast("bigint"))
+
     crowded = crowded_keys(rows, keys, limits)
     if crowded is None:
-        return rows.withColumn(name, number)
+        return numbered(rows)
 
     sliced = _sort_in_slices(rows, keys, order, crowded)
     slices = sliced.groupBy(*keys, "slice").agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("slice"))
     # The slices are ranges, so there are fewer of these than crowded keys and shuffle partitions together.
     shifts = F.broadcast(slices.select(*keys, "slice", (rows_so_far - F.col("_last")).alias("_shift")))
-    numbered = _join(sliced, shifts, [*keys, "slice"], "inner").withColumn(name, F.expr("_position + _shift"))
-    ordinary = _join(rows, crowded, keys, "left_anti").withColumn(name, number)
-    return ordinary.unionByName(numbered.drop("slice", "_position", "_shift"))
+    counted_on = _join(sliced, shifts, [*keys, "slice"], "inner").withColumn(name, F.expr("_position + _shift"))
+    ordinary = numbered(_join(rows, crowded, keys, "left_anti"))
+    return ordinary.unionByName(counted_on.drop("slice", "_position", "_shift"))
 
 
 class Lookup:
@@ -100,7 +158,7 @@ class Lookup:
         if crowded is None:
             return _join(rows, self.table.hint("merge"), keys, how)
 
-        spread = crowded.withColumn("_salts", F.lit(_shuffle_partitions(rows)))
+        spread = crowded.withColumn("_salts", F.lit(shuffle_partitions(rows.sparkSession)))
         salts = F.coalesce("_salts", F.lit(1))
         # The input partition tells exact copies apart, and unlike a random number it is the same on a retry.
         one_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
@@ -118,7 +176,7 @@ def _sort_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, crowded:
     return stage(
         _join(rows, crowded, keys, "left_semi")
         .withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(_shuffle_partitions(rows), *keys, *order, "_input")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_input")
         .sortWithinPartitions(*keys, *order)
         .withColumns({"slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
         .drop("_input")
@@ -129,7 +187,3 @@ def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> D
     renamed = {key: f"_other_{key}" for key in keys}
     equal = F.expr(" and ".join(f"`{key}` <=> `{alias}`" for key, alias in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

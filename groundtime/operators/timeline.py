@@ -7,7 +7,7 @@ placeholder tail carries a large share of all flights.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
@@ -38,7 +38,7 @@ def aircraft_legs(flights: DataFrame) -> DataFrame:
 
 def busy_until(keys: Sequence[str]) -> Column:
     """When the last of the flights that started earlier ends; null for the first."""
-    return F.max("ends").over(Window.partitionBy(*keys).orderBy("starts").rowsBetween(Window.unboundedPreceding, -1))
+    return F.max("ends").over(_started_earlier(keys))
 
 
 def ground_stays(flights: DataFrame) -> DataFrame:
@@ -52,6 +52,27 @@ def ground_stays(flights: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_moves(flights: DataFrame) -> DataFrame:
+    """The `ground_stays` that begin at one airport, `landed_at`, and end at another, `leaves_from`.
+
+    The aircraft must have flown in between, so these stays hold flying time that counts as ground time.
+    """
+    last_landing = F.max("landing").over(_started_earlier(["tail_number"]))
+    return (
+        aircraft_legs(flights)
+        .groupBy("starts", "tail_number")
+        .agg(F.max(F.struct("ends", "destination_airport")).alias("landing"), F.min("origin_airport").alias("airport"))
+        .select(
+            "tail_number",
+            last_landing["ends"].alias("landed"),
+            F.col("starts").alias("leaves"),
+            last_landing["destination_airport"].alias("landed_at"),
+            F.col("airport").alias("leaves_from"),
+        )
+        .where("landed < leaves and landed_at != leaves_from")
+    )
+
+
 def nights_parked(stays: DataFrame) -> DataFrame:
     """How many of the `ground_stays` cover each whole night at each airport, and for how many it is the first."""
     first_night = F.date_add(clock.date_at(F.col("landed") - NIGHT_START - 1), 1)
@@ -164,6 +185,10 @@ def overlapping_pairs(flights: DataFrame, days: DateRange) -> DataFrame:
     )
 
 
+def _started_earlier(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("starts").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _daily_timelines(flights: DataFrame, days: DateRange, owner: Sequence[str]) -> DataFrame:
     """For each owner and date, one row per minute in which flights enter that day or its night.
 

@@ -33,7 +33,7 @@ def refresh(lake: Lake, steps: Collection[str] = STEPS) -> dict[str, int]:
     if "silver" in steps:
         counts |= build_silver(lake, lake.bronze["flights"].read())
     if "gold" in steps:
-        files.require(lake.spark, [lake.silver.path])
+        silver.require_whole(lake)
         counts |= build_gold(lake, lake.silver.read(), DateRange.spanning(lake.silver.dates()))
     if "export" in steps:
         files.require(lake.spark, [lake.gold.path])

@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.clock import load_time
 from groundtime.operators import csv_lines
 from groundtime.operators.gates import require_columns
-from groundtime.schema import REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES
+from groundtime.schema import LINEAGE_COLUMNS, REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES
 from groundtime.sources import csv_files, files
 from groundtime.sources.lake import Lake
 
@@ -35,13 +35,7 @@ def land_feed_files(lake: Lake, paths: Mapping[date, str], types: Mapping[str, s
     spark = lake.spark
     files.require(spark, paths.values())
     multiline = csv_files.spans_lines(spark, list(paths.values()))
-    runs = []
-    for run_date, path in paths.items():
-        header = csv_files.read_header(spark, path)
-        require_columns(header, REQUIRED_HEADERS, f"The feed of {run_date}")
-        rows = csv_files.read_with_lineage(spark, path, {name: types.get(name.lower(), "string") for name in header}, multiline)
-        declared = [f"`{name}`" if name in rows.columns else f"cast(null as {kind}) as `{name}`" for name, kind in types.items()]
-        runs.append(rows.selectExpr(*declared, "ingested_at", "source", f"date '{run_date}' as run_date"))
+    runs = [_read_run(spark, run_date, path, types, multiline) for run_date, path in paths.items()]
     _replace_runs(lake, reduce(DataFrame.unionByName, runs), list(paths))
 
 
@@ -62,6 +56,15 @@ def land_csv_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
     return counts
 
 
+def _read_run(spark: SparkSession, run_date: date, path: str, types: Mapping[str, str], multiline: bool) -> DataFrame:
+    header = csv_files.read_header(spark, path)
+    require_columns(header, REQUIRED_HEADERS, f"The feed of {run_date}")
+    header_types = {name: types.get(name.lower(), "string") for name in header}
+    rows = csv_files.read_with_lineage(spark, path, header_types, multiline)
+    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns}
+    return rows.withColumns(absent).select(*types, *LINEAGE_COLUMNS, F.lit(run_date).alias("run_date"))
+
+
 def _replace_runs(lake: Lake, feed: DataFrame, runs: Sequence[date]) -> None:
     """A run that is delivered again replaces only itself, and is then checked and merged afresh."""
     for table in (lake.verdicts, lake.ledger, lake.outcomes):

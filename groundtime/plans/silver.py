@@ -26,7 +26,7 @@ class StagedMerge(NamedTuple):
 
 
 def start_over(lake: Lake, flights: DataFrame) -> int:
-    """Replace Silver with the mastered history and return its row count.
+    """Replace Silver with the mastered history, arranged as by `mastering.rank_records`, and return its row count.
 
     Silver then holds no feed run, so the ledger is emptied and the daily job merges the runs again.
     """
@@ -39,15 +39,20 @@ def start_over(lake: Lake, flights: DataFrame) -> int:
     return rows
 
 
+def require_whole(lake: Lake) -> None:
+    """Raise FileNotFoundError if Silver was never stored, and complete a merge that was cut short."""
+    files.require(lake.spark, [lake.silver.path])
+    if _cut_short(lake):
+        publish_merge(lake, lake.pending_merge.read())
+
+
 def stage_merge(lake: Lake, feed: DataFrame, dates: Sequence[date], rule: merging.Rule) -> StagedMerge:
     """Write aside what the feed's `dates` will hold after the merge.
 
     Raises GateError if a key would repeat. The key includes the date and no other date changes,
     so checking these rows shows that the key stays unique across all of Silver.
     """
-    if _cut_short(lake):
-        publish_merge(lake, lake.pending_merge.read())
-    files.require(lake.spark, [lake.silver.path])
+    require_whole(lake)
     merged = merging.merge(lake.silver.read_dates(dates), feed, rule)
     lake.pending_merge.replace(merged)
     rows = lake.pending_merge.read(merged.schema)
@@ -61,7 +66,7 @@ def stage_merge(lake: Lake, feed: DataFrame, dates: Sequence[date], rule: mergin
 def publish_merge(lake: Lake, staged: DataFrame) -> None:
     """Replace the staged dates of Silver."""
     files.touch(lake.spark, _started_marker(lake))
-    lake.silver.replace_dates(staged.drop("outcome"))
+    lake.silver.replace_dates(staged.drop("outcome").hint("rebalance", "flight_date"))
     files.touch(lake.spark, _finished_marker(lake))
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from groundtime.operators import availability, calendar, mastering, merging
 from groundtime.operators.calendar import DateRange
 from groundtime.plans import history, silver
-from groundtime.schema import MINUTE_COLUMNS, SOURCE_COLUMNS
+from groundtime.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS, SOURCE_COLUMNS
 from groundtime.sources.inputs import read_input
 from groundtime.sources.lake import Lake
 
-SILVER_COLUMNS = [*SOURCE_COLUMNS, "ingested_at", "source", "flight_date", *MINUTE_COLUMNS.values()]
+SILVER_COLUMNS = [*SOURCE_COLUMNS, *LINEAGE_COLUMNS, *PREPARED_COLUMNS]
 TIMES = ("departure_delay", "elapsed_time")
 
 
@@ -19,13 +19,13 @@ def history_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def mastered(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     """The mastered history, with its key and at least the `needed` columns."""
-    return mastering.master(mastering.narrow(read_input(spark, data_dir, "flights"), *needed))
+    return mastering.master_by_aircraft(mastering.narrow(read_input(spark, data_dir, "flights"), *needed))
 
 
 def merged(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     """`mastered`, after merging the whole feed."""
-    feed = mastering.narrow(read_input(spark, data_dir, "flight_feed"), *needed)
-    return merging.upsert(mastered(spark, data_dir, *needed), feed)
+    records, feed = history_and_feed(spark, data_dir)
+    return merging.upsert(mastering.narrow(records, *needed), feed)
 
 
 def history_days(spark: SparkSession, data_dir: str) -> DateRange:
@@ -52,7 +52,7 @@ def airport_names(spark: SparkSession, data_dir: str, code_column: str) -> DataF
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A temporary lake whose Silver is the mastered history, ungated."""
     lake = Lake.temporary(spark)
-    silver.start_over(lake, mastering.master(read_input(spark, data_dir, "flights")))
+    silver.start_over(lake, mastering.winners(mastering.rank_records(read_input(spark, data_dir, "flights"))))
     return lake
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.operators import feed_checks, feed_history
-from groundtime.operators.feed_checks import VolumeBand
+from groundtime.operators.feed_checks import FeedPolicy, VolumeBand
 from groundtime.plans import corrections, landing
 from groundtime.plans.daily import DailyJob
 from groundtime.queries import common
@@ -73,6 +73,11 @@ def correction_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.corrections_by_age(_outcomes(spark, data_dir))
 
 
+def feed_length_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For feeds of one to ten days: the rows shipped, and the flights that would end up stale or missing."""
+    return feed_history.shorter_feeds(*common.history_and_feed(spark, data_dir), FeedPolicy().window_days)
+
+
 def flight_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that a run corrected, with its old and new content."""
     return feed_history.value_changes(*common.history_and_feed(spark, data_dir))

@@ -48,7 +48,7 @@ def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mastered history after merging the whole feed as one batch."""
     records, feed = common.history_and_feed(spark, data_dir)
     corrections.quarantine_batch(Lake.temporary(spark), feed, "whole-feed")
-    return merging.upsert(mastering.master(records), feed)
+    return merging.upsert(records, feed)
 
 
 def scoped_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

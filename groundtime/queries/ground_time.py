@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundtime.operators import availability, calendar, fleet, mastering, network, timeline
+from groundtime.operators import availability, calendar, fleet, mastering, merging, network, timeline
 from groundtime.operators.calendar import DateRange
 from groundtime.plans import corrections, history
 from groundtime.queries import common
@@ -39,8 +39,9 @@ def availability_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     records, feed = common.history_and_feed(spark, data_dir)
     old_dates, fed_dates = calendar.flight_dates(records), calendar.flight_dates(mastering.usable(feed))
     affected = calendar.affected_dates(fed_dates, old_dates)
-    before = common.mastered(spark, data_dir, *common.TIMES), DateRange.spanning(old_dates)
-    after = common.merged(spark, data_dir, *common.TIMES), DateRange.spanning(old_dates + fed_dates)
+    nearby = mastering.narrow(records.where(calendar.dated_on(calendar.with_neighbours(affected))), *common.TIMES)
+    before = mastering.master_by_aircraft(nearby), DateRange.spanning(old_dates)
+    after = merging.upsert(nearby, feed), DateRange.spanning(old_dates + fed_dates)
     return fleet.restatement(
         availability.airline_days_on(*before, affected), availability.airline_days_on(*after, affected)
     )

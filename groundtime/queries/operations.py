@@ -1,6 +1,6 @@
 """Reports for those who plan fleets, maintenance and airports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
@@ -66,13 +66,13 @@ def peak_fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay on the ground between an aircraft's flights, with its place and length."""
-    return _stays(spark, data_dir).select(
-        "tail_number",
-        clock.timestamp_at(F.col("landed")).alias("ground_start"),
-        clock.timestamp_at(F.col("leaves")).alias("ground_end"),
-        F.expr("leaves - landed as ground_minutes"),
-        "airport",
-    )
+    return _stays(spark, data_dir).select("tail_number", *_stay_times(), "airport")
+
+
+def unexplained_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays that end at another airport than they began, where an unrecorded flight inflates ground time."""
+    moves = timeline.unexplained_moves(common.mastered(spark, data_dir, *common.TIMES))
+    return moves.select("tail_number", *_stay_times(), "landed_at", "leaves_from")
 
 
 def overnight_parking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +116,11 @@ def base_return_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.ground_stays(common.mastered(spark, data_dir, *common.TIMES))
+
+
+def _stay_times() -> list[Column]:
+    return [
+        clock.timestamp_at(F.col("landed")).alias("ground_start"),
+        clock.timestamp_at(F.col("leaves")).alias("ground_end"),
+        F.expr("leaves - landed as ground_minutes"),
+    ]

@@ -57,7 +57,8 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airline and airport codes that flights use and the delivered lists lack."""
-    return profiling.unlisted_codes(*(read_input(spark, data_dir, name) for name in ("flights", "airlines", "airports")))
+    records, airlines, airports = (read_input(spark, data_dir, name) for name in ("flights", "airlines", "airports"))
+    return profiling.unlisted_codes(records, airlines, airports)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,9 @@ SOURCE_COLUMNS = list(SOURCE_TYPES)
 BUSINESS_KEY = ["year", "month", "day", "airline", "flight_number", "tail_number", "scheduled_departure"]
 REQUIRED_HEADERS = [name.upper() for name in BUSINESS_KEY]
 
-# The same key once the date is built, as used in shuffles. Spark's sorts compare the first
-# column on a fast path, so it is the one that tells most rows apart.
-FLIGHT_KEY = ["flight_number", "flight_date", "scheduled_departure", "tail_number", "airline"]
+# The same key once the date is built. Rows sorted by it list each aircraft's flights in order, which
+# keeps the aggregations that follow cheap.
+FLIGHT_KEY = ["tail_number", "flight_date", "scheduled_departure", "flight_number", "airline"]
 
 # Stands in for a missing tail number, which would otherwise match nothing in a merge.
 UNKNOWN_TAIL = "UNKNOWN"
@@ -45,7 +45,11 @@ MINUTE_COLUMNS = {
     "arrival_time": "arrival_minute",
 }
 
-_ADDED_COLUMNS = {"ingested_at", "source", "run_date", "flight_date", *MINUTE_COLUMNS.values()}
+# What landing adds to a delivered record, and what preparing it adds.
+LINEAGE_COLUMNS = ["ingested_at", "source"]
+PREPARED_COLUMNS = ["flight_date", *MINUTE_COLUMNS.values()]
+
+_ADDED_COLUMNS = {*LINEAGE_COLUMNS, "run_date", *PREPARED_COLUMNS}
 
 SOURCE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SOURCE_TYPES.items())
 BRONZE_SCHEMA = f"{SOURCE_SCHEMA}, ingested_at timestamp_ntz, source string"

@@ -19,6 +19,12 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("groundtime").config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is written, before adaptive execution combines small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
     """Give a setting this value inside the block, unless the session has one of its own."""

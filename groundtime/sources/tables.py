@@ -35,9 +35,9 @@ class Table:
 class DatedTable:
     """A table with one folder per date, whose dates can be read and replaced apart from the others.
 
-    With `holds_records` it stores flight records: it keeps any columns beyond the declared
-    `schema`, and a large date is spread over many files. Otherwise it is a summary with a few
-    rows per date, kept in one file each.
+    With `holds_records` it stores flight records. It then keeps any columns beyond the declared
+    `schema`, and never shuffles: each task writes one file for every date among its rows. Otherwise
+    it is a summary with a few rows per date, which are brought together in one file.
     """
 
     spark: SparkSession
@@ -88,28 +88,28 @@ class DatedTable:
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
-        if self.holds_records and self._written_schema:
-            reader = reader.schema(self._written_schema)
-        elif not (self.holds_records and folders):
-            reader = reader.schema(self.schema)
+        if not folders:
+            return self.spark.read.schema(self._written_schema or self.schema).parquet()
+        reader = self.spark.read.option("basePath", self.path)
+        # Records may hold undeclared columns. Unless they were written just now, only their files know.
+        schema = self._written_schema if self.holds_records else self.schema
+        if schema:
+            reader = reader.schema(schema)
         # Left alone, Spark lists the folders with one task each.
         with unless_configured(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", self._cores()):
             return reader.parquet(*folders)
 
     def _write(self, rows: DataFrame, overwrite_mode: str, summary_tasks: int) -> dict:
-        by_date = (
-            rows.hint("rebalance", self.date_column)
-            if self.holds_records
-            else rows.repartition(summary_tasks, self.date_column)
-        )
+        if not self.holds_records:
+            rows = rows.repartition(summary_tasks, self.date_column)
         written = Observation()
         (
-            by_date.observe(written, F.count("*").alias("rows"), F.collect_set(self.date_column).alias("dates"))
+            rows.observe(written, F.count("*").alias("rows"), F.collect_set(self.date_column).alias("dates"))
             .write.option("partitionOverwriteMode", overwrite_mode)
             .parquet(self.path, mode="overwrite", partitionBy=self.date_column)
         )
-        self._written_schema = rows.schema
+        if self.holds_records:
+            self._written_schema = rows.schema
         return written.get
 
     def _cores(self) -> int:

@@ -17,7 +17,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # The tests run many plans on few rows, which the quick compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             # A zone with daylight saving time shows up any result that depends on the session's clock.
             "spark.sql.session.timeZone": "America/Denver",
             "spark.ui.showConsoleProgress": "false",

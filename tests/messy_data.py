@@ -99,16 +99,21 @@ def _feed(rng, flights):
         run_date = FIRST_DAY + timedelta(days=offset)
         rows = []
         for day in range(offset - 10, offset):
-            flights[day] = [_corrected(rng, row, SOURCE_COLUMNS[4:]) if rng.random() < 0.2 else row for row in flights[day]]
+            flights[day] = [
+                _corrected(rng, row, SOURCE_COLUMNS[4:]) if rng.random() < 0.2 else row for row in flights[day]
+            ]
             sent = _with_repeats(rng, rng.sample(flights[day], FLIGHTS_PER_DAY - 1))
             rows += sent * {"day missing": 0, "doubled": 2}.get(fault, 1) if day == offset - 3 else sent
         if fault == "bad keys":
             faults = [{"airline": " "}, {"tail_number": ""}, {"day": None}, {"month": 2, "day": 30}, {"month": 13}]
-            faults += [{"flight_number": None}, {"scheduled_departure": None}, {"airline": None}, {"month": 2, "day": 20}]
+            faults += [{"flight_number": None}, {"scheduled_departure": None}, {"airline": None}]
+            faults += [{"month": 2, "day": 20}]
             rows += [rows[0] | change for change in faults]
         # Some rows of a run are loaded only after the next run.
-        load_times = [datetime.combine(run_date, datetime.min.time()) + timedelta(hours=hours) for hours in (5, 5, 5, 60)]
-        feed += [row | {"run_date": run_date, "ingested_at": rng.choice(load_times), "source": f"{run_date}.csv"} for row in rows]
+        midnight = datetime.combine(run_date, datetime.min.time())
+        load_times = [midnight + timedelta(hours=hours) for hours in (5, 5, 5, 60)]
+        lineage = {"run_date": run_date, "source": f"{run_date}.csv"}
+        feed += [row | lineage | {"ingested_at": rng.choice(load_times)} for row in rows]
     return feed
 
 
@@ -124,13 +129,15 @@ def _csv_lines(rng):
 
     header = [name.upper() for name in SOURCE_COLUMNS]
     keys = "YEAR,MONTH,DAY,AIRLINE,FLIGHT_NUMBER,TAIL_NUMBER,SCHEDULED_DEPARTURE"
-    clock_times = ["0005", "+7", "-0", '"12"', '""', " 5", "5 ", "5.0", "1e3", "+", "٣", "2147483647", "2147483648", "0" * 30]
+    clock_times = ["0005", "+7", "-0", '"12"', '""', " 5", "5 ", "5.0", "1e3", "+", "٣"]
+    clock_times += ["2147483647", "2147483648", "0" * 30]
     tails = ['"open', 'mid"dle', '"closed"after', '""""', '"a,b"', "a\\", '"' + 'x"",' * 6000 + '"', "one,too many"]
+    extras = {"fuel": ".5", "serial": 2**40, "huge": 10**30, "dot": "."}
     files = {
         "plain.csv": file(header),
         "sorted.csv": file(sorted(header)),
         "quoted.csv": file(header, csv.QUOTE_ALL),
-        "wider.csv": file([*header, "FUEL", "SERIAL", "HUGE", "DOT", ""], fuel=".5", serial=2**40, huge=10**30, dot="."),
+        "wider.csv": file([*header, *map(str.upper, extras), ""], **extras),
         "no_day.csv": file([name for name in header if name not in ("DAY", "AIRLINE")]),
         "lower.csv": file([name.replace("TAIL_NUMBER", "tail_number") for name in header]),
         "twice.csv": [f"{keys},AIRLINE", "2024,1,1,first,1,N1,900,second"],

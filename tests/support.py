@@ -55,7 +55,8 @@ def record(day=3, at=900, delay=0, elapsed=60, tail="N1", **columns):
 def arrow_table(rows, schema):
     """Rows given as dicts or tuples, in a schema such as "a int, b string"."""
     fields = {name: ARROW_TYPES[kind] for name, kind in (field.split() for field in schema.split(","))}
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields, row)) for row in rows], pa.schema(fields))
+    named = [row if isinstance(row, dict) else dict(zip(fields, row)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(fields))
 
 
 def frame(spark, rows, schema=BRONZE_SCHEMA):
@@ -88,7 +89,9 @@ def in_order(rows):
 def data_files(table):
     """The names of a dated table's files, by date."""
     folders = Path(table.path).glob(f"{table.date_column}=*")
-    return {date.fromisoformat(folder.name[-10:]): sorted(file.name for file in folder.glob("part-*")) for folder in folders}
+    return {
+        date.fromisoformat(folder.name[-10:]): sorted(file.name for file in folder.glob("part-*")) for folder in folders
+    }
 
 
 def plan_of(result):
@@ -137,8 +140,9 @@ def write_csv(path, records, columns=SOURCE_COLUMNS):
 def write_sources(lake, records, columns=SOURCE_COLUMNS):
     """The three CSV files that the historical load starts from."""
     write_csv(lake.sources["flights"], records, columns)
-    write_csv(lake.sources["airlines"], [{"airline_code": "AA", "airline_name": "Alpha, Ltd."}], ["airline_code", "airline_name"])
-    write_csv(lake.sources["airports"], [{"airport_code": "ORG", "latitude": 1.5}], ["airport_code", "latitude"])
+    airline, airport = {"airline_code": "AA", "airline_name": "Alpha, Ltd."}, {"airport_code": "ORG", "latitude": 1.5}
+    write_csv(lake.sources["airlines"], [airline], list(airline))
+    write_csv(lake.sources["airports"], [airport], list(airport))
 
 
 def store_history(lake, records):

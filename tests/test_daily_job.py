@@ -10,7 +10,7 @@ from groundtime.operators.calendar import DateRange
 from groundtime.operators.feed_checks import FeedPolicy, VolumeBand
 from groundtime.operators.gates import GateError
 from groundtime.operators.mastering import prepare
-from groundtime.plans import corrections, landing, silver
+from groundtime.plans import corrections, history, landing, silver
 from groundtime.plans.daily import DailyJob
 from groundtime.sources.lake import Lake
 from tests.support import data_files, feed_frame, frame, january, record, store_history, values
@@ -21,7 +21,8 @@ HISTORY = [record(day, at=2300, elapsed=120, tail=tail) for day in range(1, 8) f
 def run(day, elapsed, extra=(), days=(1, 2, 3)):
     """A run that gives N1's flights a new duration. Later runs are loaded earlier, which must not matter."""
     lineage = {"run_date": january(day), "ingested_at": datetime(2024, 1, 31 - day), "source": f"run {day}"}
-    rows = [record(day - age, 2300, 0, minutes, tail) for age in days for tail, minutes in (("N1", elapsed), ("N2", 120))]
+    durations = {"N1": elapsed, "N2": 120}
+    rows = [record(day - age, 2300, 0, minutes, tail) for age in days for tail, minutes in durations.items()]
     return [row | lineage for row in [*rows, *extra]]
 
 
@@ -127,6 +128,21 @@ def test_a_job_that_dies_while_writing_ends_like_an_unbroken_one(spark, loaded,
     assert contents(restarted) == contents(unbroken)
 
 
+def test_gold_is_not_built_from_a_half_published_merge(spark, loaded, tmp_path):
+    lake = copy_of(loaded, tmp_path)
+
+    def lose_a_date_and_die(*_):
+        lake.silver.clear_dates([january(6)])
+        raise ConnectionError
+
+    lake.silver.replace_dates = lose_a_date_and_die
+    with pytest.raises(ConnectionError):
+        corrections.merge_batch(lake, feed_frame(spark, FIRST))
+
+    restarted = Lake(spark, lake.root)
+    assert history.refresh(restarted, ["gold"])["silver_rows"] == len(HISTORY) + 1
+
+
 def test_a_missed_run_is_replayed_without_undoing_later_ones(loaded, unbroken, tmp_path):
     lake = copy_of(loaded, tmp_path)
     deliver(lake, LAST)

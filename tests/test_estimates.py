@@ -44,8 +44,7 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
 
 def test_distinct_values_per_column(spark, data_dir):
     counts = [
-        f"select date_trunc('month', make_date(year, month, day))::date, '{name}', count({name}), count(distinct {name})"
-        " from flights group by 1"
+        f"select make_date(year, month, 1), '{name}', count({name}), count(distinct {name}) from flights group by 1"
         for name in SOURCE_COLUMNS
     ]
     assert_estimates(profile.approx_column_profile(spark, data_dir), exact(data_dir, " union all ".join(counts)))
@@ -57,7 +56,8 @@ def test_active_fleet(spark, data_dir):
         """
         , flown as (select * from (${spans}) where tail_number != 'UNKNOWN')
         select days.flight_date, airline, flight_count, count(distinct tail_number)
-        from (select flight_date, airline, count(*) as flight_count from flown group by all) days join flown using (airline)
+        from (select flight_date, airline, count(*) as flight_count from flown group by all) days
+        join flown using (airline)
         where days.flight_date - flown.flight_date between 0 and 27 group by all
         """,
     )
@@ -75,7 +75,8 @@ def test_ground_time_quantiles(spark, data_dir):
     result = values(operations.approx_ground_time_quantiles(spark, data_dir))
     for (*keys, count, p10, p50, p90, night_p10), (*true_keys, days, nights) in zip(result, sorted(truth), strict=True):
         assert (keys, count) == (true_keys, len(days))
-        for estimate, share, minutes in ((p10, 0.1, days), (p50, 0.5, days), (p90, 0.9, days), (night_p10, 0.1, nights)):
+        quantiles = [(p10, 0.1, days), (p50, 0.5, days), (p90, 0.9, days), (night_p10, 0.1, nights)]
+        for estimate, share, minutes in quantiles:
             places = [place for place, value in enumerate(sorted(minutes), start=1) if value == estimate]
             assert min(abs(place - share * count) for place in places) <= 0.01 * count + 1
 
@@ -114,12 +115,14 @@ def test_predicted_durations_beat_the_schedule(spark, data_root, scale):
     errors = [abs(row.elapsed_time - row.predicted_minutes) for row in result]
     assert len(result) == count
     assert np.mean(errors) <= 0.9 * schedule_error
-    assert [row.implausible for row in result] == [row.elapsed_time <= 0 or error > 60 for row, error in zip(result, errors)]
+    assert all(row.implausible == (row.elapsed_time <= 0 or error > 60) for row, error in zip(result, errors))
 
 
 @pytest.mark.parametrize("overruns", [[], [5], [5, -20, 40]])
 def test_unseen_and_null_airports_get_a_positive_duration(spark, overruns):
-    training = [record(1, elapsed=60 + extra, scheduled_time=60, origin_airport=f"A{extra}", at=extra) for extra in overruns]
+    training = [
+        record(1, elapsed=60 + extra, scheduled_time=60, origin_airport=f"A{extra}", at=extra) for extra in overruns
+    ]
     held_out = [
         record(30, scheduled_time=60, origin_airport=None, destination_airport="", airline="NEW"),
         record(31, scheduled_time=-100, elapsed=0),

@@ -51,8 +51,11 @@ def test_broken_quoting_gives_no_fields(spark):
     assert_maps(spark, "line string", csv_text.fields(F.col("line")), cases | {'"",': ["", ""], '""""': ['"']})
 
 
+RECORDS = st.lists(st.text(alphabet='a,"\\ \té🛠', max_size=6), min_size=1, max_size=4)
+
+
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(alphabet='a,"\\ \té🛠', max_size=6), min_size=1, max_size=4), min_size=30, max_size=30))
+@given(st.lists(RECORDS, min_size=30, max_size=30))
 def test_fields_read_back_what_a_csv_writer_wrote(spark, records):
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(records)

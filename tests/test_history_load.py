@@ -10,7 +10,9 @@ from groundtime.sources.inputs import read_input
 from groundtime.sources.lake import Lake
 from tests.support import data_files, frame, in_order, january, record, values, write_csv, write_sources
 
-AWKWARD_TEXTS = [" padded ", "\t", " ", 'a "quote", a comma', "back\\slash\\", '\\"', "点検 🛠", "#", "null", "x" * 20_000, ""]
+# Made up for the tests: text that a CSV reader or writer might damage.
+AWKWARD_TEXTS = [" padded ", "\t", " ", 'a "quote", a comma', "back\\slash\\", '\\"']
+AWKWARD_TEXTS += ["点検 🛠", "#", "null", "x" * 20_000, ""]
 
 
 def as_landed(records):
@@ -78,6 +80,11 @@ def test_the_whole_load_and_each_step_can_be_run_again(spark, lake):
     assert lake.history_rejects.read().count() == 0
 
 
+def test_a_small_date_is_stored_as_one_file(spark, lake, messy_dir):
+    history.build_silver(lake, read_input(spark, messy_dir, "flights"))
+    assert {len(names) for names in data_files(lake.silver).values()} == {1}
+
+
 def test_a_run_that_is_landed_again_replaces_only_itself(lake, tmp_path):
     first = [record(remarks=text) for text in AWKWARD_TEXTS] + [record(day=None, airline=" "), record(month=2, day=30)]
     second = [record(flight_number=2)] * 2

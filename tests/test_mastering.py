@@ -33,7 +33,7 @@ def test_the_best_record_wins_in_any_input_order(spark):
 
 def test_exact_copies_take_consecutive_ranks(spark):
     rejects = mastering.losers(mastering.rank_records(frame(spark, [record()] * 3)))
-    assert values(rejects, "row_rank", "reject_reason") == [(2, "DUPLICATE_BUSINESS_KEY"), (3, "DUPLICATE_BUSINESS_KEY")]
+    assert values(rejects, "row_rank", "reject_reason") == [(rank, "DUPLICATE_BUSINESS_KEY") for rank in (2, 3)]
 
 
 def test_kept_and_rejected_rows_add_up_to_the_input(spark, messy_dir):
@@ -90,6 +90,7 @@ def test_a_merge_replaces_and_inserts_but_never_deletes(spark):
         (5, "UNKNOWN", 7, "changed"),
     ]
     once = merging.upsert(stored, feed)
+    assert values(once) == values(merging.merge(stored, feed).drop("outcome"))
     assert values(merging.upsert(once, feed)) == values(once)
     assert values(merging.upsert(stored, feed.limit(0))) == values(stored)
 

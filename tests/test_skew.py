@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from groundtime.operators import delays, mastering, skew
+from groundtime.operators import availability, delays, feed_history, mastering, merging, skew, timeline
+from groundtime.operators.calendar import DateRange, flight_dates
 from groundtime.operators.skew import Limits, Lookup
 from groundtime.queries import sql
 from groundtime.session import unless_configured
@@ -19,9 +20,10 @@ TINY = Limits(crowded_rows=40, broadcast_bytes=0)
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """One crowded key of distinct rows, one of exact copies, a crowded null key, and many small keys."""
-    crowded = [("distinct", n) for n in range(300)] + [("copies", 7)] * 200 + [(None, n % 9 or None) for n in range(100)]
-    data = crowded + [(f"small {n % 150}", n) for n in range(300)]
+    """Three crowded keys (distinct rows, exact copies, null), one that just fits a partition, and many small ones."""
+    crowded = [("distinct", n) for n in range(300)] + [("copies", 7)] * 200
+    crowded += [(None, n % 9 or None) for n in range(150)]
+    data = crowded + [("large", n) for n in range(100)] + [(f"small {n % 150}", n) for n in range(300)]
     random.Random(0).shuffle(data)
     return frame(spark, data, "key string, value int")
 
@@ -31,10 +33,30 @@ def test_only_crowded_keys_are_reported(rows):
     assert skew.crowded_keys(rows, ["key"]) is None
 
 
+def test_the_more_partitions_the_smaller_a_crowded_key(spark, rows):
+    with unless_configured(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", 20):
+        assert values(skew.crowded_keys(rows, ["key"], TINY)) == [(None,), ("copies",), ("distinct",), ("large",)]
+
+
+@pytest.mark.parametrize("limits", [Limits(), TINY], ids=["together", "crowded apart"])
+def test_the_first_row_of_each_key_is_the_same_on_either_route(rows, limits):
+    keyed = rows.withColumn("parity", F.col("value") % 2)
+    keys, order = ["key", "parity"], [F.desc("value")]
+    grouped = skew.first_per_key_in_groups(keyed, keys, order, ["key"], limits)
+    assert values(grouped) == values(keyed.groupBy(*keys).agg(F.max("value").alias("value")), *keyed.columns)
+
+
+def test_only_large_groups_are_split_and_a_key_stays_in_one_part(rows):
+    parts = skew.split_groups(rows, "key", ["value"], Limits(part_rows=100))
+    assert values(parts, "key", "value") == values(rows)
+    spread = parts.groupBy("key").agg(F.count_distinct("_part").alias("parts")).where("parts > 1")
+    assert values(spread) == [(None, 2), ("distinct", 3)]
+
+
 def test_crowded_keys_are_numbered_like_any_other(rows):
     order = [F.desc("value")]
     plain = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    assert values(skew.number_rows(rows, ["key"], order, "number", TINY)) == values(plain)
+    assert values(skew.number_rows(rows, ["key"], order, "number", limits=TINY)) == values(plain)
 
 
 def test_even_exact_copies_are_cut_into_several_slices(rows):
@@ -66,6 +88,31 @@ def test_mastering_thins_out_copies_before_its_only_shuffle(spark, messy_dir):
     assert re.search("WindowGroupLimit .* Partial", before_the_shuffle)
 
 
+def test_work_per_aircraft_reuses_the_shuffle_that_masters(spark, messy_dir):
+    records, feed = (read_input(spark, messy_dir, name) for name in ("flights", "flight_feed"))
+    flights, days = mastering.master_by_aircraft(records), DateRange.spanning(flight_dates(records))
+    results = [
+        availability.aircraft_days(flights, days),
+        timeline.ground_stays(flights),
+        merging.upsert(records, feed),
+        feed_history.value_changes(records, feed),
+        mastering.rank_records(records),
+    ]
+    assert [plan_of(result).count("Exchange") for result in results] == [1] * len(results)
+
+
+def test_a_crowded_key_and_tail_are_mastered_like_any_other(spark, messy_dir):
+    copies = [record(delay=number % 7, remarks=f"copy {number % 5}") for number in range(300)]
+    one_tail = [record(flight_number=number // 2, tail=None, delay=number) for number in range(300)]
+    records = read_input(spark, messy_dir, "flights").unionByName(frame(spark, copies + one_tail))
+    expected = values(mastering.master(records))
+    assert values(mastering.master_by_aircraft(records, TINY)) == expected
+
+    ranked = mastering.rank_records(records, TINY)
+    assert values(mastering.winners(ranked)) == expected
+    assert values(ranked) == values(mastering.rank_records(records))
+
+
 @pytest.mark.parametrize("late_share", [0.6, 0.99])
 def test_delay_chains_run_across_the_slices_of_a_crowded_tail(spark, tmp_path, late_share):
     rng = random.Random(0)
@@ -84,4 +131,5 @@ def test_delay_chains_run_across_the_slices_of_a_crowded_tail(spark, tmp_path, l
     flights = mastering.master(read_input(spark, data_dir, "flights"))
     crowded = skew.crowded_keys(flights, ["tail_number"], TINY)
     assert values(crowded) == [("CROWDED",)]
-    assert assert_matches_sql(delays.delay_chains(flights, crowded), data_dir, sql.statement("knock_on_delay_chains")) > 0
+    chains = delays.delay_chains(flights, crowded)
+    assert assert_matches_sql(chains, data_dir, sql.statement("knock_on_delay_chains")) > 0

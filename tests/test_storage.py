@@ -28,7 +28,8 @@ def test_an_unwritten_or_emptied_table_reads_as_no_rows(spark, table):
 def test_replacing_dates_leaves_the_other_files_alone(spark, table):
     table.replace(frame(spark, [(day, january(day)) for day in (1, 2, 3)], SCHEMA))
     untouched = data_files(table)[january(1)]
-    table.replace_dates(frame(spark, [(20, january(2)), (40, january(4))], SCHEMA), [january(day) for day in (2, 3, 4, 5)])
+    replaced = [january(day) for day in (2, 3, 4, 5)]
+    table.replace_dates(frame(spark, [(20, january(2)), (40, january(4))], SCHEMA), replaced)
     assert values(table.read()) == [(1, january(1)), (20, january(2)), (40, january(4))]
     assert data_files(table)[january(1)] == untouched
     assert len(table.read_dates([january(2), january(9)]).inputFiles()) == 1
@@ -53,9 +54,11 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_an_export_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
     target = tmp_path / "new" / "folder" / "out.csv"
     schema = "airline string, minutes bigint"
-    rows = [("b", 1), (" a ", 2), ('q"q', 3), ("c,d", 4), ("two\nlines", 5), ("É", 6), ("Z\\", 7), ("", 8), ("r\rr", 9)]
+    rows = [("b", 1), (" a ", 2), ('q"q', 3), ("c,d", 4), ("two\nlines", 5), ("É", 6)]
+    rows += [("Z\\", 7), ("", 8), ("r\rr", 9)]
     csv_files.write_sorted_file(frame(spark, rows, schema), ["airline"], str(target))
-    records = ["AIRLINE,MINUTES", ",8", " a ,2", "Z\\,7", "b,1", '"c,d",4', '"q""q",3', '"r\rr",9', '"two\nlines",5', "É,6"]
+    records = ["AIRLINE,MINUTES", ",8", " a ,2", "Z\\,7", "b,1"]
+    records += ['"c,d",4', '"q""q",3', '"r\rr",9', '"two\nlines",5', "É,6"]
     assert target.read_bytes().decode() == "\n".join(records) + "\n"
     assert values(csv_files.read_record_texts(spark, str(target))) == list(enumerate(records, start=1))
 
