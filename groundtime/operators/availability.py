@@ -5,12 +5,13 @@ Minutes that fall outside that range are dropped, because those days' own flight
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundtime.functions.clock import DAY_MINUTES, NIGHT_END, NIGHT_MINUTES, NIGHT_START, minutes_within
+from groundtime.functions.clock import DAY_MINUTES, NIGHT_MINUTES, NIGHT_START, minutes_within
 from groundtime.functions.values import sums
 from groundtime.operators.calendar import DateRange, with_neighbours
 
@@ -19,6 +20,20 @@ MEASURES = ["availability", "night_availability"]
 GOLD_COLUMNS = ["flight_date", "airline", *MEASURES]
 
 
+@dataclass(frozen=True)
+class Charging:
+    """The days and nights to which a flight's minutes are charged. Gold uses the defaults.
+
+    A shift counts days from the flight's own date, and minutes outside all the shifts are lost.
+    `night_start` counts minutes from the midnight of the date that names the night.
+    """
+
+    day_shifts: tuple[int, ...] = (-1, 0, 1)
+    night_shifts: tuple[int, ...] = (-1, 0)
+    night_start: int = NIGHT_START
+    night_minutes: int = NIGHT_MINUTES
+
+
 def operated() -> Column:
     """Whether a flight can be placed on the clock. The status flags can disagree with the times and are not read."""
     return F.expr("departure_delay is not null and elapsed_time is not null")
@@ -35,25 +50,29 @@ def flight_spans(flights: DataFrame) -> DataFrame:
     return flights.where(operated()).withColumns({"start_minute": start, "end_minute": end})
 
 
-def charged_pieces(flights: DataFrame) -> DataFrame:
-    """What each flight gives to the day before its date, that date and the day after, as `charged_date`.
+def charged_pieces(flights: DataFrame, charging: Charging = Charging()) -> DataFrame:
+    """What each flight gives to its own date and the dates around it, as `charged_date`.
 
     `flight_minutes` fall on that calendar day, and `night_flight_minutes` in the night that begins
-    on it; the night of the day after is not examined. `start_minute` and `end_minute` now count from
-    the charged date's midnight. Days and nights share the rows, so one aggregation totals both.
+    on it. `start_minute` and `end_minute` now count from the charged date's midnight. Days and
+    nights share the rows, so one aggregation totals both.
     """
     shift = F.col("day_shift")
     shifted = (
         flight_spans(flights)
-        .withColumn("day_shift", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("day_shift", F.explode(F.lit(sorted({*charging.day_shifts, *charging.night_shifts}))))
         .withColumns({name: F.col(name) - shift * DAY_MINUTES for name in ("start_minute", "end_minute")})
     )
-    night = minutes_within("start_minute", "end_minute", NIGHT_START, NIGHT_END)
+
+    def charged(shifts: Sequence[int], opens: int, length: int) -> Column:
+        minutes = minutes_within("start_minute", "end_minute", opens, opens + length)
+        return F.when(shift.isin(list(shifts)), minutes).otherwise(0)
+
     return shifted.withColumns(
         {
             "charged_date": F.date_add("flight_date", shift),
-            "flight_minutes": minutes_within("start_minute", "end_minute", 0, DAY_MINUTES),
-            "night_flight_minutes": F.when(shift <= 0, night).otherwise(0),
+            "flight_minutes": charged(charging.day_shifts, 0, DAY_MINUTES),
+            "night_flight_minutes": charged(charging.night_shifts, charging.night_start, charging.night_minutes),
         }
     ).where("flight_minutes > 0 or night_flight_minutes > 0")
 
@@ -63,36 +82,36 @@ def day_pieces(flights: DataFrame, days: DateRange) -> DataFrame:
     return charged_pieces(flights).where((F.col("flight_minutes") > 0) & days.holds("charged_date"))
 
 
-def night_totals(flights: DataFrame) -> DataFrame:
+def night_totals(flights: DataFrame, charging: Charging = Charging()) -> DataFrame:
     """The minutes and flights of each aircraft in each night, named by the date on which it begins."""
     return (
-        charged_pieces(flights)
+        charged_pieces(flights, charging)
         .where("night_flight_minutes > 0")
         .groupBy(F.col("charged_date").alias("night_date"), "tail_number")
         .agg(*sums("night_flight_minutes"), F.count("*").alias("flight_count"))
     )
 
 
-def aircraft_days(flights: DataFrame, days: DateRange) -> DataFrame:
+def aircraft_days(flights: DataFrame, days: DateRange, charging: Charging = Charging()) -> DataFrame:
     """Flown and ground minutes for each aircraft and date on which it flew, with the airline credited.
 
     Overlapping flights add up, and ground time stops at zero. An aircraft that did not fly has no
     row, since maintenance cannot be told from missing reports.
     """
     flown = ["flight_minutes", "night_flight_minutes"]
-    return _per_aircraft_day(charged_pieces(flights).where(days.holds("charged_date")), flown).select(
+    return _per_aircraft_day(charged_pieces(flights, charging).where(days.holds("charged_date")), flown).select(
         "flight_date",
         "tail_number",
         "airline",
         *flown,
         _time_left(DAY_MINUTES, "flight_minutes").alias("availability"),
-        _time_left(NIGHT_MINUTES, "night_flight_minutes").alias("night_availability"),
+        _time_left(charging.night_minutes, "night_flight_minutes").alias("night_availability"),
     )
 
 
-def airline_days(flights: DataFrame, days: DateRange) -> DataFrame:
+def airline_days(flights: DataFrame, days: DateRange, charging: Charging = Charging()) -> DataFrame:
     """The day and night ground minutes of each airline's fleet, per date: the rows of Gold."""
-    return aircraft_days(flights, days).groupBy("flight_date", "airline").agg(*sums(*MEASURES))
+    return aircraft_days(flights, days, charging).groupBy("flight_date", "airline").agg(*sums(*MEASURES))
 
 
 def airline_days_on(flights: DataFrame, days: DateRange, dates: Sequence[date]) -> DataFrame:

@@ -60,10 +60,10 @@ def monthly_disruption(flights: DataFrame) -> DataFrame:
     )
 
 
-def delay_chains(flights: DataFrame, crowded_tails: DataFrame | None) -> DataFrame:
+def delay_chains(flights: DataFrame, crowded_tails: Column | None) -> DataFrame:
     """Runs of an aircraft's late flights in which each lands too late to turn around for the next.
 
-    `crowded_tails` comes from `skew.crowded_keys`. Such a tail is chained in slices, and then only
+    `crowded_tails` comes from `skew.find_crowded`. Such a tail is chained in slices, and then only
     the pieces at the two ends of each slice are brought together and chained again.
     """
     scheduled_start = (F.col("starts") - F.col("departure_delay")).alias("scheduled_start")

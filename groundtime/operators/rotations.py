@@ -16,6 +16,9 @@ from groundtime.sources.scratch import stage
 
 _ROUTE = ["airline", "origin_airport", "destination_airport"]
 
+# No aircraft leaves more often than every half hour all day. A tail that does is a placeholder for many.
+_MOST_DEPARTURES_A_DAY = 48
+
 
 def tail_proposals(flights: DataFrame, days: DateRange) -> DataFrame:
     """Every flown flight with an unknown or double-booked tail, and the aircraft proposed for it, if one fits.
@@ -46,11 +49,12 @@ def _trusted_legs(legs: DataFrame) -> DataFrame:
     """The legs of known aircraft, less those that are double-booked.
 
     Of legs that overlap, the stray is one that the rotation closes without, or that connects to
-    neither neighbour. Legs that start in the same minute cannot be ordered, so all are doubted,
-    which also leaves each window at most one row per minute.
+    neither neighbour. Legs that start in the same minute cannot be ordered, so all are doubted, and
+    so is a day with more departures than an aircraft can make. That also keeps a rotation short.
     """
     details = F.struct(*[name for name in legs.columns if name not in ("tail_number", "starts")])
     in_order = Window.partitionBy("tail_number").orderBy("starts")
+    same_day = Window.partitionBy("tail_number", clock.date_at(F.col("starts")))
     came_from, leaves_from = F.lag("destination_airport").over(in_order), F.lead("origin_airport").over(in_order)
     overlaps = (F.col("starts") < busy_until(["tail_number"])) | (F.col("ends") > F.lead("starts").over(in_order))
     unconnected = (F.col("origin_airport") != came_from) & (F.col("destination_airport") != leaves_from)
@@ -58,7 +62,8 @@ def _trusted_legs(legs: DataFrame) -> DataFrame:
         legs.where(F.col("tail_number") != UNKNOWN_TAIL)
         .groupBy("starts", "tail_number")
         .agg(F.count("*").alias("legs"), F.min(details).alias("leg"))
-        .where("legs = 1")
+        .withColumn("departures", F.sum("legs").over(same_day))
+        .where(f"legs = 1 and departures <= {_MOST_DEPARTURES_A_DAY}")
         .select("tail_number", "starts", "leg.*")
         .withColumn("stray", overlaps & ((came_from == leaves_from) | unconnected))
         .where("stray is not true")

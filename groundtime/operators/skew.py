@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.session import shuffle_partitions
@@ -32,29 +32,26 @@ class Limits:
     broadcast_bytes: int = 64 * 1024 * 1024
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], limits: Limits = Limits()) -> DataFrame | None:
-    """The keys that would each overfill a shuffle partition; None if there are none.
+def find_crowded(rows: DataFrame, keys: Sequence[str], limits: Limits = Limits()) -> Column | None:
+    """A test for the keys that would each overfill a shuffle partition; None if there are none.
 
-    There cannot be more of them than partitions, so they are always few enough to broadcast.
+    There cannot be more such keys than partitions, and only a hash of each is fetched.
     """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / limits.crowded_rows)
-    sample = Observation()
+    digest = F.xxhash64(*keys)
     largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .observe(sample, F.count("*").alias("rows"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_sampled"))
-        .where(F.col("_sampled") >= limits.crowded_rows * fraction)
-        .orderBy(F.desc("_sampled"))
-        .limit(partitions)
+        rows.sample(fraction, seed=0)
+        .select(digest.alias("digest"))
+        .rollup("digest")
+        .count()
+        .where(F.col("count") >= limits.crowded_rows * fraction)
+        .orderBy(F.desc("count"))
     )
-    found = largest.toArrow()
-    if found.num_rows:
-        found = found.filter(pc.field("_sampled") >= sample.get["rows"] / partitions)
-    return F.broadcast(spark.createDataFrame(found, largest.schema).drop("_sampled")) if found.num_rows else None
+    sampled_rows = dict(largest.take(partitions + 1))
+    even_share = sampled_rows.pop(None, 0) / partitions
+    crowded = [key for key, count in sampled_rows.items() if count >= even_share]
+    return digest.isin(crowded) if crowded else None
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -74,11 +71,11 @@ def first_per_key_in_groups(
 
     A crowded group is not brought together. Its rows are thinned out and spread by their whole key.
     """
-    crowded = crowded_keys(rows, group, limits)
+    crowded = find_crowded(rows, group, limits)
     if crowded is None:
         return first_per_key(rows.repartition(*group), keys, order)
-    ordinary = first_per_key(_join(rows, crowded, group, "left_anti").repartition(*group), keys, order)
-    return ordinary.unionByName(first_per_key(_join(rows, crowded, group, "left_semi"), keys, order))
+    ordinary = first_per_key(rows.where(~crowded).repartition(*group), keys, order)
+    return ordinary.unionByName(first_per_key(rows.where(crowded), keys, order))
 
 
 def split_groups(rows: DataFrame, group: str, keys: Sequence[str], limits: Limits = Limits()) -> DataFrame:
@@ -99,12 +96,12 @@ def split_groups(rows: DataFrame, group: str, keys: Sequence[str], limits: Limit
     return rows.withColumn("_part", F.pmod(F.xxhash64(*keys), parts)).drop("_rows")
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order, crowded: DataFrame | None) -> DataFrame:
+def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order, crowded: Column | None) -> DataFrame:
     """Add `slice`, which cuts each `crowded` key into stretches that follow one another in `order`."""
     if crowded is None:
         return rows.withColumn("slice", F.lit(0))
-    whole = _join(rows, crowded, keys, "left_anti").withColumn("slice", F.lit(0))
-    return whole.unionByName(_sort_in_slices(rows, keys, order, crowded).drop("_position"))
+    whole = rows.where(~crowded).withColumn("slice", F.lit(0))
+    return whole.unionByName(_sort_in_slices(rows.where(crowded), keys, order).drop("_position"))
 
 
 def number_rows(
@@ -120,18 +117,17 @@ def number_rows(
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return ordinary.repartition(*(group or keys)).withColumn(name, number.cast("bigint"))
 
-    crowded = crowded_keys(rows, keys, limits)
+    crowded = find_crowded(rows, keys, limits)
     if crowded is None:
         return numbered(rows)
 
-    sliced = _sort_in_slices(rows, keys, order, crowded)
+    sliced = _sort_in_slices(rows.where(crowded), keys, order)
     slices = sliced.groupBy(*keys, "slice").agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("slice"))
     # The slices are ranges, so there are fewer of these than crowded keys and shuffle partitions together.
     shifts = F.broadcast(slices.select(*keys, "slice", (rows_so_far - F.col("_last")).alias("_shift")))
     counted_on = _join(sliced, shifts, [*keys, "slice"], "inner").withColumn(name, F.expr("_position + _shift"))
-    ordinary = numbered(_join(rows, crowded, keys, "left_anti"))
-    return ordinary.unionByName(counted_on.drop("slice", "_position", "_shift"))
+    return numbered(rows.where(~crowded)).unionByName(counted_on.drop("slice", "_position", "_shift"))
 
 
 class Lookup:
@@ -154,28 +150,26 @@ class Lookup:
         if self._bytes <= self._limits.broadcast_bytes:
             return _join(rows, F.broadcast(self.table), keys, how)
 
-        crowded = crowded_keys(rows, keys, self._limits)
+        crowded = find_crowded(rows, keys, self._limits)
         if crowded is None:
             return _join(rows, self.table.hint("merge"), keys, how)
 
-        spread = crowded.withColumn("_salts", F.lit(shuffle_partitions(rows.sparkSession)))
-        salts = F.coalesce("_salts", F.lit(1))
+        salts = F.when(crowded, shuffle_partitions(rows.sparkSession)).otherwise(1)
         # The input partition tells exact copies apart, and unlike a random number it is the same on a retry.
-        one_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        salted = _join(rows, spread, keys, "left").withColumn("_salt", one_salt).drop("_salts")
-        copies = _join(self.table, spread, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+        # A key's hash depends on its types, so the table takes those of `rows`.
+        table = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _sort_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, crowded: DataFrame) -> DataFrame:
-    """The rows of the crowded keys, with their `slice` and a `_position` that is consecutive within it.
+def _sort_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's `slice` of the sorted whole, and a `_position` that is consecutive within the slice.
 
     Range boundaries come from a sample, so the result is staged for every reader to see the same ones.
     """
     return stage(
-        _join(rows, crowded, keys, "left_semi")
-        .withColumn("_input", F.spark_partition_id())
+        rows.withColumn("_input", F.spark_partition_id())
         .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_input")
         .sortWithinPartitions(*keys, *order)
         .withColumns({"slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})

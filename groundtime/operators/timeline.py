@@ -1,8 +1,8 @@
 """Each aircraft's flights on one continuous clock, where overlapping flights count once.
 
-Functions take mastered flights. Before any window, flights that start in the same minute are
-combined. A window therefore holds at most one row per minute of the time it spans, even if a
-placeholder tail carries a large share of all flights.
+Functions take mastered flights. Flights that start in the same minute are combined, and the first
+window over them spans a single date. It therefore stays small even if a placeholder tail carries a
+large share of all flights.
 """
 
 from collections.abc import Sequence
@@ -42,34 +42,35 @@ def busy_until(keys: Sequence[str]) -> Column:
 
 
 def ground_stays(flights: DataFrame) -> DataFrame:
-    """Each stretch between two of an aircraft's flights, in epoch minutes, with the airport it next leaves from."""
-    return (
-        aircraft_legs(flights)
-        .groupBy("starts", "tail_number")
-        .agg(F.max("ends").alias("ends"), F.min("origin_airport").alias("airport"))
-        .select("tail_number", busy_until(["tail_number"]).alias("landed"), F.col("starts").alias("leaves"), "airport")
-        .where("landed < leaves")
-    )
-
+    """Each stretch between two of an aircraft's flights, from the epoch minute it `landed` until it `leaves`.
 
-def unexplained_moves(flights: DataFrame) -> DataFrame:
-    """The `ground_stays` that begin at one airport, `landed_at`, and end at another, `leaves_from`.
-
-    The aircraft must have flown in between, so these stays hold flying time that counts as ground time.
+    `landed_at` and `leaves_from` are the airports at the two ends. Each date is first reduced to the
+    flights that could end a stay, and its last one, which carries the date's latest landing. Only
+    those are then followed across dates.
     """
-    last_landing = F.max("landing").over(_started_earlier(["tail_number"]))
+    same_date = Window.partitionBy("tail_number", "date").orderBy("starts")
+    before = Window.partitionBy("tail_number").orderBy("date", "starts").rowsBetween(Window.unboundedPreceding, -1)
+    last_landing = F.greatest("landed_today", F.max(F.greatest("landing", "landed_today")).over(before))
     return (
         aircraft_legs(flights)
-        .groupBy("starts", "tail_number")
-        .agg(F.max(F.struct("ends", "destination_airport")).alias("landing"), F.min("origin_airport").alias("airport"))
-        .select(
+        .groupBy("tail_number", clock.date_at(F.col("starts")).alias("date"), "starts")
+        .agg(F.max(F.struct("ends", "destination_airport")).alias("landing"), F.min("origin_airport").alias("origin"))
+        .withColumns(
+            {
+                "landed_today": F.max("landing").over(_started_earlier(["tail_number", "date"])),
+                "closes_date": F.lead("starts").over(same_date).isNull(),
+            }
+        )
+        .where("landed_today is null or landed_today.ends < starts or closes_date")
+        .withColumn("last_landing", last_landing)
+        .selectExpr(
             "tail_number",
-            last_landing["ends"].alias("landed"),
-            F.col("starts").alias("leaves"),
-            last_landing["destination_airport"].alias("landed_at"),
-            F.col("airport").alias("leaves_from"),
+            "last_landing.ends as landed",
+            "starts as leaves",
+            "last_landing.destination_airport as landed_at",
+            "origin as leaves_from",
         )
-        .where("landed < leaves and landed_at != leaves_from")
+        .where("landed < leaves")
     )
 
 
@@ -78,11 +79,11 @@ def nights_parked(stays: DataFrame) -> DataFrame:
     first_night = F.date_add(clock.date_at(F.col("landed") - NIGHT_START - 1), 1)
     last_night = clock.date_at(F.col("leaves") - NIGHT_END)
     return (
-        stays.where(F.isnotnull("airport") & (first_night <= last_night))
-        .groupBy("airport", first_night.alias("first_night"), last_night.alias("last_night"))
+        stays.where(F.isnotnull("leaves_from") & (first_night <= last_night))
+        .groupBy("leaves_from", first_night.alias("first_night"), last_night.alias("last_night"))
         .agg(F.count("*").alias("stays"))
         .withColumn("night_date", F.explode(F.sequence("first_night", "last_night")))
-        .groupBy("night_date", "airport")
+        .groupBy("night_date", F.col("leaves_from").alias("airport"))
         .agg(
             F.sum("stays").alias("aircraft_count"),
             sum_where(F.expr("night_date = first_night"), "stays").alias("first_night_aircraft"),

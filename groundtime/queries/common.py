@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundtime.operators import availability, calendar, mastering, merging
+from groundtime.operators import availability, calendar, fleet, mastering, merging
 from groundtime.operators.calendar import DateRange
 from groundtime.plans import history, silver
 from groundtime.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS, SOURCE_COLUMNS
@@ -37,6 +37,19 @@ def timed_flights(spark: SparkSession, data_dir: str, *needed: str) -> tuple[Dat
     return mastered(spark, data_dir, *TIMES, *needed), history_days(spark, data_dir)
 
 
+def known_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mastered flights of real aircraft, with what places them on the clock.
+
+    In a large table the unknown tail is always crowded, so leaving it out at the scan saves a second route.
+    """
+    records = fleet.known_aircraft(read_input(spark, data_dir, "flights"))
+    return mastering.master_by_aircraft(mastering.narrow(records, *TIMES))
+
+
+def known_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.aircraft_days(known_flights(spark, data_dir), history_days(spark, data_dir))
+
+
 def aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.aircraft_days(*timed_flights(spark, data_dir))
 

@@ -97,7 +97,7 @@ def diversion_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_free_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft ground time with overlapping flights counted once and very late ones counted in full."""
-    return timeline.overlap_free_days(*common.timed_flights(spark, data_dir))
+    return timeline.overlap_free_days(common.known_flights(spark, data_dir), common.history_days(spark, data_dir))
 
 
 def common_clock_availability(spark: SparkSession, data_dir: str) -> DataFrame:

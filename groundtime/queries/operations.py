@@ -36,42 +36,42 @@ def availability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_available_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's ten aircraft with the most ground time on flying days, per month."""
-    return fleet.most_available(common.aircraft_days(spark, data_dir))
+    return fleet.most_available(common.known_aircraft_days(spark, data_dir))
 
 
 def approx_ground_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of an aircraft's daily and nightly ground minutes, per airline and month."""
-    return fleet.ground_time_quantiles(common.aircraft_days(spark, data_dir))
+    return fleet.ground_time_quantiles(common.known_aircraft_days(spark, data_dir))
 
 
 def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of aircraft that each airline flew in the 28 days up to each date."""
-    return fleet.active_fleet(common.mastered(spark, data_dir, *common.TIMES))
+    return fleet.active_fleet(common.known_flights(spark, data_dir))
 
 
 def idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which an aircraft did not fly, whether for maintenance or for missing reports."""
-    return fleet.idle_spells(common.aircraft_days(spark, data_dir))
+    return fleet.idle_spells(common.known_aircraft_days(spark, data_dir))
 
 
 def operator_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which airline operated each aircraft when, showing transfers, takeovers and loans."""
-    return fleet.operator_periods(common.aircraft_days(spark, data_dir))
+    return fleet.operator_periods(common.known_aircraft_days(spark, data_dir))
 
 
 def peak_fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most aircraft that each airline has under way at once on each date, and when."""
-    return timeline.daily_peaks(*common.timed_flights(spark, data_dir))
+    return timeline.daily_peaks(common.known_flights(spark, data_dir), common.history_days(spark, data_dir))
 
 
 def ground_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay on the ground between an aircraft's flights, with its place and length."""
-    return _stays(spark, data_dir).select("tail_number", *_stay_times(), "airport")
+    return _stays(spark, data_dir).select("tail_number", *_stay_times(), F.col("leaves_from").alias("airport"))
 
 
 def unexplained_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays that end at another airport than they began, where an unrecorded flight inflates ground time."""
-    moves = timeline.unexplained_moves(common.mastered(spark, data_dir, *common.TIMES))
+    moves = _stays(spark, data_dir).where("landed_at != leaves_from")
     return moves.select("tail_number", *_stay_times(), "landed_at", "leaves_from")
 
 
@@ -86,13 +86,13 @@ def overnight_parking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def night_maintenance_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's longest unbroken time on the ground in each night, which is what maintenance can use."""
-    return timeline.longest_night_slots(*common.timed_flights(spark, data_dir))
+    return timeline.longest_night_slots(common.known_flights(spark, data_dir), common.history_days(spark, data_dir))
 
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one late departure carries on through an aircraft's following flights."""
-    crowded_tails = skew.crowded_keys(fleet.known_aircraft(read_input(spark, data_dir, "flights")), ["tail_number"])
-    return delays.delay_chains(common.mastered(spark, data_dir, *common.TIMES), crowded_tails)
+    crowded_tails = skew.find_crowded(fleet.known_aircraft(read_input(spark, data_dir, "flights")), ["tail_number"])
+    return delays.delay_chains(common.known_flights(spark, data_dir), crowded_tails)
 
 
 def airport_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def base_return_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline.ground_stays(common.mastered(spark, data_dir, *common.TIMES))
+    return timeline.ground_stays(common.known_flights(spark, data_dir))
 
 
 def _stay_times() -> list[Column]:

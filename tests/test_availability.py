@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from groundtime.operators import availability, timeline
+from groundtime.operators.availability import Charging
 from groundtime.operators.calendar import DateRange, affected_dates
 from groundtime.operators.mastering import master
 from tests.support import frame, january, record, values
@@ -59,6 +60,22 @@ def test_gold(gold_of_all_cases, case):
     assert [row for row in gold_of_all_cases if row[1].startswith(f"{case}/")] == expected
 
 
+def test_other_shifts_and_another_night_can_be_charged(spark):
+    very_late = master(frame(spark, [record(3, at=2300, delay=1400, elapsed=300)]))
+    further = Charging(day_shifts=(0, 1, 2), night_shifts=(0, 1), night_start=22 * 60, night_minutes=240)
+    assert values(availability.airline_days(very_late, DAYS, further)) == [
+        (january(4), "AA", 1340, 20),
+        (january(5), "AA", 1240, 240),
+    ]
+
+
+def test_a_long_flight_covers_the_gaps_of_later_dates(spark):
+    flights = [record(day=1, at=800), record(day=1, at=830, elapsed=3000, destination_airport="FAR"), record(day=1)]
+    flights += [record(day=2, at=600), record(day=2, at=1200), record(day=3, at=900), record(day=3, at=1200)]
+    stays = timeline.ground_stays(master(frame(spark, flights)))
+    assert values(stays.selectExpr("landed % 1440", "leaves - landed", "landed_at")) == [(10 * 60 + 30, 90, "FAR")]
+
+
 def test_nested_and_touching_flights_leave_no_stay(spark):
     flights = [record(at=800, elapsed=300), record(at=900, elapsed=30), record(at=1300), record(at=1500)]
     stays = timeline.ground_stays(master(frame(spark, flights)))

@@ -202,6 +202,12 @@ def test_a_doubtful_flight_goes_to_the_aircraft_whose_rotation_lacks_it(spark):
     ]
 
 
+def test_every_flight_of_a_placeholder_tail_is_doubted(spark):
+    records = [record(at=hour * 100 + minute, elapsed=10, tail="TBA") for hour in range(24) for minute in (0, 20, 40)]
+    proposals = rotations.tail_proposals(master(frame(spark, records)), DateRange(january(3), january(3)))
+    assert values(proposals, "problem") == [("DOUBLE_BOOKED",)] * len(records)
+
+
 def test_hidden_and_swapped_tails_are_recovered(spark, sample_dir, tmp_path):
     records = pq.read_table(f"{sample_dir}/flights.parquet").to_pylist()
     key = ["year", "month", "day", "airline", "flight_number", "scheduled_departure"]

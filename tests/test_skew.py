@@ -28,14 +28,18 @@ def rows(spark):
     return frame(spark, data, "key string, value int")
 
 
+def crowded_keys(rows, key):
+    return values(rows.where(skew.find_crowded(rows, [key], TINY)).select(key).distinct())
+
+
 def test_only_crowded_keys_are_reported(rows):
-    assert values(skew.crowded_keys(rows, ["key"], TINY)) == [(None,), ("copies",), ("distinct",)]
-    assert skew.crowded_keys(rows, ["key"]) is None
+    assert crowded_keys(rows, "key") == [(None,), ("copies",), ("distinct",)]
+    assert skew.find_crowded(rows, ["key"]) is None
 
 
 def test_the_more_partitions_the_smaller_a_crowded_key(spark, rows):
     with unless_configured(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", 20):
-        assert values(skew.crowded_keys(rows, ["key"], TINY)) == [(None,), ("copies",), ("distinct",), ("large",)]
+        assert crowded_keys(rows, "key") == [(None,), ("copies",), ("distinct",), ("large",)]
 
 
 @pytest.mark.parametrize("limits", [Limits(), TINY], ids=["together", "crowded apart"])
@@ -61,7 +65,7 @@ def test_crowded_keys_are_numbered_like_any_other(rows):
 
 def test_even_exact_copies_are_cut_into_several_slices(rows):
     spread = rows.repartition(8)
-    sliced = skew.slice_groups(spread, ["key"], ["value"], skew.crowded_keys(spread, ["key"], TINY))
+    sliced = skew.slice_groups(spread, ["key"], ["value"], skew.find_crowded(spread, ["key"], TINY))
     assert sliced.count() == rows.count()
     assert max(size for *_, size in values(sliced.groupBy("key", "slice").count())) <= 120
 
@@ -129,7 +133,6 @@ def test_delay_chains_run_across_the_slices_of_a_crowded_tail(spark, tmp_path, l
     ]
     data_dir = write_data_dir(tmp_path, flights=records)
     flights = mastering.master(read_input(spark, data_dir, "flights"))
-    crowded = skew.crowded_keys(flights, ["tail_number"], TINY)
-    assert values(crowded) == [("CROWDED",)]
-    chains = delays.delay_chains(flights, crowded)
+    assert crowded_keys(flights, "tail_number") == [("CROWDED",)]
+    chains = delays.delay_chains(flights, skew.find_crowded(flights, ["tail_number"], TINY))
     assert assert_matches_sql(chains, data_dir, sql.statement("knock_on_delay_chains")) > 0
