@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # The quantifiers are possessive, so that matching needs no stack however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_INTEGER = r"\A[+-]?[0-9]++\z"
+_SIGNS_AND_DIGITS = r"\A[-+0-9]*+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
 # Each type holds every value of those before it.
@@ -28,16 +28,17 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def strict_integer(field: Column, kind: str) -> Column:
-    """The field as an 'int' or 'bigint'; null unless it is an optional sign and ASCII digits that fit."""
-    return F.when(field.rlike(_INTEGER), field.try_cast(kind))
+def only_signs_and_digits(*texts: Column | str) -> Column:
+    """Whether the texts hold no other characters. A cast to an integer checks all else, but lets white space pass."""
+    return F.concat_ws("", *texts).rlike(_SIGNS_AND_DIGITS)
 
 
 def type_width(field: Column) -> Column:
     """The position in `TYPES_BY_WIDTH` of the first type that holds the field."""
     return (
-        F.when(strict_integer(field, "int").isNotNull(), 0)
-        .when(strict_integer(field, "bigint").isNotNull(), 1)
-        .when(field.rlike(_DECIMAL), 2)
-        .otherwise(3)
+        F.when(~field.rlike(_DECIMAL), 3)
+        .when(field.contains("."), 2)
+        .when(field.try_cast("int").isNotNull(), 0)
+        .when(field.try_cast("bigint").isNotNull(), 1)
+        .otherwise(2)
     )

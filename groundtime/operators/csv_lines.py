@@ -4,6 +4,9 @@ Every file has its own header. Headers are joined to the lines, so a file is nev
 task and a huge one is parsed by as many tasks as its size calls for.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,18 +62,18 @@ def parse_records(lines: DataFrame) -> DataFrame:
         .where(F.size(_absent_keys(F.col("names"))) == 0)
         .selectExpr("source", "header", "size(names) as width", f"array({positions}) as positions")
     )
-    texts = _with_fields(lines, layouts).selectExpr(
-        "*", *[f"nullif(get(fields, positions[{index}]), '') as {name}" for index, name in enumerate(SOURCE_COLUMNS)]
+    texts = _with_fields(lines, layouts).withColumn(
+        "texts", F.transform("positions", lambda position: F.nullif(F.get("fields", position), F.lit("")))
     )
-    numbers = {
-        name: csv_text.strict_integer(F.col(name), kind) for name, kind in SOURCE_TYPES.items() if kind != "string"
-    }
-    typed = texts.withColumns({f"{name}_text": F.col(name) for name in numbers} | numbers)
+    text = {name: F.get("texts", index) for index, name in enumerate(SOURCE_COLUMNS)}
+    typed = texts.withColumns({name: text[name].try_cast(kind) for name, kind in SOURCE_TYPES.items()})
+    numbers = [name for name, kind in SOURCE_TYPES.items() if kind != "string"]
+    unread = [F.isnull(name) & text[name].isNotNull() for name in numbers]
     reason = (
         F.when(F.expr("line_text = ''"), "EMPTY_LINE")
         .when(F.expr("line_text = header"), "REPEATED_HEADER")
         .when(F.expr("fields is null or size(fields) != width"), "BAD_SHAPE")
-        .when(F.expr(" or ".join(f"{name} is null and {name}_text is not null" for name in numbers)), "BAD_NUMBER")
+        .when(reduce(or_, unread) | ~csv_text.only_signs_and_digits(*[text[name] for name in numbers]), "BAD_NUMBER")
     )
     return typed.select("source", "line_no", "line_text", *SOURCE_COLUMNS, reason.alias("reject_reason"))
 

@@ -43,6 +43,17 @@ def first_repeated_records(records: DataFrame, size: int = 50) -> DataFrame:
     return sample.select(F.row_number().over(Window.orderBy(*order)).alias("sample_no"), "*")
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct `rows` that `seen` lacks. Unlike an anti join, this combines copies before it shuffles them."""
+    return (
+        rows.unionByName(seen.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*rows.columns)
+        .agg(F.count("_seen").alias("_seen"))
+        .where("_seen = 0")
+        .drop("_seen")
+    )
+
+
 def compare_keys(records: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each named candidate key, its distinct and repeated values and the rows that mastering would drop."""
     reports = [

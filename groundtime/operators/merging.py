@@ -1,8 +1,8 @@
 """Merging corrections into mastered flights. A feed row replaces a whole stored row or is added; none is deleted."""
 
-from collections.abc import Callable, Sequence
+from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.functions.values import sums
@@ -11,28 +11,24 @@ from groundtime.operators.mastering import master, mastering_order, tie_breaks,
 from groundtime.operators.skew import first_per_key_in_groups
 from groundtime.schema import FLIGHT_KEY, PREPARED_COLUMNS, payload_columns, source_columns
 
-# A rule says when the struct `incoming` replaces the struct `stored`, given the names of the tie-breaks.
-Rule = Callable[[Sequence[str]], Column]
 
+class Rule(Enum):
+    """When the `incoming` row of a key replaces the `stored` one, whose `run_date` is null if it is history."""
 
-def feed_wins(_tie_breaks: Sequence[str]) -> Column:
-    """The feed is where corrections come from, so its row wins even if it was loaded earlier."""
-    return F.lit(True)
-
-
-def latest_run_wins(_tie_breaks: Sequence[str]) -> Column:
-    """A run replaces the history and earlier runs, so a run that is replayed late undoes nothing."""
-    return F.expr("stored.run_date is null or incoming.run_date >= stored.run_date")
-
-
-def best_feed_row_wins(tie_breaks: Sequence[str]) -> Column:
-    """The feed replaces the history, and feed rows compete as in mastering, in whatever order they arrive."""
-    wins_tie = _fields("incoming", tie_breaks) < _fields("stored", tie_breaks)
-    newer = F.expr("stored.run_date is null or incoming.ingested_at > stored.ingested_at")
-    return newer | (F.expr("incoming.ingested_at = stored.ingested_at") & wins_tie)
+    # The feed is where corrections come from, so its row wins even if it was loaded earlier.
+    FEED_WINS = "true"
+    # A run replaces the history and earlier runs, so a run that is replayed late undoes nothing.
+    LATEST_RUN_WINS = "stored.run_date is null or incoming.run_date >= stored.run_date"
+    # The feed replaces the history, and feed rows compete as in mastering, in whatever order they arrive.
+    BEST_FEED_ROW_WINS = """
+        stored.run_date is null
+        or incoming.ingested_at > stored.ingested_at
+        or incoming.ingested_at = stored.ingested_at
+           and (incoming.payload, incoming.source, incoming.run_date) < (stored.payload, stored.source, stored.run_date)
+    """
 
 
-def merge(stored: DataFrame, feed: DataFrame, rule: Rule = feed_wins) -> DataFrame:
+def merge(stored: DataFrame, feed: DataFrame, rule: Rule = Rule.FEED_WINS) -> DataFrame:
     """`stored` after merging the usable rows of the delivered `feed`, each row with an `outcome`.
 
     The outcome is 'inserted' for a new key, 'omitted' for one that the feed lacks, and otherwise
@@ -40,22 +36,23 @@ def merge(stored: DataFrame, feed: DataFrame, rule: Rule = feed_wins) -> DataFra
     each key once, so it cannot be skewed, and it reuses the shuffle that mastered the feed.
     """
     require_columns(feed.columns, source_columns(stored), "The feed")
-    values = [name for name in stored.columns if name not in FLIGHT_KEY]
-    payload = payload_columns(stored)
-    pairs = stored.select(*FLIGHT_KEY, F.struct(*values).alias("stored")).join(
-        master(usable(feed)).select(*FLIGHT_KEY, F.struct(*values).alias("incoming")), FLIGHT_KEY, "full"
+    # Structs compare field by field, with nulls equal and lowest, so the payload is laid out in tie-break order.
+    payload = sorted(payload_columns(stored), key=tie_breaks(stored).index)
+    others = [name for name in stored.columns if name not in FLIGHT_KEY + payload]
+    row = F.struct(F.struct(*payload).alias("payload"), *others)
+    pairs = stored.select(*FLIGHT_KEY, row.alias("stored")).join(
+        master(usable(feed)).select(*FLIGHT_KEY, row.alias("incoming")), FLIGHT_KEY, "full"
     )
-    replaces = F.isnotnull("incoming") & (F.isnull("stored") | rule(tie_breaks(stored)))
-    outcome = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(F.isnull("incoming"), "omitted")
-        .when(replaces & (_fields("incoming", payload) != _fields("stored", payload)), "changed")
-        .otherwise("unchanged")
-    )
-    kept = F.when(replaces, F.col("incoming")).otherwise(F.col("stored"))
+    replaces = f"incoming is not null and (stored is null or {rule.value})"
+    outcome = f"""
+        case when stored is null then 'inserted'
+             when incoming is null then 'omitted'
+             when {replaces} and incoming.payload != stored.payload then 'changed'
+             else 'unchanged' end
+    """
     return (
-        pairs.select(*FLIGHT_KEY, kept.alias("kept"), outcome.alias("outcome"))
-        .select(*FLIGHT_KEY, "kept.*", "outcome")
+        pairs.selectExpr(*FLIGHT_KEY, f"if({replaces}, incoming, stored) as kept", f"{outcome} as outcome")
+        .select(*FLIGHT_KEY, "kept.*", "kept.payload.*", "outcome")
         .select(*stored.columns, "outcome")
     )
 
@@ -88,8 +85,3 @@ def outcome_counts(merged: DataFrame) -> DataFrame:
         .groupBy("flight_date")
         .agg(*sums(*counts), F.expr("count_if(rows_before + inserted_rows > 1) as repeated_keys"))
     )
-
-
-def _fields(side: str, names: Sequence[str]) -> Column:
-    """Some fields of one side as a struct. Inside a struct, nulls are equal and sort lowest."""
-    return F.struct(*[f"{side}.`{name}`" for name in names])

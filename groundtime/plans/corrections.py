@@ -30,7 +30,7 @@ def quarantine_batch(lake: Lake, feed: DataFrame, batch: str) -> None:
     log.info("Batch %s: %d rows set aside", batch, rejected_rows)
 
 
-def merge_batch(lake: Lake, feed: DataFrame, rule: merging.Rule = merging.feed_wins) -> Merged:
+def merge_batch(lake: Lake, feed: DataFrame, rule: merging.Rule = merging.Rule.FEED_WINS) -> Merged:
     """Merge the usable rows of `feed` into stored Silver."""
     require_columns(feed.columns, BUSINESS_KEY, "The feed")
     dates = calendar.flight_dates(mastering.usable(feed))

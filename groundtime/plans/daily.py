@@ -77,7 +77,7 @@ class DailyJob:
         """Merge an accepted run into the Silver dates that it carries, leaving alone what later runs wrote."""
         lake = self.lake
         feed = lake.feed.read_dates([run_date])
-        staged = silver.stage_merge(lake, feed, self._days_of(run_date), merging.latest_run_wins)
+        staged = silver.stage_merge(lake, feed, self._days_of(run_date), merging.Rule.LATEST_RUN_WINS)
         # A second attempt may find its own changes already in Silver, so the first attempt's counts are kept.
         if not lake.outcomes.has_rows_on(run_date):
             lake.outcomes.replace_dates(staged.outcomes.withColumn("run_date", F.lit(run_date)), [run_date])
@@ -88,7 +88,7 @@ class DailyJob:
         lake, days = self.lake, self._days_of(run_date)
         corrections.refresh_gold(lake, days)
         totals = lake.gold.read_dates(days).groupBy("flight_date").agg(F.sum("availability").alias("availability"))
-        lake.ledger.replace_dates(
+        entries = (
             lake.outcomes.read_dates([run_date])
             .join(totals, "flight_date", "left")
             .selectExpr(
@@ -99,6 +99,7 @@ class DailyJob:
                 "coalesce(availability, 0) as availability",
             )
         )
+        lake.ledger.replace_dates(entries, [run_date])
         log.info("Run %s is finished", run_date)
 
     def report(self, runs: Sequence[date]) -> None:

@@ -12,6 +12,7 @@ from groundtime.plans import silver
 from groundtime.schema import BUSINESS_KEY, REQUIRED_HEADERS, SOURCE_TYPES
 from groundtime.sources import csv_files, files
 from groundtime.sources.lake import Lake
+from groundtime.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -60,14 +61,11 @@ def build_bronze(lake: Lake) -> dict[str, int]:
 
 def build_silver(lake: Lake, bronze: DataFrame) -> dict[str, int]:
     """Keep one row per business key and quarantine the others. Nothing is written unless the key is sound."""
-    ranked = mastering.rank_records(bronze).persist()
-    try:
+    with cached(mastering.rank_records(bronze)) as ranked:
         kept = mastering.winners(ranked)
         gates.require_sound_key(kept)
         silver_rows = silver.start_over(lake, kept)
         rejected_rows = lake.history_rejects.replace(mastering.losers(ranked))
-    finally:
-        ranked.unpersist()
     counts = {"bronze_flights": silver_rows + rejected_rows, "silver_rows": silver_rows, "rejected_rows": rejected_rows}
     log.info("Silver stored: %s", counts)
     return counts

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.clock import load_time
-from groundtime.operators import csv_lines
+from groundtime.operators import calendar, csv_lines, duplicates, mastering
 from groundtime.operators.gates import require_columns
-from groundtime.schema import LINEAGE_COLUMNS, REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES
+from groundtime.schema import LINEAGE_COLUMNS, REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES, source_columns
 from groundtime.sources import csv_files, files
 from groundtime.sources.lake import Lake
+from groundtime.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
+# The date under which records without a real one are filed.
+_UNDATED = date(1970, 1, 1)
+
 
 def land_feed(lake: Lake, feed: DataFrame) -> list[date]:
     """Store each run of `feed`, whose rows already carry lineage and `run_date`, and return the run dates."""
@@ -39,19 +43,28 @@ def land_feed_files(lake: Lake, paths: Mapping[date, str], types: Mapping[str, s
     _replace_runs(lake, reduce(DataFrame.unionByName, runs), list(paths))
 
 
+def land_new_records(lake: Lake, feed: DataFrame) -> None:
+    """Append the distinct records of `feed` that are not stored yet, without lineage. A repeat adds nothing.
+
+    Equal records have the same flight date, so only the dates of `feed` are searched.
+    """
+    filed_under = F.coalesce("flight_date", F.lit(_UNDATED)).alias("filed_under")
+    records = mastering.with_key(feed).select(*source_columns(feed), filed_under)
+    stored = lake.new_versions.read_dates([*calendar.flight_dates(feed), _UNDATED])
+    lake.new_versions.append(duplicates.unseen_rows(records, stored).hint("rebalance", "filed_under"))
+
+
 def land_csv_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
     """Store the good lines of delivered files as a typed table, and quarantine the bad ones with their reason.
 
-    Files that lack key columns give nothing to either table; `csv_lines.header_gate` lists them.
+    Files that lack key columns give nothing to either table. They are listed in a third, with what they lack.
     """
+    counts = {"refused_files": lake.refused_files.replace(csv_lines.header_gate(lines).where("not passed"))}
     bad = F.isnotnull("reject_reason")
-    parsed = csv_lines.parse_records(lines).withColumn("line_text", F.when(bad, F.col("line_text"))).persist()
-    try:
+    with cached(csv_lines.parse_records(lines).withColumn("line_text", F.when(bad, F.col("line_text")))) as parsed:
         typed = parsed.where(~bad).select("source", "line_no", *SOURCE_COLUMNS, load_time().alias("ingested_at"))
         rejected = parsed.where(bad).select("source", "line_no", "line_text", "reject_reason")
-        counts = {"typed_lines": lake.typed_lines.replace(typed), "bad_lines": lake.bad_lines.replace(rejected)}
-    finally:
-        parsed.unpersist()
+        counts |= {"typed_lines": lake.typed_lines.replace(typed), "bad_lines": lake.bad_lines.replace(rejected)}
     log.info("CSV lines stored: %s", counts)
     return counts
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from groundtime.schema import BRONZE_SCHEMA, FEED_SCHEMA
+from groundtime.schema import BRONZE_SCHEMA, FEED_SCHEMA, SOURCE_SCHEMA
 from groundtime.sources.scratch import scratch_folder
 from groundtime.sources.tables import DatedTable, Table
 
@@ -14,6 +14,7 @@ SILVER_SCHEMA = (
     "arrival_minute int, run_date date"
 )
 REJECT_SCHEMA = f"{SILVER_SCHEMA}, row_rank bigint, reject_reason string"
+VERSION_SCHEMA = f"{SOURCE_SCHEMA}, filed_under date"
 GOLD_SCHEMA = "flight_date date, airline string, availability bigint, night_availability bigint"
 DELIVERY_SCHEMA = "run_date date, flight_date date, row_count bigint, unusable_rows bigint"
 VERDICT_SCHEMA = "run_date date, feed_rows bigint, accepted boolean, reasons string"
@@ -36,9 +37,12 @@ class Lake:
         self.bronze = {name: Table(spark, f"{root}/bronze/{name}.parquet") for name in SOURCE_NAMES}
         self.feed = DatedTable(spark, f"{root}/bronze/flight_feed.parquet", "run_date", FEED_SCHEMA, holds_records=True)
         self.streamed_feed = Table(spark, f"{root}/bronze/streamed_feed.parquet")
-        self.new_versions = Table(spark, f"{root}/bronze/new_versions.parquet")
+        self.new_versions = DatedTable(
+            spark, f"{root}/bronze/new_versions.parquet", "filed_under", VERSION_SCHEMA, holds_records=True
+        )
         self.typed_lines = Table(spark, f"{root}/bronze/typed_lines.parquet")
         self.bad_lines = Table(spark, f"{root}/bronze/bad_lines.parquet")
+        self.refused_files = Table(spark, f"{root}/bronze/refused_files.parquet")
 
         self.silver = DatedTable(spark, f"{root}/silver/flights", "flight_date", SILVER_SCHEMA, holds_records=True)
         self.pending_merge = Table(spark, f"{root}/silver/pending_merge")

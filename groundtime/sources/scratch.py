@@ -1,9 +1,13 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+"""Intermediate results. Staged ones lie in the cluster's shared checkpoint folder, and so outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from groundtime.session import unless_configured
 from groundtime.sources.files import OwnFolder
 
 
@@ -32,3 +36,15 @@ def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]
     written = Observation()
     staged = stage(rows.observe(written, measure.alias("measure")))
     return staged, written.get["measure"] or 0
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while the block reads them several times. Lost partitions are computed again."""
+    # Serialized blocks are compressed as a whole, which is several times faster than encoding each column.
+    with unless_configured(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

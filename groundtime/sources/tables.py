@@ -78,6 +78,10 @@ class DatedTable:
         written = self._write(rows, "dynamic", min(len(dates), self._cores()) or self._cores())
         self.clear_dates(set(dates).difference(written["dates"]))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` to those that their dates already hold."""
+        rows.write.parquet(self.path, mode="append", partitionBy=self.date_column)
+
     def clear_dates(self, dates: Collection[date]) -> None:
         """Leave the given dates without rows."""
         for folder in self._folders(dates) if dates else []:

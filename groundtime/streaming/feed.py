@@ -12,14 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from groundtime.operators import feed_checks, mastering, merging
 from groundtime.operators.feed_checks import FeedPolicy
-from groundtime.plans import corrections
-from groundtime.schema import FEED_SCHEMA, source_columns
-from groundtime.session import unless_configured
+from groundtime.plans import corrections, landing
+from groundtime.schema import FEED_SCHEMA
 from groundtime.sources.lake import Lake
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class FeedStream:
@@ -50,7 +46,7 @@ class FeedStream:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             self.lake.batch_rejects(f"stream-{batch_id}").replace(mastering.unusable(batch))
-            merged = corrections.merge_batch(self.lake, batch, merging.best_feed_row_wins)
+            merged = corrections.merge_batch(self.lake, batch, merging.Rule.BEST_FEED_ROW_WINS)
             if refresh_gold:
                 corrections.refresh_gold(self.lake, merged.dates)
 
@@ -59,14 +55,14 @@ class FeedStream:
     def new_versions(self) -> StreamingQuery:
         """Append each distinct record once, and drop the unchanged re-sends that make up most of the feed.
 
-        A repeat may come at any time, so records are remembered for good: as SHA-256 digests, on disk.
+        A repeat may come at any time, so a state store would grow for ever. The stored table serves as
+        the memory instead, and each batch reads only its own flight dates of it.
         """
-        feed = self._read()
-        records = mastering.with_key(feed).select(*source_columns(feed))
-        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-        first_seen = records.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-        with unless_configured(self.lake.spark, _STATE_STORE_SETTING, _ROCKSDB):
-            return self._writer(first_seen, "new_versions").start(self.lake.new_versions.path, "parquet")
+
+        def append(batch: DataFrame, _batch_id: int) -> None:
+            landing.land_new_records(self.lake, batch)
+
+        return self._writer(self._read(), "new_versions").foreachBatch(append).start()
 
     def monitor(self, policy: FeedPolicy = FeedPolicy()) -> StreamingQuery:
         """Keep the report `feed_loads` current. It has a row per load date and airline, and is rewritten whole."""

@@ -34,6 +34,7 @@ def test_good_files_are_landed_although_another_is_refused(lake, tmp_path, caplo
     assert "keyless.csv lacks the columns DAY" in caplog.text
     assert values(lake.typed_lines.read(), "line_no", "elapsed_time") == [(2, 60)]
     assert values(lake.bad_lines.read(), "line_no", "reject_reason") == [(3, "BAD_NUMBER")]
+    assert [Path(source).name for (source,) in values(lake.refused_files.read(), "source")] == ["keyless.csv"]
 
 
 def test_a_missing_input_ends_with_a_message(lake, caplog):

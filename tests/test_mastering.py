@@ -5,6 +5,7 @@ import pytest
 
 from groundtime.operators import gates, mastering, merging
 from groundtime.operators.gates import GateError
+from groundtime.operators.merging import Rule
 from groundtime.schema import BRONZE_SCHEMA, BUSINESS_KEY, REQUIRED_HEADERS
 from groundtime.sources.inputs import read_input
 from tests.support import feed_frame, frame, january, plan_of, record, values
@@ -97,7 +98,7 @@ def test_a_merge_replaces_and_inserts_but_never_deletes(spark):
 
 @pytest.mark.parametrize(
     ("rule", "replaced"),
-    [(merging.feed_wins, [1, 2, 3, 4]), (merging.latest_run_wins, [1, 3, 4]), (merging.best_feed_row_wins, [1, 2])],
+    [(Rule.FEED_WINS, [1, 2, 3, 4]), (Rule.LATEST_RUN_WINS, [1, 3, 4]), (Rule.BEST_FEED_ROW_WINS, [1, 2])],
 )
 def test_each_rule_decides_between_a_stored_and_an_incoming_row(spark, rule, replaced):
     stored = [

@@ -56,7 +56,7 @@ def test_every_row_is_landed_exactly_once(lake, deliver, feed):
 def test_every_distinct_record_is_passed_on_exactly_once(lake, deliver, feed):
     run_with_a_repeated_batch(lake, deliver, FeedStream.new_versions)
     distinct = feed.fillna({"tail_number": "UNKNOWN"}).select(*SOURCE_COLUMNS).distinct()
-    assert values(lake.new_versions.read()) == values(distinct)
+    assert values(lake.new_versions.read().drop("filed_under")) == values(distinct)
 
 
 def test_no_row_is_counted_twice(lake, deliver, feed):
