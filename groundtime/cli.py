@@ -7,7 +7,7 @@ from datetime import date
 
 from groundtime import queries
 from groundtime.operators import csv_lines
-from groundtime.operators.feed_checks import VolumeBand
+from groundtime.operators.feed_checks import FeedPolicy, VolumeBand
 from groundtime.operators.gates import GateError
 from groundtime.plans import history, landing
 from groundtime.plans.daily import DailyJob
@@ -55,11 +55,13 @@ def profile(arguments: argparse.Namespace) -> None:
 def daily(arguments: argparse.Namespace) -> None:
     """Land the given feed runs, process every run that is not finished, and export Gold again."""
     lake = _lake(arguments)
-    bronze = lake.bronze["flights"].read()
     delivered = dict(arguments.runs)
     if delivered:
+        bronze = lake.bronze["flights"].read()
         landing.land_feed_files(lake, delivered, dict(bronze.select(*source_columns(bronze)).dtypes))
-    job = DailyJob(lake, VolumeBand(*arguments.volume) if arguments.volume else VolumeBand.usual_for(bronze))
+    policy = FeedPolicy(arguments.correction_days, arguments.window_days)
+    band = VolumeBand(*arguments.volume) if arguments.volume else VolumeBand.around(lake.history_volume.read(), policy)
+    job = DailyJob(lake, band, policy)
     job.run()
     history.refresh(lake, ["export"])
     refusals = job.refusals(list(delivered))
@@ -67,6 +69,11 @@ def daily(arguments: argparse.Namespace) -> None:
         raise GateError(f"Not merged: {', '.join(map(str, refusals))}")
 
 
+def audit(arguments: argparse.Namespace) -> None:
+    """Check the key across all of Silver, and Gold against a full rebuild."""
+    history.audit(_lake(arguments))
+
+
 def land_files(arguments: argparse.Namespace) -> None:
     """Load CSV files whose headers may differ, and quarantine their bad lines."""
     lake = _lake(arguments)
@@ -127,7 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     command = add(daily)
     command.add_argument("runs", nargs="*", type=_dated_path, metavar="RUN_DATE=PATH", help="a CSV file or folder")
     command.add_argument("--volume", nargs=2, type=float, metavar=("LOW", "HIGH"), help="the rows allowed per day")
+    command.add_argument("--window-days", type=int, default=FeedPolicy.window_days, help="the days in each run")
+    command.add_argument(
+        "--correction-days", type=int, default=FeedPolicy.correction_days, help="the days in which corrections arrive"
+    )
 
+    add(audit)
     add(land_files).add_argument("folder", metavar="FOLDER")
 
     command = add(stream)

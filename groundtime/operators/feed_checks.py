@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from groundtime.functions import clock
 from groundtime.functions.values import names_where, sum_where, sums
 from groundtime.operators.mastering import key_fault
-from groundtime.operators.profiling import rows_per_day
 
 
 @dataclass(frozen=True)
@@ -37,9 +36,9 @@ class VolumeBand(NamedTuple):
     high: float | None
 
     @classmethod
-    def usual_for(cls, history: DataFrame, policy: FeedPolicy = FeedPolicy()) -> "VolumeBand":
-        """The policy's shares of the history's mean rows per day."""
-        rows, days = rows_per_day(history).agg(F.sum("row_count"), F.count("flight_date")).first()
+    def around(cls, volume: DataFrame, policy: FeedPolicy = FeedPolicy()) -> "VolumeBand":
+        """The policy's shares of the mean of `volume`, which is the history's `profiling.rows_per_day`."""
+        rows, days = volume.agg(F.sum("row_count"), F.count("flight_date")).first()
         if not days:
             return cls(None, None)
         return cls(policy.low_volume * rows / days, policy.high_volume * rows / days)

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
-from groundtime.functions.values import sum_where, total
-from groundtime.operators.calendar import dated_on, flight_dates
-from groundtime.operators.mastering import key_fault, master, mastering_order, narrow, usable, with_key
+from groundtime.functions.values import sum_where, sums, total
+from groundtime.operators.availability import MEASURES, aircraft_days
+from groundtime.operators.calendar import DateRange, dated_on, flight_dates, with_neighbours
+from groundtime.operators.mastering import key_fault, master, mastering_order, narrow, prepare, usable, with_key
 from groundtime.operators.skew import Lookup, first_per_key_in_groups
 from groundtime.schema import BUSINESS_KEY, FLIGHT_KEY, payload_columns
 
@@ -67,19 +68,41 @@ def versions(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 def omissions(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored flights that a run leaves out although it carries their date, with their stored `source`."""
-    runs_of_date = Lookup(
-        usable(feed).select(clock.flight_date().alias("flight_date"), F.col("run_date").alias("other_run")).distinct()
-    )
-    stored = _run_records(history.where(_carried_by(feed)), feed).withColumn(
-        "next_run", F.lead("run_date").over(_by_run())
-    )
+    stored = _with_next_run(_run_records(history.where(_carried_by(feed)), feed))
     return (
-        runs_of_date.join(stored, ["flight_date"])
+        Lookup(_runs_of_dates(feed))
+        .join(stored, ["flight_date"])
         .where("(run_date is null or run_date < other_run) and (next_run is null or other_run < next_run)")
         .selectExpr("other_run as run_date", *BUSINESS_KEY, "source as stored_source")
     )
 
 
+def vintages(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Gold as it stands right after each run, for the dates that the run carries.
+
+    `revision` is the change in availability since the last run that published the same date and airline.
+    """
+    dates, carried = flight_dates(feed), _runs_of_dates(feed)
+    neighbours = F.explode(F.sequence(F.date_sub("flight_date", 1), F.date_add("flight_date", 1)))
+    stored = _with_next_run(_run_records(history.where(dated_on(with_neighbours(dates))), feed))
+    # An aircraft as one run sees it is totalled apart from the same aircraft as another run sees it.
+    as_seen = (
+        Lookup(carried.withColumn("flight_date", neighbours).distinct())
+        .join(stored, ["flight_date"])
+        .where("(run_date is null or run_date <= other_run) and (next_run is null or other_run < next_run)")
+        .withColumn("tail_number", F.struct("tail_number", "other_run"))
+    )
+    published_before = F.lag("availability").over(Window.partitionBy("flight_date", "airline").orderBy("run_date"))
+    return (
+        aircraft_days(as_seen, DateRange.spanning(dates))
+        .groupBy("tail_number.other_run", "flight_date", "airline")
+        .agg(*sums(*MEASURES))
+        .join(carried, ["other_run", "flight_date"], "left_semi")
+        .withColumnRenamed("other_run", "run_date")
+        .withColumn("revision", F.col("availability") - published_before)
+    )
+
+
 def shorter_feeds(history: DataFrame, feed: DataFrame, longest_days: int) -> DataFrame:
     """What the runs would have shipped and lost, had they been cut to each length up to `longest_days`.
 
@@ -155,10 +178,15 @@ def _carried_by(feed: DataFrame) -> Column:
     return dated_on(flight_dates(feed))
 
 
+def _runs_of_dates(feed: DataFrame) -> DataFrame:
+    """Each `flight_date` with each `other_run` that has usable rows of it."""
+    return usable(feed).select(clock.flight_date().alias("flight_date"), F.expr("run_date as other_run")).distinct()
+
+
 def _run_records(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The best record of each key in each run. The history is the run with a null date, which sorts first."""
     records = history.unionByName(usable(feed), allowMissingColumns=True)
-    return first_per_key_in_groups(with_key(records), [*FLIGHT_KEY, "run_date"], mastering_order(records), FLIGHT_KEY)
+    return first_per_key_in_groups(prepare(records), [*FLIGHT_KEY, "run_date"], mastering_order(records), FLIGHT_KEY)
 
 
 def _with_previous(run_records: DataFrame) -> DataFrame:
@@ -166,5 +194,9 @@ def _with_previous(run_records: DataFrame) -> DataFrame:
     return run_records.withColumn("payload", payload).withColumn("previous", F.lag("payload").over(_by_run()))
 
 
+def _with_next_run(run_records: DataFrame) -> DataFrame:
+    return run_records.withColumn("next_run", F.lead("run_date").over(_by_run()))
+
+
 def _by_run() -> WindowSpec:
     return Window.partitionBy(*FLIGHT_KEY).orderBy("run_date")

@@ -1,4 +1,4 @@
-"""What delivered records look like before mastering: volume, missing values and unknown codes."""
+"""What delivered records look like before mastering: volume, missing values and distinct values."""
 
 from collections.abc import Sequence
 
@@ -88,26 +88,6 @@ def monthly_cardinalities(records: DataFrame, columns: Sequence[str]) -> DataFra
     )
 
 
-def unlisted_codes(records: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """The airline and airport codes that their list lacks. Records are counted per code before any join."""
-    used = (
-        records.withColumn("flight_date", clock.flight_date())
-        .unpivot("flight_date", ["airline", "origin_airport", "destination_airport"], "column_name", "code")
-        .where("code is not null")
-        .groupBy("column_name", "code")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("flight_date").alias("first_day"),
-            F.max("flight_date").alias("last_day"),
-        )
-    )
-    either_end = "explode(array('origin_airport', 'destination_airport')) as column_name"
-    listed = airlines.selectExpr("'airline' as column_name", "airline_code as code").unionByName(
-        airports.selectExpr(either_end, "airport_code as code")
-    )
-    return used.join(listed, ["column_name", "code"], "left_anti")
-
-
 def layer_counts(records: DataFrame, flights: DataFrame, gold: DataFrame) -> DataFrame:
     """For each date, the rows that were delivered, kept, rejected, used for availability and published."""
     delivered = rows_per_day(records).withColumnRenamed("row_count", "bronze_rows")

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from groundtime.operators import availability, gates, mastering, profiling
+from groundtime.operators import availability, fleet, gates, mastering, profiling
 from groundtime.operators.calendar import DateRange
 from groundtime.plans import silver
 from groundtime.schema import BUSINESS_KEY, REQUIRED_HEADERS, SOURCE_TYPES
@@ -32,7 +32,9 @@ def refresh(lake: Lake, steps: Collection[str] = STEPS) -> dict[str, int]:
     if "bronze" in steps:
         counts |= build_bronze(lake)
     if "silver" in steps:
-        counts |= build_silver(lake, lake.bronze["flights"].read())
+        bronze = lake.bronze["flights"].read()
+        counts |= build_silver(lake, bronze)
+        lake.history_volume.replace(profiling.rows_per_day(bronze))
     if "gold" in steps:
         silver.require_whole(lake)
         counts |= build_gold(lake, lake.silver.read(), DateRange.spanning(lake.silver.dates()))
@@ -99,3 +101,19 @@ def profile(lake: Lake, bronze: DataFrame) -> dict[str, DataFrame]:
         lake.report(name).replace(rows)
         log.info("Report stored: %s", lake.report(name).path)
     return {name: lake.report(name).read() for name in reports}
+
+
+def audit(lake: Lake) -> None:
+    """Raise GateError unless the key is sound across all of Silver and Gold equals a full rebuild.
+
+    Merges check and rebuild only the dates they touch. This reads everything, and so also finds what
+    was changed behind their back. The Gold rows that differ are stored as the report `stale_gold`.
+    """
+    silver.require_whole(lake)
+    flights, report = lake.silver.read(), lake.report("stale_gold")
+    gates.require_sound_key(flights)
+    rebuilt = availability.airline_days(flights, DateRange.spanning(lake.silver.dates()))
+    stale_rows = report.replace(fleet.restatement(lake.gold.read(), rebuilt))
+    if stale_rows:
+        raise gates.GateError(f"{stale_rows} rows of Gold differ from a full rebuild; see {report.path}")
+    log.info("Silver and Gold are sound")

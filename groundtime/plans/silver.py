@@ -2,7 +2,8 @@
 
 Parquet has no transactions, and a merge rewrites the very dates it reads. So the merged dates are
 first written aside and checked, and only then copied in. Two marker files tell a later job whether
-that copy was cut short, in which case it is made again before anything else happens.
+that copy was cut short, in which case it is made again before anything else happens. A third marks
+the end of the historical load, so that nothing is built on half of one.
 """
 
 from collections.abc import Sequence
@@ -36,12 +37,14 @@ def start_over(lake: Lake, flights: DataFrame) -> int:
     rows = lake.silver.replace(flights.withColumn("run_date", F.lit(None).cast("date")))
     if _cut_short(lake):
         files.touch(lake.spark, _finished_marker(lake))
+    files.touch(lake.spark, _loaded_marker(lake))
     return rows
 
 
 def require_whole(lake: Lake) -> None:
-    """Raise FileNotFoundError if Silver was never stored, and complete a merge that was cut short."""
-    files.require(lake.spark, [lake.silver.path])
+    """Raise FileNotFoundError unless the history was loaded to the end, and complete a merge that was cut short."""
+    if not files.exists(lake.spark, _loaded_marker(lake)):
+        raise FileNotFoundError(f"No finished load of the history in {lake.silver.path}")
     if _cut_short(lake):
         publish_merge(lake, lake.pending_merge.read())
 
@@ -74,6 +77,10 @@ def _cut_short(lake: Lake) -> bool:
     return files.exists(lake.spark, _started_marker(lake)) and not files.exists(lake.spark, _finished_marker(lake))
 
 
+def _loaded_marker(lake: Lake) -> str:
+    return f"{lake.silver.path}/_LOADED"
+
+
 def _started_marker(lake: Lake) -> str:
     return f"{lake.pending_merge.path}/_PUBLISHING"
 

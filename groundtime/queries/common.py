@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundtime.operators import availability, calendar, fleet, mastering, merging
+from groundtime.operators import availability, calendar, fleet, mastering, merging, profiling
 from groundtime.operators.calendar import DateRange
+from groundtime.operators.feed_checks import VolumeBand
 from groundtime.plans import history, silver
 from groundtime.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS, SOURCE_COLUMNS
 from groundtime.sources.inputs import read_input
@@ -58,6 +59,10 @@ def airline_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.airline_days(*timed_flights(spark, data_dir))
 
 
+def usual_band(spark: SparkSession, data_dir: str) -> VolumeBand:
+    return VolumeBand.around(profiling.rows_per_day(read_input(spark, data_dir, "flights")))
+
+
 def airport_names(spark: SparkSession, data_dir: str, code_column: str) -> DataFrame:
     return read_input(spark, data_dir, "airports").selectExpr(f"airport_code as {code_column}", "airport_name")
 

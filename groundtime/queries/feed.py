@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.operators import feed_checks, feed_history
-from groundtime.operators.feed_checks import FeedPolicy, VolumeBand
+from groundtime.operators.feed_checks import FeedPolicy
 from groundtime.plans import corrections, landing
 from groundtime.plans.daily import DailyJob
 from groundtime.queries import common
@@ -15,13 +15,13 @@ def daily_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Gold after the daily job has landed and checked every run, and merged those it accepts."""
     lake = common.lake_with_gold(spark, data_dir)
     landing.land_feed(lake, read_input(spark, data_dir, "flight_feed"))
-    DailyJob(lake, _usual_band(spark, data_dir)).run()
+    DailyJob(lake, common.usual_band(spark, data_dir)).run()
     return common.stored_gold(lake)
 
 
 def feed_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs the daily job would accept, and why it would refuse the others."""
-    return feed_checks.run_verdicts(_deliveries(spark, data_dir), _usual_band(spark, data_dir))
+    return feed_checks.run_verdicts(_deliveries(spark, data_dir), common.usual_band(spark, data_dir))
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def feed_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day of each run has about as many rows as a usual day of the history."""
-    return feed_checks.volume_check(_deliveries(spark, data_dir), _usual_band(spark, data_dir))
+    return feed_checks.volume_check(_deliveries(spark, data_dir), common.usual_band(spark, data_dir))
 
 
 def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,5 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.count_deliveries(read_input(spark, data_dir, "flight_feed"))
 
 
-def _usual_band(spark: SparkSession, data_dir: str) -> VolumeBand:
-    return VolumeBand.usual_for(read_input(spark, data_dir, "flights"))
-
-
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_history.run_outcomes(*common.history_and_feed(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundtime.operators import availability, calendar, fleet, mastering, merging, network, timeline
+from groundtime.operators import availability, calendar, feed_history, fleet, mastering, merging, network, timeline
 from groundtime.operators.calendar import DateRange
 from groundtime.plans import corrections, history
 from groundtime.queries import common
@@ -47,6 +47,12 @@ def availability_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def availability_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that each feed run would publish for its days, to show how long they take to settle."""
+    records, feed = (mastering.narrow(table, *common.TIMES) for table in common.history_and_feed(spark, data_dir))
+    return feed_history.vintages(records, feed)
+
+
 def flight_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each operated flight starts and ends, in minutes from its date's midnight."""
     return availability.flight_spans(common.mastered(spark, data_dir, *common.TIMES)).selectExpr(

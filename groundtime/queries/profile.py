@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.operators import availability, duplicates, mastering, profiling
+from groundtime.operators import availability, codes, duplicates, mastering, profiling
 from groundtime.plans import history
 from groundtime.queries import common
 from groundtime.schema import BUSINESS_KEY, SOURCE_COLUMNS
@@ -58,7 +58,18 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airline and airport codes that flights use and the delivered lists lack."""
     records, airlines, airports = (read_input(spark, data_dir, name) for name in ("flights", "airlines", "airports"))
-    return profiling.unlisted_codes(records, airlines, airports)
+    return codes.unlisted_codes(records, airlines, airports)
+
+
+def airport_code_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed airport behind each unlisted code, such as a numeric id, told from the lengths of its routes."""
+    return codes.airport_matches(read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "airports"))
+
+
+def tail_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tails of the history and the feed that are another spelling of a more frequent one."""
+    records, feed = common.history_and_feed(spark, data_dir)
+    return codes.respelled_tails(records.unionByName(feed.drop("run_date")))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ class Lake:
         self.gold = DatedTable(spark, f"{root}/gold/availability", "flight_date", GOLD_SCHEMA)
         self.export_file = f"{root}/export/availability.csv"
 
+        self.history_volume = Table(spark, f"{root}/runs/history_volume")
         self.deliveries = DatedTable(spark, f"{root}/runs/deliveries", "run_date", DELIVERY_SCHEMA)
         self.verdicts = DatedTable(spark, f"{root}/runs/verdicts", "run_date", VERDICT_SCHEMA)
         self.outcomes = DatedTable(spark, f"{root}/runs/outcomes", "run_date", OUTCOME_SCHEMA)

@@ -7,7 +7,6 @@ a watermark: a correction counts however late it arrives.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from groundtime.operators import feed_checks, mastering, merging

@@ -21,6 +21,7 @@ def test_a_load_a_daily_run_and_a_query(spark, lake, tmp_path):
     lines = Path(lake.export_file).read_text().splitlines()
     assert lines[1:3] == ["2024-01-01,AA,1380,480", "2024-01-02,AA,1340,480"]
     assert lines[-1] == "2024-01-11,AA,1340,480"
+    assert cli.main(["audit", lake.root]) == 0
 
     output = str(tmp_path / "calendar")
     assert cli.main(["query", "feed_calendar_check", f"{lake.root}/bronze", "--output", output]) == 0

@@ -185,3 +185,27 @@ def test_a_merge_that_would_leave_a_repeated_key_is_not_published(spark, lake):
     with pytest.raises(GateError, match="1 repeated keys"):
         corrections.merge_batch(lake, feed_frame(spark, [record(tail="N2")]))
     assert data_files(lake.silver) == before
+
+
+def test_nothing_is_merged_into_a_load_that_was_cut_short(spark, loaded, tmp_path):
+    lake = copy_of(loaded, tmp_path)
+    write = lake.silver.replace
+
+    def write_some_and_die(rows):
+        write(rows.limit(1))
+        raise ConnectionError
+
+    lake.silver.replace = write_some_and_die
+    with pytest.raises(ConnectionError):
+        store_history(lake, HISTORY)
+    with pytest.raises(FileNotFoundError, match="No finished load"):
+        corrections.merge_batch(Lake(spark, lake.root), feed_frame(spark, FIRST))
+
+
+def test_the_audit_finds_gold_that_was_not_refreshed(spark, unbroken, tmp_path):
+    lake = copy_of(unbroken, tmp_path)
+    history.audit(lake)
+    corrections.merge_batch(lake, feed_frame(spark, [record(2)]))
+    with pytest.raises(GateError, match="1 rows of Gold differ"):
+        history.audit(lake)
+    assert values(lake.report("stale_gold").read(), "flight_date", "availability_change") == [(january(2), -60)]
