@@ -1,5 +1,7 @@
 """Patterns of use: how much of the day and night an aircraft stands, and on how many days it flies."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from groundtime.functions.clock import DAY_MINUTES, NIGHT_MINUTES
 from groundtime.operators.calendar import DateRange
 from groundtime.operators.fleet import known_aircraft
+from groundtime.session import side_by_side
 from groundtime.sources.scratch import stage_and_measure
 
 SHARES = ["ground_share", "night_share", "flying_share"]
@@ -33,7 +36,7 @@ def cluster(shares: DataFrame, clusters: int = 4, starts: int = 2) -> DataFrame:
     if not aircraft:
         return shares.withColumn("cluster_id", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
-    means = KMeans(k=clusters, predictionCol="cluster_id", initSteps=3, maxIter=100)
-    models = [means.fit(points, {means.seed: seed}) for seed in range(starts)]
+    attempts = [KMeans(k=clusters, predictionCol="cluster_id", initSteps=3, maxIter=100, seed=n) for n in range(starts)]
+    models = side_by_side(points.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

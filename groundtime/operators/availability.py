@@ -189,20 +189,24 @@ def minute_balance(flights: DataFrame, days: DateRange) -> DataFrame:
 
 
 def uncounted_diversions(flights: DataFrame, days: DateRange) -> DataFrame:
-    """Diverted flights without times, per date and airline, and whether their aircraft count as available."""
-    diverted = (
-        flights.where((F.col("diverted") == 1) & ~operated())
-        .groupBy(*AIRCRAFT_DAY, "airline")
-        .agg(F.count("*").alias("diverted_flights"))
-    )
-    flown = day_pieces(flights, days).select("tail_number", F.col("charged_date").alias("flight_date")).distinct()
+    """Diverted flights without times, per date and airline, and whether their aircraft count as available.
+
+    Each is marked and placed on the first minute of its date, so one pass finds it beside its aircraft's flights.
+    """
+    marked = flights.withColumn("uncounted", F.expr("diverted <=> 1") & ~operated())
+    first_minute = {"scheduled_departure_minute": 0, "departure_delay": 0, "elapsed_time": 1}
+    placed = {name: F.expr(f"if(uncounted, {value}, {name})") for name, value in first_minute.items()}
     return (
-        diverted.join(flown.withColumn("flown", F.lit(True)), AIRCRAFT_DAY, "left")
+        day_pieces(marked.withColumns(placed), days)
+        .groupBy(F.col("charged_date").alias("flight_date"), "tail_number", "airline")
+        .agg(F.count_if("uncounted").alias("diverted_flights"), F.expr("bool_or(not uncounted) as flown"))
+        .withColumn("flown", F.bool_or("flown").over(Window.partitionBy(*AIRCRAFT_DAY)))
+        .where("diverted_flights > 0")
         .groupBy("flight_date", "airline")
         .agg(
             *sums("diverted_flights"),
-            F.count("flown").alias("overstated_aircraft"),
-            F.count_if(F.isnull("flown")).alias("absent_aircraft"),
+            F.expr("count_if(flown) as overstated_aircraft"),
+            F.expr("count_if(not flown) as absent_aircraft"),
         )
     )
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from groundtime.functions import clock
 from groundtime.functions.values import any_blank
-from groundtime.operators.skew import Limits, first_per_key, first_per_key_in_groups, number_rows, split_groups
+from groundtime.operators import skew
+from groundtime.operators.skew import Limits
 from groundtime.schema import FLIGHT_KEY, MINUTE_COLUMNS, UNKNOWN_TAIL, payload_columns
+from groundtime.session import side_by_side
 
 # Why a row was set aside.
 DUPLICATE_KEY = "DUPLICATE_BUSINESS_KEY"
@@ -82,13 +84,13 @@ def narrow(records: DataFrame, *needed: str) -> DataFrame:
 
 def master(records: DataFrame) -> DataFrame:
     """The best record of each business key, prepared."""
-    return with_clock_minutes(first_per_key(with_key(records), FLIGHT_KEY, mastering_order(records)))
+    return with_clock_minutes(skew.first_per_key(with_key(records), FLIGHT_KEY, mastering_order(records)))
 
 
 def master_by_aircraft(records: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """`master`, with each aircraft's flights in one partition, so that work per aircraft needs no further shuffle."""
-    best = first_per_key_in_groups(with_key(records), FLIGHT_KEY, mastering_order(records), ["tail_number"], limits)
-    return with_clock_minutes(best)
+    keyed, order = with_key(records), mastering_order(records)
+    return with_clock_minutes(skew.first_per_key_in_groups(keyed, FLIGHT_KEY, order, ["tail_number"], limits))
 
 
 def rank_records(records: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -96,9 +98,14 @@ def rank_records(records: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     The shuffle that ranks the records also arranges them by date, so they can be stored without another.
     """
-    in_parts = split_groups(prepare(records), "flight_date", FLIGHT_KEY, limits)
+    prepared = prepare(records)
+    in_parts, crowded = side_by_side(
+        records.sparkSession,
+        lambda: skew.split_groups(prepared, "flight_date", FLIGHT_KEY, limits),
+        lambda: skew.find_crowded(prepared, FLIGHT_KEY, limits),
+    )
     keys, order = [*FLIGHT_KEY, "_part"], mastering_order(records)
-    return number_rows(in_parts, keys, order, "row_rank", ["flight_date", "_part"], limits).drop("_part")
+    return skew.number_rows(in_parts, keys, order, "row_rank", crowded, ["flight_date", "_part"]).drop("_part")
 
 
 def winners(ranked: DataFrame) -> DataFrame:
@@ -117,5 +124,6 @@ def feed_rejects(feed: DataFrame, per_run: bool = False) -> DataFrame:
     With `per_run`, a record competes only with those of its own `run_date`.
     """
     keys = [*FLIGHT_KEY, "run_date"] if per_run else FLIGHT_KEY
-    duplicates = losers(number_rows(prepare(usable(feed)), keys, mastering_order(feed), "row_rank"))
-    return duplicates.unionByName(unusable(feed))
+    prepared = prepare(usable(feed))
+    ranked = skew.number_rows(prepared, keys, mastering_order(feed), "row_rank", skew.find_crowded(prepared, keys))
+    return losers(ranked).unionByName(unusable(feed))

@@ -91,8 +91,11 @@ def monthly_cardinalities(records: DataFrame, columns: Sequence[str]) -> DataFra
 def layer_counts(records: DataFrame, flights: DataFrame, gold: DataFrame) -> DataFrame:
     """For each date, the rows that were delivered, kept, rejected, used for availability and published."""
     delivered = rows_per_day(records).withColumnRenamed("row_count", "bronze_rows")
-    kept = flights.groupBy("flight_date").agg(
-        F.count("*").alias("silver_rows"), F.count_if(operated()).alias("operated_rows")
+    # Gold skips undated flights anyway. With the same filter here, both read one shuffle of the flights.
+    kept = (
+        flights.where("flight_date is not null")
+        .groupBy("flight_date")
+        .agg(F.count("*").alias("silver_rows"), F.count_if(operated()).alias("operated_rows"))
     )
     published = gold.groupBy("flight_date").agg(F.count("*").alias("gold_rows"))
     return (

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from groundtime.functions import clock
 from groundtime.operators.calendar import DateRange
-from groundtime.operators.skew import first_per_key
-from groundtime.operators.timeline import busy_until, flown_legs
+from groundtime.operators.skew import Lookup, first_per_key
+from groundtime.operators.timeline import flown_legs
 from groundtime.schema import FLIGHT_KEY, UNKNOWN_TAIL
 from groundtime.sources.scratch import stage
 
 _ROUTE = ["airline", "origin_airport", "destination_airport"]
+_TAIL_DAY = ["tail_number", "date"]
 
 # No aircraft leaves more often than every half hour all day. A tail that does is a placeholder for many.
 _MOST_DEPARTURES_A_DAY = 48
@@ -23,14 +24,25 @@ _MOST_DEPARTURES_A_DAY = 48
 def tail_proposals(flights: DataFrame, days: DateRange) -> DataFrame:
     """Every flown flight with an unknown or double-booked tail, and the aircraft proposed for it, if one fits.
 
-    `flights` are mastered and on one clock, or else time zones would look like double bookings.
+    `flights` are mastered and on one clock, or else time zones would look like double bookings. They
+    are read more than once. All flights of a placeholder tail are doubted, and so never enter a rotation.
     `idle_before` and `idle_after` are the minutes that the proposed aircraft has to spare.
     """
-    legs = flown_legs(flights).select(*FLIGHT_KEY, "origin_airport", "destination_airport", "starts", "ends")
-    trusted = stage(_trusted_legs(legs))
-    doubtful = stage(legs.join(trusted, FLIGHT_KEY, "left_anti"))
+    date = clock.date_at(F.col("starts")).alias("date")
+    legs = flown_legs(flights).select(*FLIGHT_KEY, "origin_airport", "destination_airport", "starts", "ends", date)
+    no_aircraft = (F.col("tail_number") == UNKNOWN_TAIL) | (F.col("count") > _MOST_DEPARTURES_A_DAY)
+    placeholders = Lookup(legs.groupBy(*_TAIL_DAY).count().where(no_aircraft))
+    breaks = stage(_breaks(placeholders.join(legs, _TAIL_DAY, "left_anti")))
+    strays = breaks.where("stray").select(*legs.columns)
+    doubtful = stage(strays.unionByName(placeholders.join(legs, _TAIL_DAY, "left_semi")))
+    gaps = breaks.where("not stray").selectExpr(
+        "airline",
+        "stood_at as origin_airport",
+        "origin_airport as destination_airport",
+        "struct(starts as free_until, free_from, tail_number as proposed_tail) as gap",
+    )
     problem = F.when(F.col("tail_number") == UNKNOWN_TAIL, "UNKNOWN_TAIL").otherwise("DOUBLE_BOOKED")
-    return doubtful.join(_best_fits(doubtful, _gaps(trusted), days), FLIGHT_KEY, "left").select(
+    return doubtful.join(_best_fits(doubtful, gaps, days), FLIGHT_KEY, "left").select(
         "flight_date",
         "airline",
         "flight_number",
@@ -45,46 +57,27 @@ def tail_proposals(flights: DataFrame, days: DateRange) -> DataFrame:
     )
 
 
-def _trusted_legs(legs: DataFrame) -> DataFrame:
-    """The legs of known aircraft, less those that are double-booked.
+def _breaks(legs: DataFrame) -> DataFrame:
+    """The legs at which a rotation breaks: each `stray`, and each other leg that follows a missing flight.
 
     Of legs that overlap, the stray is one that the rotation closes without, or that connects to
-    neither neighbour. Legs that start in the same minute cannot be ordered, so all are doubted, and
-    so is a day with more departures than an aircraft can make. That also keeps a rotation short.
+    neither neighbour. Legs that start in the same minute cannot be ordered, so all are strays.
+    Before a missing flight the aircraft `stood_at` an airport, from the minute `free_from`.
     """
-    details = F.struct(*[name for name in legs.columns if name not in ("tail_number", "starts")])
-    in_order = Window.partitionBy("tail_number").orderBy("starts")
-    same_day = Window.partitionBy("tail_number", clock.date_at(F.col("starts")))
+    in_order = Window.partitionBy("tail_number").orderBy("starts", *FLIGHT_KEY)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    starts, next_start = F.col("starts"), F.lead("starts").over(in_order)
     came_from, leaves_from = F.lag("destination_airport").over(in_order), F.lead("origin_airport").over(in_order)
-    overlaps = (F.col("starts") < busy_until(["tail_number"])) | (F.col("ends") > F.lead("starts").over(in_order))
+    tied = (starts == F.lag("starts").over(in_order)) | (starts == next_start)
+    overlaps = (starts < F.max("ends").over(earlier)) | (F.col("ends") > next_start)
     unconnected = (F.col("origin_airport") != came_from) & (F.col("destination_airport") != leaves_from)
+    stray = tied | (overlaps & ((came_from == leaves_from) | unconnected))
+    last_landing = F.max(F.when(~F.col("stray"), F.struct("ends", "destination_airport"))).over(earlier)
     return (
-        legs.where(F.col("tail_number") != UNKNOWN_TAIL)
-        .groupBy("starts", "tail_number")
-        .agg(F.count("*").alias("legs"), F.min(details).alias("leg"))
-        .withColumn("departures", F.sum("legs").over(same_day))
-        .where(f"legs = 1 and departures <= {_MOST_DEPARTURES_A_DAY}")
-        .select("tail_number", "starts", "leg.*")
-        .withColumn("stray", overlaps & ((came_from == leaves_from) | unconnected))
-        .where("stray is not true")
-        .drop("stray")
-    )
-
-
-def _gaps(trusted: DataFrame) -> DataFrame:
-    """Each missing flight of a rotation: its route, and as `gap` the aircraft and the time it was free."""
-    came_from = F.lag("destination_airport").over(Window.partitionBy("tail_number").orderBy("starts"))
-    return (
-        trusted.select(
-            "airline",
-            came_from.alias("origin_airport"),
-            F.col("origin_airport").alias("destination_airport"),
-            F.col("starts").alias("free_until"),
-            busy_until(["tail_number"]).alias("free_from"),
-            F.col("tail_number").alias("proposed_tail"),
-        )
-        .where("origin_airport != destination_airport and free_from < free_until")
-        .select(*_ROUTE, F.struct("free_until", "free_from", "proposed_tail").alias("gap"))
+        legs.withColumn("stray", F.coalesce(stray, F.lit(False)))
+        .withColumn("landing", last_landing)
+        .selectExpr(*legs.columns, "stray", "landing.destination_airport as stood_at", "landing.ends as free_from")
+        .where("stray or stood_at != origin_airport and free_from < starts")
     )
 
 
@@ -103,9 +96,7 @@ def _best_fits(doubtful: DataFrame, gaps: DataFrame, days: DateRange) -> DataFra
         .groupBy(*route_day, F.col("gap.free_from").alias("starts"))
         .agg(F.max("gap").alias("gap"))
     )
-    leaving = first_per_key(
-        doubtful.withColumn("date", clock.date_at(F.col("starts"))), [*route_day, "starts"], ["ends", *FLIGHT_KEY]
-    )
+    leaving = first_per_key(doubtful, [*route_day, "starts"], ["ends", *FLIGHT_KEY])
     so_far = Window.partitionBy(*route_day).orderBy("starts")
     choices = [F.last("gap", ignorenulls=True).over(so_far), F.max("gap").over(so_far)]
     claims = (

@@ -105,11 +105,11 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order, crowded: Co
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, group: Sequence[str] = (), limits: Limits = Limits()
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, crowded: Column | None, group: Sequence[str] = ()
 ) -> DataFrame:
     """Add the column `name`, which numbers each key's rows from 1 in `order`.
 
-    A crowded key is sorted by many tasks, and each slice counts on from the ones before it. The
+    A `crowded` key is sorted by many tasks, and each slice counts on from the ones before it. The
     other rows are shuffled on `group`, some of the key's columns, or by default on all of them.
     """
 
@@ -117,7 +117,6 @@ def number_rows(
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return ordinary.repartition(*(group or keys)).withColumn(name, number.cast("bigint"))
 
-    crowded = find_crowded(rows, keys, limits)
     if crowded is None:
         return numbered(rows)
 

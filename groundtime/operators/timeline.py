@@ -36,11 +36,6 @@ def aircraft_legs(flights: DataFrame) -> DataFrame:
     return flown_legs(flights).where(F.col("tail_number") != UNKNOWN_TAIL)
 
 
-def busy_until(keys: Sequence[str]) -> Column:
-    """When the last of the flights that started earlier ends; null for the first."""
-    return F.max("ends").over(_started_earlier(keys))
-
-
 def ground_stays(flights: DataFrame) -> DataFrame:
     """Each stretch between two of an aircraft's flights, from the epoch minute it `landed` until it `leaves`.
 
@@ -193,8 +188,8 @@ def _started_earlier(keys: Sequence[str]) -> WindowSpec:
 def _daily_timelines(flights: DataFrame, days: DateRange, owner: Sequence[str]) -> DataFrame:
     """For each owner and date, one row per minute in which flights enter that day or its night.
 
-    `starts`, `ends` and `busy_until` count from the date's midnight. `flight_minutes` adds up what
-    the row's flights spend on the day itself.
+    `starts` and `ends` count from the date's midnight, as does `busy_until`, the latest end of the
+    rows before. `flight_minutes` adds up what the row's flights spend on the day itself.
     """
     earliest, latest = days.bounds()
     first = F.greatest(clock.whole_days(F.col("starts") - NIGHT_END) + 1, F.unix_date(earliest))
@@ -214,5 +209,5 @@ def _daily_timelines(flights: DataFrame, days: DateRange, owner: Sequence[str])
             F.max("ends").alias("ends"),
             F.sum(minutes_within("starts", "ends", 0, DAY_MINUTES)).alias("flight_minutes"),
         )
-        .withColumn("busy_until", busy_until([*owner, "flight_date"]))
+        .withColumn("busy_until", F.max("ends").over(_started_earlier([*owner, "flight_date"])))
     )

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from groundtime.operators import availability, fleet, gates, mastering, profilin
 from groundtime.operators.calendar import DateRange
 from groundtime.plans import silver
 from groundtime.schema import BUSINESS_KEY, REQUIRED_HEADERS, SOURCE_TYPES
+from groundtime.session import side_by_side
 from groundtime.sources import csv_files, files
 from groundtime.sources.lake import Lake
 from groundtime.sources.scratch import cached
@@ -49,12 +51,14 @@ def build_bronze(lake: Lake) -> dict[str, int]:
     spark = lake.spark
     files.require(spark, lake.sources.values())
     gates.require_columns(csv_files.read_header(spark, lake.sources["flights"]), REQUIRED_HEADERS, "The flights file")
-    tables = {}
-    for name, path in lake.sources.items():
+
+    def read(name: str) -> tuple[str, DataFrame]:
+        path = lake.sources[name]
         multiline = csv_files.spans_lines(spark, [path])
         types = csv_files.infer_types(spark, path, multiline, SOURCE_TYPES if name == "flights" else {})
-        tables[name] = csv_files.read_with_lineage(spark, path, types, multiline)
+        return name, csv_files.read_with_lineage(spark, path, types, multiline)
 
+    tables = dict(side_by_side(spark, *[partial(read, name) for name in lake.sources]))
     counts = {f"bronze_{name}": lake.bronze[name].replace(rows) for name, rows in tables.items()}
     log.info("Flights schema: %s", tables["flights"].schema.simpleString())
     log.info("Bronze stored: %s", counts)
@@ -97,10 +101,9 @@ def profile(lake: Lake, bronze: DataFrame) -> dict[str, DataFrame]:
         "key_blanks": profiling.blanks_per_column(bronze, BUSINESS_KEY),
         "status_blanks": profiling.blanks_per_status(bronze),
     }
-    for name, rows in reports.items():
-        lake.report(name).replace(rows)
-        log.info("Report stored: %s", lake.report(name).path)
-    return {name: lake.report(name).read() for name in reports}
+    side_by_side(lake.spark, *[partial(lake.report(name).replace, rows) for name, rows in reports.items()])
+    log.info("Reports stored: %s", ", ".join(lake.report(name).path for name in reports))
+    return {name: lake.report(name).read(rows.schema) for name, rows in reports.items()}
 
 
 def audit(lake: Lake) -> None:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from groundtime.functions.clock import load_time
 from groundtime.operators import calendar, csv_lines, duplicates, mastering
 from groundtime.operators.gates import require_columns
 from groundtime.schema import LINEAGE_COLUMNS, REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES, source_columns
+from groundtime.session import side_by_side
 from groundtime.sources import csv_files, files
 from groundtime.sources.lake import Lake
 from groundtime.sources.scratch import cached
@@ -39,8 +40,8 @@ def land_feed_files(lake: Lake, paths: Mapping[date, str], types: Mapping[str, s
     spark = lake.spark
     files.require(spark, paths.values())
     multiline = csv_files.spans_lines(spark, list(paths.values()))
-    runs = [_read_run(spark, run_date, path, types, multiline) for run_date, path in paths.items()]
-    _replace_runs(lake, reduce(DataFrame.unionByName, runs), list(paths))
+    readers = [partial(_read_run, spark, run_date, path, types, multiline) for run_date, path in paths.items()]
+    _replace_runs(lake, reduce(DataFrame.unionByName, side_by_side(spark, *readers)), list(paths))
 
 
 def land_new_records(lake: Lake, feed: DataFrame) -> None:

@@ -7,6 +7,7 @@ from groundtime.operators.calendar import DateRange
 from groundtime.operators.feed_checks import VolumeBand
 from groundtime.plans import history, silver
 from groundtime.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS, SOURCE_COLUMNS
+from groundtime.session import side_by_side
 from groundtime.sources.inputs import read_input
 from groundtime.sources.lake import Lake
 
@@ -33,9 +34,11 @@ def history_days(spark: SparkSession, data_dir: str) -> DateRange:
     return DateRange.spanning(calendar.flight_dates(read_input(spark, data_dir, "flights")))
 
 
-def timed_flights(spark: SparkSession, data_dir: str, *needed: str) -> tuple[DataFrame, DateRange]:
+def flights_and_days(spark: SparkSession, data_dir: str, *needed: str) -> tuple[DataFrame, DateRange]:
     """The mastered history with what places a flight on the clock, and its date range."""
-    return mastered(spark, data_dir, *TIMES, *needed), history_days(spark, data_dir)
+    return side_by_side(
+        spark, lambda: mastered(spark, data_dir, *TIMES, *needed), lambda: history_days(spark, data_dir)
+    )
 
 
 def known_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,16 +50,20 @@ def known_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return mastering.master_by_aircraft(mastering.narrow(records, *TIMES))
 
 
+def known_flights_and_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DateRange]:
+    return side_by_side(spark, lambda: known_flights(spark, data_dir), lambda: history_days(spark, data_dir))
+
+
 def known_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return availability.aircraft_days(known_flights(spark, data_dir), history_days(spark, data_dir))
+    return availability.aircraft_days(*known_flights_and_days(spark, data_dir))
 
 
 def aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return availability.aircraft_days(*timed_flights(spark, data_dir))
+    return availability.aircraft_days(*flights_and_days(spark, data_dir))
 
 
 def airline_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return availability.airline_days(*timed_flights(spark, data_dir))
+    return availability.airline_days(*flights_and_days(spark, data_dir))
 
 
 def usual_band(spark: SparkSession, data_dir: str) -> VolumeBand:

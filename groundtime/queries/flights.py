@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from groundtime.operators import delays, gates, identity, mastering, merging, network, rotations, timeline
 from groundtime.plans import corrections, history
 from groundtime.queries import common
+from groundtime.session import side_by_side
 from groundtime.sources.inputs import read_input
 from groundtime.sources.lake import Lake
+from groundtime.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +56,11 @@ def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoped_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the whole feed into stored Silver does to each date. Only the feed's dates are rewritten."""
     lake, feed = common.lake_with_silver(spark, data_dir), read_input(spark, data_dir, "flight_feed")
-    corrections.quarantine_batch(lake, feed, "whole-feed")
-    merged = corrections.merge_batch(lake, feed)
+    merged, _ = side_by_side(
+        spark,
+        lambda: corrections.merge_batch(lake, feed),
+        lambda: corrections.quarantine_batch(lake, feed, "whole-feed"),
+    )
     changes = ["replaced_rows", "changed_rows", "inserted_rows"]
     return (
         lake.silver.read()
@@ -92,10 +97,11 @@ def departure_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of one aircraft's flights that share time, through source errors or differing local clocks."""
-    return timeline.overlapping_pairs(common.known_flights(spark, data_dir), common.history_days(spark, data_dir))
+    return timeline.overlapping_pairs(*common.known_flights_and_days(spark, data_dir))
 
 
 def rotation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely true aircraft of flights with an unknown or double-booked tail."""
-    flights, days = common.timed_flights(spark, data_dir, "arrival_time")
+    mastered, days = common.flights_and_days(spark, data_dir, "arrival_time")
+    flights = stage(mastered)
     return rotations.tail_proposals(network.on_common_clock(flights, network.clock_offsets(flights)), days)

@@ -15,7 +15,7 @@ from groundtime.sources.lake import Lake
 def gold_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Gold: each airline's ground minutes per date, over the whole day and from 23:00 to 07:00."""
     lake = Lake.temporary(spark)
-    history.build_gold(lake, *common.timed_flights(spark, data_dir))
+    history.build_gold(lake, *common.flights_and_days(spark, data_dir))
     return common.stored_gold(lake)
 
 
@@ -62,7 +62,7 @@ def flight_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def midnight_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that each flight spends on each calendar date."""
-    pieces = availability.day_pieces(*common.timed_flights(spark, data_dir))
+    pieces = availability.day_pieces(*common.flights_and_days(spark, data_dir))
     return pieces.selectExpr(*BUSINESS_KEY, "charged_date", "int(flight_minutes) as minutes")
 
 
@@ -78,36 +78,36 @@ def aircraft_day_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's ground time hour by hour, to show when its fleet is free."""
-    return availability.airline_hours(*common.timed_flights(spark, data_dir))
+    return availability.airline_hours(*common.flights_and_days(spark, data_dir))
 
 
 def shared_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft-days flown for several airlines, and which of them gets the ground time."""
-    return availability.shared_days(*common.timed_flights(spark, data_dir))
+    return availability.shared_days(*common.flights_and_days(spark, data_dir))
 
 
 def overbooked_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft-days with more than 24 hours of recorded flying."""
-    return availability.overbooked_days(*common.timed_flights(spark, data_dir))
+    return availability.overbooked_days(*common.flights_and_days(spark, data_dir))
 
 
 def minutes_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flown minute, whether availability counts it and, if not, why."""
-    return availability.minute_balance(*common.timed_flights(spark, data_dir))
+    return availability.minute_balance(*common.flights_and_days(spark, data_dir))
 
 
 def diversion_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where availability is too high because diverted flights have no duration and count as ground time."""
-    return availability.uncounted_diversions(*common.timed_flights(spark, data_dir, "diverted"))
+    return availability.uncounted_diversions(*common.flights_and_days(spark, data_dir, "diverted"))
 
 
 def overlap_free_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft ground time with overlapping flights counted once and very late ones counted in full."""
-    return timeline.overlap_free_days(common.known_flights(spark, data_dir), common.history_days(spark, data_dir))
+    return timeline.overlap_free_days(*common.known_flights_and_days(spark, data_dir))
 
 
 def common_clock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with all flights on the busiest airport's clock, so that time zones shift no minutes between days."""
     offsets = network.clock_offsets(common.mastered(spark, data_dir, "arrival_time"))
-    flights, days = common.timed_flights(spark, data_dir)
+    flights, days = common.flights_and_days(spark, data_dir)
     return availability.airline_days(network.on_common_clock(flights, offsets), days)

@@ -61,7 +61,7 @@ def operator_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most aircraft that each airline has under way at once on each date, and when."""
-    return timeline.daily_peaks(common.known_flights(spark, data_dir), common.history_days(spark, data_dir))
+    return timeline.daily_peaks(*common.known_flights_and_days(spark, data_dir))
 
 
 def ground_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def overnight_parking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def night_maintenance_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's longest unbroken time on the ground in each night, which is what maintenance can use."""
-    return timeline.longest_night_slots(common.known_flights(spark, data_dir), common.history_days(spark, data_dir))
+    return timeline.longest_night_slots(*common.known_flights_and_days(spark, data_dir))
 
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,17 +22,17 @@ def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elapsed_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights of the last 28 days with their expected duration, and whether the recorded one is implausible."""
-    scored = durations.backtest(*common.timed_flights(spark, data_dir, "scheduled_time"))
+    scored = durations.backtest(*common.flights_and_days(spark, data_dir, "scheduled_time"))
     return scored.select(*BUSINESS_KEY, "elapsed_time", "predicted_minutes", "implausible")
 
 
 def free_night_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each aircraft stays on the ground all night, beside what happened, for 28 nights."""
-    flights, days = common.known_flights(spark, data_dir), common.history_days(spark, data_dir)
+    flights, days = common.known_flights_and_days(spark, data_dir)
     return free_nights.backtest(availability.aircraft_days(flights, days), days)
 
 
 def aircraft_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known aircraft, grouped into four patterns of use."""
-    flights, days = common.known_flights(spark, data_dir), common.history_days(spark, data_dir)
+    flights, days = common.known_flights_and_days(spark, data_dir)
     return usage.cluster(usage.usage_shares(availability.aircraft_days(flights, days), days))

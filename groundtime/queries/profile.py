@@ -98,6 +98,6 @@ def business_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per date in every layer, to show that no record goes missing on the way."""
-    flights, days = common.timed_flights(spark, data_dir)
+    flights, days = common.flights_and_days(spark, data_dir)
     gold = availability.airline_days(flights, days)
     return profiling.layer_counts(read_input(spark, data_dir, "flights"), flights, gold)

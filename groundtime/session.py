@@ -1,8 +1,10 @@
 """A Spark session set up for these jobs. The library works with any other session as well."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,6 +21,16 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("groundtime").config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable) -> tuple:
+    """Run independent steps at the same time, so that a small one leaves no executors idle, and return their results.
+
+    All steps have ended by the time this returns or raises a step's error.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return tuple(step.result() for step in running)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions a shuffle is written, before adaptive execution combines small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -60,7 +60,8 @@ def test_only_large_groups_are_split_and_a_key_stays_in_one_part(rows):
 def test_crowded_keys_are_numbered_like_any_other(rows):
     order = [F.desc("value")]
     plain = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    assert values(skew.number_rows(rows, ["key"], order, "number", limits=TINY)) == values(plain)
+    crowded = skew.find_crowded(rows, ["key"], TINY)
+    assert values(skew.number_rows(rows, ["key"], order, "number", crowded)) == values(plain)
 
 
 def test_even_exact_copies_are_cut_into_several_slices(rows):
