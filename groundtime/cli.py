@@ -90,7 +90,7 @@ def stream(arguments: argparse.Namespace) -> None:
 
 
 def query(arguments: argparse.Namespace) -> None:
-    """Run one query on a data folder, such as LAKE/bronze."""
+    """Run one query on a data folder, such as LAKE/bronze or, with the corrections merged, LAKE/silver."""
     result = queries.catalog()[arguments.name](start_session(), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -40,12 +40,16 @@ def examples(aircraft_days: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> Weights:
     """Weigh the habits of the `examples` by logistic regression.
 
-    Unless both outcomes occur there is nothing to learn, and the aircraft's past rate is used as it is.
+    Examples with nearly the same habits are counted as one weighted case, so the passes of the
+    regression read a small table however large the fleet. Unless both outcomes occur there is
+    nothing to learn, and the aircraft's past rate is used as it is.
     """
-    if training.select("free_night").distinct().count() < 2:
+    habits = F.transform("habits", lambda habit: F.round(habit, 1)).alias("habits")
+    cases = stage(training.groupBy(habits, F.expr("double(free_night) as label")).count())
+    if cases.select("label").distinct().count() < 2:
         return Weights(0.0, [1.0])
-    labelled = training.select(array_to_vector("habits").alias("features"), F.expr("double(free_night) as label"))
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
+    regression = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4)
+    model = regression.fit(cases.withColumn("features", array_to_vector("habits")))
     return Weights(model.intercept, model.coefficients.toArray().tolist())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.clock import DAY_MINUTES, NIGHT_MINUTES, NIGHT_START, minutes_within
 from groundtime.functions.values import sums
-from groundtime.operators.calendar import DateRange, with_neighbours
+from groundtime.operators.calendar import DateRange, one_of, with_neighbours
 
 AIRCRAFT_DAY = ["tail_number", "flight_date"]
 MEASURES = ["availability", "night_availability"]
@@ -116,8 +116,8 @@ def airline_days(flights: DataFrame, days: DateRange, charging: Charging = Charg
 
 def airline_days_on(flights: DataFrame, days: DateRange, dates: Sequence[date]) -> DataFrame:
     """`airline_days` for some dates only, from just the flights that can reach them."""
-    nearby = flights.where(F.col("flight_date").isin(sorted(with_neighbours(dates))))
-    return airline_days(nearby, days).where(F.col("flight_date").isin(list(dates)))
+    nearby = flights.where(one_of("flight_date", with_neighbours(dates)))
+    return airline_days(nearby, days).where(one_of("flight_date", dates))
 
 
 def airline_hours(flights: DataFrame, days: DateRange) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Which dates a table covers. However many rows it has, its dates are few enough to handle as values."""
+"""Which dates a table covers. However many rows it has, its dates are few enough to handle as values.
+
+They go back to Spark as text or day numbers. PySpark cannot pass a date before the year 1000, and a
+record with a two-digit year has one.
+"""
 
 from collections.abc import Collection, Iterable
 from datetime import date
@@ -22,7 +26,8 @@ class DateRange(NamedTuple):
         return cls(min(dates, default=None), max(dates, default=None))
 
     def bounds(self) -> tuple[Column, Column]:
-        return F.lit(self.first).cast("date"), F.lit(self.last).cast("date")
+        first, last = (F.lit(day.isoformat() if day else None).cast("date") for day in self)
+        return first, last
 
     def holds(self, column: str) -> Column:
         return F.col(column).between(*self.bounds())
@@ -34,10 +39,15 @@ def flight_dates(records: DataFrame) -> list[date]:
     return sorted(row.flight_date for row in dates.collect() if row.flight_date)
 
 
+def one_of(column: Column | str, dates: Iterable[date]) -> Column:
+    """Whether a date column holds one of `dates`."""
+    return F.unix_date(column).isin(sorted((day - date(1970, 1, 1)).days for day in dates))
+
+
 def dated_on(dates: Collection[date]) -> Column:
     """Whether a delivered record's flight date is one of `dates`. The year and month tests reach the Parquet scan."""
     months = F.col("year").isin({day.year for day in dates}) & F.col("month").isin({day.month for day in dates})
-    return months & clock.flight_date().isin(sorted(dates))
+    return months & one_of(clock.flight_date(), dates)
 
 
 def with_neighbours(dates: Iterable[date]) -> set[date]:

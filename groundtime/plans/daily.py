@@ -9,13 +9,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.operators import feed_checks, mastering, merging
 from groundtime.operators.feed_checks import FeedPolicy, VolumeBand
 from groundtime.plans import corrections, silver
 from groundtime.schema import BUSINESS_KEY
+from groundtime.session import side_by_side
 from groundtime.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -33,12 +36,15 @@ class DailyJob:
         """Check the new runs, process every accepted one that is not finished, oldest first, and return their dates."""
         self.screen()
         runs = self.open_runs()
-        if runs:
-            self.quarantine(runs)
-            for run_date in runs:
-                self.merge(run_date)
-                self.finish(run_date)
-            self.report(runs)
+        if not runs:
+            return []
+        # Only publishing changes Silver, so each run is staged while the one before it is being finished.
+        meanwhile = partial(self.quarantine, runs)
+        for run_date in runs:
+            staged, _ = side_by_side(self.lake.spark, partial(self.stage, run_date), meanwhile)
+            silver.publish_merge(self.lake, staged)
+            meanwhile = partial(self.finish, run_date)
+        side_by_side(self.lake.spark, partial(self.report, runs), meanwhile)
         return runs
 
     def screen(self) -> None:
@@ -72,15 +78,15 @@ class DailyJob:
         """Store the duplicates that lose within each of the runs."""
         self.lake.run_rejects.replace_dates(mastering.feed_rejects(self.lake.feed.read_dates(runs), per_run=True), runs)
 
-    def merge(self, run_date: date) -> None:
-        """Merge an accepted run into the Silver dates that it carries, leaving alone what later runs wrote."""
+    def stage(self, run_date: date) -> DataFrame:
+        """Write aside the Silver dates of an accepted run with the run merged in. What later runs wrote stays."""
         lake = self.lake
         feed = lake.feed.read_dates([run_date])
         staged = silver.stage_merge(lake, feed, self._days_of(run_date), merging.Rule.LATEST_RUN_WINS)
         # A second attempt may find its own changes already in Silver, so the first attempt's counts are kept.
         if not lake.outcomes.has_rows_on(run_date):
             lake.outcomes.replace_dates(staged.outcomes.withColumn("run_date", F.lit(run_date)), [run_date])
-        silver.publish_merge(lake, staged.rows)
+        return staged.rows
 
     def finish(self, run_date: date) -> None:
         """Refresh Gold for a merged run, and enter the run's days in the ledger."""

@@ -34,9 +34,8 @@ def refresh(lake: Lake, steps: Collection[str] = STEPS) -> dict[str, int]:
     if "bronze" in steps:
         counts |= build_bronze(lake)
     if "silver" in steps:
-        bronze = lake.bronze["flights"].read()
-        counts |= build_silver(lake, bronze)
-        lake.history_volume.replace(profiling.rows_per_day(bronze))
+        counts |= build_silver(lake, lake.bronze["flights"].read())
+        store_side_tables(lake)
     if "gold" in steps:
         silver.require_whole(lake)
         counts |= build_gold(lake, lake.silver.read(), DateRange.spanning(lake.silver.dates()))
@@ -77,6 +76,13 @@ def build_silver(lake: Lake, bronze: DataFrame) -> dict[str, int]:
     return counts
 
 
+def store_side_tables(lake: Lake) -> None:
+    """Store what later jobs need of Bronze: the history's rows per day, and the lists of names beside Silver."""
+    tables = {table: lake.bronze[name].read() for name, table in lake.silver_lists.items()}
+    tables[lake.history_volume] = profiling.rows_per_day(lake.bronze["flights"].read())
+    side_by_side(lake.spark, *[partial(table.replace, rows) for table, rows in tables.items()])
+
+
 def build_gold(lake: Lake, flights: DataFrame, days: DateRange) -> dict[str, int]:
     """Replace Gold with the availability of the mastered `flights`, which are counted in the same pass."""
     input_counts = [F.count("*").alias("silver_rows"), F.count_if(availability.operated()).alias("flights_used")]

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from groundtime.operators import availability, calendar, fleet, mastering, merging, profiling
 from groundtime.operators.calendar import DateRange
 from groundtime.operators.feed_checks import VolumeBand
-from groundtime.plans import history, silver
+from groundtime.plans import history, landing, silver
+from groundtime.plans.daily import DailyJob
 from groundtime.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS, SOURCE_COLUMNS
 from groundtime.session import side_by_side
 from groundtime.sources.inputs import read_input
@@ -88,6 +89,18 @@ def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def daily_job(spark: SparkSession, data_dir: str, feed: DataFrame) -> DailyJob:
+    """The daily job of a temporary lake that holds the history's Silver and Gold, and has landed `feed`."""
+    lake = lake_with_silver(spark, data_dir)
+    band, *_ = side_by_side(
+        spark,
+        lambda: usual_band(spark, data_dir),
+        lambda: history.refresh(lake, ["gold"]),
+        lambda: landing.land_feed(lake, feed),
+    )
+    return DailyJob(lake, band)
+
+
 def stored_silver(lake: Lake) -> DataFrame:
     return lake.silver.read().select(*SILVER_COLUMNS)
 

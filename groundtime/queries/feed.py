@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.operators import feed_checks, feed_history
 from groundtime.operators.feed_checks import FeedPolicy
-from groundtime.plans import corrections, landing
-from groundtime.plans.daily import DailyJob
+from groundtime.plans import corrections
 from groundtime.queries import common
 from groundtime.sources.inputs import read_input
 from groundtime.sources.lake import Lake
@@ -13,10 +12,9 @@ from groundtime.sources.lake import Lake
 
 def daily_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Gold after the daily job has landed and checked every run, and merged those it accepts."""
-    lake = common.lake_with_gold(spark, data_dir)
-    landing.land_feed(lake, read_input(spark, data_dir, "flight_feed"))
-    DailyJob(lake, common.usual_band(spark, data_dir)).run()
-    return common.stored_gold(lake)
+    job = common.daily_job(spark, data_dir, read_input(spark, data_dir, "flight_feed"))
+    job.run()
+    return common.stored_gold(job.lake)
 
 
 def feed_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.operators import delays, gates, identity, mastering, merging, network, rotations, timeline
+from groundtime.operators import calendar, delays, gates, identity, mastering, merging, network, rotations, timeline
 from groundtime.plans import corrections, history
 from groundtime.queries import common
 from groundtime.session import side_by_side
@@ -72,7 +72,7 @@ def scoped_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("rows_before", "rows_after").alias("rows_before"),
             *changes,
             "rows_after",
-            F.col("flight_date").isin(merged.dates).alias("rewritten"),
+            calendar.one_of("flight_date", merged.dates).alias("rewritten"),
         )
         .fillna(0, changes)
     )

@@ -17,5 +17,10 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One delivered table, with its declared columns. A lake's Bronze folder is such a data folder."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One delivered table, with its declared columns.
+
+    A lake's Bronze folder is such a data folder. So is its Silver folder, which has the corrected flights and no feed.
+    """
+    schema = INPUT_SCHEMAS[name]
+    declared = [field.split()[0] for field in schema.split(",")]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").selectExpr(*declared)

@@ -6,7 +6,8 @@ from groundtime.schema import BRONZE_SCHEMA, FEED_SCHEMA, SOURCE_SCHEMA
 from groundtime.sources.scratch import scratch_folder
 from groundtime.sources.tables import DatedTable, Table
 
-SOURCE_NAMES = ("flights", "airlines", "airports")
+LIST_NAMES = ("airlines", "airports")
+SOURCE_NAMES = ("flights", *LIST_NAMES)
 
 # `run_date` is the feed run that last wrote a row, and null for a row of the history.
 SILVER_SCHEMA = (
@@ -44,7 +45,10 @@ class Lake:
         self.bad_lines = Table(spark, f"{root}/bronze/bad_lines.parquet")
         self.refused_files = Table(spark, f"{root}/bronze/refused_files.parquet")
 
-        self.silver = DatedTable(spark, f"{root}/silver/flights", "flight_date", SILVER_SCHEMA, holds_records=True)
+        self.silver = DatedTable(
+            spark, f"{root}/silver/flights.parquet", "flight_date", SILVER_SCHEMA, holds_records=True
+        )
+        self.silver_lists = {name: Table(spark, f"{root}/silver/{name}.parquet") for name in LIST_NAMES}
         self.pending_merge = Table(spark, f"{root}/silver/pending_merge")
         self.history_rejects = Table(spark, f"{root}/rejects/history")
         self.run_rejects = DatedTable(spark, f"{root}/rejects/runs", "run_date", REJECT_SCHEMA, holds_records=True)

@@ -41,8 +41,13 @@ def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while the block reads them several times. Lost partitions are computed again."""
-    # Serialized blocks are compressed as a whole, which is several times faster than encoding each column.
-    with unless_configured(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", "false"):
+    spark = rows.sparkSession
+    with (
+        # Serialized blocks are compressed as a whole, which is faster than encoding each column as well.
+        unless_configured(spark, "spark.sql.inMemoryColumnarStorage.compressed", "false"),
+        # Otherwise small partitions are not combined, and each is written as a file of its own.
+        unless_configured(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"),
+    ):
         rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             yield rows

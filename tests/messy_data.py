@@ -107,7 +107,7 @@ def _feed(rng, flights):
         if fault == "bad keys":
             faults = [{"airline": " "}, {"tail_number": ""}, {"day": None}, {"month": 2, "day": 30}, {"month": 13}]
             faults += [{"flight_number": None}, {"scheduled_departure": None}, {"airline": None}]
-            faults += [{"month": 2, "day": 20}]
+            faults += [{"month": 2, "day": 20}, {"year": 24}, {"year": 9999, "month": 12, "day": 31}]
             rows += [rows[0] | change for change in faults]
         # Some rows of a run are loaded only after the next run.
         midnight = datetime.combine(run_date, datetime.min.time())

@@ -27,6 +27,11 @@ def test_a_load_a_daily_run_and_a_query(spark, lake, tmp_path):
     assert cli.main(["query", "feed_calendar_check", f"{lake.root}/bronze", "--output", output]) == 0
     assert values(spark.read.parquet(output), "run_date", "passed") == [(january(12), True), (january(13), False)]
 
+    output = str(tmp_path / "corrected")
+    assert cli.main(["query", "availability_rollup", f"{lake.root}/silver", "--output", output]) == 0
+    per_airline = spark.read.parquet(output).where("grain = 'airline'")
+    assert values(per_airline, "airline_name", "availability") == [("Alpha, Ltd.", 1380 + 10 * 1340)]
+
 
 def test_good_files_are_landed_although_another_is_refused(lake, tmp_path, caplog):
     write_csv(tmp_path / "inbox" / "good.csv", [record(), record(elapsed="soon")])
