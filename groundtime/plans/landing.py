@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.clock import load_time
 from groundtime.operators import calendar, csv_lines, duplicates, mastering
-from groundtime.operators.gates import require_columns
+from groundtime.operators.gates import GateError, require_columns
 from groundtime.schema import LINEAGE_COLUMNS, REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES, source_columns
 from groundtime.session import side_by_side
 from groundtime.sources import csv_files, files
@@ -34,14 +34,15 @@ def land_feed_files(lake: Lake, paths: Mapping[date, str], types: Mapping[str, s
     """Store the CSV file or folder of each run date, with lineage.
 
     Columns are found by name and take their declared `types`, so that every run has the same schema
-    whatever its values. A declared column that a run lacks is null. If one lacks a key column,
-    GateError is raised and nothing is stored.
+    whatever its values. A declared column that a run lacks is null. If one lacks a key column or has
+    a malformed record, GateError is raised and nothing is stored.
     """
     spark = lake.spark
     files.require(spark, paths.values())
     multiline = csv_files.spans_lines(spark, list(paths.values()))
     readers = [partial(_read_run, spark, run_date, path, types, multiline) for run_date, path in paths.items()]
-    _replace_runs(lake, reduce(DataFrame.unionByName, side_by_side(spark, *readers)), list(paths))
+    with csv_files.malformed_as(GateError):
+        _replace_runs(lake, reduce(DataFrame.unionByName, side_by_side(spark, *readers)), list(paths))
 
 
 def land_new_records(lake: Lake, feed: DataFrame) -> None:
@@ -80,8 +81,13 @@ def _read_run(spark: SparkSession, run_date: date, path: str, types: Mapping[str
 
 
 def _replace_runs(lake: Lake, feed: DataFrame, runs: Sequence[date]) -> None:
-    """A run that is delivered again replaces only itself, and is then checked and merged afresh."""
-    for table in (lake.verdicts, lake.ledger, lake.outcomes):
-        table.clear_dates(runs)
+    """A run that is delivered again replaces only itself, and is then checked and merged afresh.
+
+    Its verdict goes first, so that new rows are never merged unchecked. Its ledger entry goes last,
+    so that a delivery that cannot be stored leaves the finished run finished.
+    """
+    lake.verdicts.clear_dates(runs)
     lake.feed.replace_dates(feed, runs)
+    lake.outcomes.clear_dates(runs)
+    lake.ledger.clear_dates(runs)
     log.info("Feed runs landed: %s", ", ".join(map(str, runs)))

@@ -1,7 +1,10 @@
 """Headered RFC 4180 files, read and written without changing a value."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +70,18 @@ def read_with_lineage(spark: SparkSession, path: str, types: Mapping[str, str],
     )
 
 
+@contextmanager
+def malformed_as(error_type: type[Exception]) -> Iterator[None]:
+    """Raise `error_type`, naming the file, if a job in the block fails on a record of `read_with_lineage`."""
+    try:
+        yield
+    except Py4JJavaError as failure:
+        found = re.search(r"while reading file (\S+)\.\s.*MALFORMED_RECORD", str(failure), re.DOTALL)
+        if not found:
+            raise
+        raise error_type(f"{found[1]} has a record that does not fit its header or its types") from failure
+
+
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line as `line_text`, with its file as `source`, and the `block` and `position` at which it was read."""
     return spark.read.text(path).select(

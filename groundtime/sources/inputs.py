@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.schema import BRONZE_SCHEMA, FEED_SCHEMA
+from groundtime.sources import files
 
 INPUT_SCHEMAS = {
     "flights": BRONZE_SCHEMA,
@@ -15,12 +16,26 @@ INPUT_SCHEMAS = {
     ),
 }
 
+# The other names under which the columns of the airline and airport lists are delivered.
+_ALSO_CALLED = {
+    "airline_code": "iata_code",
+    "airline_name": "airline",
+    "airport_code": "iata_code",
+    "airport_name": "airport",
+}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One delivered table, with its declared columns.
 
     A lake's Bronze folder is such a data folder. So is its Silver folder, which has the corrected flights and no feed.
     """
-    schema = INPUT_SCHEMAS[name]
-    declared = [field.split()[0] for field in schema.split(",")]
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").selectExpr(*declared)
+    path, schema = f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name]
+    files.require(spark, [path])
+    columns = []
+    for column, kind in (field.split() for field in INPUT_SCHEMAS[name].split(",")):
+        if column in _ALSO_CALLED:
+            schema += f", {_ALSO_CALLED[column]} {kind}"
+            column = f"coalesce({column}, {_ALSO_CALLED[column]}) as {column}"
+        columns.append(column)
+    return spark.read.schema(schema).parquet(path).selectExpr(*columns)

@@ -140,7 +140,7 @@ def write_csv(path, records, columns=SOURCE_COLUMNS):
 def write_sources(lake, records, columns=SOURCE_COLUMNS):
     """The three CSV files that the historical load starts from."""
     write_csv(lake.sources["flights"], records, columns)
-    airline, airport = {"airline_code": "AA", "airline_name": "Alpha, Ltd."}, {"airport_code": "ORG", "latitude": 1.5}
+    airline, airport = {"iata_code": "AA", "airline": "Alpha, Ltd."}, {"airport_code": "ORG", "latitude": 1.5}
     write_csv(lake.sources["airlines"], [airline], list(airline))
     write_csv(lake.sources["airports"], [airport], list(airport))
 

@@ -43,8 +43,9 @@ def test_good_files_are_landed_although_another_is_refused(lake, tmp_path, caplo
     assert [Path(source).name for (source,) in values(lake.refused_files.read(), "source")] == ["keyless.csv"]
 
 
-def test_a_missing_input_ends_with_a_message(lake, caplog):
-    assert cli.main(["profile", lake.root]) == 1
+@pytest.mark.parametrize("command", [["profile"], ["query", "daily_volume"]])
+def test_a_missing_input_ends_with_a_message(lake, caplog, command):
+    assert cli.main([*command, lake.root]) == 1
     assert "No such input" in caplog.text
 
 

@@ -13,7 +13,7 @@ from groundtime.operators.mastering import prepare
 from groundtime.plans import corrections, history, landing, silver
 from groundtime.plans.daily import DailyJob
 from groundtime.sources.lake import Lake
-from tests.support import data_files, feed_frame, frame, january, record, store_history, values
+from tests.support import data_files, feed_frame, frame, january, record, store_history, values, write_csv
 
 HISTORY = [record(day, at=2300, elapsed=120, tail=tail) for day in range(1, 8) for tail in ("N1", "N2")]
 
@@ -165,6 +165,16 @@ def test_a_run_is_reopened_by_a_new_delivery_and_all_runs_by_a_new_history(unbro
     assert job_for(lake).open_runs() == [january(8), january(9), january(10)]
 
 
+def test_a_malformed_delivery_leaves_the_finished_run_as_it_was(unbroken, tmp_path):
+    lake = copy_of(unbroken, tmp_path)
+    before = data_files(lake.feed)
+    with pytest.raises(GateError, match="again.csv has a record"):
+        landing.land_feed_files(lake, {january(8): write_csv(tmp_path / "again.csv", [record(elapsed="soon")])})
+    assert job_for(lake).run() == []
+    assert data_files(lake.feed) == before
+    assert contents(lake) == contents(unbroken)
+
+
 def test_a_run_without_a_key_column_is_refused(spark, lake):
     landing.land_feed(lake, feed_frame(spark, FIRST).drop("tail_number"))
     assert job_for(lake).run() == []
