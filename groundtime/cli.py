@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def refresh(arguments: argparse.Namespace) -> None:
     """Load the history from the three CSV files in LAKE/source."""
-    history.refresh(_lake(arguments), arguments.steps)
+    history.refresh(_lake(arguments), arguments.steps, infer_types=not arguments.declared_types)
 
 
 def profile(arguments: argparse.Namespace) -> None:
@@ -128,7 +128,10 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("lake", metavar="LAKE", help="the lake's root folder")
         return command
 
-    add(refresh).add_argument("--steps", nargs="+", choices=history.STEPS, default=history.STEPS)
+    command = add(refresh)
+    command.add_argument("--steps", nargs="+", choices=history.STEPS, default=history.STEPS)
+    command.add_argument("--declared-types", action="store_true", help="skip the pass that infers the flights' types")
+
     add(profile)
 
     command = add(daily)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from groundtime.functions import clock
 from groundtime.functions.values import any_blank
 from groundtime.operators import skew
-from groundtime.operators.skew import Limits
 from groundtime.schema import FLIGHT_KEY, MINUTE_COLUMNS, UNKNOWN_TAIL, payload_columns
 from groundtime.session import side_by_side
 
@@ -87,13 +86,13 @@ def master(records: DataFrame) -> DataFrame:
     return with_clock_minutes(skew.first_per_key(with_key(records), FLIGHT_KEY, mastering_order(records)))
 
 
-def master_by_aircraft(records: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def master_by_aircraft(records: DataFrame) -> DataFrame:
     """`master`, with each aircraft's flights in one partition, so that work per aircraft needs no further shuffle."""
     keyed, order = with_key(records), mastering_order(records)
-    return with_clock_minutes(skew.first_per_key_in_groups(keyed, FLIGHT_KEY, order, ["tail_number"], limits))
+    return with_clock_minutes(skew.first_per_key_in_groups(keyed, FLIGHT_KEY, order, ["tail_number"]))
 
 
-def rank_records(records: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def rank_records(records: DataFrame) -> DataFrame:
     """Every record, prepared, with its `row_rank` within its business key. Rank 1 is what `master` keeps.
 
     The shuffle that ranks the records also arranges them by date, so they can be stored without another.
@@ -101,8 +100,8 @@ def rank_records(records: DataFrame, limits: Limits = Limits()) -> DataFrame:
     prepared = prepare(records)
     in_parts, crowded = side_by_side(
         records.sparkSession,
-        lambda: skew.split_groups(prepared, "flight_date", FLIGHT_KEY, limits),
-        lambda: skew.find_crowded(prepared, FLIGHT_KEY, limits),
+        lambda: skew.split_groups(prepared, "flight_date", FLIGHT_KEY),
+        lambda: skew.find_crowded(prepared, FLIGHT_KEY),
     )
     keys, order = [*FLIGHT_KEY, "_part"], mastering_order(records)
     return skew.number_rows(in_parts, keys, order, "row_rank", crowded, ["flight_date", "_part"]).drop("_part")

@@ -6,10 +6,10 @@ It only chooses the route that a key takes, never the result.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.session import shuffle_partitions
@@ -20,9 +20,8 @@ Order = Sequence[Column | str]
 _SAMPLED_ROWS_PER_CROWDED_KEY = 50
 
 
-@dataclass(frozen=True)
-class Limits:
-    """The sizes at which a key or a table takes another route."""
+class Limits(NamedTuple):
+    """The sizes at which a key or a table takes another route. Each can be set as `spark.groundtime.NAME`."""
 
     # A key with fewer rows is never crowded.
     crowded_rows: int = 50_000
@@ -31,13 +30,18 @@ class Limits:
     # A larger lookup table is not sent to every executor.
     broadcast_bytes: int = 64 * 1024 * 1024
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Limits":
+        defaults = cls()._asdict()
+        return cls(*[int(spark.conf.get(f"spark.groundtime.{name}", str(size))) for name, size in defaults.items()])
 
-def find_crowded(rows: DataFrame, keys: Sequence[str], limits: Limits = Limits()) -> Column | None:
+
+def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that would each overfill a shuffle partition; None if there are none.
 
     There cannot be more such keys than partitions, and only a hash of each is fetched.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions, limits = shuffle_partitions(rows.sparkSession), Limits.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / limits.crowded_rows)
     digest = F.xxhash64(*keys)
     largest = (
@@ -64,26 +68,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def first_per_key_in_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, group: Sequence[str], limits: Limits = Limits()
-) -> DataFrame:
+def first_per_key_in_groups(rows: DataFrame, keys: Sequence[str], order: Order, group: Sequence[str]) -> DataFrame:
     """`first_per_key`, shuffled on a `group` of the key's columns, so that later steps per group need no shuffle.
 
     A crowded group is not brought together. Its rows are thinned out and spread by their whole key.
     """
-    crowded = find_crowded(rows, group, limits)
+    crowded = find_crowded(rows, group)
     if crowded is None:
         return first_per_key(rows.repartition(*group), keys, order)
     ordinary = first_per_key(rows.where(~crowded).repartition(*group), keys, order)
     return ordinary.unionByName(first_per_key(rows.where(crowded), keys, order))
 
 
-def split_groups(rows: DataFrame, group: str, keys: Sequence[str], limits: Limits = Limits()) -> DataFrame:
+def split_groups(rows: DataFrame, group: str, keys: Sequence[str]) -> DataFrame:
     """Add `_part`, which deals the keys of each group into parts of a size that suits one task.
 
     The groups are counted exactly, so this is for a column with few values, such as a date.
     """
     spark = rows.sparkSession
+    limits = Limits.of(spark)
     counting = rows.groupBy(group).agg(F.count("*").alias("_rows"))
     counts = counting.toArrow()
     even_share = (pc.sum(counts["_rows"]).as_py() or 0) / shuffle_partitions(spark)
@@ -132,10 +135,9 @@ def number_rows(
 class Lookup:
     """A table with a few rows per key, computed once and measured, to be joined to a much larger one."""
 
-    def __init__(self, table: DataFrame, limits: Limits = Limits()):
+    def __init__(self, table: DataFrame):
         row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(table.columns)
         self.table, self._bytes = stage_and_measure(table, F.sum(row_bytes))
-        self._limits = limits
 
     def is_empty(self) -> bool:
         return self._bytes == 0
@@ -146,10 +148,10 @@ class Lookup:
         A table within the size limit is broadcast, and `rows` is never shuffled. Beyond it both
         sides are shuffled, with a salt that spreads out the crowded keys.
         """
-        if self._bytes <= self._limits.broadcast_bytes:
+        if self._bytes <= Limits.of(rows.sparkSession).broadcast_bytes:
             return _join(rows, F.broadcast(self.table), keys, how)
 
-        crowded = find_crowded(rows, keys, self._limits)
+        crowded = find_crowded(rows, keys)
         if crowded is None:
             return _join(rows, self.table.hint("merge"), keys, how)
 

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 STEPS = ("bronze", "silver", "gold", "export")
 
 
-def refresh(lake: Lake, steps: Collection[str] = STEPS) -> dict[str, int]:
+def refresh(lake: Lake, steps: Collection[str] = STEPS, infer_types: bool = True) -> dict[str, int]:
     """Run the named steps in order and return their row counts.
 
     Each step reads only what the one before it stored, so any of them can be run again alone.
@@ -32,7 +32,7 @@ def refresh(lake: Lake, steps: Collection[str] = STEPS) -> dict[str, int]:
         raise ValueError(f"No such step: {', '.join(sorted(unknown))}")
     counts = {}
     if "bronze" in steps:
-        counts |= build_bronze(lake)
+        counts |= build_bronze(lake, infer_types)
     if "silver" in steps:
         counts |= build_silver(lake, lake.bronze["flights"].read())
         store_side_tables(lake)
@@ -45,20 +45,27 @@ def refresh(lake: Lake, steps: Collection[str] = STEPS) -> dict[str, int]:
     return counts
 
 
-def build_bronze(lake: Lake) -> dict[str, int]:
-    """Land the three CSV sources unchanged, with lineage. Nothing is written unless all of them can be."""
+def build_bronze(lake: Lake, infer_types: bool = True) -> dict[str, int]:
+    """Land the three CSV sources unchanged, with lineage. Nothing is written if one, or a key column, is missing.
+
+    Inferring types takes a pass of its own. Without it, the flights' undeclared columns are text.
+    """
     spark = lake.spark
     files.require(spark, lake.sources.values())
     gates.require_columns(csv_files.read_header(spark, lake.sources["flights"]), REQUIRED_HEADERS, "The flights file")
 
     def read(name: str) -> tuple[str, DataFrame]:
-        path = lake.sources[name]
+        path, declared = lake.sources[name], SOURCE_TYPES if name == "flights" else {}
         multiline = csv_files.spans_lines(spark, [path])
-        types = csv_files.infer_types(spark, path, multiline, SOURCE_TYPES if name == "flights" else {})
+        if infer_types or not declared:
+            types = csv_files.infer_types(spark, path, multiline, declared)
+        else:
+            types = csv_files.declared_types(csv_files.read_header(spark, path), declared)
         return name, csv_files.read_with_lineage(spark, path, types, multiline)
 
     tables = dict(side_by_side(spark, *[partial(read, name) for name in lake.sources]))
-    counts = {f"bronze_{name}": lake.bronze[name].replace(rows) for name, rows in tables.items()}
+    with csv_files.malformed_as(gates.GateError):
+        counts = {f"bronze_{name}": lake.bronze[name].replace(rows) for name, rows in tables.items()}
     log.info("Flights schema: %s", tables["flights"].schema.simpleString())
     log.info("Bronze stored: %s", counts)
     return counts

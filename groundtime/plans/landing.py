@@ -74,8 +74,7 @@ def land_csv_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
 def _read_run(spark: SparkSession, run_date: date, path: str, types: Mapping[str, str], multiline: bool) -> DataFrame:
     header = csv_files.read_header(spark, path)
     require_columns(header, REQUIRED_HEADERS, f"The feed of {run_date}")
-    header_types = {name: types.get(name.lower(), "string") for name in header}
-    rows = csv_files.read_with_lineage(spark, path, header_types, multiline)
+    rows = csv_files.read_with_lineage(spark, path, csv_files.declared_types(header, types), multiline)
     absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns}
     return rows.withColumns(absent).select(*types, *LINEAGE_COLUMNS, F.lit(run_date).alias("run_date"))
 

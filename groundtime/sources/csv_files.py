@@ -36,6 +36,11 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark, multiline=False).csv(path).columns
 
 
+def declared_types(header: Sequence[str], declared: Mapping[str, str]) -> dict[str, str]:
+    """The type of each column, by its name in the header: the one declared for its lower-case name, or else text."""
+    return {name: declared.get(name.lower(), "string") for name in header}
+
+
 def infer_types(spark: SparkSession, path: str, multiline: bool, preferred: Mapping[str, str]) -> dict[str, str]:
     """The type of each column, by its name in the header, inferred from all of its text.
 

@@ -51,6 +51,11 @@ def messy_dir(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("messy"), **messy_data.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("skewed"), **messy_data.skewed_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("empty"))

@@ -7,6 +7,7 @@ import csv
 import io
 import random
 from datetime import date, datetime, timedelta
+from itertools import cycle
 
 from groundtime.schema import SOURCE_COLUMNS
 
@@ -40,6 +41,16 @@ def tables(seed):
     }
 
 
+def skewed_tables(seed):
+    """`tables`, with a third of the records under one business key and another third under one tail."""
+    one_key = {"year": 2024, "month": 3, "day": 8, "airline": "AA", "flight_number": 7, "scheduled_departure": 900}
+    changes = [{}, one_key | {"tail_number": None}, {"tail_number": "N1", "origin_airport": "HUB"}]
+    messy = tables(seed)
+    return messy | {
+        name: [row | change for row, change in zip(messy[name], cycle(changes))] for name in ("flights", "flight_feed")
+    }
+
+
 def _flight(rng, offset):
     day = FIRST_DAY + timedelta(days=offset)
     origin, destination = rng.choices(list(CLOCKS), weights=[8, 4, 4, 1, 1, 1, 1], k=2)

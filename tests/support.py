@@ -3,6 +3,7 @@
 import csv
 import math
 from collections import Counter
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from groundtime.operators.mastering import master
 from groundtime.plans import history, silver
 from groundtime.schema import BRONZE_SCHEMA, FEED_SCHEMA, SOURCE_COLUMNS
+from groundtime.session import unless_configured
 from groundtime.sources.inputs import INPUT_SCHEMAS
 
 ARROW_TYPES = {
@@ -98,6 +100,15 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def limits(spark, **sizes):
+    """Other `skew.Limits` inside the block."""
+    with ExitStack() as settings:
+        for name, size in sizes.items():
+            settings.enter_context(unless_configured(spark, f"spark.groundtime.{name}", size))
+        yield
+
+
 def duckdb_over(data_dir):
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:

@@ -34,6 +34,21 @@ def test_bronze_holds_every_value_unchanged(lake, line_breaks):
     assert values(lake.bronze["airports"].read(), "airport_code", "latitude") == [("ORG", 1.5)]
 
 
+@pytest.mark.parametrize(("infer_types", "taxi_out"), [(True, 21), (False, "21")])
+def test_an_undeclared_column_is_text_unless_types_are_inferred(lake, infer_types, taxi_out):
+    write_sources(lake, [record(at="0005", taxi_out=21)], [*SOURCE_COLUMNS, "taxi_out"])
+    history.build_bronze(lake, infer_types)
+    assert values(lake.bronze["flights"].read(), "scheduled_departure", "taxi_out") == [(5, taxi_out)]
+
+
+def test_a_record_that_is_cut_short_stops_the_load(lake):
+    write_sources(lake, [record()])
+    with open(lake.sources["flights"], "a") as file:
+        file.write("2024,1\n")
+    with pytest.raises(GateError, match="flights.csv has a record"):
+        history.refresh(lake)
+
+
 def test_nothing_is_written_if_a_source_or_a_key_column_is_missing(lake):
     write_csv(lake.sources["flights"], [record()])
     with pytest.raises(FileNotFoundError, match="airlines.csv.*airports.csv"):

@@ -6,10 +6,28 @@ import pytest
 
 from groundtime import queries
 from groundtime.queries import sql
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, limits, plan_of
 
 QUERIES = queries.catalog()
 
+# Between them these use every operator that treats crowded keys or large lookup tables differently.
+ROUTED_BY_SIZE = [
+    "availability_restatement",
+    "availability_vintages",
+    "common_clock_availability",
+    "csv_schema_drift",
+    "csv_typed_landing",
+    "duplicate_keys",
+    "feed_omitted_flights",
+    "feed_rejects",
+    "flight_identity_groups",
+    "flight_version_history",
+    "knock_on_delay_chains",
+    "scoped_upsert",
+    "silver_rejects",
+    "unknown_tail_matches",
+]
+
 
 @pytest.mark.parametrize("name", sql.names())
 def test_on_messy_records(spark, messy_dir, name):
@@ -21,3 +39,9 @@ def test_on_messy_records(spark, messy_dir, name):
 @pytest.mark.parametrize("name", sql.names())
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql.statement(name))
+
+
+@pytest.mark.parametrize("name", ROUTED_BY_SIZE)
+def test_on_the_routes_of_large_and_skewed_tables(spark, skewed_dir, name):
+    with limits(spark, crowded_rows=40, part_rows=100, broadcast_bytes=0):
+        assert assert_matches_sql(QUERIES[name](spark, skewed_dir), skewed_dir, sql.statement(name)) > 0

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from groundtime.operators import availability, delays, feed_history, mastering, merging, skew, timeline
 from groundtime.operators.calendar import DateRange, flight_dates
-from groundtime.operators.skew import Limits, Lookup
+from groundtime.operators.skew import Lookup
 from groundtime.queries import sql
 from groundtime.session import unless_configured
 from groundtime.sources.inputs import read_input
-from tests.support import assert_matches_sql, frame, plan_of, record, values, write_data_dir
+from tests.support import assert_matches_sql, frame, limits, plan_of, record, values, write_data_dir
 
-TINY = Limits(crowded_rows=40, broadcast_bytes=0)
+TINY = {"crowded_rows": 40, "broadcast_bytes": 0}
+
+
+@pytest.fixture
+def tiny_limits(spark):
+    with limits(spark, **TINY):
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +35,8 @@ def rows(spark):
 
 
 def crowded_keys(rows, key):
-    return values(rows.where(skew.find_crowded(rows, [key], TINY)).select(key).distinct())
+    with limits(rows.sparkSession, **TINY):
+        return values(rows.where(skew.find_crowded(rows, [key])).select(key).distinct())
 
 
 def test_only_crowded_keys_are_reported(rows):
@@ -42,45 +49,48 @@ def test_the_more_partitions_the_smaller_a_crowded_key(spark, rows):
         assert crowded_keys(rows, "key") == [(None,), ("copies",), ("distinct",), ("large",)]
 
 
-@pytest.mark.parametrize("limits", [Limits(), TINY], ids=["together", "crowded apart"])
-def test_the_first_row_of_each_key_is_the_same_on_either_route(rows, limits):
+@pytest.mark.parametrize("sizes", [{}, TINY], ids=["together", "crowded apart"])
+def test_the_first_row_of_each_key_is_the_same_on_either_route(spark, rows, sizes):
     keyed = rows.withColumn("parity", F.col("value") % 2)
     keys, order = ["key", "parity"], [F.desc("value")]
-    grouped = skew.first_per_key_in_groups(keyed, keys, order, ["key"], limits)
+    with limits(spark, **sizes):
+        grouped = skew.first_per_key_in_groups(keyed, keys, order, ["key"])
     assert values(grouped) == values(keyed.groupBy(*keys).agg(F.max("value").alias("value")), *keyed.columns)
 
 
-def test_only_large_groups_are_split_and_a_key_stays_in_one_part(rows):
-    parts = skew.split_groups(rows, "key", ["value"], Limits(part_rows=100))
+def test_only_large_groups_are_split_and_a_key_stays_in_one_part(spark, rows):
+    with limits(spark, part_rows=100):
+        parts = skew.split_groups(rows, "key", ["value"])
     assert values(parts, "key", "value") == values(rows)
     spread = parts.groupBy("key").agg(F.count_distinct("_part").alias("parts")).where("parts > 1")
     assert values(spread) == [(None, 2), ("distinct", 3)]
 
 
-def test_crowded_keys_are_numbered_like_any_other(rows):
+def test_crowded_keys_are_numbered_like_any_other(rows, tiny_limits):
     order = [F.desc("value")]
     plain = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    crowded = skew.find_crowded(rows, ["key"], TINY)
+    crowded = skew.find_crowded(rows, ["key"])
     assert values(skew.number_rows(rows, ["key"], order, "number", crowded)) == values(plain)
 
 
-def test_even_exact_copies_are_cut_into_several_slices(rows):
+def test_even_exact_copies_are_cut_into_several_slices(rows, tiny_limits):
     spread = rows.repartition(8)
-    sliced = skew.slice_groups(spread, ["key"], ["value"], skew.find_crowded(spread, ["key"], TINY))
+    sliced = skew.slice_groups(spread, ["key"], ["value"], skew.find_crowded(spread, ["key"]))
     assert sliced.count() == rows.count()
     assert max(size for *_, size in values(sliced.groupBy("key", "slice").count())) <= 120
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("limits", [Limits(), Limits(broadcast_bytes=0), TINY], ids=["broadcast", "shuffled", "salted"])
-def test_a_lookup_joins_alike_at_any_size(spark, rows, how, limits):
+@pytest.mark.parametrize("sizes", [{}, {"broadcast_bytes": 0}, TINY], ids=["broadcast", "shuffled", "salted"])
+def test_a_lookup_joins_alike_at_any_size(spark, rows, how, sizes):
     table = frame(spark, [("copies", "a"), ("copies", "b"), (None, "c"), ("small 3", "d")], "key string, label string")
     plain = rows.join(table.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
-    assert values(Lookup(table, limits).join(rows, ["key"], how)) == values(plain)
+    with limits(spark, **sizes):
+        assert values(Lookup(table).join(rows, ["key"], how)) == values(plain)
 
 
-def test_a_large_lookup_is_not_broadcast_and_a_crowded_key_reaches_several_tasks(spark, rows):
-    joined = Lookup(rows.select("key").distinct(), TINY).join(rows.repartition(8), ["key"])
+def test_a_large_lookup_is_not_broadcast_and_a_crowded_key_reaches_several_tasks(spark, rows, tiny_limits):
+    joined = Lookup(rows.select("key").distinct()).join(rows.repartition(8), ["key"])
     assert "SortMergeJoin" in plan_of(joined)
     with unless_configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         tasks = joined.select("key", F.spark_partition_id()).collect()
@@ -111,15 +121,15 @@ def test_a_crowded_key_and_tail_are_mastered_like_any_other(spark, messy_dir):
     one_tail = [record(flight_number=number // 2, tail=None, delay=number) for number in range(300)]
     records = read_input(spark, messy_dir, "flights").unionByName(frame(spark, copies + one_tail))
     expected = values(mastering.master(records))
-    assert values(mastering.master_by_aircraft(records, TINY)) == expected
-
-    ranked = mastering.rank_records(records, TINY)
+    with limits(spark, **TINY):
+        assert values(mastering.master_by_aircraft(records)) == expected
+        ranked = mastering.rank_records(records)
     assert values(mastering.winners(ranked)) == expected
     assert values(ranked) == values(mastering.rank_records(records))
 
 
 @pytest.mark.parametrize("late_share", [0.6, 0.99])
-def test_delay_chains_run_across_the_slices_of_a_crowded_tail(spark, tmp_path, late_share):
+def test_delay_chains_run_across_the_slices_of_a_crowded_tail(spark, tmp_path, tiny_limits, late_share):
     rng = random.Random(0)
     records = [
         record(
@@ -135,5 +145,5 @@ def test_delay_chains_run_across_the_slices_of_a_crowded_tail(spark, tmp_path, l
     data_dir = write_data_dir(tmp_path, flights=records)
     flights = mastering.master(read_input(spark, data_dir, "flights"))
     assert crowded_keys(flights, "tail_number") == [("CROWDED",)]
-    chains = delays.delay_chains(flights, skew.find_crowded(flights, ["tail_number"], TINY))
+    chains = delays.delay_chains(flights, skew.find_crowded(flights, ["tail_number"]))
     assert assert_matches_sql(chains, data_dir, sql.statement("knock_on_delay_chains")) > 0
