@@ -4,11 +4,12 @@ import logging
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.operators import availability, fleet, gates, mastering, profiling
 from groundtime.operators.calendar import DateRange
+from groundtime.operators.tally import Tally
 from groundtime.plans import silver
 from groundtime.schema import BUSINESS_KEY, REQUIRED_HEADERS, SOURCE_TYPES
 from groundtime.session import side_by_side
@@ -92,11 +93,10 @@ def store_side_tables(lake: Lake) -> None:
 
 def build_gold(lake: Lake, flights: DataFrame, days: DateRange) -> dict[str, int]:
     """Replace Gold with the availability of the mastered `flights`, which are counted in the same pass."""
-    input_counts = [F.count("*").alias("silver_rows"), F.count_if(availability.operated()).alias("flights_used")]
-    read = Observation()
-    gold_rows = lake.gold.replace(availability.airline_days(flights.observe(read, *input_counts), days))
-    # Spark discards the observation along with a stage that turns out empty.
-    counts = (read.get if gold_rows else flights.agg(*input_counts).first().asDict()) | {"gold_rows": gold_rows}
+    tally = Tally(flights, F.count("*").alias("silver_rows"), F.count_if(availability.operated()).alias("flights_used"))
+    gold_rows = lake.gold.replace(availability.airline_days(tally.rows, days))
+    # Spark discards an observation along with a stage that turns out empty.
+    counts = (tally.observed() if gold_rows else tally.recount()) | {"gold_rows": gold_rows}
     log.info("Gold stored: %s", counts)
     return counts
 
