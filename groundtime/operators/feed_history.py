@@ -21,7 +21,7 @@ def run_outcomes(history: DataFrame, feed: DataFrame) -> DataFrame:
     """For each run and flight date, the rows stored before it and those it replaced, changed and inserted."""
     earlier_runs = Window.partitionBy("flight_date").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _with_previous(_run_records(history.where(_carried_by(feed)), feed))
+        _run_records(history.where(_carried_by(feed)), feed)
         .groupBy("run_date", "flight_date")
         .agg(
             F.count("previous").alias("replaced_rows"),
@@ -40,7 +40,7 @@ def value_changes(history: DataFrame, feed: DataFrame) -> DataFrame:
         for name in payload_columns(history)
     ]
     return (
-        _with_previous(_run_records(history.where(_carried_by(feed)), feed))
+        _run_records(history.where(_carried_by(feed)), feed)
         .where("previous != payload")
         .selectExpr("run_date", *BUSINESS_KEY, f"inline(array({', '.join(changes)}))")
         .where("old_value is distinct from new_value")
@@ -55,11 +55,8 @@ def versions(history: DataFrame, feed: DataFrame) -> DataFrame:
         "valid_from": F.col("run_date"),
         "valid_to": F.lead("run_date").over(_by_run()),
     }
-    reached = (
-        _with_previous(_run_records(history.where(carried), feed))
-        .where("previous is distinct from payload")
-        .withColumns(validity)
-    )
+    changes = _run_records(history.where(carried), feed).where("previous is distinct from payload")
+    reached = changes.withColumns(validity)
     unreached = master(history.where(~carried)).withColumn("version_no", F.lit(1))
     return reached.unionByName(unreached, allowMissingColumns=True).select(
         *BUSINESS_KEY, *validity, *payload_columns(history)
@@ -68,7 +65,7 @@ def versions(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 def omissions(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored flights that a run leaves out although it carries their date, with their stored `source`."""
-    stored = _with_next_run(_run_records(history.where(_carried_by(feed)), feed))
+    stored = _run_records(history.where(_carried_by(feed)), feed)
     return (
         Lookup(_runs_of_dates(feed))
         .join(stored, ["flight_date"])
@@ -84,7 +81,7 @@ def vintages(history: DataFrame, feed: DataFrame) -> DataFrame:
     """
     dates, carried = flight_dates(feed), _runs_of_dates(feed)
     neighbours = F.explode(F.sequence(F.date_sub("flight_date", 1), F.date_add("flight_date", 1)))
-    stored = _with_next_run(_run_records(history.where(dated_on(with_neighbours(dates))), feed))
+    stored = _run_records(history.where(dated_on(with_neighbours(dates))), feed)
     # An aircraft as one run sees it is totalled apart from the same aircraft as another run sees it.
     as_seen = (
         Lookup(carried.withColumn("flight_date", neighbours).distinct())
@@ -109,16 +106,14 @@ def shorter_feeds(history: DataFrame, feed: DataFrame, longest_days: int) -> Dat
     Each run sees a flight at a greater age. So with a shorter feed the flight would have ended as
     its last record that is young enough, or be missing if it has none.
     """
-    payload = F.struct(*payload_columns(history))
-    age = F.datediff("run_date", "flight_date")
     all_runs = _by_run().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     kinds_of_record = (
         _run_records(history.where(_carried_by(feed)), feed)
         .select(
-            age.alias("age"),
-            F.lead(age).over(_by_run()).alias("next_age"),
+            F.datediff("run_date", "flight_date").alias("age"),
+            F.datediff("next_run", "flight_date").alias("next_age"),
             (F.row_number().over(_by_run()) == 1).alias("adds_flight"),
-            (payload != F.last(payload).over(all_runs)).alias("outdated"),
+            (F.col("payload") != F.last("payload").over(all_runs)).alias("outdated"),
         )
         .groupBy("age", "next_age", "adds_flight", "outdated")
         .agg(F.count("*").alias("records"))
@@ -184,18 +179,15 @@ def _runs_of_dates(feed: DataFrame) -> DataFrame:
 
 
 def _run_records(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """The best record of each key in each run. The history is the run with a null date, which sorts first."""
-    records = history.unionByName(usable(feed), allowMissingColumns=True)
-    return first_per_key_in_groups(prepare(records), [*FLIGHT_KEY, "run_date"], mastering_order(records), FLIGHT_KEY)
+    """The best record of each key in each run. The history is the run with a null date, which sorts first.
 
-
-def _with_previous(run_records: DataFrame) -> DataFrame:
-    payload = F.struct(*payload_columns(run_records))
-    return run_records.withColumn("payload", payload).withColumn("previous", F.lag("payload").over(_by_run()))
-
-
-def _with_next_run(run_records: DataFrame) -> DataFrame:
-    return run_records.withColumn("next_run", F.lead("run_date").over(_by_run()))
+    Each has its `payload` as a struct, the `previous` payload of its key, and the date of the key's `next_run`.
+    """
+    records = history.unionByName(usable(feed), allowMissingColumns=True)
+    payload = F.struct(*payload_columns(records))
+    neighbours = {"previous": F.lag("payload").over(_by_run()), "next_run": F.lead("run_date").over(_by_run())}
+    best = first_per_key_in_groups(prepare(records), [*FLIGHT_KEY, "run_date"], mastering_order(records), FLIGHT_KEY)
+    return best.each(lambda rows: rows.withColumn("payload", payload).withColumns(neighbours)).united()
 
 
 def _by_run() -> WindowSpec:

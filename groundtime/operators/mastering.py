@@ -86,10 +86,10 @@ def master(records: DataFrame) -> DataFrame:
     return with_clock_minutes(skew.first_per_key(with_key(records), FLIGHT_KEY, mastering_order(records)))
 
 
-def master_by_aircraft(records: DataFrame) -> DataFrame:
+def master_by_aircraft(records: DataFrame) -> skew.Routes:
     """`master`, with each aircraft's flights in one partition, so that work per aircraft needs no further shuffle."""
     keyed, order = with_key(records), mastering_order(records)
-    return with_clock_minutes(skew.first_per_key_in_groups(keyed, FLIGHT_KEY, order, ["tail_number"]))
+    return skew.first_per_key_in_groups(keyed, FLIGHT_KEY, order, ["tail_number"]).each(with_clock_minutes)
 
 
 def rank_records(records: DataFrame) -> DataFrame:

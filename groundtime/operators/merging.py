@@ -68,7 +68,8 @@ def upsert(history: DataFrame, feed: DataFrame) -> DataFrame:
     corrections = usable(feed).select(*delivered.columns, F.lit(True).alias("_from_feed"))
     records = with_key(delivered.withColumn("_from_feed", F.lit(False)).unionByName(corrections))
     order = [F.desc("_from_feed"), *mastering_order(delivered)]
-    return with_clock_minutes(first_per_key_in_groups(records, FLIGHT_KEY, order, ["tail_number"]).drop("_from_feed"))
+    best = first_per_key_in_groups(records, FLIGHT_KEY, order, ["tail_number"]).united()
+    return with_clock_minutes(best.drop("_from_feed"))
 
 
 def outcome_counts(merged: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ row and joining do: left alone, they send a whole key to one task. A sample find
 It only chooses the route that a key takes, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow.compute as pc
@@ -68,16 +69,29 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def first_per_key_in_groups(rows: DataFrame, keys: Sequence[str], order: Order, group: Sequence[str]) -> DataFrame:
+class Routes:
+    """A table in parts that share no group: the ordinary groups, each in one partition, and any crowded ones."""
+
+    def __init__(self, *parts: DataFrame):
+        self._parts = parts
+
+    def each(self, work: Callable[..., DataFrame], *arguments) -> "Routes":
+        """Apply `work` that never combines two groups. Only the crowded groups have to be shuffled for it."""
+        return Routes(*[work(part, *arguments) for part in self._parts])
+
+    def united(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self._parts)
+
+
+def first_per_key_in_groups(rows: DataFrame, keys: Sequence[str], order: Order, group: Sequence[str]) -> Routes:
     """`first_per_key`, shuffled on a `group` of the key's columns, so that later steps per group need no shuffle.
 
     A crowded group is not brought together. Its rows are thinned out and spread by their whole key.
     """
     crowded = find_crowded(rows, group)
     if crowded is None:
-        return first_per_key(rows.repartition(*group), keys, order)
-    ordinary = first_per_key(rows.where(~crowded).repartition(*group), keys, order)
-    return ordinary.unionByName(first_per_key(rows.where(crowded), keys, order))
+        return Routes(first_per_key(rows.repartition(*group), keys, order))
+    return Routes(rows.where(~crowded).repartition(*group), rows.where(crowded)).each(first_per_key, keys, order)
 
 
 def split_groups(rows: DataFrame, group: str, keys: Sequence[str]) -> DataFrame:

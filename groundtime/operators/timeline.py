@@ -128,13 +128,19 @@ def longest_night_slots(flights: DataFrame, days: DateRange) -> DataFrame:
     )
 
 
-def daily_peaks(flights: DataFrame, days: DateRange) -> DataFrame:
-    """The most aircraft that each airline has under way at once on each date, and the first minute it does."""
-    steps = (
+def busy_spans(flights: DataFrame, days: DateRange) -> DataFrame:
+    """When each aircraft is under way for each airline on each date, as spans that do not overlap."""
+    return (
         _daily_timelines(flights, days, ["tail_number", "airline"])
-        .withColumn("starts", F.greatest("starts", "busy_until"))
+        .select("flight_date", "airline", "tail_number", F.greatest("starts", "busy_until").alias("starts"), "ends")
         .where("starts < ends")
-        .selectExpr("flight_date", "airline", "stack(2, starts, 1, ends, -1) as (minute, step)")
+    )
+
+
+def daily_peaks(spans: DataFrame) -> DataFrame:
+    """The most of its `busy_spans` that each airline has at once on each date, and the first minute it does."""
+    steps = (
+        spans.selectExpr("flight_date", "airline", "stack(2, starts, 1, ends, -1) as (minute, step)")
         .where(F.col("minute") < DAY_MINUTES)
         .groupBy("flight_date", "airline", "minute")
         .agg(F.sum("step").alias("step"))

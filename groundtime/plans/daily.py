@@ -118,7 +118,8 @@ class DailyJob:
             table = self.lake.report(name)
             table.replace(rows)
             for failure in table.read(rows.schema).where(F.col("run_date").isin(runs) & ~F.col("passed")).collect():
-                log.warning("Check %s failed: %s", name, failure.asDict())
+                details = ", ".join(f"{column} = {value}" for column, value in failure.asDict().items())
+                log.warning("Check %s failed: %s", name, details)
 
     def _days_of(self, run_date: date) -> list[date]:
         """An accepted run carries exactly these flight dates."""

@@ -1,10 +1,13 @@
 """The starting points that several queries have in common."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.operators import availability, calendar, fleet, mastering, merging, profiling
 from groundtime.operators.calendar import DateRange
 from groundtime.operators.feed_checks import VolumeBand
+from groundtime.operators.skew import Routes
 from groundtime.plans import history, landing, silver
 from groundtime.plans.daily import DailyJob
 from groundtime.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS, SOURCE_COLUMNS
@@ -15,16 +18,32 @@ from groundtime.sources.lake import Lake
 SILVER_COLUMNS = [*SOURCE_COLUMNS, *LINEAGE_COLUMNS, *PREPARED_COLUMNS]
 TIMES = ("departure_delay", "elapsed_time")
 
+AircraftWork = Callable[[DataFrame, DateRange], DataFrame]
+
 
 def history_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "flight_feed")
 
 
-def mastered(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
-    """The mastered history, with its key and at least the `needed` columns."""
+def by_aircraft(spark: SparkSession, data_dir: str, *needed: str) -> Routes:
+    """The mastered history, with its key and at least the `needed` columns, ready for work per aircraft."""
     return mastering.master_by_aircraft(mastering.narrow(read_input(spark, data_dir, "flights"), *needed))
 
 
+def known_flights(spark: SparkSession, data_dir: str) -> Routes:
+    """`by_aircraft` for real aircraft only, with what places a flight on the clock.
+
+    In a large table the unknown tail is always crowded, so leaving it out at the scan can save a second route.
+    """
+    records = fleet.known_aircraft(read_input(spark, data_dir, "flights"))
+    return mastering.master_by_aircraft(mastering.narrow(records, *TIMES))
+
+
+def mastered(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
+    """`by_aircraft`, as one table."""
+    return by_aircraft(spark, data_dir, *needed).united()
+
+
 def merged(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     """`mastered`, after merging the whole feed."""
     records, feed = history_and_feed(spark, data_dir)
@@ -35,32 +54,26 @@ def history_days(spark: SparkSession, data_dir: str) -> DateRange:
     return DateRange.spanning(calendar.flight_dates(read_input(spark, data_dir, "flights")))
 
 
-def flights_and_days(spark: SparkSession, data_dir: str, *needed: str) -> tuple[DataFrame, DateRange]:
-    """The mastered history with what places a flight on the clock, and its date range."""
-    return side_by_side(
-        spark, lambda: mastered(spark, data_dir, *TIMES, *needed), lambda: history_days(spark, data_dir)
-    )
+def with_days(read: Callable, spark: SparkSession, data_dir: str, *needed: str) -> tuple:
+    """What one of the readers above returns, and the history's date range, which is looked up meanwhile."""
+    return side_by_side(spark, lambda: read(spark, data_dir, *needed), lambda: history_days(spark, data_dir))
 
 
-def known_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mastered flights of real aircraft, with what places them on the clock.
-
-    In a large table the unknown tail is always crowded, so leaving it out at the scan saves a second route.
-    """
-    records = fleet.known_aircraft(read_input(spark, data_dir, "flights"))
-    return mastering.master_by_aircraft(mastering.narrow(records, *TIMES))
-
-
-def known_flights_and_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DateRange]:
-    return side_by_side(spark, lambda: known_flights(spark, data_dir), lambda: history_days(spark, data_dir))
+def flights_and_days(spark: SparkSession, data_dir: str, *needed: str) -> tuple[DataFrame, DateRange]:
+    """The mastered history with what places a flight on the clock, and its date range."""
+    return with_days(mastered, spark, data_dir, *TIMES, *needed)
 
 
-def known_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return availability.aircraft_days(*known_flights_and_days(spark, data_dir))
+def per_aircraft(spark: SparkSession, data_dir: str, work: AircraftWork) -> DataFrame:
+    """`work(*flights_and_days(...))`, for work that never combines two aircraft."""
+    flights, days = with_days(by_aircraft, spark, data_dir, *TIMES)
+    return flights.each(work, days).united()
 
 
-def aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return availability.aircraft_days(*flights_and_days(spark, data_dir))
+def per_known_aircraft(spark: SparkSession, data_dir: str, work: AircraftWork) -> DataFrame:
+    """`per_aircraft`, without the unknown tail."""
+    flights, days = with_days(known_flights, spark, data_dir)
+    return flights.each(work, days).united()
 
 
 def airline_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,8 @@ def departure_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of one aircraft's flights that share time, through source errors or differing local clocks."""
-    return timeline.overlapping_pairs(*common.known_flights_and_days(spark, data_dir))
+    flights, days = common.with_days(common.known_flights, spark, data_dir)
+    return timeline.overlapping_pairs(flights.united(), days)
 
 
 def rotation_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def availability_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     old_dates, fed_dates = calendar.flight_dates(records), calendar.flight_dates(mastering.usable(feed))
     affected = calendar.affected_dates(fed_dates, old_dates)
     nearby = mastering.narrow(records.where(calendar.dated_on(calendar.with_neighbours(affected))), *common.TIMES)
-    before = mastering.master_by_aircraft(nearby), DateRange.spanning(old_dates)
+    before = mastering.master_by_aircraft(nearby).united(), DateRange.spanning(old_dates)
     after = merging.upsert(nearby, feed), DateRange.spanning(old_dates + fed_dates)
     return fleet.restatement(
         availability.airline_days_on(*before, affected), availability.airline_days_on(*after, affected)
@@ -68,12 +68,12 @@ def midnight_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def night_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that each aircraft flies in each night."""
-    return availability.night_totals(common.mastered(spark, data_dir, *common.TIMES))
+    return common.by_aircraft(spark, data_dir, *common.TIMES).each(availability.night_totals).united()
 
 
 def aircraft_day_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day and night ground minutes per aircraft and date, with the airline credited: the rows that Gold adds up."""
-    return common.aircraft_days(spark, data_dir)
+    return common.per_aircraft(spark, data_dir, availability.aircraft_days)
 
 
 def hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +83,12 @@ def hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft-days flown for several airlines, and which of them gets the ground time."""
-    return availability.shared_days(*common.flights_and_days(spark, data_dir))
+    return common.per_aircraft(spark, data_dir, availability.shared_days)
 
 
 def overbooked_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft-days with more than 24 hours of recorded flying."""
-    return availability.overbooked_days(*common.flights_and_days(spark, data_dir))
+    return common.per_aircraft(spark, data_dir, availability.overbooked_days)
 
 
 def minutes_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def diversion_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_free_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft ground time with overlapping flights counted once and very late ones counted in full."""
-    return timeline.overlap_free_days(*common.known_flights_and_days(spark, data_dir))
+    return common.per_known_aircraft(spark, data_dir, timeline.overlap_free_days)
 
 
 def common_clock_availability(spark: SparkSession, data_dir: str) -> DataFrame:

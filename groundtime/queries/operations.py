@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
-from groundtime.operators import delays, fleet, network, skew, timeline
+from groundtime.operators import availability, delays, fleet, network, skew, timeline
 from groundtime.queries import common
 from groundtime.sources.inputs import read_input
 
@@ -13,7 +13,7 @@ def availability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ground time per named airline, with totals per month, per airline and overall."""
     names = read_input(spark, data_dir, "airlines").withColumnRenamed("airline_code", "airline")
     return (
-        fleet.monthly_rollup(common.aircraft_days(spark, data_dir))
+        fleet.monthly_rollup(common.per_aircraft(spark, data_dir, availability.aircraft_days))
         .join(names, "airline", "left")
         .select(
             "grain",
@@ -36,32 +36,33 @@ def availability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_available_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's ten aircraft with the most ground time on flying days, per month."""
-    return fleet.most_available(common.known_aircraft_days(spark, data_dir))
+    return fleet.most_available(_known_aircraft_days(spark, data_dir))
 
 
 def approx_ground_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of an aircraft's daily and nightly ground minutes, per airline and month."""
-    return fleet.ground_time_quantiles(common.known_aircraft_days(spark, data_dir))
+    return fleet.ground_time_quantiles(_known_aircraft_days(spark, data_dir))
 
 
 def approx_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of aircraft that each airline flew in the 28 days up to each date."""
-    return fleet.active_fleet(common.known_flights(spark, data_dir))
+    return fleet.active_fleet(common.known_flights(spark, data_dir).united())
 
 
 def idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which an aircraft did not fly, whether for maintenance or for missing reports."""
-    return fleet.idle_spells(common.known_aircraft_days(spark, data_dir))
+    return fleet.idle_spells(_known_aircraft_days(spark, data_dir))
 
 
 def operator_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which airline operated each aircraft when, showing transfers, takeovers and loans."""
-    return fleet.operator_periods(common.known_aircraft_days(spark, data_dir))
+    return fleet.operator_periods(_known_aircraft_days(spark, data_dir))
 
 
 def peak_fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most aircraft that each airline has under way at once on each date, and when."""
-    return timeline.daily_peaks(*common.known_flights_and_days(spark, data_dir))
+    flights, days = common.with_days(common.known_flights, spark, data_dir)
+    return timeline.daily_peaks(flights.each(timeline.busy_spans, days).united())
 
 
 def ground_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +87,13 @@ def overnight_parking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def night_maintenance_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's longest unbroken time on the ground in each night, which is what maintenance can use."""
-    return timeline.longest_night_slots(*common.known_flights_and_days(spark, data_dir))
+    return common.per_known_aircraft(spark, data_dir, timeline.longest_night_slots)
 
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one late departure carries on through an aircraft's following flights."""
     crowded_tails = skew.find_crowded(fleet.known_aircraft(read_input(spark, data_dir, "flights")), ["tail_number"])
-    return delays.delay_chains(common.known_flights(spark, data_dir), crowded_tails)
+    return delays.delay_chains(common.known_flights(spark, data_dir).united(), crowded_tails)
 
 
 def airport_disruption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +115,12 @@ def base_return_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.ways_to_base(common.mastered(spark, data_dir, "elapsed_time"))
 
 
+def _known_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return common.per_known_aircraft(spark, data_dir, availability.aircraft_days)
+
+
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline.ground_stays(common.known_flights(spark, data_dir))
+    return common.known_flights(spark, data_dir).each(timeline.ground_stays).united()
 
 
 def _stay_times() -> list[Column]:

@@ -28,11 +28,11 @@ def elapsed_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def free_night_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each aircraft stays on the ground all night, beside what happened, for 28 nights."""
-    flights, days = common.known_flights_and_days(spark, data_dir)
-    return free_nights.backtest(availability.aircraft_days(flights, days), days)
+    flights, days = common.with_days(common.known_flights, spark, data_dir)
+    return free_nights.backtest(flights.each(availability.aircraft_days, days).united(), days)
 
 
 def aircraft_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known aircraft, grouped into four patterns of use."""
-    flights, days = common.known_flights_and_days(spark, data_dir)
-    return usage.cluster(usage.usage_shares(availability.aircraft_days(flights, days), days))
+    flights, days = common.with_days(common.known_flights, spark, data_dir)
+    return usage.cluster(usage.usage_shares(flights.each(availability.aircraft_days, days).united(), days))

@@ -12,6 +12,7 @@ QUERIES = queries.catalog()
 
 # Between them these use every operator that treats crowded keys or large lookup tables differently.
 ROUTED_BY_SIZE = [
+    "aircraft_day_availability",
     "availability_restatement",
     "availability_vintages",
     "common_clock_availability",
@@ -23,6 +24,7 @@ ROUTED_BY_SIZE = [
     "flight_identity_groups",
     "flight_version_history",
     "knock_on_delay_chains",
+    "peak_fleet_in_use",
     "scoped_upsert",
     "silver_rejects",
     "unknown_tail_matches",

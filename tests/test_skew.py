@@ -54,7 +54,7 @@ def test_the_first_row_of_each_key_is_the_same_on_either_route(spark, rows, size
     keyed = rows.withColumn("parity", F.col("value") % 2)
     keys, order = ["key", "parity"], [F.desc("value")]
     with limits(spark, **sizes):
-        grouped = skew.first_per_key_in_groups(keyed, keys, order, ["key"])
+        grouped = skew.first_per_key_in_groups(keyed, keys, order, ["key"]).united()
     assert values(grouped) == values(keyed.groupBy(*keys).agg(F.max("value").alias("value")), *keyed.columns)
 
 
@@ -105,7 +105,7 @@ def test_mastering_thins_out_copies_before_its_only_shuffle(spark, messy_dir):
 
 def test_work_per_aircraft_reuses_the_shuffle_that_masters(spark, messy_dir):
     records, feed = (read_input(spark, messy_dir, name) for name in ("flights", "flight_feed"))
-    flights, days = mastering.master_by_aircraft(records), DateRange.spanning(flight_dates(records))
+    flights, days = mastering.master_by_aircraft(records).united(), DateRange.spanning(flight_dates(records))
     results = [
         availability.aircraft_days(flights, days),
         timeline.ground_stays(flights),
@@ -116,13 +116,21 @@ def test_work_per_aircraft_reuses_the_shuffle_that_masters(spark, messy_dir):
     assert [plan_of(result).count("Exchange") for result in results] == [1] * len(results)
 
 
+def test_a_crowded_tail_costs_the_other_aircraft_no_further_shuffle(spark, skewed_dir, tiny_limits):
+    flights = mastering.master_by_aircraft(read_input(spark, skewed_dir, "flights"))
+    stays = flights.each(timeline.ground_stays).united()
+    ordinary_route, _, _ = plan_of(stays).split("FileScan")
+    assert ordinary_route.count("Exchange") == 1
+    assert values(stays) == values(timeline.ground_stays(flights.united()))
+
+
 def test_a_crowded_key_and_tail_are_mastered_like_any_other(spark, messy_dir):
     copies = [record(delay=number % 7, remarks=f"copy {number % 5}") for number in range(300)]
     one_tail = [record(flight_number=number // 2, tail=None, delay=number) for number in range(300)]
     records = read_input(spark, messy_dir, "flights").unionByName(frame(spark, copies + one_tail))
     expected = values(mastering.master(records))
     with limits(spark, **TINY):
-        assert values(mastering.master_by_aircraft(records)) == expected
+        assert values(mastering.master_by_aircraft(records).united()) == expected
         ranked = mastering.rank_records(records)
     assert values(mastering.winners(ranked)) == expected
     assert values(ranked) == values(mastering.rank_records(records))
