@@ -56,6 +56,10 @@ class OwnFolder:
         return self
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
         self._store.delete(self._location, True)
         self._store.cancelDeleteOnExit(self._location)
 

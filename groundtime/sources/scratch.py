@@ -1,6 +1,7 @@
 """Intermediate results. Staged ones lie in the cluster's shared checkpoint folder, and so outlive any executor."""
 
 import tempfile
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,21 +24,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, shared, purpose)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, with no lineage behind it."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage').path}/rows"
-    rows.write.parquet(path)
+    path = f"{(folder or scratch_folder(spark, 'stage')).path}/rows"
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+def stage_and_measure(rows: DataFrame, measure: Column, folder: OwnFolder | None = None) -> tuple[DataFrame, int]:
     """`stage`, and one count or sum over the rows, taken while they are written."""
     written = Observation()
-    staged = stage(rows.observe(written, measure.alias("measure")))
+    staged = stage(rows.observe(written, measure.alias("measure")), folder)
     return staged, written.get["measure"] or 0
 
 
+def rolling_folders(spark: SparkSession, live: int = 2) -> Iterator[OwnFolder]:
+    """New folders for the successive states of a loop. Taking one removes all but the latest `live` of them."""
+    taken = deque()
+    while True:
+        taken.append(scratch_folder(spark, "state"))
+        if len(taken) > live:
+            taken.popleft().remove()
+        yield taken[-1]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while the block reads them several times. Lost partitions are computed again."""
