@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, so that it means the same place on every machine and to other libraries."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
 def require(spark: SparkSession, paths: Iterable[str]) -> None:
     """Raise FileNotFoundError, naming every path that does not exist."""
     missing = [path for path in paths if not exists(spark, path)]
