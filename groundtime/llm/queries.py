@@ -1,12 +1,29 @@
 """Each corpus operator applied to a whole table of a data folder, where tables are stored as `NAME.parquet`."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.llm import minhash, piece_lattice
+from groundtime.llm import (
+    chat,
+    class_model,
+    decontamination,
+    language_id,
+    minhash,
+    personal_data,
+    piece_lattice,
+    token_shards,
+    vector_dedup,
+    warc,
+)
+from groundtime.llm.byte_pairs import BytePairs
 from groundtime.llm.piece_model import PieceModel, tokenizer_file
+from groundtime.sources.scratch import scratch_folder
 
+# The vocabulary files, in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIRS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +31,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(one_in: int) -> Column:
+    """Whether a document is in the fixed share that models do not learn from, so that they can be judged on it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(2)
+
+
+def with_languages(docs: DataFrame) -> DataFrame:
+    """`docs` with `lang_pred` and `score`, by a model learned from the labels of three quarters of them."""
+    return language_id.identify(docs, language_id.fit(docs.where(~held_out(4))))
+
+
 def encoded_and_checked(docs: DataFrame) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and as `round_trip` whether they decode to its text again."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
@@ -31,6 +58,66 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_and_checked(read_table(spark, data_dir, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of seeds of each kind, a digest of their places, and all `spans` found."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.spans_per_document(docs, personal_data.find_spans(docs))
+
+    def of_kind(kind: str) -> Column:
+        return F.expr(f"transform(filter(spans, s -> s.kind = '{kind}'), s -> concat_ws(':', s.kind, s.start, s.end))")
+
+    seeds, discovered = [of_kind(kind) for kind in personal_data.SEED_KINDS], of_kind(personal_data.DISCOVERED_KIND)
+    return found.select(
+        "row.doc_id",
+        *[F.array_size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.SEED_KINDS],
+        F.sha2(F.concat_ws(",", *seeds), 256).alias("base_sha256"),
+        F.concat_ws(",", *seeds, discovered).alias("spans"),
+        F.array_size(discovered).cast("bigint").alias("n_discovered"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, and whether its label was held out from learning."""
+    predicted = with_languages(read_table(spark, data_dir, "documents"))
+    return predicted.select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def training_order_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled token shards, and list every slot as it is read back, with a digest."""
+    folder = scratch_folder(spark, "shards").path
+    tokenizer = BytePairs.load(tokenizer_file(BYTE_PAIRS))
+    token_shards.write_shards(read_table(spark, data_dir, "documents"), folder, tokenizer)
+    return token_shards.read_sequences(spark, folder).withColumn("sha256", F.sha2("data", 256)).drop("data")
+
+
+def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation that no longer one continues, as ChatML with the spans to train on."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies, which share 80% of their word pairs."""
     return minhash.duplicate_groups(read_table(spark, data_dir, "documents"), minhash.MinHash(shingle_words=2))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links and its group, at a cosine of 0.95."""
+    return vector_dedup.duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a class-based bigram model learned from six sevenths of them."""
+    return class_model.score(read_table(spark, data_dir, "documents"), held_out(7))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contained_items(docs, items)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, repeated payloads as revisits, and list every record as it is read back."""
+    folder = scratch_folder(spark, "archives").path
+    warc.write_archives(warc.page_chunks(read_table(spark, data_dir, "pages")), folder, datetime.now(UTC))
+    return warc.record_index(warc.read_chunks(spark, folder))
