@@ -24,6 +24,8 @@ BLOCK_BYTES = 32 << 20
 _SMALLEST_BLOCK_BYTES = 1 << 20
 _BLOCKS_PER_REQUEST = 4096
 _WORDS_PER_BATCH = 1 << 16
+_UNPACKED_AT_ONCE_BYTES = 2 << 20
+_SPLIT_AT_ONCE_BYTES = 1 << 19
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 # From some rows, their words, and the table's entry for each of those words in turn, the result columns of the rows.
@@ -53,14 +55,17 @@ class WordBlocks:
         split = self._split
 
         def distinct_words(key: tuple, parcels: pa.Table) -> pa.Table:
-            parts = list(_split_rows(parcels, split))
-            coded = pa.chunked_array([words.values for _, words in parts]).dictionary_encode().combine_chunks()
-            codes = coded.indices.to_numpy()
-            if counted:
-                flags = [np.repeat(rows[counted].to_numpy(), np.diff(words.offsets)) for rows, words in parts]
-                codes = codes[np.concatenate(flags)]
-            counts = np.bincount(codes, minlength=len(coded.dictionary))
-            found = pa.table({"block": pa.repeat(key[0], len(counts)), "word": coded.dictionary, "count": counts})
+            words, counts = pa.array([], pa.string()), np.zeros(0, np.int64)
+            for rows in _unpacked(parcels):
+                parts = list(_split_rows(rows, split))
+                weights = [np.repeat(own[counted].to_numpy(), np.diff(new.offsets)) for own, new in parts if counted]
+                coded = pa.concat_arrays([words, *(new.values for _, new in parts)]).dictionary_encode()
+                # The words met so far come first, and so keep their codes.
+                codes = coded.indices.to_numpy()[len(words) :]
+                words, earlier = coded.dictionary, counts
+                counts = np.bincount(codes[np.concatenate(weights)] if counted else codes, minlength=len(words))
+                counts[: len(earlier)] += earlier
+            found = pa.table({"block": pa.repeat(key[0], len(words)), "word": words, "count": counts})
             return pa.Table.from_batches(found.to_batches(_WORDS_PER_BATCH), found.schema)
 
         buckets = min(shuffle_partitions(self._parcels.sparkSession), 4 * self._count)
@@ -80,13 +85,14 @@ class WordBlocks:
         split, arrow_schema = self._split, to_arrow_schema(schema)
 
         def resolve_block(parcels: pa.Table, answer_parcels: pa.Table) -> pa.Table:
-            parts = list(_split_rows(parcels, split))
             table = unpack(answer_parcels).combine_chunks() if answer_parcels.num_rows else no_answers
-            places = pc.index_in(pa.chunked_array([words.values for _, words in parts]), table["word"])
             entries, results = table.drop_columns("word"), []
-            for rows, words in parts:
-                own, places = places[: len(words.values)], places[len(words.values) :]
-                results.append(pa.table(resolver(rows, words, entries.take(own))).cast(arrow_schema))
+            for some_rows in _unpacked(parcels):
+                parts = list(_split_rows(some_rows, split))
+                places = pc.index_in(pa.chunked_array([words.values for _, words in parts]), table["word"])
+                for rows, words in parts:
+                    own, places = places[: len(words.values)], places[len(words.values) :]
+                    results.append(pa.table(resolver(rows, words, entries.take(own))).cast(arrow_schema))
             return pa.concat_tables(results)
 
         no_answers = to_arrow_schema(answers.drop("blocks").schema).empty_table()
@@ -102,8 +108,13 @@ class WordBlocks:
         return rows.mapInArrow(parcels, PARCEL_SCHEMA).repartitionById(self._count, "target")
 
 
-def _split_rows(parcels: pa.Table, split: Splitter) -> Iterator[tuple[pa.Table, pa.ListArray]]:
-    for some in slices(parcels["parcel"]):
-        rows = unpack(parcels[some])
-        for part in slices(rows["text"]):
-            yield rows[part].drop_columns("text"), split(rows["text"][part].combine_chunks())
+def _unpacked(parcels: pa.Table) -> Iterator[pa.Table]:
+    """A block's rows, a few megabytes at a time."""
+    for some in slices(parcels["parcel"], _UNPACKED_AT_ONCE_BYTES):
+        yield unpack(parcels[some])
+        pa.default_memory_pool().release_unused()
+
+
+def _split_rows(rows: pa.Table, split: Splitter) -> Iterator[tuple[pa.Table, pa.ListArray]]:
+    for part in slices(rows["text"], _SPLIT_AT_ONCE_BYTES):
+        yield rows[part], split(rows["text"][part].combine_chunks())

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from groundtime.llm.blocks import BLOCK_BYTES, WordBlocks
 from groundtime.llm.piece_model import PieceModel
@@ -22,24 +22,32 @@ from groundtime.llm.piece_model import PieceModel
 _STRETCH = 256
 # A path holds one byte per character: the length of the piece that starts there, or 0 inside a piece.
 _LONGEST_PIECE = 127
-_DECODED_ROWS = 256
 
 
 def encode(
     docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """One row per row of `docs`: the columns named in `keep`, and the `token_ids` of its whole `text`.
+    """One row per row of `docs`: the columns in `keep`, the `token_ids` of its whole `text`, and `round_trip`.
 
-    A null text gives null and an empty one no ids. Repeated rows are each encoded, null ids pass
+    `round_trip` tells whether the ids decode to the text again, which normalising can prevent. A null
+    text gives null ids and an empty one none. Repeated rows are each encoded, a null `doc_id` passes
     through, and no rows give no rows. Ties go to the leftmost merge, or to the longer last piece.
     """
-    rows = docs.select(
-        F.struct(*keep).alias("kept"), F.isnull("text").alias("missing"), F.make_valid_utf8("text").alias("text")
-    )
+    rows = docs.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("text").alias("text"))
+    spell = model.speller()
+
+    def concatenate(rows: pa.Table, words: pa.ListArray, entries: pa.Table) -> dict:
+        ids, texts = entries["ids"].combine_chunks(), rows["text"].combine_chunks()
+        token_ids = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values, mask=texts.is_null())
+        round_trip = pc.equal(spell(token_ids), texts.cast(pa.binary())).fill_null(True)
+        return {"kept": rows["kept"], "token_ids": token_ids, "round_trip": round_trip}
+
     blocks = WordBlocks(rows, model.splitter(), block_bytes)
-    schema = StructType([rows.schema["kept"]]).add("token_ids", ArrayType(IntegerType())).toNullable()
-    encoded = blocks.resolve(segment_words(blocks.requests(), model), _concatenate, schema)
-    return encoded.select(*[F.col("kept")[name].alias(name) for name in keep if name != "token_ids"], "token_ids")
+    results = StructType.fromDDL("token_ids array<int>, round_trip boolean")
+    schema = StructType([rows.schema["kept"], *results]).toNullable()
+    encoded = blocks.resolve(segment_words(blocks.requests(), model), concatenate, schema)
+    kept = [F.col("kept")[name].alias(name) for name in keep if name not in results.names]
+    return encoded.select(*kept, *results.names)
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -48,21 +56,7 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     Control ids give nothing, null and foreign ids the model's mark for unknown text, and bytes that
     form no character U+FFFD.
     """
-    surfaces, unknown_id, adds_space = pa.array(model.surfaces, pa.binary()), model.unknown_id, model.adds_space
-
-    def join_surfaces(rows: pa.Array) -> pa.Array:
-        ids = rows.flatten().fill_null(unknown_id).to_numpy()
-        parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id))
-        bounds = rows.offsets.to_numpy()
-        return pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], parts, mask=rows.is_null()), b"")
-
-    @F.arrow_udf("binary")
-    def spell(rows: pa.Array) -> pa.Array:
-        starts = range(0, len(rows), _DECODED_ROWS)
-        texts = pa.concat_arrays([join_surfaces(rows[start : start + _DECODED_ROWS]) for start in starts])
-        return pc.replace_substring_regex(texts, "^ ", "", max_replacements=1) if adds_space else texts
-
-    return F.make_valid_utf8(spell(token_ids).cast("string"))
+    return F.make_valid_utf8(F.arrow_udf(model.speller(), "binary")(token_ids).cast("string"))
 
 
 def segment_words(requests: DataFrame, model: PieceModel) -> DataFrame:
@@ -103,7 +97,7 @@ def _lattices(requests: DataFrame, model: PieceModel, longest: int) -> DataFrame
     return (
         substrings.join(pieces, "piece", "left")
         .where("id is not null or end = 1")
-        .selectExpr("number", "bucket", "inline(array(struct(cost, end, size, id, if(end = 1, request, null) as first)))")
+        .selectExpr("number", "bucket", "cost", "end", "size", "id", "if(end = 1, request, null) as first")
         .groupBy("number", "bucket")
         .agg(
             F.first("first", ignorenulls=True).alias("request"),
@@ -170,12 +164,3 @@ def _unknown_ids(word: Column, model: PieceModel) -> Column:
     digits = F.regexp_extract_all(F.hex(word), F.lit(".."), 0)
     byte_ids = F.expr(f"array({', '.join(map(str, model.byte_ids))})")
     return F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-
-
-def _concatenate(rows: pa.Table, words: pa.ListArray, entries: pa.Table) -> dict:
-    ids = entries["ids"].combine_chunks()
-    bounds = ids.offsets.take(words.offsets)
-    return {
-        "kept": rows["kept"],
-        "token_ids": pa.ListArray.from_arrays(bounds, ids.values, mask=rows["missing"].combine_chunks()),
-    }

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from groundtime.llm.batches import offsets_of
@@ -55,10 +56,20 @@ class PieceModel:
         ranks = all(score.is_integer() for _, score in pieces.values())
         return cls(pieces, surfaces, model.unk_id(), [byte_ids[b] for b in sorted(byte_ids)], ranks, model.Normalize)
 
-    @property
-    def adds_space(self) -> bool:
-        """Whether normalising puts a space before every text, which decoding takes away again."""
-        return self.normalize("a") != "a"
+    def speller(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from lists of ids to the bytes of their texts."""
+        surfaces, unknown_id = pa.array(self.surfaces, pa.binary()), self.unknown_id
+        # Most models put a space before every text, which is taken away again.
+        adds_space = self.normalize("a") != "a"
+
+        def spell(rows: pa.Array) -> pa.Array:
+            ids = rows.flatten().fill_null(unknown_id).to_numpy()
+            parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id))
+            bounds = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, parts, mask=rows.is_null()), b"")
+            return pc.replace_substring_regex(texts, "^ ", "", max_replacements=1) if adds_space else texts
+
+        return spell
 
     def splitter(self) -> "WordSplitter":
         neighbours = {pair for piece in self.pieces for pair in pairwise(piece)}

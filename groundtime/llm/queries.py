@@ -43,14 +43,8 @@ def with_languages(docs: DataFrame) -> DataFrame:
 
 def encoded_and_checked(docs: DataFrame) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and as `round_trip` whether they decode to its text again."""
-    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return piece_lattice.encode(hashed, model, keep=["doc_id", "text_hash"]).select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        (F.xxhash64(piece_lattice.decode("token_ids", model)) == F.col("text_hash")).alias("round_trip"),
-    )
+    encoded = piece_lattice.encode(docs, PieceModel.load(tokenizer_file(PIECE_MODEL)))
+    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"))
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
