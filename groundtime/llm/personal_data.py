@@ -144,6 +144,7 @@ def _placed_matches(docs: DataFrame) -> DataFrame:
         .select(*DOCUMENT_KEY, F.inline(F.array(*cuts)))
         .withColumn("next_gap", F.slice("gap", 2, F.array_size("value")))
         .select(*DOCUMENT_KEY, "kind", F.posexplode(F.arrays_zip("value", "gap", "next_gap")).alias("number", "match"))
+        .where("match.value is not null")
         .selectExpr(
             *DOCUMENT_KEY,
             *["kind", "number", "match.value"],
