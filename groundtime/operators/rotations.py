@@ -4,45 +4,38 @@ An aircraft that lands at one airport and next leaves from another has a flight
 rotation. A doubtful flight between those two airports, inside that idle time, is very likely the one.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
 from groundtime.operators.calendar import DateRange
-from groundtime.operators.skew import Lookup, first_per_key
-from groundtime.operators.timeline import flown_legs
+from groundtime.operators.skew import first_per_key
+from groundtime.operators.timeline import flown_legs, stays_between
 from groundtime.schema import FLIGHT_KEY, UNKNOWN_TAIL
-from groundtime.sources.scratch import stage
+from groundtime.sources.scratch import rolling_folders, stage, stage_and_measure
 
-_ROUTE = ["airline", "origin_airport", "destination_airport"]
+_ROUTE_DAY = ["airline", "origin_airport", "destination_airport", "date"]
 _TAIL_DAY = ["tail_number", "date"]
 
-# No aircraft leaves more often than every half hour all day. A tail that does is a placeholder for many.
-_MOST_DEPARTURES_A_DAY = 48
-
 
-def tail_proposals(flights: DataFrame, days: DateRange) -> DataFrame:
+def tail_proposals(flights: DataFrame, days: DateRange, lane_size: int = 512) -> DataFrame:
     """Every flown flight with an unknown or double-booked tail, and the aircraft proposed for it, if one fits.
 
     `flights` are mastered and on one clock, or else time zones would look like double bookings. They
-    are read more than once. All flights of a placeholder tail are doubted, and so never enter a rotation.
-    `idle_before` and `idle_after` are the minutes that the proposed aircraft has to spare.
+    are read more than once. A gap in a rotation is proposed for at most one flight, and a flight goes
+    without only if no free gap fits it. `idle_before` and `idle_after` are the minutes that the proposed
+    aircraft has to spare. About `lane_size` flights and gaps of a route and date are matched in one piece.
     """
     date = clock.date_at(F.col("starts")).alias("date")
     legs = flown_legs(flights).select(*FLIGHT_KEY, "origin_airport", "destination_airport", "starts", "ends", date)
-    no_aircraft = (F.col("tail_number") == UNKNOWN_TAIL) | (F.col("count") > _MOST_DEPARTURES_A_DAY)
-    placeholders = Lookup(legs.groupBy(*_TAIL_DAY).count().where(no_aircraft))
-    breaks = stage(_breaks(placeholders.join(legs, _TAIL_DAY, "left_anti")))
-    strays = breaks.where("stray").select(*legs.columns)
-    doubtful = stage(strays.unionByName(placeholders.join(legs, _TAIL_DAY, "left_semi")))
-    gaps = breaks.where("not stray").selectExpr(
-        "airline",
-        "stood_at as origin_airport",
-        "origin_airport as destination_airport",
-        "struct(starts as free_until, free_from, tail_number as proposed_tail) as gap",
-    )
-    problem = F.when(F.col("tail_number") == UNKNOWN_TAIL, "UNKNOWN_TAIL").otherwise("DOUBLE_BOOKED")
-    return doubtful.join(_best_fits(doubtful, gaps, days), FLIGHT_KEY, "left").select(
+    unknown = F.col("tail_number") == UNKNOWN_TAIL
+    judged = stage(_with_strays(legs.where(~unknown)).unionByName(legs.where(unknown).withColumn("stray", F.lit(True))))
+
+    doubtful = judged.where("stray").withColumn("flight", F.struct("starts", "ends", *FLIGHT_KEY))
+    pairs = _best_fits(doubtful.select(*_ROUTE_DAY, "flight"), _gaps(judged.where("not stray"), days), lane_size)
+    return doubtful.join(pairs, "flight", "left").select(
         "flight_date",
         "airline",
         "flight_number",
@@ -50,58 +43,117 @@ def tail_proposals(flights: DataFrame, days: DateRange) -> DataFrame:
         "scheduled_departure",
         "origin_airport",
         "destination_airport",
-        problem.alias("problem"),
+        F.when(unknown, "UNKNOWN_TAIL").otherwise("DOUBLE_BOOKED").alias("problem"),
         "gap.proposed_tail",
         F.expr("starts - gap.free_from as idle_before"),
         F.expr("gap.free_until - ends as idle_after"),
     )
 
 
-def _breaks(legs: DataFrame) -> DataFrame:
-    """The legs at which a rotation breaks: each `stray`, and each other leg that follows a missing flight.
+def _with_strays(legs: DataFrame) -> DataFrame:
+    """Add whether each leg is a `stray` in its aircraft's rotation.
 
     Of legs that overlap, the stray is one that the rotation closes without, or that connects to
     neither neighbour. Legs that start in the same minute cannot be ordered, so all are strays.
-    Before a missing flight the aircraft `stood_at` an airport, from the minute `free_from`.
+    A window spans one date, and learns of the other dates from one summary row for each.
     """
-    in_order = Window.partitionBy("tail_number").orderBy("starts", *FLIGHT_KEY)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    starts, next_start = F.col("starts"), F.lead("starts").over(in_order)
-    came_from, leaves_from = F.lag("destination_airport").over(in_order), F.lead("origin_airport").over(in_order)
-    tied = (starts == F.lag("starts").over(in_order)) | (starts == next_start)
-    overlaps = (starts < F.max("ends").over(earlier)) | (F.col("ends") > next_start)
-    unconnected = (F.col("origin_airport") != came_from) & (F.col("destination_airport") != leaves_from)
-    stray = tied | (overlaps & ((came_from == leaves_from) | unconnected))
-    last_landing = F.max(F.when(~F.col("stray"), F.struct("ends", "destination_airport"))).over(earlier)
+    leg = F.struct("starts", *FLIGHT_KEY, "origin_airport", "destination_airport")
+    by_date = Window.partitionBy("tail_number").orderBy("date")
+    in_order = Window.partitionBy(*_TAIL_DAY).orderBy("starts", *FLIGHT_KEY)
+    other_dates = (
+        legs.groupBy(*_TAIL_DAY)
+        .agg(F.min(leg).alias("first"), F.max(leg).alias("last"), F.max("ends").alias("ends"))
+        .select(
+            *_TAIL_DAY,
+            F.lag("last").over(by_date).alias("before"),
+            F.lead("first").over(by_date).alias("after"),
+            F.max("ends").over(by_date.rowsBetween(Window.unboundedPreceding, -1)).alias("busy_until"),
+        )
+    )
+    neighbours = {
+        "before": F.coalesce(F.lag(leg).over(in_order), "before"),
+        "after": F.coalesce(F.lead(leg).over(in_order), "after"),
+        "busy_until": F.greatest(F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), "busy_until"),
+    }
+    tied = F.expr("starts in (before.starts, after.starts)")
+    overlaps = F.expr("starts < busy_until or ends > after.starts")
+    not_needed = F.expr("before.destination_airport = after.origin_airport")
+    unconnected = F.expr("origin_airport != before.destination_airport and destination_airport != after.origin_airport")
+    stray = F.coalesce(tied | (overlaps & (not_needed | unconnected)), F.lit(False))
+    return legs.join(other_dates, _TAIL_DAY).withColumns(neighbours).select(*legs.columns, stray.alias("stray"))
+
+
+def _gaps(legs: DataFrame, days: DateRange) -> DataFrame:
+    """Each stay that ends at another airport than it began, on each of its dates. Tighter gaps sort first."""
+    earliest, latest = days.bounds()
+    first = F.greatest(clock.date_at(F.col("landed")), F.date_sub(earliest, 1))
+    last = F.least(clock.date_at(F.col("leaves")), F.date_add(latest, 1))
     return (
-        legs.withColumn("stray", F.coalesce(stray, F.lit(False)))
-        .withColumn("landing", last_landing)
-        .selectExpr(*legs.columns, "stray", "landing.destination_airport as stood_at", "landing.ends as free_from")
-        .where("stray or stood_at != origin_airport and free_from < starts")
+        stays_between(legs)
+        .where("landed_at != leaves_from")
+        .select(
+            "airline",
+            F.col("landed_at").alias("origin_airport"),
+            F.col("leaves_from").alias("destination_airport"),
+            F.explode(F.when(first <= last, F.sequence(first, last))).alias("date"),
+            F.expr("struct(leaves as free_until, -landed, landed as free_from, tail_number as proposed_tail) as gap"),
+        )
     )
 
 
-def _best_fits(doubtful: DataFrame, gaps: DataFrame, days: DateRange) -> DataFrame:
-    """Pair flights with gaps on their route, each at most once, in one sweep over each route and date.
+def _best_fits(flights: DataFrame, gaps: DataFrame, lane_size: int) -> DataFrame:
+    """Pair each `flight` with a `gap`, in turns, until no free flight fits a free gap.
 
-    A flight takes the gap that opened last before it if that lasts long enough, and otherwise the
-    one that lasts longest. Of the gaps or flights of one minute, only the likeliest to fit takes part.
+    One turn settles a route and date that fits in a lane. Further turns are for what is left over
+    in the lanes of a busier one, and for flights that lost a gap to a flight of another date.
     """
-    earliest, latest = days.bounds()
-    first = F.greatest(clock.date_at(F.col("gap.free_from")), F.date_sub(earliest, 1))
-    last = F.least(clock.date_at(F.col("gap.free_until")), F.date_add(latest, 1))
-    route_day = [*_ROUTE, "date"]
-    opening = (
-        gaps.withColumn("date", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .groupBy(*route_day, F.col("gap.free_from").alias("starts"))
-        .agg(F.max("gap").alias("gap"))
+    free = flights.unionByName(gaps, allowMissingColumns=True)
+    pairs, folders = free.select("flight", "gap").limit(0), rolling_folders(flights.sparkSession)
+    for turn in count():
+        free, remaining = stage_and_measure(_with_a_partner(free), F.count("*"), next(folders))
+        if not remaining:
+            return pairs
+        lane = F.pmod(F.xxhash64("flight", "gap", F.lit(turn)), F.ceil(F.col("route_day_rows") / lane_size))
+        made = stage(first_per_key(_claims(free.withColumn("lane", lane)), ["gap"], ["flight"]))
+        pairs = pairs.unionByName(made)
+        free = free.drop("route_day_rows").join(made, "flight", "left_anti").join(made, "gap", "left_anti")
+
+
+def _with_a_partner(free: DataFrame) -> DataFrame:
+    """The flights that fit some gap and the gaps that some flight fits. The windows see one row per minute."""
+    timed = free.withColumn("minute", F.coalesce("flight.starts", "gap.free_from"))
+    route_day = Window.partitionBy(*_ROUTE_DAY)
+    reach = (
+        timed.groupBy(*_ROUTE_DAY, "minute")
+        .agg(F.max("gap.free_until").alias("until"), F.min("flight.ends").alias("ends"), F.count("*").alias("rows"))
+        .select(
+            *_ROUTE_DAY,
+            "minute",
+            F.max("until").over(route_day.orderBy("minute")).alias("longest_open"),
+            F.min("ends").over(route_day.orderBy(F.desc("minute"))).alias("next_landing"),
+            F.sum("rows").over(route_day).alias("route_day_rows"),
+        )
+    )
+    return (
+        timed.join(reach, [*_ROUTE_DAY, "minute"])
+        .where("flight.ends <= longest_open or gap.free_until >= next_landing")
+        .select(*free.columns, "route_day_rows")
     )
-    leaving = first_per_key(doubtful, [*route_day, "starts"], ["ends", *FLIGHT_KEY])
-    so_far = Window.partitionBy(*route_day).orderBy("starts")
-    choices = [F.last("gap", ignorenulls=True).over(so_far), F.max("gap").over(so_far)]
-    claims = (
-        leaving.unionByName(opening, allowMissingColumns=True)
-        .withColumn("gap", F.coalesce(*[F.when(gap["free_until"] >= F.col("ends"), gap) for gap in choices]))
+
+
+def _claims(free: DataFrame) -> DataFrame:
+    """Within each lane, let each flight in turn take the fitting gap that closes first, which pairs the most."""
+    taken = """aggregate(
+        flights,
+        struct(gaps as free, slice(array(get(gaps, 0)), 1, 0) as taken),
+        (state, flight) -> transform(
+            array(get(filter(state.free, gap -> gap.free_from <= flight.starts and flight.ends <= gap.free_until), 0)),
+            pick -> struct(filter(state.free, gap -> not gap <=> pick) as free, state.taken || array(pick) as taken))[0]
+    ).taken"""
+    return (
+        free.groupBy(*_ROUTE_DAY, "lane")
+        .agg(*[F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("flight", "gap")])
+        .selectExpr("flights as flight", f"{taken} as gap")
+        .select(F.inline(F.arrays_zip("flight", "gap")))
         .where("gap is not null")
     )
-    return first_per_key(claims, ["gap"], ["starts", *FLIGHT_KEY]).select(*FLIGHT_KEY, "gap")

@@ -15,7 +15,10 @@ from groundtime.functions.clock import DAY_MINUTES, NIGHT_END, NIGHT_MINUTES, NI
 from groundtime.functions.values import sum_where
 from groundtime.operators.availability import flight_spans
 from groundtime.operators.calendar import DateRange
+from groundtime.operators.skew import Limits, Lookup
 from groundtime.schema import UNKNOWN_TAIL
+from groundtime.session import shuffle_partitions
+from groundtime.sources.scratch import stage
 
 # About one flight's length, so that a flight reaches few buckets and meets few flights it does not overlap.
 _BUCKET_MINUTES = 180
@@ -37,19 +40,27 @@ def aircraft_legs(flights: DataFrame) -> DataFrame:
 
 
 def ground_stays(flights: DataFrame) -> DataFrame:
-    """Each stretch between two of an aircraft's flights, from the epoch minute it `landed` until it `leaves`.
+    """The `stays_between` the flights of known aircraft, whatever their airline."""
+    return stays_between(aircraft_legs(flights)).drop("airline")
 
-    `landed_at` and `leaves_from` are the airports at the two ends. Each date is first reduced to the
-    flights that could end a stay, and its last one, which carries the date's latest landing. Only
-    those are then followed across dates.
+
+def stays_between(legs: DataFrame) -> DataFrame:
+    """Each stretch between two of an aircraft's legs, from the epoch minute it `landed` until it `leaves`.
+
+    `landed_at` and `leaves_from` are the airports at the two ends, and it leaves for `airline`. Each
+    date is first reduced to the flights that could end a stay, and its last one, which carries the
+    date's latest landing. Only those are then followed across dates.
     """
     same_date = Window.partitionBy("tail_number", "date").orderBy("starts")
     before = Window.partitionBy("tail_number").orderBy("date", "starts").rowsBetween(Window.unboundedPreceding, -1)
     last_landing = F.greatest("landed_today", F.max(F.greatest("landing", "landed_today")).over(before))
     return (
-        aircraft_legs(flights)
-        .groupBy("tail_number", clock.date_at(F.col("starts")).alias("date"), "starts")
-        .agg(F.max(F.struct("ends", "destination_airport")).alias("landing"), F.min("origin_airport").alias("origin"))
+        legs.groupBy("tail_number", clock.date_at(F.col("starts")).alias("date"), "starts")
+        .agg(
+            F.max(F.struct("ends", "destination_airport")).alias("landing"),
+            F.min("origin_airport").alias("origin"),
+            F.min("airline").alias("airline"),
+        )
         .withColumns(
             {
                 "landed_today": F.max("landing").over(_started_earlier(["tail_number", "date"])),
@@ -64,6 +75,7 @@ def ground_stays(flights: DataFrame) -> DataFrame:
             "starts as leaves",
             "last_landing.destination_airport as landed_at",
             "origin as leaves_from",
+            "airline",
         )
         .where("landed < leaves")
     )
@@ -161,7 +173,8 @@ def overlapping_pairs(flights: DataFrame, days: DateRange) -> DataFrame:
 
     Of two such flights, the second starts while the first is under way. So the first is copied to
     the time buckets it covers, and meets there only the flights that start in them. A pair meets
-    once, and an aircraft's work is spread over all its buckets.
+    once, and an aircraft's work is spread over all its buckets. A crowded bucket is spread further:
+    its starting flights are dealt into lanes, and the flights under way visit each of them.
     """
     earliest, latest = days.bounds()
 
@@ -171,13 +184,28 @@ def overlapping_pairs(flights: DataFrame, days: DateRange) -> DataFrame:
         return F.floor(inside / _BUCKET_MINUTES)
 
     names = ["flight_date", "airline", "flight_number", "scheduled_departure"]
-    legs = aircraft_legs(flights)
-    leg = F.struct("starts", *names, "ends")
+    leg, keys = F.struct("starts", *names, "ends"), ["tail_number", "bucket"]
+    legs = stage(aircraft_legs(flights).select("tail_number", "starts", *names, "ends"))
     covered = F.sequence(bucket(F.col("starts")), bucket(F.col("ends") - 1))
     under_way = legs.select("tail_number", F.explode(covered).alias("bucket"), leg.alias("first"))
     starting = legs.select("tail_number", bucket(F.col("starts")).alias("bucket"), leg.alias("second"))
+
+    partitions, pairs_per_lane = shuffle_partitions(flights.sparkSession), Limits.of(flights.sparkSession).crowded_rows
+    lanes = F.least(F.ceil(F.count("first") / pairs_per_lane * F.count("second")), F.lit(partitions)).alias("lanes")
+    crowded = Lookup(under_way.unionByName(starting, True).groupBy(*keys).agg(lanes).where("lanes > 1"))
+
+    def in_lanes(side: DataFrame, lane: str) -> DataFrame:
+        """Each lane of a bucket gets a partition of its own. They are small in bytes, and must not be combined."""
+        dealt = crowded.join(side, keys, "left").fillna({"lanes": 1}).withColumn("lane", F.expr(lane))
+        part = F.pmod(F.hash(*keys) + F.col("lane"), partitions).cast("int")
+        return dealt.select(*side.columns, part.alias("part")).repartitionById(partitions, "part")
+
+    if not crowded.is_empty():
+        starting = in_lanes(starting, "pmod(xxhash64(second), lanes)")
+        under_way = in_lanes(under_way, "explode(sequence(0, lanes - 1))")
+        keys = [*keys, "part"]
     return (
-        under_way.join(starting.hint("merge"), ["tail_number", "bucket"])
+        under_way.join(starting.hint("merge"), keys)
         .where("second.starts < first.ends and first < second")
         .selectExpr(
             "tail_number",

@@ -4,6 +4,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -187,14 +188,19 @@ def test_each_of_a_few_distinct_aircraft_gets_its_own_cluster(spark, kinds):
     assert len(set(values(clustered, "cluster_id"))) == kinds
 
 
-def test_a_doubtful_flight_goes_to_the_aircraft_whose_rotation_lacks_it(spark):
-    def leg(tail, at, route):
-        return record(at=at, tail=tail, origin_airport=route[0], destination_airport=route[1])
+def leg(tail, at, route, **columns):
+    return record(at=at, tail=tail, origin_airport=route[0], destination_airport=route[1], **columns)
+
+
+def proposals_for(spark, records, **options):
+    return rotations.tail_proposals(master(frame(spark, records)), DateRange(january(2), january(4)), **options)
+
 
+def test_a_doubtful_flight_goes_to_the_aircraft_whose_rotation_lacks_it(spark):
     records = [leg("N1", 600, "AB"), leg(None, 800, "BC"), leg("N1", 1000, "CA")]
     records += [leg("N2", 600, "DE"), leg("N2", 1000, "FD")]
     records += [leg("N3", 730, "GH"), leg("N3", 815, "EF"), leg("N3", 900, "HG"), leg(None, 1500, "BC")]
-    proposals = rotations.tail_proposals(master(frame(spark, records)), DateRange(january(3), january(3)))
+    proposals = proposals_for(spark, records)
     assert values(proposals, "scheduled_departure", "problem", "proposed_tail", "idle_before", "idle_after") == [
         (800, "UNKNOWN_TAIL", "N1", 60, 60),
         (815, "DOUBLE_BOOKED", "N2", 75, 45),
@@ -202,10 +208,48 @@ def test_a_doubtful_flight_goes_to_the_aircraft_whose_rotation_lacks_it(spark):
     ]
 
 
-def test_every_flight_of_a_placeholder_tail_is_doubted(spark):
-    records = [record(at=hour * 100 + minute, elapsed=10, tail="TBA") for hour in range(24) for minute in (0, 20, 40)]
-    proposals = rotations.tail_proposals(master(frame(spark, records)), DateRange(january(3), january(3)))
-    assert values(proposals, "problem") == [("DOUBLE_BOOKED",)] * len(records)
+def test_only_real_overlaps_are_double_bookings_however_often_a_tail_flies(spark):
+    busy = [leg("N1", 0, ["AB", "BA"][n % 2], delay=20 * n, elapsed=10, flight_number=n) for n in range(72)]
+    over_midnight = [leg("N2", 2330, "AB", day=2), leg("N2", 10, "XY"), leg("N2", 600, "BA", day=4)]
+    assert values(proposals_for(spark, busy + over_midnight), "origin_airport", "problem") == [("X", "DOUBLE_BOOKED")]
+
+
+@pytest.mark.parametrize(("aircraft", "minutes_apart"), [(5, 0), (5, 10), (150, 0)])
+def test_every_flight_gets_an_aircraft_of_its_own_while_one_fits(spark, aircraft, minutes_apart):
+    records = [
+        leg(tail, at, route, flight_number=number, delay=number * minutes_apart)
+        for number in range(aircraft)
+        for tail, at, route in [(f"N{number}", 600, "AB"), (None, 720, "BC"), (f"N{number}", 840, "CA")]
+    ]
+    proposed = values(proposals_for(spark, records, lane_size=32), "proposed_tail")
+    assert proposed == sorted((f"N{number}",) for number in range(aircraft))
+
+
+def test_a_flight_that_loses_its_first_choice_gets_its_second(spark):
+    records = [leg(None, 1200, "BC", day=2), leg(None, 1200, "BC", day=3)]
+    for tail, leaves in [("N1", 600), ("N2", 900)]:
+        records += [leg(tail, 600, "AB", day=2), leg(tail, leaves, "CA", day=4)]
+    proposed = values(proposals_for(spark, records), "flight_date", "proposed_tail")
+    assert proposed == [(january(2), "N1"), (january(3), "N2")]
+
+
+def test_the_share_with_a_proposal_holds_on_a_fleet_thirty_times_denser(spark, data_root, tmp_path_factory):
+    records = pq.read_table(data_root / "sf0.001" / "flights.parquet").to_pylist()
+    key = itemgetter("month", "day", "airline", "flight_number", "scheduled_departure")
+    once = {key(row): row for row in records if row["tail_number"]}
+    hidden = set(random.Random(0).sample(sorted(once), 100))
+
+    def share(copies):
+        fleet = [
+            row | {"flight_number": row["flight_number"] * 100 + copy, "tail_number": tail}
+            for flight, row in once.items()
+            for copy in range(copies)
+            for tail in [None if flight in hidden else f"{row['tail_number']}-{copy}"]
+        ]
+        result = flights.rotation_repair(spark, write_data_dir(tmp_path_factory.mktemp("fleet"), flights=fleet))
+        return result.where("problem = 'UNKNOWN_TAIL'").selectExpr("count(proposed_tail) / count(*)").first()[0]
+
+    assert share(30) >= share(1) >= 0.8
 
 
 def test_hidden_and_swapped_tails_are_recovered(spark, sample_dir, tmp_path):
