@@ -2,14 +2,17 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from groundtime import queries
 from groundtime.operators import csv_lines
 from groundtime.operators.feed_checks import FeedPolicy, VolumeBand
 from groundtime.operators.gates import GateError
-from groundtime.plans import history, landing
+from groundtime.plans import backfill, history, landing
 from groundtime.plans.daily import DailyJob
 from groundtime.schema import source_columns
 from groundtime.session import start_session
@@ -22,6 +25,7 @@ log = logging.getLogger(__name__)
 _STREAM_JOBS = {
     "land": FeedStream.land,
     "merge": FeedStream.merge,
+    "merge-files": FeedStream.merge_csv_files,
     "new-versions": FeedStream.new_versions,
     "monitor": FeedStream.monitor,
 }
@@ -42,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def refresh(arguments: argparse.Namespace) -> None:
     """Load the history from the three CSV files in LAKE/source."""
-    history.refresh(_lake(arguments), arguments.steps, infer_types=not arguments.declared_types)
+    history.refresh(_lake(arguments), arguments.steps, not arguments.declared_types, arguments.multiline)
 
 
 def profile(arguments: argparse.Namespace) -> None:
@@ -58,7 +62,8 @@ def daily(arguments: argparse.Namespace) -> None:
     delivered = dict(arguments.runs)
     if delivered:
         bronze = lake.bronze["flights"].read()
-        landing.land_feed_files(lake, delivered, dict(bronze.select(*source_columns(bronze)).dtypes))
+        types = dict(bronze.select(*source_columns(bronze)).dtypes)
+        landing.land_feed_files(lake, delivered, types, arguments.multiline)
     policy = FeedPolicy(arguments.correction_days, arguments.window_days)
     band = VolumeBand(*arguments.volume) if arguments.volume else VolumeBand.around(lake.history_volume.read(), policy)
     job = DailyJob(lake, band, policy)
@@ -69,6 +74,15 @@ def daily(arguments: argparse.Namespace) -> None:
         raise GateError(f"Not merged: {', '.join(map(str, refusals))}")
 
 
+def withdraw(arguments: argparse.Namespace) -> None:
+    """Take a feed run out of Silver and Gold for good, keeping later corrections, and export Gold again."""
+    lake = _lake(arguments)
+    if not lake.feed.has_rows_on(arguments.run_date):
+        raise FileNotFoundError(f"No run of {arguments.run_date} has been landed")
+    DailyJob(lake, VolumeBand(None, None), FeedPolicy(window_days=arguments.window_days)).withdraw(arguments.run_date)
+    history.refresh(lake, ["export"])
+
+
 def audit(arguments: argparse.Namespace) -> None:
     """Check the key across all of Silver, and Gold against a full rebuild."""
     history.audit(_lake(arguments))
@@ -77,10 +91,17 @@ def audit(arguments: argparse.Namespace) -> None:
 def land_files(arguments: argparse.Namespace) -> None:
     """Load CSV files whose headers may differ, and quarantine their bad lines."""
     lake = _lake(arguments)
-    files.require(lake.spark, [arguments.folder])
-    lines = csv_lines.number_lines(csv_files.read_raw_lines(lake.spark, arguments.folder))
-    landing.land_csv_lines(lake, lines)
-    csv_lines.require_key_headers(lines)
+    landing.land_csv_lines(lake.csv_lines, _lines(lake, arguments.folder))
+    csv_lines.require_key_headers(lake.csv_lines.files.read(), lake.csv_lines.files.path)
+
+
+def load_late_files(arguments: argparse.Namespace) -> None:
+    """Land such files as a named batch, merge them into Silver, refresh Gold near their days and export it again."""
+    lake = _lake(arguments)
+    backfill.load_files(lake, _lines(lake, arguments.folder), arguments.batch)
+    history.refresh(lake, ["export"])
+    verdicts = lake.late_files.batch(arguments.batch).files
+    csv_lines.require_key_headers(verdicts.read(), verdicts.path)
 
 
 def stream(arguments: argparse.Namespace) -> None:
@@ -108,6 +129,17 @@ def _lake(arguments: argparse.Namespace) -> Lake:
     return Lake(start_session(), arguments.lake)
 
 
+def _lines(lake: Lake, folder: str) -> DataFrame:
+    files.require(lake.spark, [folder])
+    return csv_lines.number_lines(csv_files.read_raw_lines(lake.spark, folder))
+
+
+def _batch_name(text: str) -> str:
+    if not re.fullmatch(r"\w+", text):
+        raise argparse.ArgumentTypeError(f"expected letters, digits and underscores, not {text!r}")
+    return text
+
+
 def _dated_path(text: str) -> tuple[date, str]:
     try:
         day, path = text.split("=", 1)
@@ -130,21 +162,31 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(refresh)
     command.add_argument("--steps", nargs="+", choices=history.STEPS, default=history.STEPS)
-    command.add_argument("--declared-types", action="store_true", help="skip the pass that infers the flights' types")
+    command.add_argument("--declared-types", action="store_true", help="refuse values that do not fit their type")
+    command.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
 
     add(profile)
 
     command = add(daily)
     command.add_argument("runs", nargs="*", type=_dated_path, metavar="RUN_DATE=PATH", help="a CSV file or folder")
     command.add_argument("--volume", nargs=2, type=float, metavar=("LOW", "HIGH"), help="the rows allowed per day")
+    command.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     command.add_argument("--window-days", type=int, default=FeedPolicy.window_days, help="the days in each run")
     command.add_argument(
         "--correction-days", type=int, default=FeedPolicy.correction_days, help="the days in which corrections arrive"
     )
 
+    command = add(withdraw)
+    command.add_argument("run_date", type=date.fromisoformat, metavar="RUN_DATE")
+    command.add_argument("--window-days", type=int, default=FeedPolicy.window_days, help="the days in each run")
+
     add(audit)
     add(land_files).add_argument("folder", metavar="FOLDER")
 
+    command = add(load_late_files)
+    command.add_argument("folder", metavar="FOLDER")
+    command.add_argument("batch", type=_batch_name, metavar="BATCH", help="using a name again replaces that batch")
+
     command = add(stream)
     command.add_argument("job", choices=_STREAM_JOBS)
     command.add_argument("inbox", metavar="INBOX")

@@ -4,6 +4,10 @@ Spark's own CSV reader repairs broken quoting and needs one schema for all lines
 delivered lines to quarantine takes the opposite: no repairs, and a different header for each file.
 """
 
+import csv
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +20,41 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 # Each type holds every value of those before it.
 TYPES_BY_WIDTH = ["int", "bigint", "double", "string"]
 
+# The types that a whole column can be inferred as, narrowest first, and the form of their values.
+_TYPE_FORMS = {
+    "int": r"[+-]?[0-9]++",
+    "bigint": r"[+-]?[0-9]++",
+    "decimal(38,0)": r"[+-]?[0-9]++",
+    "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity",
+    "boolean": r"(?i:true|false)",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9:.]++)?",
+}
+
+
+def header_names(line: str) -> list[str]:
+    """The fields of one header line; none if it is empty or breaks the quoting rules."""
+    return next(csv.reader([line])) if re.fullmatch(f"{_FIELD}(?:,{_FIELD})*+", line) else []
+
+
+def leaves_a_quote_open(line: Column) -> Column:
+    """Whether the line has an odd number of quotes."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def fitting_types(field: Column) -> Column:
+    """One bit for each inferable type that holds the field; null for null."""
+    return sum(
+        (field.rlike(rf"\A(?:{form})\z") & field.try_cast(kind).isNotNull()).cast("int") * (1 << bit)
+        for bit, (kind, form) in enumerate(_TYPE_FORMS.items())
+    ) + F.when(field.isNotNull(), 0)
+
+
+def narrowest_type(fitting: Iterable[int | None]) -> str:
+    """The first type that is among all the given `fitting_types`. A column without values is text."""
+    known = [bits for bits in fitting if bits is not None] or [0]
+    return next((kind for bit, kind in enumerate(_TYPE_FORMS) if all(bits >> bit & 1 for bits in known)), "string")
+
 
 def fields(line: Column) -> Column:
     """The line's fields without their quoting; null if it breaks the quoting rules."""

@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions import csv_text
-from groundtime.operators.gates import GateError
+from groundtime.operators.gates import NAMED_FILES, GateError, describe_files
+from groundtime.operators.mastering import key_fault
 from groundtime.operators.skew import Lookup
-from groundtime.schema import REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES
+from groundtime.schema import REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES, column_headed
 from groundtime.sources.scratch import stage
 
-_FILES_NAMED_IN_AN_ERROR = 20
-
 
 def number_lines(raw_lines: DataFrame) -> DataFrame:
     """Turn `csv_files.read_raw_lines` into such a table. Each block of a file counts on from those before it."""
@@ -44,28 +43,47 @@ def header_gate(lines: DataFrame) -> DataFrame:
     )
 
 
-def require_key_headers(lines: DataFrame) -> None:
-    """Raise GateError if a file fails `header_gate`, naming the first such files and what each lacks."""
-    failed = header_gate(lines).where("not passed").orderBy("source").take(_FILES_NAMED_IN_AN_ERROR)
-    if failed:
-        raise GateError("; ".join(f"{file.source} lacks the columns {file.missing_columns}" for file in failed))
+def file_verdicts(lines: DataFrame, records: DataFrame, bad_lines: DataFrame) -> DataFrame:
+    """`header_gate`, with each file's lines after the first, and how many of them are bad or give unusable `records`."""
+    counts = [
+        lines.groupBy("source").agg(F.count_if(F.col("line_no") > 1).alias("line_count")),
+        bad_lines.groupBy("source").agg(F.count("*").alias("bad_lines")),
+        records.groupBy("source").agg(F.count(key_fault(records)).alias("unusable_rows")),
+    ]
+    return reduce(lambda files, more: files.join(more, "source", "left"), counts, header_gate(lines)).fillna(0)
+
+
+def describe_refusals(verdicts: DataFrame) -> str:
+    """The first files that fail `header_gate`, what each lacks, and how many more there are; empty text for none."""
+    failed = verdicts.where("not passed")
+    first = failed.orderBy("source").take(NAMED_FILES)
+    total = failed.count() if len(first) == NAMED_FILES else len(first)
+    return describe_files([f"{file.source} lacks the columns {file.missing_columns}" for file in first], total)
+
+
+def require_key_headers(verdicts: DataFrame, stored_at: str) -> None:
+    """Raise GateError if a file fails `header_gate`, whose result is `verdicts` and is `stored_at` a path."""
+    if refusals := describe_refusals(verdicts):
+        raise GateError(f"{refusals}. All files are listed in {stored_at}")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """The lines after the header of each file that passes the gate, typed by column name.
 
+    Every undeclared column of any such file follows as text, in the order of the headers' names.
     `reject_reason` is null for a good line, and otherwise the first thing wrong with it.
     """
-    positions = ", ".join(f"int(array_position(names, '{name.upper()}')) - 1" for name in SOURCE_COLUMNS)
-    layouts = Lookup(
-        _headers(lines)
-        .where(F.size(_absent_keys(F.col("names"))) == 0)
-        .selectExpr("source", "header", "size(names) as width", f"array({positions}) as positions")
-    )
+    headers = _headers(lines).where(F.size(_absent_keys(F.col("names"))) == 0)
+    declared = [name.upper() for name in SOURCE_COLUMNS]
+    # Each of these becomes a column, so there are no more of them than a schema holds.
+    undeclared = sorted({name for (name,) in headers.select(F.explode("names")).distinct().collect()} - set(declared))
+    positions = F.transform(F.lit(declared + undeclared), lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = Lookup(headers.select("source", "header", F.size("names").alias("width"), positions.alias("positions")))
     texts = _with_fields(lines, layouts).withColumn(
         "texts", F.transform("positions", lambda position: F.nullif(F.get("fields", position), F.lit("")))
     )
-    text = {name: F.get("texts", index) for index, name in enumerate(SOURCE_COLUMNS)}
+    extras = [column_headed(header) for header in undeclared]
+    text = {name: F.get("texts", index) for index, name in enumerate(SOURCE_COLUMNS + extras)}
     typed = texts.withColumns({name: text[name].try_cast(kind) for name, kind in SOURCE_TYPES.items()})
     numbers = [name for name, kind in SOURCE_TYPES.items() if kind != "string"]
     unread = [F.isnull(name) & text[name].isNotNull() for name in numbers]
@@ -75,7 +93,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
         .when(F.expr("fields is null or size(fields) != width"), "BAD_SHAPE")
         .when(reduce(or_, unread) | ~csv_text.only_signs_and_digits(*[text[name] for name in numbers]), "BAD_NUMBER")
     )
-    return typed.select("source", "line_no", "line_text", *SOURCE_COLUMNS, reason.alias("reject_reason"))
+    delivered = [*SOURCE_COLUMNS, *[text[name].alias(name) for name in extras]]
+    return typed.select("source", "line_no", "line_text", *delivered, reason.alias("reject_reason"))
 
 
 def column_types(lines: DataFrame) -> DataFrame:

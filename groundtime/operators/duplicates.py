@@ -1,14 +1,15 @@
 """Repeated business keys among delivered records. Null tails equal each other here, and nothing else."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundtime.functions.values import names_where, total
+from groundtime.functions.values import total
 from groundtime.operators.skew import Lookup
 from groundtime.schema import BUSINESS_KEY, payload_columns, source_columns
+from groundtime.sources.scratch import stage
 
 
 def repeated_records(records: DataFrame) -> DataFrame:
@@ -17,12 +18,12 @@ def repeated_records(records: DataFrame) -> DataFrame:
     return repeated_keys.join(records.select(*source_columns(records)), BUSINESS_KEY, "left_semi")
 
 
-def key_conflicts(records: DataFrame) -> DataFrame:
-    """For each repeated key: its records, how many of them differ, and in which columns."""
-    differs = {
-        name: F.expr(f"min(`{name}`) != max(`{name}`) or count(`{name}`) between 1 and count(*) - 1")
+def key_conflicts(records: DataFrame, label: Callable[[str], str] = str) -> DataFrame:
+    """For each repeated key: its records, how many of them differ, and in which columns, each given by its `label`."""
+    differing = [
+        F.when(F.expr(f"min(`{name}`) != max(`{name}`) or count(`{name}`) between 1 and count(*) - 1"), label(name))
         for name in payload_columns(records)
-    }
+    ]
     return (
         repeated_records(records)
         .groupBy(*source_columns(records))
@@ -31,7 +32,7 @@ def key_conflicts(records: DataFrame) -> DataFrame:
         .agg(
             F.sum("_copies").alias("row_count"),
             F.count("*").alias("distinct_rows"),
-            names_where(differs).alias("differing_columns"),
+            F.concat_ws(",", *differing).alias("differing_columns"),
         )
     )
 
@@ -55,10 +56,15 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def compare_keys(records: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each named candidate key, its distinct and repeated values and the rows that mastering would drop."""
+    """For each named candidate key, its distinct and repeated values and the rows that mastering would drop.
+
+    The records are read once, and counted by all the candidates' columns together.
+    """
+    widest = dict.fromkeys(name for columns in candidates.values() for name in columns)
+    counts = stage(records.groupBy(*widest).count())
     reports = [
-        records.groupBy(*columns)
-        .count()
+        counts.groupBy(*columns)
+        .agg(F.sum("count").alias("count"))
         .agg(
             F.lit(candidate).alias("candidate"),
             F.count("*").alias("distinct_keys"),

@@ -4,6 +4,7 @@ Almost all of them work on counts per run and flight date, so the feed itself is
 """
 
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions import clock
 from groundtime.functions.values import names_where, sum_where, sums
-from groundtime.operators.mastering import key_fault
+from groundtime.operators.mastering import MISSING_KEY_COLUMNS, key_fault
 
 
 @dataclass(frozen=True)
@@ -106,10 +107,10 @@ def run_verdicts(deliveries: DataFrame, band: VolumeBand, policy: FeedPolicy = F
     )
 
 
-def refuse_runs(feed: DataFrame, reason: str) -> DataFrame:
-    """Verdicts that refuse every run of `feed`, for a fault that keeps the other checks from running."""
+def refuse_keyless_runs(feed: DataFrame) -> DataFrame:
+    """Verdicts that refuse every run of `feed` for lacking key columns, which keeps the other checks from running."""
     return feed.groupBy("run_date").agg(
-        F.count("*").alias("feed_rows"), F.lit(False).alias("accepted"), F.lit(reason).alias("reasons")
+        F.count("*").alias("feed_rows"), F.lit(False).alias("accepted"), F.lit(MISSING_KEY_COLUMNS).alias("reasons")
     )
 
 
@@ -166,6 +167,12 @@ def row_drift(outcomes: DataFrame, policy: FeedPolicy = FeedPolicy()) -> DataFra
     )
 
 
+def least_matching_run(outcomes: DataFrame) -> date | None:
+    """The run that added most keys to dates that were already stored, the earliest on a tie; None without runs."""
+    added = outcomes.groupBy("run_date").agg(sum_where(F.col("rows_before") > 0, "inserted_rows").alias("added"))
+    return added.agg(F.expr("min_by(run_date, struct(-added, run_date))")).first()[0]
+
+
 def change_rate(outcomes: DataFrame, runs: DataFrame, policy: FeedPolicy = FeedPolicy()) -> DataFrame:
     """Whether each `run_date` of `runs` changed some, but not all, stored rows of its correction window."""
     in_window = _age().between(1, policy.correction_days)

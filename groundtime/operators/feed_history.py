@@ -5,13 +5,17 @@ else the history's. Each key is reduced to one record per run, and a window over
 every state at once, however many runs there are. Functions take delivered records.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
 from groundtime.functions.values import sum_where, sums, total
 from groundtime.operators.availability import MEASURES, aircraft_days
-from groundtime.operators.calendar import DateRange, dated_on, flight_dates, with_neighbours
+from groundtime.operators.calendar import DateRange, dated_on, flight_dates, one_of, with_neighbours
+from groundtime.operators.feed_checks import FeedPolicy, change_rate
 from groundtime.operators.mastering import key_fault, master, mastering_order, narrow, prepare, usable, with_key
 from groundtime.operators.skew import Lookup, first_per_key_in_groups
 from groundtime.schema import BUSINESS_KEY, FLIGHT_KEY, payload_columns
@@ -35,13 +39,13 @@ def run_outcomes(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 def value_changes(history: DataFrame, feed: DataFrame) -> DataFrame:
     """One row for each value that a run corrected, with its old and new content as text."""
+    records = _run_records(history.where(_carried_by(feed)), feed)
     changes = [
-        f"struct('{name}' as column_name, string(previous.{name}) as old_value, string(payload.{name}) as new_value)"
-        for name in payload_columns(history)
+        f"('{name}' as column_name, string(previous.`{name}`) as old_value, string(payload.`{name}`) as new_value)"
+        for name in records.schema["payload"].dataType.names
     ]
     return (
-        _run_records(history.where(_carried_by(feed)), feed)
-        .where("previous != payload")
+        records.where("previous != payload")
         .selectExpr("run_date", *BUSINESS_KEY, f"inline(array({', '.join(changes)}))")
         .where("old_value is distinct from new_value")
     )
@@ -100,15 +104,35 @@ def vintages(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def shorter_feeds(history: DataFrame, feed: DataFrame, longest_days: int) -> DataFrame:
+def credible_runs(history: DataFrame, feed: DataFrame, runs: Sequence[date], policy: FeedPolicy) -> list[date]:
+    """The `runs` without any that changes every stored row of its correction window, as a wrong unit does.
+
+    The run after such a one changes every row back, so it is judged again once that one is left out.
+    """
+    runs = sorted(runs)
+    while runs:
+        remaining = feed.where(one_of("run_date", runs))
+        rates = change_rate(run_outcomes(history, remaining), remaining, policy)
+        faulty = rates.where("change_rate = 1").agg(F.min("run_date")).first()[0]
+        if faulty in (None, runs[-1]):
+            return [run_date for run_date in runs if run_date != faulty]
+        runs.remove(faulty)
+    return runs
+
+
+def shorter_feeds(history: DataFrame, feed: DataFrame, credible: Sequence[date], longest_days: int) -> DataFrame:
     """What the runs would have shipped and lost, had they been cut to each length up to `longest_days`.
 
-    Each run sees a flight at a greater age. So with a shorter feed the flight would have ended as
-    its last record that is young enough, or be missing if it has none.
+    Every delivered row counts as shipped, at any length if it has no real date. Only the `credible`
+    runs tell what a flight's values should be. Each sees a flight at a greater age, so with a shorter
+    feed the flight would have ended as its last record that is young enough, or be missing if it has none.
     """
+    age = F.coalesce(F.datediff("run_date", clock.flight_date()), F.lit(0))
+    delivered = feed.groupBy(age.alias("age")).agg(F.count("*").alias("delivered"))
+    corrections = feed.where(one_of("run_date", credible))
     all_runs = _by_run().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     kinds_of_record = (
-        _run_records(history.where(_carried_by(feed)), feed)
+        _run_records(history.where(_carried_by(corrections)), corrections)
         .select(
             F.datediff("run_date", "flight_date").alias("age"),
             F.datediff("next_run", "flight_date").alias("next_age"),
@@ -120,10 +144,11 @@ def shorter_feeds(history: DataFrame, feed: DataFrame, longest_days: int) -> Dat
     )
     stays = F.expr("(age is null or age <= feed_days) and next_age > feed_days")
     return (
-        kinds_of_record.withColumn("feed_days", F.explode(F.sequence(F.lit(1), F.lit(longest_days))))
+        kinds_of_record.unionByName(delivered, allowMissingColumns=True)
+        .withColumn("feed_days", F.explode(F.sequence(F.lit(1), F.lit(longest_days))))
         .groupBy("feed_days")
         .agg(
-            sum_where(F.expr("age <= feed_days"), "records").alias("shipped_rows"),
+            sum_where(F.expr("age <= feed_days"), "delivered").alias("shipped_rows"),
             sum_where(stays & F.col("outdated"), "records").alias("stale_flights"),
             sum_where(F.expr("adds_flight and age > feed_days"), "records").alias("missing_flights"),
         )

@@ -1,45 +1,75 @@
 """Checks that stop a job before it writes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.functions.values import blank_tests, sum_where
+from groundtime.functions.values import blank_tests, sum_where, total
 from groundtime.schema import BUSINESS_KEY, FLIGHT_KEY
 
+# A message names this many faulty files, and counts the rest.
+NAMED_FILES = 20
+
 
 class GateError(ValueError):
     """The data is not fit to be stored."""
 
 
-def require_columns(present: Sequence[str], required: Sequence[str], subject: str) -> None:
+def require_columns(present: Collection[str], required: Sequence[str], subject: str) -> None:
     """Raise GateError, naming every required column that is absent. Names must match exactly."""
     absent = [name for name in required if name not in present]
     if absent:
         raise GateError(f"{subject} lacks the columns {', '.join(absent)}")
 
 
+def describe_files(faults: Sequence[str], total: int) -> str:
+    """One message on the `faults` of a `total` of files."""
+    more = [f"and {total - NAMED_FILES} more of {total} files"] if total > NAMED_FILES else []
+    return "; ".join([*faults[:NAMED_FILES], *more])
+
+
+def refuse_files(faults: Sequence[str]) -> None:
+    """Raise GateError if there are any faults, each of which names its file."""
+    if faults:
+        raise GateError(describe_files(faults, len(faults)))
+
+
 def key_report(flights: DataFrame) -> DataFrame:
     """Whether the business key of prepared flights is complete and unique: one row per check.
 
     `failures` counts rows, except for 'repeated_keys', where it counts keys.
     """
+    report = _key_failures(flights).drop("row_count").unpivot([], None, "check_name", "failures")
+    return report.withColumn("passed", F.col("failures") == 0)
+
+
+def require_complete_key(records: DataFrame) -> None:
+    """Raise GateError unless every key of the prepared records is complete and has a real date. Nothing is shuffled."""
+    blanks = blank_tests(records, [*BUSINESS_KEY, "flight_date"])
+    counts = records.agg(*[F.count_if(blank).alias(f"blank_{name}") for name, blank in blanks.items()])
+    _refuse_key(counts.first().asDict())
+
+
+def require_sound_key(flights: DataFrame) -> int:
+    """Raise GateError unless every key is complete, has a real date and occurs once. Return the number of flights."""
+    failures = _key_failures(flights).first().asDict()
+    row_count = failures.pop("row_count")
+    _refuse_key(failures)
+    return row_count
+
+
+def _key_failures(flights: DataFrame) -> DataFrame:
     keys = flights.groupBy(*dict.fromkeys(FLIGHT_KEY + BUSINESS_KEY)).agg(F.count("*").alias("row_count"))
-    checks = {
-        f"blank_{name}": sum_where(blank, "row_count")
-        for name, blank in blank_tests(flights, [*BUSINESS_KEY, "flight_date"]).items()
-    }
-    checks["repeated_keys"] = F.count_if(F.col("row_count") > 1)
-    return (
-        keys.agg(*[count.alias(name) for name, count in checks.items()])
-        .unpivot([], list(checks), "check_name", "failures")
-        .withColumn("passed", F.col("failures") == 0)
+    blanks = blank_tests(flights, [*BUSINESS_KEY, "flight_date"])
+    return keys.agg(
+        *[sum_where(blank, "row_count").alias(f"blank_{name}") for name, blank in blanks.items()],
+        F.count_if(F.col("row_count") > 1).alias("repeated_keys"),
+        total("row_count").alias("row_count"),
     )
 
 
-def require_sound_key(flights: DataFrame) -> None:
-    """Raise GateError unless every key is complete, has a real date and occurs once."""
-    failed = [f"{check.check_name} = {check.failures}" for check in key_report(flights).where("not passed").collect()]
+def _refuse_key(failures: dict[str, int]) -> None:
+    failed = [f"{check} = {count}" for check, count in failures.items() if count]
     if failed:
         raise GateError(f"The business key fails its checks: {', '.join(failed)}")

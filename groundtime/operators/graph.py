@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.operators.skew import Lookup
-from groundtime.sources.scratch import stage, stage_and_measure
+from groundtime.sources.scratch import rolling_folders, stage, stage_and_measure
 
 _HOPS_PER_STAGE = 3
 
@@ -19,7 +19,7 @@ def least_labels(seeds: DataFrame, edges: DataFrame, extended: Column) -> DataFr
     """
     kept = F.struct("node", "label", F.lit(False).alias("improved"))
     offered = F.struct(F.col("to_node").alias("node"), extended.alias("label"), F.lit(True).alias("improved"))
-    labels = seeds.withColumn("improved", F.lit(True))
+    labels, folders = seeds.withColumn("improved", F.lit(True)), rolling_folders(seeds.sparkSession)
     while True:
         for _ in range(_HOPS_PER_STAGE):
             labels = (
@@ -30,7 +30,7 @@ def least_labels(seeds: DataFrame, edges: DataFrame, extended: Column) -> DataFr
                 .agg(F.min(F.struct("label", "improved")).alias("best"))
                 .select("node", "best.*")
             )
-        labels, improved = stage_and_measure(labels, F.count_if("improved"))
+        labels, improved = stage_and_measure(labels, F.count_if("improved"), next(folders))
         if not improved:
             return labels.drop("improved")
 
@@ -42,9 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond" (2014), alternate until only stars are left.
     The number of steps grows with the logarithm of a chain's length, and no component is ever gathered.
     """
+    folders = rolling_folders(edges.sparkSession, live=3)
     for step in cycle([_small_star, _large_star]):
-        edges = stage(edges.distinct())
-        unsettled = Lookup(_unsettled_nodes(edges))
+        edges = stage(edges.distinct(), next(folders))
+        unsettled = Lookup(_unsettled_nodes(edges), next(folders))
         if unsettled.is_empty():
             return edges
         edges = step(edges, unsettled)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from groundtime.functions import clock
 from groundtime.functions.values import any_blank
 from groundtime.operators import skew
-from groundtime.schema import FLIGHT_KEY, MINUTE_COLUMNS, UNKNOWN_TAIL, payload_columns
+from groundtime.schema import FLIGHT_KEY, MINUTE_COLUMNS, UNKNOWN_TAIL, payload_columns, undeclared_columns
 from groundtime.session import side_by_side
 
 # Why a row was set aside.
 DUPLICATE_KEY = "DUPLICATE_BUSINESS_KEY"
 BLANK_KEY = "BLANK_BUSINESS_KEY"
 NO_REAL_DATE = "NO_REAL_DATE"
+MISSING_KEY_COLUMNS = "MISSING_KEY_COLUMNS"
 
 # Among records loaded at the same time, these decide first: a flown record beats a cancelled one.
 _FIRST_TIE_BREAKS = ["cancelled", "origin_airport"]
@@ -50,19 +51,25 @@ def usable(records: DataFrame) -> DataFrame:
 def unusable(records: DataFrame) -> DataFrame:
     """The other records, prepared, with a `reject_reason` and no `row_rank`."""
     fault = key_fault(records)
-    rejected = prepare(records.where(fault.isNotNull()))
-    return rejected.withColumns({"row_rank": F.lit(None).cast("bigint"), "reject_reason": fault})
+    return set_aside(records.where(fault.isNotNull()), fault)
+
+
+def set_aside(records: DataFrame, reason: Column) -> DataFrame:
+    """The records in the shape of rejects, with this `reject_reason` and no `row_rank`."""
+    return prepare(records).withColumns({"row_rank": F.lit(None).cast("bigint"), "reject_reason": reason})
 
 
 def tie_breaks(records: DataFrame) -> list[str]:
     """The columns that decide, lowest value first, between records of one flight and load time.
 
-    Every remaining column takes part, so the winner never depends on the order of the input.
+    Every remaining column takes part, so the winner never depends on the order of the input. Undeclared
+    columns come last, so the winner is the same whether or not they were loaded.
     """
-    payload = payload_columns(records)
-    first = [name for name in _FIRST_TIE_BREAKS if name in payload]
-    lineage = [name for name in ("source", "run_date") if name in records.columns]
-    return first + [name for name in payload if name not in first] + lineage
+    undeclared = undeclared_columns(records)
+    declared = [name for name in payload_columns(records) if name not in undeclared]
+    first = [name for name in _FIRST_TIE_BREAKS if name in declared]
+    lineage = [name for name in ("source", "run_date", "line_no") if name in records.columns]
+    return first + [name for name in declared if name not in first] + lineage + undeclared
 
 
 def mastering_order(records: DataFrame) -> list[Column | str]:
@@ -92,19 +99,24 @@ def master_by_aircraft(records: DataFrame) -> skew.Routes:
     return skew.first_per_key_in_groups(keyed, FLIGHT_KEY, order, ["tail_number"]).each(with_clock_minutes)
 
 
+def master_by_date(records: DataFrame) -> DataFrame:
+    """`master`, arranged by date in even partitions, so that it can be stored without another shuffle."""
+    return winners(rank_records(records))
+
+
 def rank_records(records: DataFrame) -> DataFrame:
     """Every record, prepared, with its `row_rank` within its business key. Rank 1 is what `master` keeps.
 
     The shuffle that ranks the records also arranges them by date, so they can be stored without another.
     """
     prepared = prepare(records)
-    in_parts, crowded = side_by_side(
+    (in_parts, parts), crowded = side_by_side(
         records.sparkSession,
-        lambda: skew.split_groups(prepared, "flight_date", FLIGHT_KEY),
+        lambda: skew.even_parts(prepared, "flight_date", FLIGHT_KEY),
         lambda: skew.find_crowded(prepared, FLIGHT_KEY),
     )
     keys, order = [*FLIGHT_KEY, "_part"], mastering_order(records)
-    return skew.number_rows(in_parts, keys, order, "row_rank", crowded, ["flight_date", "_part"]).drop("_part")
+    return skew.number_rows(in_parts, keys, order, "row_rank", crowded, parts).drop("_part")
 
 
 def winners(ranked: DataFrame) -> DataFrame:
@@ -120,9 +132,13 @@ def losers(ranked: DataFrame) -> DataFrame:
 def feed_rejects(feed: DataFrame, per_run: bool = False) -> DataFrame:
     """The feed rows that a merge sets aside: losing duplicates and unusable rows.
 
-    With `per_run`, a record competes only with those of its own `run_date`.
+    With `per_run`, a record competes only with those of its own `run_date`. Few do, so only the keys
+    of the others are shuffled.
     """
     keys = [*FLIGHT_KEY, "run_date"] if per_run else FLIGHT_KEY
     prepared = prepare(usable(feed))
+    if per_run:
+        contested = skew.Lookup(prepared.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(keys))
+        prepared = contested.join(prepared, keys, "left_semi")
     ranked = skew.number_rows(prepared, keys, mastering_order(feed), "row_rank", skew.find_crowded(prepared, keys))
     return losers(ranked).unionByName(unusable(feed))

@@ -1,5 +1,6 @@
 """Merging corrections into mastered flights. A feed row replaces a whole stored row or is added; none is deleted."""
 
+from datetime import date
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from groundtime.functions.values import sums
 from groundtime.operators.gates import require_columns
 from groundtime.operators.mastering import master, mastering_order, tie_breaks, usable, with_clock_minutes, with_key
-from groundtime.operators.skew import first_per_key_in_groups
-from groundtime.schema import FLIGHT_KEY, PREPARED_COLUMNS, payload_columns, source_columns
+from groundtime.operators.skew import first_per_key, first_per_key_in_groups
+from groundtime.schema import BUSINESS_KEY, FLIGHT_KEY, PREPARED_COLUMNS, payload_columns
 
 
 class Rule(Enum):
-    """When the `incoming` row of a key replaces the `stored` one, whose `run_date` is null if it is history."""
+    """When the `incoming` row of a key replaces the `stored` one, whose `run_date` is null if it is history.
+
+    `{lower}` stands for whether it comes first by the tie-breaks of mastering.
+    """
 
     # The feed is where corrections come from, so its row wins even if it was loaded earlier.
     FEED_WINS = "true"
@@ -23,9 +27,10 @@ class Rule(Enum):
     BEST_FEED_ROW_WINS = """
         stored.run_date is null
         or incoming.ingested_at > stored.ingested_at
-        or incoming.ingested_at = stored.ingested_at
-           and (incoming.payload, incoming.source, incoming.run_date) < (stored.payload, stored.source, stored.run_date)
+        or incoming.ingested_at = stored.ingested_at and {lower}
     """
+    # The same for the lines of late files, which have a `line_no` and all count as equally new.
+    BEST_FILE_ROW_WINS = "stored.line_no is null or {lower}"
 
 
 def merge(stored: DataFrame, feed: DataFrame, rule: Rule = Rule.FEED_WINS) -> DataFrame:
@@ -33,41 +38,65 @@ def merge(stored: DataFrame, feed: DataFrame, rule: Rule = Rule.FEED_WINS) -> Da
 
     The outcome is 'inserted' for a new key, 'omitted' for one that the feed lacks, and otherwise
     'changed' or 'unchanged', by whether a delivered value now differs. Both sides of the join hold
-    each key once, so it cannot be skewed, and it reuses the shuffle that mastered the feed.
+    each key once, so it cannot be skewed, and it reuses the shuffle that mastered the feed. A column
+    outside the key that only one side has is null on the other.
     """
-    require_columns(feed.columns, source_columns(stored), "The feed")
-    # Structs compare field by field, with nulls equal and lowest, so the payload is laid out in tie-break order.
-    payload = sorted(payload_columns(stored), key=tie_breaks(stored).index)
-    others = [name for name in stored.columns if name not in FLIGHT_KEY + payload]
-    row = F.struct(F.struct(*payload).alias("payload"), *others)
-    pairs = stored.select(*FLIGHT_KEY, row.alias("stored")).join(
-        master(usable(feed)).select(*FLIGHT_KEY, row.alias("incoming")), FLIGHT_KEY, "full"
-    )
-    replaces = f"incoming is not null and (stored is null or {rule.value})"
+    require_columns(feed.columns, BUSINESS_KEY, "The feed")
+    incoming = master(usable(feed))
+    known = {*stored.columns, "run_date"}
+    new_columns = {name: F.lit(None).cast(kind) for name, kind in feed.dtypes if name not in known}
+    widened = stored.withColumns(new_columns) if new_columns else stored
+
+    def boxed(rows: DataFrame, side: str) -> DataFrame:
+        present = set(rows.columns)
+        values = [f"cast({f'`{name}`' if name in present else 'null'} as {kind}) as `{name}`" for name, kind in others]
+        return rows.selectExpr(*FLIGHT_KEY, f"struct({', '.join(values)}) as {side}")
+
+    def compared(columns: list[str], operator: str) -> str:
+        """Structs compare field by field, with nulls equal and lowest."""
+        sides = (", ".join(f"{side}.`{name}`" for name in columns) for side in ("incoming", "stored"))
+        return f" {operator} ".join(f"struct({fields})" for fields in sides)
+
+    others = [(name, kind) for name, kind in widened.dtypes if name not in FLIGHT_KEY]
+    wins = rule.value.format(lower=compared(tie_breaks(widened), "<"))
+    replaces = f"incoming is not null and (stored is null or {wins})"
     outcome = f"""
         case when stored is null then 'inserted'
              when incoming is null then 'omitted'
-             when {replaces} and incoming.payload != stored.payload then 'changed'
+             when {replaces} and {compared(payload_columns(widened), "!=")} then 'changed'
              else 'unchanged' end
     """
     return (
-        pairs.selectExpr(*FLIGHT_KEY, f"if({replaces}, incoming, stored) as kept", f"{outcome} as outcome")
-        .select(*FLIGHT_KEY, "kept.*", "kept.payload.*", "outcome")
-        .select(*stored.columns, "outcome")
+        boxed(stored, "stored")
+        .join(boxed(incoming, "incoming"), FLIGHT_KEY, "full")
+        .selectExpr(*FLIGHT_KEY, f"if({replaces}, incoming, stored) as kept", f"{outcome} as outcome")
+        .selectExpr(*[name if name in FLIGHT_KEY else f"kept.`{name}`" for name in widened.columns], "outcome")
     )
 
 
+def without_run(stored: DataFrame, run_date: date, earlier: DataFrame) -> DataFrame:
+    """The rows that take the place of those which one run left in `stored`: each key's latest of the `earlier` records.
+
+    These are delivered records with a `_layer`, of which the highest wins, and a `run_date` within it.
+    A key that has no such record gets no row.
+    """
+    written = stored.where(F.col("run_date") == run_date).select(FLIGHT_KEY)
+    order = [F.desc("_layer"), F.desc("run_date"), *mastering_order(earlier)]
+    best = first_per_key(with_key(earlier), FLIGHT_KEY, order).drop("_layer")
+    return with_clock_minutes(best.join(written, FLIGHT_KEY, "left_semi"))
+
+
 def upsert(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The mastered `history` after merging the whole feed as one batch. Merging it again changes nothing.
 
     Feed rows simply rank above the history's. So the history may be mastered or as delivered, and
     mastering both sides and merging them take one shuffle together.
     """
-    require_columns(feed.columns, source_columns(history), "The feed")
-    delivered = history.drop(*PREPARED_COLUMNS)
-    corrections = usable(feed).select(*delivered.columns, F.lit(True).alias("_from_feed"))
-    records = with_key(delivered.withColumn("_from_feed", F.lit(False)).unionByName(corrections))
-    order = [F.desc("_from_feed"), *mastering_order(delivered)]
+    require_columns(feed.columns, BUSINESS_KEY, "The feed")
+    delivered = history.drop(*PREPARED_COLUMNS).withColumn("_from_feed", F.lit(False))
+    corrections = usable(feed).drop(*{"run_date"}.difference(history.columns)).withColumn("_from_feed", F.lit(True))
+    records = with_key(delivered.unionByName(corrections, allowMissingColumns=True))
+    order = [F.desc("_from_feed"), *mastering_order(records)]
     best = first_per_key_in_groups(records, FLIGHT_KEY, order, ["tail_number"]).united()
     return with_clock_minutes(best.drop("_from_feed"))
 

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
-from groundtime.functions.values import any_blank, blank_tests, distinct_sketch, names_where, total
+from groundtime.functions.values import any_blank, blank_tests, distinct_sketch, names_where, sums, total
 from groundtime.operators.availability import operated
-from groundtime.operators.duplicates import key_conflicts
 from groundtime.schema import BUSINESS_KEY
 
 
@@ -19,26 +18,30 @@ def rows_per_day(records: DataFrame) -> DataFrame:
 
 def blanks_per_column(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The nulls and blanks of each column, counted in one pass."""
-    counts = [
-        F.struct(F.count_if(F.isnull(name)).alias("null_count"), F.count_if(blank).alias("blank_count")).alias(name)
-        for name, blank in blank_tests(records, columns).items()
-    ]
-    return (
-        records.agg(F.count("*").alias("row_count"), *counts)
-        .unpivot("row_count", list(columns), "column_name", "counts")
-        .select("column_name", "row_count", "counts.*")
-    )
+    return _by_column(records.agg(F.count("*").alias("row_count"), *_blank_counts(records, columns)), columns)
 
 
-def blanks_per_status(records: DataFrame) -> DataFrame:
-    """Rows, blank tails and missing times for each pair of cancelled and diverted flags."""
-    blank = blank_tests(records, ["tail_number", "departure_time", "arrival_time", "elapsed_time"])
-    return records.groupBy("cancelled", "diverted").agg(
+def census(records: DataFrame) -> DataFrame:
+    """For each flight date and pair of cancelled and diverted flags, the counts behind the profile's three reports."""
+    return records.groupBy(clock.flight_date().alias("flight_date"), "cancelled", "diverted").agg(
         F.count("*").alias("row_count"),
-        F.count_if(blank["tail_number"]).alias("blank_tail_rows"),
-        F.count_if(blank["departure_time"]).alias("null_departure"),
-        F.count_if(blank["arrival_time"]).alias("null_arrival"),
-        F.count_if(blank["elapsed_time"]).alias("null_elapsed"),
+        F.count_if(any_blank(records, BUSINESS_KEY)).alias("blank_key_rows"),
+        *_blank_counts(records, [*BUSINESS_KEY, "departure_time", "arrival_time", "elapsed_time"]),
+    )
+
+
+def blanks_per_key_column(counts: DataFrame) -> DataFrame:
+    """`blanks_per_column` for the business key, from a `census`."""
+    names = counts.drop("flight_date", "cancelled", "diverted").columns
+    return _by_column(counts.agg(*[total(name).alias(name) for name in names]), BUSINESS_KEY)
+
+
+def blanks_per_status(counts: DataFrame) -> DataFrame:
+    """Rows, blank tails and missing times for each pair of cancelled and diverted flags, from a `census`."""
+    return counts.groupBy("cancelled", "diverted").agg(
+        *sums("row_count"),
+        F.sum("blank_tail_number").alias("blank_tail_rows"),
+        *[F.sum(f"null_{name}_time").alias(f"null_{name}") for name in ("departure", "arrival", "elapsed")],
     )
 
 
@@ -48,14 +51,14 @@ def incomplete_keys(records: DataFrame) -> DataFrame:
     return records.where(any_blank(records, BUSINESS_KEY)).withColumn("blank_columns", blank_columns)
 
 
-def summary(records: DataFrame) -> DataFrame:
-    """One row on volume, blank keys and repeated keys."""
-    per_day = records.groupBy(clock.flight_date().alias("flight_date")).agg(
-        F.count("*").alias("day_rows"),
-        F.count_if(any_blank(records, ["tail_number"])).alias("blank_tail_rows"),
-        F.count_if(any_blank(records, BUSINESS_KEY)).alias("blank_key_rows"),
+def summary(counts: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """One row on volume, blank keys and repeated keys, from a `census` and the `duplicates.key_conflicts`."""
+    per_day = counts.groupBy("flight_date").agg(
+        F.sum("row_count").alias("day_rows"),
+        F.sum("blank_tail_number").alias("blank_tail_rows"),
+        *sums("blank_key_rows"),
     )
-    per_repeated_key = key_conflicts(records).selectExpr("row_count as key_rows", "distinct_rows")
+    per_repeated_key = conflicts.selectExpr("row_count as key_rows", "distinct_rows")
     return per_day.unionByName(per_repeated_key, allowMissingColumns=True).agg(
         total("day_rows").alias("row_count"),
         F.count("flight_date").alias("day_count"),
@@ -105,3 +108,13 @@ def layer_counts(records: DataFrame, flights: DataFrame, gold: DataFrame) -> Dat
         .withColumn("rejected_rows", F.expr("bronze_rows - silver_rows"))
         .select("flight_date", "bronze_rows", "silver_rows", "rejected_rows", "operated_rows", "gold_rows")
     )
+
+
+def _blank_counts(records: DataFrame, columns: Sequence[str]) -> list[Column]:
+    blanks = [F.count_if(blank).alias(f"blank_{name}") for name, blank in blank_tests(records, columns).items()]
+    return [*blanks, *[F.expr(f"count_if({name} is null) as null_{name}") for name in columns]]
+
+
+def _by_column(totals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = ", ".join(f"'{name}', row_count, null_{name}, blank_{name}" for name in columns)
+    return totals.selectExpr(f"stack({len(columns)}, {cells}) as (column_name, row_count, null_count, blank_count)")

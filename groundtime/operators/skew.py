@@ -5,20 +5,25 @@ row and joining do: left alone, they send a whole key to one task. A sample find
 It only chooses the route that a key takes, never the result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-import pyarrow.compute as pc
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.session import shuffle_partitions
+from groundtime.sources.files import OwnFolder
 from groundtime.sources.scratch import stage, stage_and_measure
 
 Order = Sequence[Column | str]
 
 _SAMPLED_ROWS_PER_CROWDED_KEY = 50
+# A Bloom filter within the broadcast limit is of use for a table up to about this many times that limit.
+_FILTERED_MULTIPLE = 100
 
 
 class Limits(NamedTuple):
@@ -26,7 +31,7 @@ class Limits(NamedTuple):
 
     # A key with fewer rows is never crowded.
     crowded_rows: int = 50_000
-    # The most rows in a part of a split group. As flight records they make about 128 MB of Parquet.
+    # The most rows in one of several even partitions. As flight records they make about 128 MB of Parquet.
     part_rows: int = 5_000_000
     # A larger lookup table is not sent to every executor.
     broadcast_bytes: int = 64 * 1024 * 1024
@@ -70,14 +75,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
 
 class Routes:
-    """A table in parts that share no group: the ordinary groups, each in one partition, and any crowded ones."""
+    """A table in parts that share no group: the ordinary groups, each in one partition, and any `crowded` ones."""
 
-    def __init__(self, *parts: DataFrame):
+    def __init__(self, *parts: DataFrame, crowded: Column | None = None):
         self._parts = parts
+        self.crowded = crowded
 
     def each(self, work: Callable[..., DataFrame], *arguments) -> "Routes":
         """Apply `work` that never combines two groups. Only the crowded groups have to be shuffled for it."""
-        return Routes(*[work(part, *arguments) for part in self._parts])
+        return Routes(*[work(part, *arguments) for part in self._parts], crowded=self.crowded)
 
     def united(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self._parts)
@@ -91,26 +97,29 @@ def first_per_key_in_groups(rows: DataFrame, keys: Sequence[str], order: Order,
     crowded = find_crowded(rows, group)
     if crowded is None:
         return Routes(first_per_key(rows.repartition(*group), keys, order))
-    return Routes(rows.where(~crowded).repartition(*group), rows.where(crowded)).each(first_per_key, keys, order)
+    routes = Routes(rows.where(~crowded).repartition(*group), rows.where(crowded), crowded=crowded)
+    return routes.each(first_per_key, keys, order)
 
 
-def split_groups(rows: DataFrame, group: str, keys: Sequence[str]) -> DataFrame:
-    """Add `_part`, which deals the keys of each group into parts of a size that suits one task.
+def even_parts(rows: DataFrame, group: str, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add `_part`, the number of one of several even partitions that each hold few groups, and say how many they are.
 
-    The groups are counted exactly, so this is for a column with few values, such as a date.
+    The groups are laid end to end and that line is cut into equal stretches. A key's hash gives its
+    place within a large group, and a small group is never cut. The groups are counted exactly, so
+    this is for a column with few values, such as a date.
     """
     spark = rows.sparkSession
     limits = Limits.of(spark)
-    counting = rows.groupBy(group).agg(F.count("*").alias("_rows"))
-    counts = counting.toArrow()
-    even_share = (pc.sum(counts["_rows"]).as_py() or 0) / shuffle_partitions(spark)
-    part_rows = min(max(even_share, limits.crowded_rows), limits.part_rows)
-    large = counts.filter(pc.field("_rows") > part_rows)
-    parts = F.lit(1)
-    if large.num_rows:
-        rows = _join(rows, F.broadcast(spark.createDataFrame(large, counting.schema)), [group], "left")
-        parts = F.coalesce(F.ceil(F.col("_rows") / part_rows), parts)
-    return rows.withColumn("_part", F.pmod(F.xxhash64(*keys), parts)).drop("_rows")
+    counts = rows.groupBy(group).agg(F.count("*").alias("_rows")).toArrow().sort_by(group)
+    sizes = counts["_rows"].to_numpy()
+    total = max(int(sizes.sum()), 1)
+    parts = max(shuffle_partitions(spark), math.ceil(total / limits.part_rows))
+    line = spark.createDataFrame(counts.append_column("_start", pa.array(np.cumsum(sizes) - sizes)))
+
+    is_large = F.col("_rows") > min(limits.crowded_rows, limits.part_rows)
+    place = F.col("_start") + F.when(is_large, F.pmod(F.xxhash64(*keys), "_rows")).otherwise(F.expr("_rows div 2"))
+    placed = _join(rows, F.broadcast(line), [group], "inner").withColumn("_part", (place / total * parts).cast("int"))
+    return placed.drop("_rows", "_start"), parts
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order, crowded: Column | None) -> DataFrame:
@@ -122,17 +131,18 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order, crowded: Co
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, crowded: Column | None, group: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, crowded: Column | None, parts: int | None = None
 ) -> DataFrame:
     """Add the column `name`, which numbers each key's rows from 1 in `order`.
 
     A `crowded` key is sorted by many tasks, and each slice counts on from the ones before it. The
-    other rows are shuffled on `group`, some of the key's columns, or by default on all of them.
+    other rows are shuffled on their key or, if that includes a `_part` from `even_parts`, into those `parts`.
     """
 
     def numbered(ordinary: DataFrame) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return ordinary.repartition(*(group or keys)).withColumn(name, number.cast("bigint"))
+        placed = ordinary.repartitionById(parts, "_part") if parts else ordinary
+        return placed.withColumn(name, number.cast("bigint"))
 
     if crowded is None:
         return numbered(rows)
@@ -149,9 +159,9 @@ def number_rows(
 class Lookup:
     """A table with a few rows per key, computed once and measured, to be joined to a much larger one."""
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, folder: OwnFolder | None = None):
         row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(table.columns)
-        self.table, self._bytes = stage_and_measure(table, F.sum(row_bytes))
+        self.table, self._bytes = stage_and_measure(table, F.sum(row_bytes), folder)
 
     def is_empty(self) -> bool:
         return self._bytes == 0
@@ -160,24 +170,37 @@ class Lookup:
         """An inner, left, semi or anti join of `rows` with the table. Null keys match each other.
 
         A table within the size limit is broadcast, and `rows` is never shuffled. Beyond it both
-        sides are shuffled, with a salt that spreads out the crowded keys.
+        sides are shuffled, with a salt that spreads out the crowded keys. Before a semi join, a Bloom
+        filter then keeps most rows without a match out of that shuffle.
         """
-        if self._bytes <= Limits.of(rows.sparkSession).broadcast_bytes:
+        limit = Limits.of(rows.sparkSession).broadcast_bytes
+        if self._bytes <= limit:
             return _join(rows, F.broadcast(self.table), keys, how)
 
+        # A key's hash depends on its types, so the table takes those of `rows`.
+        table = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         crowded = find_crowded(rows, keys)
+        if how == "left_semi" and self._bytes <= _FILTERED_MULTIPLE * limit:
+            rows = _bloom_filtered(rows, table, keys, words=math.ceil(limit / 16))
         if crowded is None:
-            return _join(rows, self.table.hint("merge"), keys, how)
+            return _join(rows, table.hint("merge"), keys, how)
 
         salts = F.when(crowded, shuffle_partitions(rows.sparkSession)).otherwise(1)
         # The input partition tells exact copies apart, and unlike a random number it is the same on a retry.
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
-        # A key's hash depends on its types, so the table takes those of `rows`.
-        table = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _bloom_filtered(rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
+    """All `rows` whose key is in `table`, and few others. Each key sets three bits in one of so many 64-bit `words`."""
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = f"pmod({digest}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56))
+    bloom = table.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word and ({bits}) & ~_bits = 0"), "left_semi")
+
+
 def _sort_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add each row's `slice` of the sorted whole, and a `_position` that is consecutive within the slice.
 

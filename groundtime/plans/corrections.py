@@ -34,10 +34,10 @@ def merge_batch(lake: Lake, feed: DataFrame, rule: merging.Rule = merging.Rule.F
     """Merge the usable rows of `feed` into stored Silver."""
     require_columns(feed.columns, BUSINESS_KEY, "The feed")
     dates = calendar.flight_dates(mastering.usable(feed))
-    staged = silver.stage_merge(lake, feed, dates, rule)
-    silver.publish_merge(lake, staged.rows)
+    outcomes = silver.stage_merge(lake, feed, dates, rule)
+    silver.publish(lake)
     log.info("Silver: %d dates rewritten", len(dates))
-    return Merged(dates, staged.outcomes)
+    return Merged(dates, outcomes)
 
 
 def refresh_gold(lake: Lake, changed: Sequence[date]) -> list[date]:

@@ -9,15 +9,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.operators import feed_checks, mastering, merging
+from groundtime.functions.clock import load_time
+from groundtime.operators import calendar, feed_checks, mastering, merging
 from groundtime.operators.feed_checks import FeedPolicy, VolumeBand
 from groundtime.plans import corrections, silver
-from groundtime.schema import BUSINESS_KEY
+from groundtime.schema import FLIGHT_KEY
 from groundtime.session import side_by_side
 from groundtime.sources.lake import Lake
 
@@ -26,14 +27,20 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyJob:
-    """Processes the feed runs that `plans.landing` has stored in the lake."""
+    """Processes the feed runs that `plans.landing` has stored in the lake.
+
+    `history` is the records that Silver was loaded from, if the lake's Bronze does not hold them.
+    """
 
     lake: Lake
     band: VolumeBand
     policy: FeedPolicy = FeedPolicy()
+    history: DataFrame | None = None
 
     def run(self) -> list[date]:
         """Check the new runs, process every accepted one that is not finished, oldest first, and return their dates."""
+        for run_date in filter(self.lake.outcomes.has_rows_on, self.lake.withdrawals.dates()):
+            self.withdraw(run_date)
         self.screen()
         runs = self.open_runs()
         if not runs:
@@ -41,8 +48,8 @@ class DailyJob:
         # Only publishing changes Silver, so each run is staged while the one before it is being finished.
         meanwhile = partial(self.quarantine, runs)
         for run_date in runs:
-            staged, _ = side_by_side(self.lake.spark, partial(self.stage, run_date), meanwhile)
-            silver.publish_merge(self.lake, staged)
+            side_by_side(self.lake.spark, partial(self.stage, run_date), meanwhile)
+            silver.publish(self.lake)
             meanwhile = partial(self.finish, run_date)
         side_by_side(self.lake.spark, partial(self.report, runs), meanwhile)
         return runs
@@ -50,18 +57,16 @@ class DailyJob:
     def screen(self) -> None:
         """Check the schema, calendar, volume and key of each run that has no verdict yet, and store one."""
         lake = self.lake
-        judged = {row.run_date for row in lake.verdicts.read().select("run_date").collect()}
-        runs = [run_date for run_date in lake.feed.dates() if run_date not in judged]
-        if not runs:
-            return
-        feed = lake.feed.read_dates(runs)
-        if set(BUSINESS_KEY) <= set(feed.columns):
-            lake.deliveries.replace_dates(feed_checks.count_deliveries(feed), runs)
-            verdicts = feed_checks.run_verdicts(lake.deliveries.read_dates(runs), self.band, self.policy)
-        else:
-            verdicts = feed_checks.refuse_runs(feed, "MISSING_KEY_COLUMNS")
-        lake.verdicts.replace_dates(verdicts, runs)
-        for run_date, reasons in self.refusals(runs).items():
+        landed = lake.feed.dates()
+        keyless = [run_date for run_date in lake.keyless_feed.dates() if run_date not in landed]
+        keyed, keyless = ([day for day in days if not lake.verdicts.has_rows_on(day)] for days in (landed, keyless))
+        if keyed:
+            lake.deliveries.replace_dates(feed_checks.count_deliveries(lake.feed.read_dates(keyed)), keyed)
+            verdicts = feed_checks.run_verdicts(lake.deliveries.read_dates(keyed), self.band, self.policy)
+            lake.verdicts.replace_dates(verdicts, keyed)
+        if keyless:
+            lake.verdicts.replace_dates(feed_checks.refuse_keyless_runs(lake.keyless_feed.read_dates(keyless)), keyless)
+        for run_date, reasons in self.refusals(keyed + keyless).items():
             log.warning("Run %s is refused: %s", run_date, reasons)
 
     def refusals(self, runs: Sequence[date]) -> dict[date, str]:
@@ -70,23 +75,51 @@ class DailyJob:
         return dict(sorted(refused.collect()))
 
     def open_runs(self) -> list[date]:
-        """The accepted runs that the ledger lacks, oldest first."""
-        accepted = self.lake.verdicts.read().where("accepted").select("run_date")
-        return sorted(row.run_date for row in accepted.join(self.lake.ledger.read(), "run_date", "left_anti").collect())
+        """The accepted runs that are neither in the ledger nor withdrawn, oldest first."""
+        return [run_date for run_date in self._standing_runs() if not self.lake.ledger.has_rows_on(run_date)]
+
+    def withdraw(self, run_date: date) -> None:
+        """Leave Silver and Gold as if the run had never come, and see to it that it is never merged again.
+
+        Rows of later runs stay. Each row that the run still holds gives way to its key's record from
+        the latest earlier run, a late file or the history, and disappears if there is none. Bronze keeps
+        the run. Like a merge this can be repeated, and the next `run` completes it if it was cut short.
+        """
+        lake, days = self.lake, self._days_of(run_date)
+        if not lake.withdrawals.has_rows_on(run_date):
+            entry = lake.spark.range(1).select(F.lit(run_date).alias("run_date"), load_time().alias("withdrawn_at"))
+            lake.withdrawals.replace_dates(entry, [run_date])
+        # A run's outcomes are stored before it reaches Silver, and cleared only when it has left.
+        if not lake.outcomes.has_rows_on(run_date):
+            return
+
+        silver.require_whole(lake)
+        stored, from_run = lake.silver.read_dates(days), F.col("run_date").eqNullSafe(run_date)
+        restored = merging.without_run(stored, run_date, self._records_before(run_date))
+        silver.stage_dates(lake, stored.where(~from_run).unionByName(restored, allowMissingColumns=True), days)
+        if not lake.undone.has_rows_on(run_date):
+            remaining = lake.pending_merge.read().selectExpr(*FLIGHT_KEY, "true as _stays")
+            undone = stored.where(from_run).join(remaining, FLIGHT_KEY, "left")
+            counts = F.expr("count_if(_stays is null) as removed_rows"), F.count("_stays").alias("restored_rows")
+            lake.undone.replace_dates(undone.groupBy("run_date", "flight_date", "airline").agg(*counts), [run_date])
+        silver.publish(lake)
+        corrections.refresh_gold(lake, days)
+        lake.ledger.clear_dates([run_date])
+        lake.outcomes.clear_dates([run_date])
+        log.info("Run %s is withdrawn", run_date)
 
     def quarantine(self, runs: Sequence[date]) -> None:
         """Store the duplicates that lose within each of the runs."""
         self.lake.run_rejects.replace_dates(mastering.feed_rejects(self.lake.feed.read_dates(runs), per_run=True), runs)
 
-    def stage(self, run_date: date) -> DataFrame:
+    def stage(self, run_date: date) -> None:
         """Write aside the Silver dates of an accepted run with the run merged in. What later runs wrote stays."""
         lake = self.lake
         feed = lake.feed.read_dates([run_date])
-        staged = silver.stage_merge(lake, feed, self._days_of(run_date), merging.Rule.LATEST_RUN_WINS)
+        outcomes = silver.stage_merge(lake, feed, self._days_of(run_date), merging.Rule.LATEST_RUN_WINS)
         # A second attempt may find its own changes already in Silver, so the first attempt's counts are kept.
         if not lake.outcomes.has_rows_on(run_date):
-            lake.outcomes.replace_dates(staged.outcomes.withColumn("run_date", F.lit(run_date)), [run_date])
-        return staged.rows
+            lake.outcomes.replace_dates(outcomes.withColumn("run_date", F.lit(run_date)), [run_date])
 
     def finish(self, run_date: date) -> None:
         """Refresh Gold for a merged run, and enter the run's days in the ledger."""
@@ -121,6 +154,24 @@ class DailyJob:
                 details = ", ".join(f"{column} = {value}" for column, value in failure.asDict().items())
                 log.warning("Check %s failed: %s", name, details)
 
+    def _standing_runs(self) -> list[date]:
+        accepted = {row.run_date for row in self.lake.verdicts.read().where("accepted").collect()}
+        return sorted(accepted.difference(self.lake.withdrawals.dates()))
+
+    def _records_before(self, run_date: date) -> DataFrame:
+        """The delivered records of the run's days that were there before it, in rising layers."""
+        lake, late_files = self.lake, self.lake.late_files.typed
+        layers = [
+            lake.bronze["flights"].read() if self.history is None else self.history,
+            *([late_files.read_batches()] if late_files.has_batches() else []),
+            lake.feed.read_dates(
+                earlier for earlier in self._standing_runs() if 0 < (run_date - earlier).days < self.policy.window_days
+            ),
+        ]
+        on_its_days = calendar.dated_on(self._days_of(run_date))
+        numbered = [records.where(on_its_days).withColumn("_layer", F.lit(n)) for n, records in enumerate(layers)]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+
     def _days_of(self, run_date: date) -> list[date]:
         """An accepted run carries exactly these flight dates."""
         return [run_date - timedelta(days=age) for age in range(self.policy.window_days, 0, -1)]

@@ -7,22 +7,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundtime.functions import clock
 from groundtime.operators import availability, fleet, gates, mastering, profiling
 from groundtime.operators.calendar import DateRange
+from groundtime.operators.duplicates import key_conflicts
 from groundtime.operators.tally import Tally
-from groundtime.plans import silver
-from groundtime.schema import BUSINESS_KEY, REQUIRED_HEADERS, SOURCE_TYPES
+from groundtime.plans import backfill, silver
+from groundtime.schema import REQUIRED_HEADERS, SOURCE_TYPES
 from groundtime.session import side_by_side
 from groundtime.sources import csv_files, files
-from groundtime.sources.lake import Lake
-from groundtime.sources.scratch import cached
+from groundtime.sources.csv_delivery import read_delivery
+from groundtime.sources.lake import SILVER_SCHEMA, Lake
+from groundtime.sources.tables import DatedTable
 
 log = logging.getLogger(__name__)
 
 STEPS = ("bronze", "silver", "gold", "export")
 
 
-def refresh(lake: Lake, steps: Collection[str] = STEPS, infer_types: bool = True) -> dict[str, int]:
+def refresh(
+    lake: Lake, steps: Collection[str] = STEPS, infer_types: bool = True, multiline: bool = False
+) -> dict[str, int]:
     """Run the named steps in order and return their row counts.
 
     Each step reads only what the one before it stored, so any of them can be run again alone.
@@ -33,10 +38,11 @@ def refresh(lake: Lake, steps: Collection[str] = STEPS, infer_types: bool = True
         raise ValueError(f"No such step: {', '.join(sorted(unknown))}")
     counts = {}
     if "bronze" in steps:
-        counts |= build_bronze(lake, infer_types)
+        counts |= build_bronze(lake, infer_types, multiline)
     if "silver" in steps:
         counts |= build_silver(lake, lake.bronze["flights"].read())
         store_side_tables(lake)
+        backfill.merge_again(lake)
     if "gold" in steps:
         silver.require_whole(lake)
         counts |= build_gold(lake, lake.silver.read(), DateRange.spanning(lake.silver.dates()))
@@ -46,39 +52,53 @@ def refresh(lake: Lake, steps: Collection[str] = STEPS, infer_types: bool = True
     return counts
 
 
-def build_bronze(lake: Lake, infer_types: bool = True) -> dict[str, int]:
-    """Land the three CSV sources unchanged, with lineage. Nothing is written if one, or a key column, is missing.
+def build_bronze(lake: Lake, infer_types: bool = True, multiline: bool = False) -> dict[str, int]:
+    """Land the three CSV sources unchanged, with lineage. Nothing is written unless every line of all three is sound.
 
-    Inferring types takes a pass of its own. Without it, the flights' undeclared columns are text.
+    Without `infer_types`, the flights' undeclared columns are text. Only with `multiline` may a
+    quoted field hold line breaks; otherwise a line with an open quote stops the load.
     """
     spark = lake.spark
     files.require(spark, lake.sources.values())
-    gates.require_columns(csv_files.read_header(spark, lake.sources["flights"]), REQUIRED_HEADERS, "The flights file")
-
-    def read(name: str) -> tuple[str, DataFrame]:
-        path, declared = lake.sources[name], SOURCE_TYPES if name == "flights" else {}
-        multiline = csv_files.spans_lines(spark, [path])
-        if infer_types or not declared:
-            types = csv_files.infer_types(spark, path, multiline, declared)
-        else:
-            types = csv_files.declared_types(csv_files.read_header(spark, path), declared)
-        return name, csv_files.read_with_lineage(spark, path, types, multiline)
-
-    tables = dict(side_by_side(spark, *[partial(read, name) for name in lake.sources]))
-    with csv_files.malformed_as(gates.GateError):
-        counts = {f"bronze_{name}": lake.bronze[name].replace(rows) for name, rows in tables.items()}
+
+    def read(name: str) -> DataFrame:
+        path, subject = lake.sources[name], f"The {name} file"
+        if name != "flights":
+            return read_delivery(spark, path, subject, infer_types=True, multiline=multiline)
+        return read_delivery(spark, path, subject, REQUIRED_HEADERS, SOURCE_TYPES, infer_types, multiline)
+
+    tables = dict(zip(lake.sources, side_by_side(spark, *[partial(read, name) for name in lake.sources])))
+    written = side_by_side(spark, *[partial(lake.bronze[name].replace, rows) for name, rows in tables.items()])
+    counts = {f"bronze_{name}": count for name, count in zip(tables, written)}
     log.info("Flights schema: %s", tables["flights"].schema.simpleString())
     log.info("Bronze stored: %s", counts)
     return counts
 
 
 def build_silver(lake: Lake, bronze: DataFrame) -> dict[str, int]:
-    """Keep one row per business key and quarantine the others. Nothing is written unless the key is sound."""
-    with cached(mastering.rank_records(bronze)) as ranked:
-        kept = mastering.winners(ranked)
-        gates.require_sound_key(kept)
-        rejected_rows = lake.history_rejects.replace(mastering.losers(ranked))
-        silver_rows = silver.start_over(lake, kept)
+    """Keep one row per business key and quarantine the others. Neither table is touched unless the key is sound.
+
+    The ranked records are written once, aside: the winners by date, and the losers apart from them.
+    The gate reads only their key columns, and then the winners' files are moved into Silver.
+    """
+    spark = lake.spark
+    ranked, _ = side_by_side(
+        spark, lambda: mastering.rank_records(bronze), lambda: gates.require_complete_key(mastering.with_key(bronze))
+    )
+    wins = F.col("row_rank") == 1
+    filed = silver.as_history(ranked).withColumns({"_wins": wins, "flight_date": F.when(wins, F.col("flight_date"))})
+    filed = filed.withColumnRenamed("row_rank", "_row_rank")
+    schema = filed.drop("_wins").schema
+    with files.OwnFolder(spark, f"{lake.root}/silver", "load") as aside:
+        filed.write.parquet(aside.path, mode="append", partitionBy=["_wins", "flight_date"])
+        winners = DatedTable(spark, f"{aside.path}/_wins=true", "flight_date", SILVER_SCHEMA, True).knowing(schema)
+        silver_rows = gates.require_sound_key(winners.read())
+
+        lost = [folder for folder in [f"{aside.path}/_wins=false"] if files.exists(spark, folder)]
+        losers = spark.read.schema(schema).parquet(*lost).withColumnRenamed("_row_rank", "row_rank")
+        losers = losers.withColumn("flight_date", clock.flight_date()).select(ranked.columns)
+        rejected_rows = lake.history_rejects.replace(mastering.losers(losers))
+        silver.start_over_from(lake, winners)
     counts = {"bronze_flights": silver_rows + rejected_rows, "silver_rows": silver_rows, "rejected_rows": rejected_rows}
     log.info("Silver stored: %s", counts)
     return counts
@@ -109,10 +129,13 @@ def export_gold(gold: DataFrame, target: str) -> None:
 
 def profile(lake: Lake, bronze: DataFrame) -> dict[str, DataFrame]:
     """Store three reports on the raw history and return them: a summary, blanks per key column and per status."""
+    # The census has a few rows per date, however many records there are.
+    census, conflicts = side_by_side(lake.spark, profiling.census(bronze).toArrow, partial(key_conflicts, bronze))
+    counts = lake.spark.createDataFrame(census).coalesce(1)
     reports = {
-        "summary": profiling.summary(bronze),
-        "key_blanks": profiling.blanks_per_column(bronze, BUSINESS_KEY),
-        "status_blanks": profiling.blanks_per_status(bronze),
+        "summary": profiling.summary(counts, conflicts),
+        "key_blanks": profiling.blanks_per_key_column(counts),
+        "status_blanks": profiling.blanks_per_status(counts),
     }
     side_by_side(lake.spark, *[partial(lake.report(name).replace, rows) for name, rows in reports.items()])
     log.info("Reports stored: %s", ", ".join(lake.report(name).path for name in reports))

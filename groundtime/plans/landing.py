@@ -1,7 +1,7 @@
 """Landing deliveries in Bronze as they came: feed runs, and CSV files whose headers differ."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.clock import load_time
 from groundtime.operators import calendar, csv_lines, duplicates, mastering
-from groundtime.operators.gates import GateError, require_columns
-from groundtime.schema import LINEAGE_COLUMNS, REQUIRED_HEADERS, SOURCE_COLUMNS, SOURCE_TYPES, source_columns
+from groundtime.schema import BUSINESS_KEY, LINEAGE_COLUMNS, REQUIRED_HEADERS, SOURCE_TYPES, source_columns
 from groundtime.session import side_by_side
-from groundtime.sources import csv_files, files
-from groundtime.sources.lake import Lake
+from groundtime.sources import files
+from groundtime.sources.csv_delivery import read_delivery
+from groundtime.sources.lake import Lake, LineTables
 from groundtime.sources.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -23,26 +23,38 @@ log = logging.getLogger(__name__)
 _UNDATED = date(1970, 1, 1)
 
 
-def land_feed(lake: Lake, feed: DataFrame) -> list[date]:
-    """Store each run of `feed`, whose rows already carry lineage and `run_date`, and return the run dates."""
+def land_feed(lake: Lake, feed: DataFrame, keyless_runs: Collection[date] = ()) -> list[date]:
+    """Store each run of `feed`, whose rows already carry lineage and `run_date`, and return the run dates.
+
+    A run without all key columns is stored apart, where nothing can merge it, and displaces no sound
+    delivery. That is every run if `feed` lacks one, and otherwise the `keyless_runs`.
+    """
     runs = sorted(row.run_date for row in feed.select("run_date").distinct().collect())
-    _replace_runs(lake, feed, runs)
+    if not set(BUSINESS_KEY) <= set(feed.columns):
+        keyless_runs = runs
+    if keyless_runs:
+        lake.keyless_feed.replace_dates(feed.where(calendar.one_of("run_date", keyless_runs)))
+        feed = feed.where(~calendar.one_of("run_date", keyless_runs))
+    if sound_runs := [run_date for run_date in runs if run_date not in keyless_runs]:
+        _replace_runs(lake, feed, sound_runs)
     return runs
 
 
-def land_feed_files(lake: Lake, paths: Mapping[date, str], types: Mapping[str, str] = SOURCE_TYPES) -> None:
+def land_feed_files(
+    lake: Lake, paths: Mapping[date, str], types: Mapping[str, str] = SOURCE_TYPES, multiline: bool = False
+) -> None:
     """Store the CSV file or folder of each run date, with lineage.
 
     Columns are found by name and take their declared `types`, so that every run has the same schema
-    whatever its values. A declared column that a run lacks is null. If one lacks a key column or has
-    a malformed record, GateError is raised and nothing is stored.
+    whatever its values. A declared column that a run lacks is null, and an undeclared one is text. If a
+    file lacks a key column or has a malformed record, GateError is raised and nothing is stored. Only
+    with `multiline` may a quoted field hold line breaks.
     """
     spark = lake.spark
     files.require(spark, paths.values())
-    multiline = csv_files.spans_lines(spark, list(paths.values()))
     readers = [partial(_read_run, spark, run_date, path, types, multiline) for run_date, path in paths.items()]
-    with csv_files.malformed_as(GateError):
-        _replace_runs(lake, reduce(DataFrame.unionByName, side_by_side(spark, *readers)), list(paths))
+    runs = side_by_side(spark, *readers)
+    _replace_runs(lake, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), runs), list(paths))
 
 
 def land_new_records(lake: Lake, feed: DataFrame) -> None:
@@ -56,27 +68,30 @@ def land_new_records(lake: Lake, feed: DataFrame) -> None:
     lake.new_versions.append(duplicates.unseen_rows(records, stored).hint("rebalance", "filed_under"))
 
 
-def land_csv_lines(lake: Lake, lines: DataFrame) -> dict[str, int]:
-    """Store the good lines of delivered files as a typed table, and quarantine the bad ones with their reason.
+def land_csv_lines(tables: LineTables, lines: DataFrame) -> DataFrame:
+    """Store the good lines of delivered files as a typed table, which is returned, and the bad ones with their reason.
 
-    Files that lack key columns give nothing to either table. They are listed in a third, with what they lack.
+    Files that lack key columns give nothing to either table. A third has every file's verdict and counts.
     """
-    counts = {"refused_files": lake.refused_files.replace(csv_lines.header_gate(lines).where("not passed"))}
     bad = F.isnotnull("reject_reason")
     with cached(csv_lines.parse_records(lines).withColumn("line_text", F.when(bad, F.col("line_text")))) as parsed:
-        typed = parsed.where(~bad).select("source", "line_no", *SOURCE_COLUMNS, load_time().alias("ingested_at"))
+        typed = parsed.where(~bad).drop("line_text", "reject_reason").withColumn("ingested_at", load_time())
         rejected = parsed.where(bad).select("source", "line_no", "line_text", "reject_reason")
-        counts |= {"typed_lines": lake.typed_lines.replace(typed), "bad_lines": lake.bad_lines.replace(rejected)}
-    log.info("CSV lines stored: %s", counts)
-    return counts
+        typed_lines = tables.typed.replace(typed)
+        bad_lines, delivered_files = side_by_side(
+            lines.sparkSession,
+            partial(tables.bad.replace, rejected),
+            partial(tables.files.replace, csv_lines.file_verdicts(lines, typed, rejected)),
+        )
+    log.info("%d files stored as %d typed and %d bad lines", delivered_files, typed_lines, bad_lines)
+    return tables.typed.read(typed.schema)
 
 
 def _read_run(spark: SparkSession, run_date: date, path: str, types: Mapping[str, str], multiline: bool) -> DataFrame:
-    header = csv_files.read_header(spark, path)
-    require_columns(header, REQUIRED_HEADERS, f"The feed of {run_date}")
-    rows = csv_files.read_with_lineage(spark, path, csv_files.declared_types(header, types), multiline)
+    rows = read_delivery(spark, path, f"The feed of {run_date}", REQUIRED_HEADERS, types, multiline=multiline)
     absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns}
-    return rows.withColumns(absent).select(*types, *LINEAGE_COLUMNS, F.lit(run_date).alias("run_date"))
+    undeclared = [name for name in source_columns(rows) if name not in types]
+    return rows.withColumns(absent).select(*types, *undeclared, *LINEAGE_COLUMNS, F.lit(run_date).alias("run_date"))
 
 
 def _replace_runs(lake: Lake, feed: DataFrame, runs: Sequence[date]) -> None:

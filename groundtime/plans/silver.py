@@ -1,14 +1,15 @@
 """Every change to stored Silver.
 
-Parquet has no transactions, and a merge rewrites the very dates it reads. So the merged dates are
-first written aside and checked, and only then copied in. Two marker files tell a later job whether
-that copy was cut short, in which case it is made again before anything else happens. A third marks
-the end of the historical load, so that nothing is built on half of one.
+Parquet has no transactions, and a merge rewrites the very dates it reads. So new dates are first
+written aside and checked, and then their files are moved in. Marker files tell a later job how far
+that move came, and it is completed before anything else happens. Another marker ends the historical
+load, so that nothing is built on half of one, and gives that load a name.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,28 +18,25 @@ from groundtime.operators import merging
 from groundtime.operators.gates import GateError
 from groundtime.sources import files
 from groundtime.sources.lake import Lake
+from groundtime.sources.tables import DatedTable
 
 
-class StagedMerge(NamedTuple):
-    """The merged rows as they were written aside, and one row of counts for each of their dates."""
+def start_over(lake: Lake, flights: DataFrame) -> int:
+    """Replace Silver with the mastered history, arranged as by `mastering.rank_records`, and return its row count."""
+    with _new_load(lake):
+        return lake.silver.replace(as_history(flights))
 
-    rows: DataFrame
-    outcomes: DataFrame
 
+def start_over_from(lake: Lake, flights: DatedTable) -> None:
+    """Replace Silver with a table of mastered history that was written aside."""
+    with _new_load(lake):
+        lake.silver.clear()
+        lake.silver.adopt(flights)
 
-def start_over(lake: Lake, flights: DataFrame) -> int:
-    """Replace Silver with the mastered history, arranged as by `mastering.rank_records`, and return its row count.
 
-    Silver then holds no feed run, so the ledger is emptied and the daily job merges the runs again.
-    """
-    for table in (lake.ledger, lake.outcomes):
-        if table.exists():
-            table.replace(table.read_dates([]))
-    rows = lake.silver.replace(flights.withColumn("run_date", F.lit(None).cast("date")))
-    if _cut_short(lake):
-        files.touch(lake.spark, _finished_marker(lake))
-    files.touch(lake.spark, _loaded_marker(lake))
-    return rows
+def as_history(flights: DataFrame) -> DataFrame:
+    """The flights, marked as written by no feed run."""
+    return flights.withColumn("run_date", F.lit(None).cast("date"))
 
 
 def require_whole(lake: Lake) -> None:
@@ -46,44 +44,68 @@ def require_whole(lake: Lake) -> None:
     if not files.exists(lake.spark, _loaded_marker(lake)):
         raise FileNotFoundError(f"No finished load of the history in {lake.silver.path}")
     if _cut_short(lake):
-        publish_merge(lake, lake.pending_merge.read())
+        publish(lake)
+
+
+def load_name(lake: Lake) -> str:
+    """A name that changes whenever the history is loaded again, and with it all that was merged is gone."""
+    require_whole(lake)
+    return "".join(files.child_names(lake.spark, _loaded_marker(lake)))
 
 
-def stage_merge(lake: Lake, feed: DataFrame, dates: Sequence[date], rule: merging.Rule) -> StagedMerge:
-    """Write aside what the feed's `dates` will hold after the merge.
+def stage_merge(lake: Lake, feed: DataFrame, dates: Sequence[date], rule: merging.Rule) -> DataFrame:
+    """Write aside what the feed's `dates` will hold after the merge, and return one row of counts for each.
 
     Raises GateError if a key would repeat. The key includes the date and no other date changes,
     so checking these rows shows that the key stays unique across all of Silver.
     """
     require_whole(lake)
-    merged = merging.merge(lake.silver.read_dates(dates), feed, rule)
-    lake.pending_merge.replace(merged)
-    rows = lake.pending_merge.read(merged.schema)
-    per_date = merging.outcome_counts(rows).toArrow()
+    stage_dates(lake, merging.merge(lake.silver.read_dates(dates), feed, rule).withColumnRenamed("outcome", "_outcome"))
+    staged = lake.pending_merge.read(notes=True).withColumnRenamed("_outcome", "outcome")
+    per_date = merging.outcome_counts(staged).toArrow()
     repeated_keys = sum(per_date["repeated_keys"].to_pylist())
     if repeated_keys:
         raise GateError(f"The merge would leave {repeated_keys} repeated keys in Silver")
-    return StagedMerge(rows, lake.spark.createDataFrame(per_date.drop_columns("repeated_keys")))
+    return lake.spark.createDataFrame(per_date.drop_columns("repeated_keys"))
 
 
-def publish_merge(lake: Lake, staged: DataFrame) -> None:
-    """Replace the staged dates of Silver."""
-    files.touch(lake.spark, _started_marker(lake))
-    lake.silver.replace_dates(staged.drop("outcome").hint("rebalance", "flight_date"))
-    files.touch(lake.spark, _finished_marker(lake))
+def stage_dates(lake: Lake, rows: DataFrame, emptied: Sequence[date] = ()) -> None:
+    """Write aside `rows` as all that their dates are to hold. Any other of the dates `emptied` is to hold nothing."""
+    lake.pending_merge.replace(rows.hint("rebalance", "flight_date"), emptied)
+
+
+def publish(lake: Lake) -> None:
+    """Replace the dates of Silver that were written aside. Their files are moved, not written again."""
+    spark, pending = lake.spark, lake.pending_merge
+    files.touch(spark, _marker(lake, "PUBLISHING"))
+    # Once files have begun to move, the dates hold new rows and must not be cleared again.
+    if not files.exists(spark, _marker(lake, "CLEARED")):
+        lake.silver.make_room_for(pending)
+        files.touch(spark, _marker(lake, "CLEARED"))
+    lake.silver.adopt(pending)
+    files.touch(spark, _marker(lake, "PUBLISHED"))
+
+
+@contextmanager
+def _new_load(lake: Lake) -> Iterator[None]:
+    """Silver then holds no feed run, so the ledger is emptied and the daily job merges the runs again."""
+    for table in (lake.ledger, lake.outcomes):
+        if table.exists():
+            table.clear()
+    yield
+    if _cut_short(lake):
+        files.touch(lake.spark, _marker(lake, "PUBLISHED"))
+    files.touch(lake.spark, f"{_loaded_marker(lake)}/{uuid.uuid4().hex}")
 
 
 def _cut_short(lake: Lake) -> bool:
-    return files.exists(lake.spark, _started_marker(lake)) and not files.exists(lake.spark, _finished_marker(lake))
+    started, finished = (files.exists(lake.spark, _marker(lake, step)) for step in ("PUBLISHING", "PUBLISHED"))
+    return started and not finished
 
 
 def _loaded_marker(lake: Lake) -> str:
     return f"{lake.silver.path}/_LOADED"
 
 
-def _started_marker(lake: Lake) -> str:
-    return f"{lake.pending_merge.path}/_PUBLISHING"
-
-
-def _finished_marker(lake: Lake) -> str:
-    return f"{lake.pending_merge.path}/_PUBLISHED"
+def _marker(lake: Lake, step: str) -> str:
+    return f"{lake.pending_merge.path}/_{step}"

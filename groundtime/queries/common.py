@@ -1,10 +1,11 @@
 """The starting points that several queries have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundtime.operators import availability, calendar, fleet, mastering, merging, profiling
+from groundtime.operators import availability, calendar, feed_checks, fleet, mastering, merging, profiling
 from groundtime.operators.calendar import DateRange
 from groundtime.operators.feed_checks import VolumeBand
 from groundtime.operators.skew import Routes
@@ -12,7 +13,7 @@ from groundtime.plans import history, landing, silver
 from groundtime.plans.daily import DailyJob
 from groundtime.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS, SOURCE_COLUMNS
 from groundtime.session import side_by_side
-from groundtime.sources.inputs import read_input
+from groundtime.sources.inputs import Feed, read_input
 from groundtime.sources.lake import Lake
 
 SILVER_COLUMNS = [*SOURCE_COLUMNS, *LINEAGE_COLUMNS, *PREPARED_COLUMNS]
@@ -84,6 +85,18 @@ def usual_band(spark: SparkSession, data_dir: str) -> VolumeBand:
     return VolumeBand.around(profiling.rows_per_day(read_input(spark, data_dir, "flights")))
 
 
+def run_verdicts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """What the daily job decides on each run."""
+    keyless = calendar.one_of("run_date", feed.keyless_runs)
+    deliveries = feed_checks.count_deliveries(feed.rows.where(~keyless))
+    judged = feed_checks.run_verdicts(deliveries, usual_band(spark, data_dir))
+    return judged.unionByName(feed_checks.refuse_keyless_runs(feed.rows.where(keyless)))
+
+
+def accepted_runs(spark: SparkSession, data_dir: str, feed: Feed) -> list[date]:
+    return sorted(row.run_date for row in run_verdicts(spark, data_dir, feed).where("accepted").collect())
+
+
 def airport_names(spark: SparkSession, data_dir: str, code_column: str) -> DataFrame:
     return read_input(spark, data_dir, "airports").selectExpr(f"airport_code as {code_column}", "airport_name")
 
@@ -91,7 +104,7 @@ def airport_names(spark: SparkSession, data_dir: str, code_column: str) -> DataF
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A temporary lake whose Silver is the mastered history, ungated."""
     lake = Lake.temporary(spark)
-    silver.start_over(lake, mastering.winners(mastering.rank_records(read_input(spark, data_dir, "flights"))))
+    _store_silver(lake, read_input(spark, data_dir, "flights"))
     return lake
 
 
@@ -102,16 +115,21 @@ def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def daily_job(spark: SparkSession, data_dir: str, feed: DataFrame) -> DailyJob:
-    """The daily job of a temporary lake that holds the history's Silver and Gold, and has landed `feed`."""
-    lake = lake_with_silver(spark, data_dir)
-    band, *_ = side_by_side(
-        spark,
-        lambda: usual_band(spark, data_dir),
-        lambda: history.refresh(lake, ["gold"]),
-        lambda: landing.land_feed(lake, feed),
-    )
-    return DailyJob(lake, band)
+def daily_job(spark: SparkSession, data_dir: str, feed: DataFrame, keyless_runs: Collection[date] = ()) -> DailyJob:
+    """The daily job of a temporary lake that holds the history's Silver and Gold, and has landed and checked `feed`."""
+    lake, records = Lake.temporary(spark), read_input(spark, data_dir, "flights")
+
+    def load_history() -> None:
+        _store_silver(lake, records)
+        history.refresh(lake, ["gold"])
+
+    def land_and_check() -> DailyJob:
+        landing.land_feed(lake, feed, keyless_runs)
+        job = DailyJob(lake, VolumeBand.around(profiling.rows_per_day(records)), history=records)
+        job.screen()
+        return job
+
+    return side_by_side(spark, load_history, land_and_check)[-1]
 
 
 def stored_silver(lake: Lake) -> DataFrame:
@@ -120,3 +138,7 @@ def stored_silver(lake: Lake) -> DataFrame:
 
 def stored_gold(lake: Lake) -> DataFrame:
     return lake.gold.read().select(*availability.GOLD_COLUMNS)
+
+
+def _store_silver(lake: Lake, records: DataFrame) -> None:
+    silver.start_over(lake, mastering.master_by_date(records))

@@ -1,11 +1,15 @@
 """Delivered CSV files that are not loaded yet, from the table of their lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from groundtime.operators import csv_lines
-from groundtime.plans import landing
+from groundtime.operators import csv_lines, duplicates, fleet, mastering
+from groundtime.plans import backfill, landing, silver
+from groundtime.queries import common
+from groundtime.schema import BUSINESS_KEY, SOURCE_COLUMNS, header_of, undeclared_columns
 from groundtime.sources.inputs import read_input
-from groundtime.sources.lake import Lake
+from groundtime.sources.lake import Lake, LineTables
+from groundtime.sources.scratch import stage
 
 
 def schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,12 +19,12 @@ def schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_typed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all files as one typed table, whatever the order of each file's columns."""
-    return _landed(spark, data_dir).typed_lines.read().drop("ingested_at")
+    return _landed(spark, data_dir).typed.read().select("source", "line_no", *SOURCE_COLUMNS)
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be loaded, each with its reason."""
-    return _landed(spark, data_dir).bad_lines.read()
+    return _landed(spark, data_dir).bad.read()
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +32,36 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.column_types(read_input(spark, data_dir, "flight_csv"))
 
 
-def _landed(spark: SparkSession, data_dir: str) -> Lake:
+def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored Gold after the files were loaded on top of the history, and whether each row is added, changed or same."""
+    lake = common.lake_with_gold(spark, data_dir)
+    before = stage(common.stored_gold(lake))
+    backfill.load_files(lake, read_input(spark, data_dir, "flight_csv"), "late")
+    after, keys = common.stored_gold(lake), ["flight_date", "airline"]
+    changes = fleet.restatement(before, after).select(*keys, "change_type")
+    return after.join(changes, keys, "left").fillna({"change_type": "same"})
+
+
+def undeclared_column_mastering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files' flights as stored in a Silver of their own, with their undeclared values and their conflicts."""
     lake = Lake.temporary(spark)
-    landing.land_csv_lines(lake, read_input(spark, data_dir, "flight_csv"))
-    return lake
+    silver.start_over(lake, lake.silver.read())
+    backfill.load_files(lake, read_input(spark, data_dir, "flight_csv"), "late", refresh_gold=False)
+
+    records = mastering.with_key(mastering.usable(lake.late_files.typed.read_batches()))
+    headers = {name: header_of(name) for name in undeclared_columns(records)}
+    conflicts = duplicates.key_conflicts(records, label=lambda name: headers.get(name, name))
+    extras = F.concat_ws(",", *[F.concat(F.lit(f"{header}="), name) for name, header in headers.items()])
+    return (
+        lake.silver.read()
+        .select(*SOURCE_COLUMNS, "source", "line_no", extras.alias("extras"))
+        .join(conflicts, BUSINESS_KEY, "left")
+        .fillna({"row_count": 1, "distinct_rows": 1, "differing_columns": ""})
+        .select(*SOURCE_COLUMNS, "source", "line_no", "extras", "row_count", "distinct_rows", "differing_columns")
+    )
+
+
+def _landed(spark: SparkSession, data_dir: str) -> LineTables:
+    tables = Lake.temporary(spark).csv_lines
+    landing.land_csv_lines(tables, read_input(spark, data_dir, "flight_csv"))
+    return tables

@@ -1,25 +1,44 @@
 """The daily correction feed: whether its runs are sound, what they change, and the job that applies them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundtime.operators import feed_checks, feed_history
+from groundtime.operators.availability import MEASURES
 from groundtime.operators.feed_checks import FeedPolicy
 from groundtime.plans import corrections
+from groundtime.plans.daily import DailyJob
 from groundtime.queries import common
-from groundtime.sources.inputs import read_input
+from groundtime.sources.inputs import read_feed, read_input
 from groundtime.sources.lake import Lake
 
 
 def daily_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Gold after the daily job has landed and checked every run, and merged those it accepts."""
-    job = common.daily_job(spark, data_dir, read_input(spark, data_dir, "flight_feed"))
-    job.run()
-    return common.stored_gold(job.lake)
+    return common.stored_gold(_finished_job(spark, data_dir).lake)
+
+
+def feed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each date and airline once the merged run whose keys matched least has been withdrawn."""
+    job = _finished_job(spark, data_dir)
+    lake, keys, counts = job.lake, ["flight_date", "airline"], ["removed_rows", "restored_rows", "stored_rows"]
+    withdrawn = feed_checks.least_matching_run(lake.outcomes.read())
+    if withdrawn:
+        job.withdraw(withdrawn)
+    return (
+        lake.silver.read()
+        .groupBy(*keys)
+        .agg(F.count("*").alias("stored_rows"))
+        .join(lake.undone.read(), keys, "full")
+        .join(lake.gold.read(), keys, "full")
+        .fillna(0, counts)
+        .select(*keys, F.lit(withdrawn).cast("date").alias("withdrawn_run"), *counts, *MEASURES)
+    )
 
 
 def feed_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs the daily job would accept, and why it would refuse the others."""
-    return feed_checks.run_verdicts(_deliveries(spark, data_dir), common.usual_band(spark, data_dir))
+    return common.run_verdicts(spark, data_dir, read_feed(spark, data_dir))
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +91,13 @@ def correction_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_length_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For feeds of one to ten days: the rows shipped, and the flights that would end up stale or missing."""
-    return feed_history.shorter_feeds(*common.history_and_feed(spark, data_dir), FeedPolicy().window_days)
+    """For feeds of one to ten days: the rows shipped, and the flights that would end up stale or missing.
+
+    Corrections count only from runs that the daily job accepts and that do not change every row.
+    """
+    records, feed, policy = read_input(spark, data_dir, "flights"), read_feed(spark, data_dir), FeedPolicy()
+    credible = feed_history.credible_runs(records, feed.rows, common.accepted_runs(spark, data_dir, feed), policy)
+    return feed_history.shorter_feeds(records, feed.rows, credible, policy.window_days)
 
 
 def flight_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +118,13 @@ def feed_omitted_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_history.omissions(*common.history_and_feed(spark, data_dir))
 
 
+def _finished_job(spark: SparkSession, data_dir: str) -> DailyJob:
+    feed = read_feed(spark, data_dir)
+    job = common.daily_job(spark, data_dir, feed.rows, feed.keyless_runs)
+    job.run()
+    return job
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.count_deliveries(read_input(spark, data_dir, "flight_feed"))
 

@@ -81,7 +81,7 @@ def scoped_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_tail_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged flights with an unknown tail, and the real tail under which a correction added them again."""
     records, feed = common.history_and_feed(spark, data_dir)
-    all_records = records.unionByName(mastering.usable(feed).drop("run_date"))
+    all_records = records.unionByName(mastering.usable(feed).drop("run_date"), allowMissingColumns=True)
     return identity.unknown_tail_candidates(mastering.with_key(all_records))
 
 

@@ -8,8 +8,9 @@ from groundtime.plans import corrections, history
 from groundtime.queries import common
 from groundtime.schema import BUSINESS_KEY
 from groundtime.sources import csv_files
-from groundtime.sources.inputs import read_input
+from groundtime.sources.inputs import read_feed, read_input
 from groundtime.sources.lake import Lake
+from groundtime.sources.scratch import stage
 
 
 def gold_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,10 @@ def availability_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def availability_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures that each feed run would publish for its days, to show how long they take to settle."""
-    records, feed = (mastering.narrow(table, *common.TIMES) for table in common.history_and_feed(spark, data_dir))
-    return feed_history.vintages(records, feed)
+    """The figures that each accepted feed run publishes for its days, to show how long they take to settle."""
+    records, feed = read_input(spark, data_dir, "flights"), read_feed(spark, data_dir)
+    accepted = feed.rows.where(calendar.one_of("run_date", common.accepted_runs(spark, data_dir, feed)))
+    return feed_history.vintages(*[mastering.narrow(table, *common.TIMES) for table in (records, accepted)])
 
 
 def flight_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +110,6 @@ def overlap_free_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_clock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with all flights on the busiest airport's clock, so that time zones shift no minutes between days."""
-    offsets = network.clock_offsets(common.mastered(spark, data_dir, "arrival_time"))
-    flights, days = common.flights_and_days(spark, data_dir)
-    return availability.airline_days(network.on_common_clock(flights, offsets), days)
+    mastered, days = common.flights_and_days(spark, data_dir, "arrival_time")
+    flights = stage(mastered)
+    return availability.airline_days(network.on_common_clock(flights, network.clock_offsets(flights)), days)

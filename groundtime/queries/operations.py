@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
-from groundtime.operators import availability, delays, fleet, network, skew, timeline
+from groundtime.operators import availability, delays, fleet, network, timeline
 from groundtime.queries import common
 from groundtime.sources.inputs import read_input
 
@@ -92,8 +92,8 @@ def night_maintenance_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one late departure carries on through an aircraft's following flights."""
-    crowded_tails = skew.find_crowded(fleet.known_aircraft(read_input(spark, data_dir, "flights")), ["tail_number"])
-    return delays.delay_chains(common.known_flights(spark, data_dir).united(), crowded_tails)
+    flights = common.known_flights(spark, data_dir)
+    return delays.delay_chains(flights.united(), flights.crowded)
 
 
 def airport_disruption(spark: SparkSession, data_dir: str) -> DataFrame:

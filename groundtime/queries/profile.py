@@ -47,7 +47,7 @@ def blank_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How missing tails and times go with the cancelled and diverted flags."""
-    return profiling.blanks_per_status(read_input(spark, data_dir, "flights"))
+    return profiling.blanks_per_status(profiling.census(read_input(spark, data_dir, "flights")))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def airport_code_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tails of the history and the feed that are another spelling of a more frequent one."""
     records, feed = common.history_and_feed(spark, data_dir)
-    return codes.respelled_tails(records.unionByName(feed.drop("run_date")))
+    return codes.respelled_tails(records.unionByName(feed.drop("run_date"), allowMissingColumns=True))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

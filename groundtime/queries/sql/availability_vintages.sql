@@ -1,4 +1,4 @@
-with run_rows as (${run_rows}),
+with run_rows as (${accepted_run_rows}),
 carried as (select distinct run_date, flight_date from run_rows),
 written as (select * rename (run_date as written_by) from run_rows union all by name select * from (${silver})),
 stored as (

@@ -2,6 +2,6 @@ select * exclude (run_date)
 from (
     select * from (${silver})
     union all by name
-    select * from (${run_rows}) where run_date in (select run_date from (${verdicts}) where accepted)
+    ${accepted_run_rows}
 )
 qualify row_number() over (partition by ${business_key} order by run_date desc nulls last) = 1

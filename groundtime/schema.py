@@ -1,5 +1,7 @@
 """The columns of a flight record, and the key that identifies a flight."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 # What a delivery holds, in table order. Clock times are HHMM; delays and durations are minutes.
@@ -49,16 +51,46 @@ MINUTE_COLUMNS = {
 LINEAGE_COLUMNS = ["ingested_at", "source"]
 PREPARED_COLUMNS = ["flight_date", *MINUTE_COLUMNS.values()]
 
-_ADDED_COLUMNS = {*LINEAGE_COLUMNS, "run_date", *PREPARED_COLUMNS}
+_ADDED_COLUMNS = {*LINEAGE_COLUMNS, "run_date", "line_no", *PREPARED_COLUMNS}
+
+# The names that an undeclared column cannot have, because jobs put them beside the delivered ones.
+_TAKEN_NAMES = {*SOURCE_COLUMNS, *_ADDED_COLUMNS} | set(
+    "batch line_text row_rank reject_reason outcome slice payload previous next_run other_run version_no valid_from "
+    "valid_to row_count distinct_rows differing_columns".split()
+)
+_ENCODED_NAME = "headed_"
 
 SOURCE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SOURCE_TYPES.items())
 BRONZE_SCHEMA = f"{SOURCE_SCHEMA}, ingested_at timestamp_ntz, source string"
 FEED_SCHEMA = f"{BRONZE_SCHEMA}, run_date date"
+LINES_SCHEMA = "source string, line_no bigint, line_text string"
 
 
 def source_columns(records: DataFrame) -> list[str]:
-    """The columns of `records` that were delivered, undeclared ones included."""
-    return [name for name in records.columns if name not in _ADDED_COLUMNS]
+    """The columns of `records` that were delivered, undeclared ones included. A leading `_` marks a job's own."""
+    return [name for name in records.columns if name not in _ADDED_COLUMNS and not name.startswith("_")]
+
+
+def undeclared_columns(records: DataFrame) -> list[str]:
+    """The delivered columns that no schema declares."""
+    return [name for name in source_columns(records) if name not in SOURCE_TYPES]
+
+
+def column_headed(header: str) -> str:
+    """The name of the undeclared column with this header: `GATE` gives `gate`.
+
+    A header that is not a plain upper-case name, or whose name is taken, is spelled in hexadecimal.
+    """
+    if re.fullmatch(f"(?!{_ENCODED_NAME.upper()})[A-Z][A-Z0-9_]*", header) and header.lower() not in _TAKEN_NAMES:
+        return header.lower()
+    return _ENCODED_NAME + header.encode().hex()
+
+
+def header_of(column: str) -> str:
+    """The header from which `column_headed` made this name."""
+    if column.startswith(_ENCODED_NAME):
+        return bytes.fromhex(column.removeprefix(_ENCODED_NAME)).decode()
+    return column.upper()
 
 
 def payload_columns(records: DataFrame) -> list[str]:

@@ -1,14 +1,10 @@
-"""Headered RFC 4180 files, read and written without changing a value."""
+"""The lines of CSV files, and headered RFC 4180 files written without changing a value."""
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.functions.clock import load_time
 from groundtime.sources import files
 
 # Spark's defaults treat a backslash as an escape and trim what they write.
@@ -21,80 +17,19 @@ RFC_4180 = {
 }
 
 
-def spans_lines(spark: SparkSession, paths: Sequence[str]) -> bool:
-    """Whether a quoted field holds a line break anywhere in the files.
+def read_raw_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """`with_positions` of the lines in a file or folder. By default any usual line end counts."""
+    return with_positions(located_lines(spark.read.text(path, lineSep=line_end)))
 
-    Spark reads such a file correctly only in one task, so that mode is used just where it is needed.
-    """
-    lines = spark.read.text(list(paths)).where(F.col("value").contains('"'))
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).count() > 0
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names, as written."""
-    return _reader(spark, multiline=False).csv(path).columns
-
-
-def declared_types(header: Sequence[str], declared: Mapping[str, str]) -> dict[str, str]:
-    """The type of each column, by its name in the header: the one declared for its lower-case name, or else text."""
-    return {name: declared.get(name.lower(), "string") for name in header}
-
-
-def infer_types(spark: SparkSession, path: str, multiline: bool, preferred: Mapping[str, str]) -> dict[str, str]:
-    """The type of each column, by its name in the header, inferred from all of its text.
-
-    Inference alone is unstable from one load to the next: an empty column becomes text, and
-    codes that happen to be digits become numbers. So a column takes the `preferred` type for
-    its lower-case name whenever that holds all its values.
-    """
-    inferred = _reader(spark, multiline).csv(path, inferSchema=True)
-    types = dict(inferred.dtypes)
-    wanted = {name: preferred.get(name.lower(), kind) for name, kind in types.items()}
-    differing = [name for name in types if types[name] != wanted[name]]
-    widened = [name for name in differing if wanted[name] == "string" or types[name] == "int"]
-    doubtful = [name for name in differing if name not in widened]
-    if doubtful:
-        filled = inferred.agg(*[F.count(name).alias(name) for name in doubtful]).first()
-        widened += [name for name in doubtful if filled[name] == 0]
-    return types | {name: wanted[name] for name in widened}
 
+def located_lines(text: DataFrame) -> DataFrame:
+    """Each line of a batch or stream of text as `line_text`, with its file as `source` and the `block` that holds it."""
+    return text.selectExpr("_metadata.file_path as source", "_metadata.file_block_start as block", "value as line_text")
 
-def read_with_lineage(spark: SparkSession, path: str, types: Mapping[str, str], multiline: bool) -> DataFrame:
-    """The rows under lower-case names, with the load time (UTC) as `ingested_at` and their file as `source`.
-
-    `types` follows the header's order. A file with another header, or a value that does not
-    fit its type, fails the job instead of loading as nulls.
-    """
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-    rows = _reader(spark, multiline).csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
-    return rows.select(
-        *[F.col(f"`{name}`").alias(name.lower()) for name in types],
-        load_time().alias("ingested_at"),
-        F.col("_metadata.file_path").alias("source"),
-    )
 
-
-@contextmanager
-def malformed_as(error_type: type[Exception]) -> Iterator[None]:
-    """Raise `error_type`, naming the file, if a job in the block fails on a record of `read_with_lineage`."""
-    try:
-        yield
-    except Py4JJavaError as failure:
-        found = re.search(r"while reading file (\S+)\.\s.*MALFORMED_RECORD", str(failure), re.DOTALL)
-        if not found:
-            raise
-        raise error_type(f"{found[1]} has a record that does not fit its header or its types") from failure
-
-
-def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line as `line_text`, with its file as `source`, and the `block` and `position` at which it was read."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
+def with_positions(located: DataFrame) -> DataFrame:
+    """Add a `position` to `located_lines` that were never shuffled. It is consecutive within each block."""
+    return located.withColumn("position", F.monotonically_increasing_id())
 
 
 def write_sorted_file(rows: DataFrame, order: Sequence[str], target: str) -> None:
@@ -118,7 +53,3 @@ def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
         .select(F.posexplode(records).alias("position", "line_text"))
         .select((F.col("position") + 1).cast("bigint").alias("line_no"), "line_text")
     )
-
-
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**RFC_4180, multiLine=multiline)

@@ -38,6 +38,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in store.listStatus(location)]
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has written any data file directly into the folder."""
+    store, location = _locate(spark, folder)
+    children = store.listStatus(location) if store.exists(location) else []
+    return any(child.getPath().getName().startswith("part-") for child in children)
+
+
+def move_into(spark: SparkSession, folder: str, target: str) -> None:
+    """Move what a folder holds into the folder `target`, replacing nothing. If cut short, it can be called again."""
+    store, location = _locate(spark, folder)
+    _, destination = _locate(spark, target)
+    moves = [(location, destination)]
+    if store.exists(destination):
+        children = [child.getPath() for child in store.listStatus(location)]
+        moves = [(child, destination.suffix(f"/{child.getName()}")) for child in children]
+    for old, new in moves:
+        if not store.rename(old, new):
+            raise OSError(f"Could not move {old.toString()} to {new.toString()}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     store, location = _locate(spark, path)

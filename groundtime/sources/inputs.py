@@ -1,14 +1,21 @@
 """The delivered tables of a data folder, each stored there as `NAME.parquet`."""
 
+from datetime import date
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from groundtime.schema import BRONZE_SCHEMA, FEED_SCHEMA
+from groundtime.operators.gates import require_columns
+from groundtime.schema import BRONZE_SCHEMA, BUSINESS_KEY, FEED_SCHEMA, LINES_SCHEMA, undeclared_columns
 from groundtime.sources import files
 
 INPUT_SCHEMAS = {
     "flights": BRONZE_SCHEMA,
     "flight_feed": FEED_SCHEMA,
-    "flight_csv": "source string, line_no bigint, line_text string",
+    "flight_csv": LINES_SCHEMA,
     "airlines": "airline_code string, airline_name string",
     "airports": (
         "airport_code string, airport_name string, city string, state string, country string, "
@@ -25,17 +32,79 @@ _ALSO_CALLED = {
 }
 
 
+class Feed(NamedTuple):
+    """All delivered feed `rows`, the key columns that some of their files lack, and the runs in those files."""
+
+    rows: DataFrame
+    absent_keys: set[str]
+    keyless_runs: list[date]
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One delivered table, with its declared columns.
+    """One delivered table with its declared columns, null where it lacks one. Flight records also keep any others.
+
+    Raises GateError if flight records lack a key column. A lake's Bronze folder is such a data
+    folder. So is its Silver folder, which has the corrected flights and no feed.
+    """
+    if name == "flight_feed":
+        feed = read_feed(spark, data_dir)
+        require_columns(set(BUSINESS_KEY) - feed.absent_keys, BUSINESS_KEY, "The feed")
+        return feed.rows
+    stored = _stored(spark, data_dir, name)
+    if name != "flights":
+        return stored.selectExpr(*_declared(stored, name))
+    require_columns(stored.columns, BUSINESS_KEY, "The flights table")
+    return _records(stored, name)
+
+
+def read_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """The feed, for jobs that refuse single runs instead of all of it."""
+    stored = _stored(spark, data_dir, "flight_feed")
+    rows, absent, keyless = _records(stored, "flight_feed"), set(BUSINESS_KEY).difference(stored.columns), stored
+    if not absent and len(stored.inputFiles()) > 1:
+        lacking = keyless_files(stored.withColumn("_file", F.col("_metadata.file_path")))
+        absent, keyless = set().union(*lacking.values()), stored.where(F.col("_metadata.file_path").isin(*lacking))
+    runs = keyless.select(F.col("run_date").cast("date")).distinct().collect() if absent else []
+    return Feed(rows, absent, sorted(run_date for (run_date,) in runs))
+
 
-    A lake's Bronze folder is such a data folder. So is its Silver folder, which has the corrected flights and no feed.
+def keyless_files(records: DataFrame) -> dict[str, list[str]]:
+    """Each Parquet `_file` behind the records that lacks key columns, and which those are.
+
+    Read with other files, an absent column looks like one that holds only nulls. So just the files
+    with such a key column have their own schema looked up.
     """
-    path, schema = f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name]
+    filled = records.groupBy("_file").agg(F.least(*map(F.count, BUSINESS_KEY)).alias("values"))
+    suspects = [file for file, _ in filled.where("values = 0").collect()]
+    stored = {file: _lower_case(records.sparkSession.read.parquet(unquote(file))).columns for file in suspects}
+    absent = {file: [name for name in BUSINESS_KEY if name not in columns] for file, columns in stored.items()}
+    return {file: names for file, names in absent.items() if names}
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = f"{data_dir}/{name}.parquet"
     files.require(spark, [path])
+    try:
+        return _lower_case(spark.read.parquet(path, mergeSchema=True))
+    except AnalysisException as error:
+        # A partitioned table without rows has no file to tell its columns.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+
+def _lower_case(rows: DataFrame) -> DataFrame:
+    renamed = {name: name.lower() for name in rows.columns if name != name.lower()}
+    return rows.withColumnsRenamed(renamed) if renamed else rows
+
+
+def _records(stored: DataFrame, name: str) -> DataFrame:
+    return stored.selectExpr(*_declared(stored, name), *[f"`{column}`" for column in undeclared_columns(stored)])
+
+
+def _declared(stored: DataFrame, name: str) -> list[str]:
     columns = []
     for column, kind in (field.split() for field in INPUT_SCHEMAS[name].split(",")):
-        if column in _ALSO_CALLED:
-            schema += f", {_ALSO_CALLED[column]} {kind}"
-            column = f"coalesce({column}, {_ALSO_CALLED[column]}) as {column}"
-        columns.append(column)
-    return spark.read.schema(schema).parquet(path).selectExpr(*columns)
+        present = [known for known in (column, _ALSO_CALLED.get(column)) if known in stored.columns]
+        columns.append(f"cast({present[0] if present else 'null'} as {kind}) as {column}")
+    return columns

@@ -1,5 +1,7 @@
 """Where each table lives under one root folder."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 from groundtime.schema import BRONZE_SCHEMA, FEED_SCHEMA, SOURCE_SCHEMA
@@ -24,6 +26,28 @@ OUTCOME_SCHEMA = (
     "inserted_rows bigint"
 )
 LEDGER_SCHEMA = "run_date date, flight_date date, row_count bigint, stored_rows bigint, availability bigint"
+WITHDRAWAL_SCHEMA = "run_date date, withdrawn_at timestamp_ntz"
+UNDONE_SCHEMA = "run_date date, flight_date date, airline string, removed_rows bigint, restored_rows bigint"
+FILE_SCHEMA = (
+    "source string, column_count int, missing_columns string, passed boolean, line_count bigint, bad_lines bigint, "
+    "unusable_rows bigint"
+)
+
+
+class LineTables(NamedTuple):
+    """Where CSV files go that are loaded line by line: the good lines, the bad ones, and a verdict on each file."""
+
+    typed: Table
+    bad: Table
+    files: Table
+
+    @classmethod
+    def inside(cls, spark: SparkSession, folder: str) -> "LineTables":
+        typed, bad = (Table(spark, f"{folder}/{kind}_lines.parquet") for kind in ("typed", "bad"))
+        return cls(typed, bad, Table(spark, f"{folder}/delivered_files.parquet", FILE_SCHEMA))
+
+    def batch(self, name: str) -> "LineTables":
+        return LineTables(*[table.batch(name) for table in self])
 
 
 class Lake:
@@ -37,20 +61,25 @@ class Lake:
 
         self.bronze = {name: Table(spark, f"{root}/bronze/{name}.parquet") for name in SOURCE_NAMES}
         self.feed = DatedTable(spark, f"{root}/bronze/flight_feed.parquet", "run_date", FEED_SCHEMA, holds_records=True)
+        self.keyless_feed = DatedTable(
+            spark, f"{root}/bronze/keyless_feed.parquet", "run_date", FEED_SCHEMA, holds_records=True
+        )
         self.streamed_feed = Table(spark, f"{root}/bronze/streamed_feed.parquet")
         self.new_versions = DatedTable(
             spark, f"{root}/bronze/new_versions.parquet", "filed_under", VERSION_SCHEMA, holds_records=True
         )
-        self.typed_lines = Table(spark, f"{root}/bronze/typed_lines.parquet")
-        self.bad_lines = Table(spark, f"{root}/bronze/bad_lines.parquet")
-        self.refused_files = Table(spark, f"{root}/bronze/refused_files.parquet")
+        self.csv_lines = LineTables.inside(spark, f"{root}/bronze")
+        self.late_files = LineTables.inside(spark, f"{root}/bronze/late_files")
 
         self.silver = DatedTable(
             spark, f"{root}/silver/flights.parquet", "flight_date", SILVER_SCHEMA, holds_records=True
         )
         self.silver_lists = {name: Table(spark, f"{root}/silver/{name}.parquet") for name in LIST_NAMES}
-        self.pending_merge = Table(spark, f"{root}/silver/pending_merge")
+        self.pending_merge = DatedTable(
+            spark, f"{root}/silver/pending_merge", "flight_date", SILVER_SCHEMA, holds_records=True
+        )
         self.history_rejects = Table(spark, f"{root}/rejects/history")
+        self.other_rejects = Table(spark, f"{root}/rejects/batches", REJECT_SCHEMA)
         self.run_rejects = DatedTable(spark, f"{root}/rejects/runs", "run_date", REJECT_SCHEMA, holds_records=True)
 
         self.gold = DatedTable(spark, f"{root}/gold/availability", "flight_date", GOLD_SCHEMA)
@@ -61,6 +90,8 @@ class Lake:
         self.verdicts = DatedTable(spark, f"{root}/runs/verdicts", "run_date", VERDICT_SCHEMA)
         self.outcomes = DatedTable(spark, f"{root}/runs/outcomes", "run_date", OUTCOME_SCHEMA)
         self.ledger = DatedTable(spark, f"{root}/runs/ledger", "run_date", LEDGER_SCHEMA)
+        self.withdrawals = DatedTable(spark, f"{root}/runs/withdrawals", "run_date", WITHDRAWAL_SCHEMA)
+        self.undone = DatedTable(spark, f"{root}/runs/undone", "run_date", UNDONE_SCHEMA)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
@@ -69,7 +100,7 @@ class Lake:
 
     def batch_rejects(self, batch: str) -> Table:
         """The rows set aside when the named batch was merged outside the daily job."""
-        return Table(self.spark, f"{self.root}/rejects/batches/batch={batch}")
+        return self.other_rejects.batch(batch)
 
     def report(self, name: str) -> Table:
         """The latest edition of a stored report."""

@@ -1,14 +1,16 @@
 """Parquet tables addressed by path."""
 
+import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from groundtime.session import unless_configured
+from groundtime.session import side_by_side, unless_configured
 from groundtime.sources import files
 
 
@@ -18,6 +20,8 @@ class Table:
 
     spark: SparkSession
     path: str
+    # The columns to show while no batch has been stored.
+    schema: str | None = None
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows. A caller that knows the schema saves the job that looks it up."""
@@ -30,6 +34,26 @@ class Table:
         rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path, mode="overwrite")
         return written.get["rows"]
 
+    def batch(self, name: str) -> "Table":
+        """A table within this one, which is replaced apart from the other batches."""
+        return Table(self.spark, f"{self.path}/batch={name}")
+
+    def has_batches(self) -> bool:
+        return bool(self._batch_folders())
+
+    def read_batches(self) -> DataFrame:
+        """The rows of all batches, with every column that any of them has."""
+        folders = self._batch_folders()
+        return (self.spark.read if folders else self.spark.read.schema(self.schema)).parquet(*folders, mergeSchema=True)
+
+    def clear_batches(self, prefix: str) -> None:
+        """Leave the batches whose names start with `prefix` without rows."""
+        _overwrite_with_nothing(self.spark, self._batch_folders(prefix))
+
+    def _batch_folders(self, prefix: str = "") -> list[str]:
+        names = [name for name in files.child_names(self.spark, self.path) if name.startswith(f"batch={prefix}")]
+        return [f"{self.path}/{name}" for name in names if files.holds_data(self.spark, f"{self.path}/{name}")]
+
 
 @dataclass
 class DatedTable:
@@ -37,7 +61,8 @@ class DatedTable:
 
     With `holds_records` it stores flight records. It then keeps any columns beyond the declared
     `schema`, and never shuffles: each task writes one file for every date among its rows. Otherwise
-    it is a summary with a few rows per date, which are brought together in one file.
+    it is a summary with a few rows per date, which are brought together in one file. A column whose
+    name starts with `_` is a note of the job that wrote it, and is only read on request.
     """
 
     spark: SparkSession
@@ -51,14 +76,16 @@ class DatedTable:
         return files.exists(self.spark, self.path)
 
     def dates(self) -> list[date]:
-        """The dates that have a folder, in order. No data is read."""
-        prefix = f"{self.date_column}="
-        names = files.child_names(self.spark, self.path)
-        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-
-    def read(self) -> DataFrame:
+        """The dates that have a folder, in order, from the first to the last that has rows. No data is read."""
+        dates = self._folder_dates()
+        for end in (0, -1):
+            while dates and not self.has_rows_on(dates[end]):
+                dates.pop(end)
+        return dates
+
+    def read(self, notes: bool = False) -> DataFrame:
         """All rows; none if the table was never written."""
-        return self._scan([self.path] if self.dates() else [])
+        return self._scan([self.path] if self.dates() else [], notes)
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of the given dates. The files of other dates are not even listed."""
@@ -66,55 +93,101 @@ class DatedTable:
         return self._scan(folders) if folders else self._scan(self._folders(self.dates()[:1])).limit(0)
 
     def has_rows_on(self, day: date) -> bool:
-        folders = self._folders([day])
-        return bool(folders) and not self._scan(folders).isEmpty()
+        return files.holds_data(self.spark, self._folder(day))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Store `rows` in place of the whole table, and return how many they are."""
-        return self._write(rows, "static", self._cores())["rows"]
+    def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> int:
+        """Store `rows` in place of the whole table, and return how many they are. All of `dates` get a folder."""
+        count, written_dates = self._write(rows, "static", self._cores())
+        self._written_schema = rows.schema
+        for day in set(dates) - written_dates:
+            files.touch(self.spark, f"{self._folder(day)}/_EMPTY_{uuid.uuid4().hex}")
+        return count
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Replace the dates that occur in `rows`. Any other of `dates` is left without rows."""
-        written = self._write(rows, "dynamic", min(len(dates), self._cores()) or self._cores())
-        self.clear_dates(set(dates).difference(written["dates"]))
+        self._note_columns(rows.schema)
+        _, written_dates = self._write(rows, "dynamic", min(len(dates), self._cores()) or self._cores())
+        self.clear_dates(set(dates) - written_dates)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to those that their dates already hold."""
+        self._note_columns(rows.schema)
         rows.write.parquet(self.path, mode="append", partitionBy=self.date_column)
 
+    def clear(self) -> None:
+        """Leave the whole table without rows."""
+        _overwrite_with_nothing(self.spark, [self.path])
+        self._written_schema = StructType()
+
     def clear_dates(self, dates: Collection[date]) -> None:
         """Leave the given dates without rows."""
-        for folder in self._folders(dates) if dates else []:
-            self._scan([folder]).drop(self.date_column).limit(0).write.parquet(folder, mode="overwrite")
+        _overwrite_with_nothing(self.spark, self._folders(dates))
+
+    def make_room_for(self, other: "DatedTable") -> None:
+        """Clear each date for which `other` has a folder."""
+        self.clear_dates(other._folder_dates())
+
+    def adopt(self, other: "DatedTable") -> None:
+        """Move all files of `other` into this table instead of writing them again. If cut short, it can be repeated."""
+        self._note_columns(other._written_schema)
+        for day in other._folder_dates():
+            files.move_into(self.spark, other._folder(day), self._folder(day))
+
+    def knowing(self, schema: StructType) -> "DatedTable":
+        """This table, with no need to look up the columns of files that were just written to its folder."""
+        self._written_schema = schema
+        return self
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.date_column}={day}"
+
+    def _folder_dates(self) -> list[date]:
+        prefix = f"{self.date_column}="
+        names = files.child_names(self.spark, self.path)
+        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
     def _folders(self, dates: Iterable[date]) -> list[str]:
-        folders = (f"{self.path}/{self.date_column}={day}" for day in sorted(set(dates)))
-        return [folder for folder in folders if files.exists(self.spark, folder)]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.read.schema(self._written_schema or self.schema).parquet()
-        reader = self.spark.read.option("basePath", self.path)
-        # Records may hold undeclared columns. Unless they were written just now, only their files know.
+        return [self._folder(day) for day in sorted(set(dates)) if self.has_rows_on(day)]
+
+    def _note_columns(self, added: StructType | None) -> None:
+        """Keep track of the columns of all files, as long as every one of them was written through this object."""
+        known = self._written_schema if self.exists() else StructType()
+        if known is None or added is None:
+            self._written_schema = None
+        else:
+            self._written_schema = StructType([*known, *(field for field in added if field.name not in known.names)])
+
+    def _scan(self, folders: list[str], notes: bool = False) -> DataFrame:
+        # Records may hold undeclared columns. Unless they were all written just now, only their files know.
         schema = self._written_schema if self.holds_records else self.schema
-        if schema:
-            reader = reader.schema(schema)
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=True) if folders else self.spark.read
+        if schema or not folders:
+            reader = reader.schema(schema or self.schema)
         # Left alone, Spark lists the folders with one task each.
         with unless_configured(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", self._cores()):
-            return reader.parquet(*folders)
+            rows = reader.parquet(*folders)
+        hidden = [name for name in rows.columns if name.startswith("_") and not notes]
+        return rows.drop(*hidden) if hidden else rows
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, summary_tasks: int) -> dict:
+    def _write(self, rows: DataFrame, overwrite_mode: str, summary_tasks: int) -> tuple[int, set[date]]:
         if not self.holds_records:
             rows = rows.repartition(summary_tasks, self.date_column)
         written = Observation()
+        # An observed date would pass through a calendar that lacks ten days of October 1582, so its number is taken.
         (
-            rows.observe(written, F.count("*").alias("rows"), F.collect_set(self.date_column).alias("dates"))
+            rows.observe(written, F.count("*").alias("rows"), F.collect_set(F.unix_date(self.date_column)).alias("days"))
             .write.option("partitionOverwriteMode", overwrite_mode)
             .parquet(self.path, mode="overwrite", partitionBy=self.date_column)
         )
-        if self.holds_records:
-            self._written_schema = rows.schema
-        return written.get
+        observed = written.get
+        return observed["rows"], {date(1970, 1, 1) + timedelta(days=number) for number in observed["days"]}
 
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
+
+
+def _overwrite_with_nothing(spark: SparkSession, folders: list[str]) -> None:
+    """A partitioned write of no rows leaves no data file behind."""
+    if folders:
+        nothing = spark.sql("select 0 as value, 0 as part where false")
+        side_by_side(spark, *[partial(nothing.write.parquet, folder, "overwrite", "part") for folder in folders])

@@ -1,20 +1,27 @@
-"""Jobs that follow a folder into which feed rows are delivered as Parquet files.
+"""Jobs that follow a folder into which feed rows are delivered as Parquet files, or late days as CSV files.
 
 Each job saves its progress in the lake and resumes from there when it is started again. None uses
 a watermark: a correction counts however late it arrives.
 """
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from groundtime.operators import feed_checks, mastering, merging
+from groundtime.operators import csv_lines, feed_checks, mastering, merging
 from groundtime.operators.feed_checks import FeedPolicy
-from groundtime.plans import corrections, landing
-from groundtime.schema import FEED_SCHEMA
+from groundtime.plans import backfill, corrections, landing, silver
+from groundtime.schema import FEED_SCHEMA, LINES_SCHEMA
+from groundtime.sources import csv_files
+from groundtime.sources.inputs import keyless_files
 from groundtime.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeedStream:
@@ -41,15 +48,39 @@ class FeedStream:
 
         A key keeps the best of all feed rows seen so far. That depends neither on the order of the
         batches nor on how often one is applied, so a batch that is repeated after a stop changes nothing.
+        The rows of a file that lacks a key column are set aside, and the other files go on.
         """
 
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            self.lake.batch_rejects(f"stream-{batch_id}").replace(mastering.unusable(batch))
-            merged = corrections.merge_batch(self.lake, batch, merging.Rule.BEST_FEED_ROW_WINS)
+        def apply(rows: DataFrame, batch: str) -> None:
+            refused = keyless_files(rows)
+            for file, absent in refused.items():
+                log.warning("%s is set aside, as it lacks the columns %s", file, ", ".join(absent))
+            is_refused = F.col("_file").isin(*refused)
+            feed, keyless = (rows.where(test).drop("_file") for test in (~is_refused, is_refused))
+            set_aside = mastering.set_aside(keyless, F.lit(mastering.MISSING_KEY_COLUMNS))
+            self.lake.batch_rejects(batch).replace(mastering.unusable(feed).unionByName(set_aside))
+            merged = corrections.merge_batch(self.lake, feed, merging.Rule.BEST_FEED_ROW_WINS)
             if refresh_gold:
                 corrections.refresh_gold(self.lake, merged.dates)
 
-        return self._writer(self._read(), "merge").foreachBatch(apply).start()
+        return self._into_silver(self._read().withColumn("_file", F.col("_metadata.file_path")), "stream", apply)
+
+    def merge_csv_files(self, refresh_gold: bool = True) -> StreamingQuery:
+        """Load each CSV file of the inbox as `backfill.load_files` does. Their order and batching do not matter."""
+
+        def apply(located: DataFrame, batch: str) -> None:
+            lines = csv_lines.number_lines(csv_files.with_positions(located))
+            backfill.load_files(self.lake, lines, batch, merging.Rule.BEST_FILE_ROW_WINS, refresh_gold)
+
+        return self._into_silver(csv_files.located_lines(self._reader().text(self.inbox)), "streamed_files", apply)
+
+    def merge_csv_lines(self, refresh_gold: bool = True) -> StreamingQuery:
+        """`merge_csv_files` for an inbox of Parquet tables of lines, in which each CSV file's lines arrive together."""
+
+        def apply(lines: DataFrame, batch: str) -> None:
+            backfill.load_files(self.lake, lines, batch, merging.Rule.BEST_FILE_ROW_WINS, refresh_gold)
+
+        return self._into_silver(self._reader().schema(LINES_SCHEMA).parquet(self.inbox), "streamed_lines", apply)
 
     def new_versions(self) -> StreamingQuery:
         """Append each distinct record once, and drop the unchanged re-sends that make up most of the feed.
@@ -72,9 +103,23 @@ class FeedStream:
         counts = feed_checks.load_counts(self._read(), policy)
         return self._writer(counts, "monitor").outputMode("complete").foreachBatch(store).start()
 
+    def _reader(self) -> DataStreamReader:
+        return self.lake.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+
     def _read(self) -> DataFrame:
-        reader = self.lake.spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.inbox)
+        return self._reader().schema(self.schema).parquet(self.inbox)
+
+    def _into_silver(self, rows: DataFrame, job: str, apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        """Progress is kept per load of the history. A new load lacks all that was merged, so the inbox is replayed."""
+
+        def apply_named(batch: DataFrame, batch_id: int) -> None:
+            if batch_id == 0:
+                # A replay may cut the inbox into other batches than before.
+                for table in (self.lake.other_rejects, *self.lake.late_files):
+                    table.clear_batches(f"{job}-")
+            apply(batch, f"{job}-{batch_id}")
+
+        return self._writer(rows, f"{job}-{silver.load_name(self.lake)}").foreachBatch(apply_named).start()
 
     def _writer(self, rows: DataFrame, job: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.lake.stream_progress(job))

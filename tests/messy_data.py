@@ -152,6 +152,8 @@ def _csv_lines(rng):
         "no_day.csv": file([name for name in header if name not in ("DAY", "AIRLINE")]),
         "lower.csv": file([name.replace("TAIL_NUMBER", "tail_number") for name in header]),
         "twice.csv": [f"{keys},AIRLINE", "2024,1,1,first,1,N1,900,second"],
+        "odd_names.csv": [f'{keys},GATE,gate,"a.b `c`",SOURCE,remarks,GATE']
+        + [f"2024,1,2,AA,1,,900,{cells}" for cells in ("Z,,x,s,r,unread", "A,g,x,s,,", "A,g,x,s,,other")],
         "header_only.csv": [keys],
         "empty_header.csv": ["", keys],
         "broken_header.csv": [f'"{keys}', "2024,1,1,AA,1,N1,900"],

@@ -32,15 +32,22 @@ def test_a_load_a_daily_run_and_a_query(spark, lake, tmp_path):
     per_airline = spark.read.parquet(output).where("grain = 'airline'")
     assert values(per_airline, "airline_name", "availability") == [("Alpha, Ltd.", 1380 + 10 * 1340)]
 
+    late = write_csv(tmp_path / "late" / "first.csv", [record(1, elapsed=10)])
+    assert cli.main(["load-late-files", lake.root, late, "first"]) == 0
+    assert cli.main(["withdraw", lake.root, "2024-01-20"]) == 1
+    assert cli.main(["withdraw", lake.root, "2024-01-12"]) == 0
+    assert Path(lake.export_file).read_text().splitlines()[1:] == ["2024-01-01,AA,1430,480", "2024-01-02,AA,1380,480"]
+
 
 def test_good_files_are_landed_although_another_is_refused(lake, tmp_path, caplog):
     write_csv(tmp_path / "inbox" / "good.csv", [record(), record(elapsed="soon")])
     write_csv(tmp_path / "inbox" / "keyless.csv", [record()], ["year", "month"])
     assert cli.main(["land-files", lake.root, str(tmp_path / "inbox")]) == 1
     assert "keyless.csv lacks the columns DAY" in caplog.text
-    assert values(lake.typed_lines.read(), "line_no", "elapsed_time") == [(2, 60)]
-    assert values(lake.bad_lines.read(), "line_no", "reject_reason") == [(3, "BAD_NUMBER")]
-    assert [Path(source).name for (source,) in values(lake.refused_files.read(), "source")] == ["keyless.csv"]
+    typed, bad, verdicts = (table.read() for table in lake.csv_lines)
+    assert values(typed, "line_no", "elapsed_time") == [(2, 60)]
+    assert values(bad, "line_no", "reject_reason") == [(3, "BAD_NUMBER")]
+    assert [Path(source).name for (source,) in values(verdicts.where("not passed"), "source")] == ["keyless.csv"]
 
 
 @pytest.mark.parametrize("command", [["profile"], ["query", "daily_volume"]])

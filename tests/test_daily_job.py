@@ -12,6 +12,7 @@ from groundtime.operators.gates import GateError
 from groundtime.operators.mastering import prepare
 from groundtime.plans import corrections, history, landing, silver
 from groundtime.plans.daily import DailyJob
+from groundtime.sources import files
 from groundtime.sources.lake import Lake
 from tests.support import data_files, feed_frame, frame, january, record, store_history, values, write_csv
 
@@ -32,7 +33,7 @@ REFUSED = run(9, elapsed=1, days=(1, 3, 4)) + run(11, elapsed=1, extra=[record(1
 
 
 def job_for(lake):
-    return DailyJob(lake, VolumeBand(2, 4), FeedPolicy(correction_days=2, window_days=3))
+    return DailyJob(lake, VolumeBand(2, 4), FeedPolicy(correction_days=2, window_days=3), frame(lake.spark, HISTORY))
 
 
 def deliver(lake, rows):
@@ -119,7 +120,7 @@ def test_a_job_that_dies_while_writing_ends_like_an_unbroken_one(spark, loaded,
         table.clear_dates([january(6)])
         raise ConnectionError
 
-    table.replace_dates = lose_a_date_and_die
+    table.replace_dates = table.adopt = lose_a_date_and_die
     with pytest.raises(ConnectionError):
         job_for(lake).run()
 
@@ -128,15 +129,11 @@ def test_a_job_that_dies_while_writing_ends_like_an_unbroken_one(spark, loaded,
     assert contents(restarted) == contents(unbroken)
 
 
-def test_gold_is_not_built_from_a_half_published_merge(spark, loaded, tmp_path):
-    lake = copy_of(loaded, tmp_path)
-
-    def lose_a_date_and_die(*_):
-        lake.silver.clear_dates([january(6)])
-        raise ConnectionError
-
-    lake.silver.replace_dates = lose_a_date_and_die
-    with pytest.raises(ConnectionError):
+@pytest.mark.parametrize("dates_moved", [0, 2])
+def test_gold_is_not_built_from_a_half_published_merge(spark, loaded, tmp_path, monkeypatch, dates_moved):
+    lake, moves = copy_of(loaded, tmp_path), [files.move_into] * dates_moved
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(files, "move_into", lambda *arguments: moves.pop()(*arguments))
         corrections.merge_batch(lake, feed_frame(spark, FIRST))
 
     restarted = Lake(spark, lake.root)
@@ -175,10 +172,62 @@ def test_a_malformed_delivery_leaves_the_finished_run_as_it_was(unbroken, tmp_pa
     assert contents(lake) == contents(unbroken)
 
 
-def test_a_run_without_a_key_column_is_refused(spark, lake):
-    landing.land_feed(lake, feed_frame(spark, FIRST).drop("tail_number"))
+@pytest.mark.parametrize("keyless_first", [True, False])
+@pytest.mark.parametrize("restart", [True, False])
+def test_a_run_without_a_key_column_is_refused_and_no_other(spark, lake, keyless_first, restart):
+    deliveries = [feed_frame(spark, FIRST).drop("tail_number"), feed_frame(spark, LAST)]
+    for feed in deliveries if keyless_first else reversed(deliveries):
+        landing.land_feed(lake, feed)
+    job = job_for(Lake(spark, lake.root) if restart else lake)
+    job.screen()
+    assert job.refusals([january(8), january(10)]) == {january(8): "MISSING_KEY_COLUMNS"}
+    assert job.open_runs() == [january(10)]
+
+    if keyless_first and restart:
+        deliver(lake, FIRST)
+        job.screen()
+        assert job.open_runs() == [january(8), january(10)]
+
+
+@pytest.mark.parametrize(
+    ("withdrawn", "other", "undone"),
+    [(8, LAST, [(5, 0, 2), (6, 1, 2)]), (10, FIRST, [(7, 0, 2), (8, 2, 0), (9, 2, 0)])],
+    ids=["an earlier run", "the run that widened the table"],
+)
+def test_a_withdrawn_run_leaves_no_trace(spark, loaded, unbroken, tmp_path_factory, withdrawn, other, undone):
+    never_came = copy_of(loaded, tmp_path_factory.mktemp("never"))
+    deliver(never_came, other)
+    job_for(never_came).run()
+
+    def die(*_):
+        raise ConnectionError
+
+    stopping = copy_of(unbroken, tmp_path_factory.mktemp("withdrawn"))
+    stopping.gold.replace_dates = die
+    with pytest.raises(ConnectionError):
+        job_for(stopping).withdraw(january(withdrawn))
+
+    lake = Lake(spark, stopping.root)
+    assert job_for(lake).run() == []
+    assert contents(lake)[:2] == contents(never_came)[:2]
+    assert values(lake.undone.read().selectExpr("day(flight_date)", "removed_rows", "restored_rows")) == undone
+    assert data_files(lake.feed) == data_files(unbroken.feed)
+    after = data_files(lake.silver)
+    rewritten = [day.day for day, names in sorted(data_files(unbroken.silver).items()) if names != after[day]]
+    assert rewritten == list(range(withdrawn - 3, withdrawn))
+
+    job_for(lake).withdraw(january(withdrawn))
+    deliver(lake, [row for row in FIRST + LAST if row not in other])
     assert job_for(lake).run() == []
-    assert job_for(lake).refusals([january(8)]) == {january(8): "MISSING_KEY_COLUMNS"}
+    assert data_files(lake.silver) == after
+
+
+def test_gold_is_refreshed_on_the_days_that_the_calendar_reform_skipped(spark, lake):
+    store_history(lake, [record(4, year=1582, month=10)])
+    merged = corrections.merge_batch(lake, feed_frame(spark, [record(day, year=1582, month=10) for day in (5, 14, 15)]))
+    corrections.refresh_gold(lake, merged.dates)
+    assert [day.day for (day,) in values(lake.gold.read(), "flight_date")] == [4, 5, 14, 15]
+    assert_gold_is_current(Lake(spark, lake.root))
 
 
 def test_gold_follows_an_emptied_date_and_a_table_widened_across_a_gap(spark, lake):

@@ -2,10 +2,12 @@ from pathlib import Path
 
 import pytest
 
-from groundtime.operators import csv_lines
+from groundtime.operators import csv_lines, mastering
 from groundtime.operators.gates import GateError
 from groundtime.plans import history, landing
-from groundtime.schema import SOURCE_COLUMNS, SOURCE_TYPES
+from groundtime.schema import LINES_SCHEMA, SOURCE_COLUMNS, SOURCE_TYPES
+from groundtime.session import unless_configured
+from groundtime.sources.csv_delivery import read_delivery
 from groundtime.sources.inputs import read_input
 from groundtime.sources.lake import Lake
 from tests.support import data_files, frame, in_order, january, record, values, write_csv, write_sources
@@ -23,7 +25,8 @@ def as_landed(records):
 def test_bronze_holds_every_value_unchanged(lake, line_breaks):
     records = [record(remarks=text, origin_airport="00123", tail=None) for text in AWKWARD_TEXTS + line_breaks] * 2
     write_sources(lake, records)
-    assert history.build_bronze(lake) == {"bronze_flights": len(records), "bronze_airlines": 1, "bronze_airports": 1}
+    counts = history.build_bronze(lake, multiline=bool(line_breaks))
+    assert counts == {"bronze_flights": len(records), "bronze_airlines": 1, "bronze_airports": 1}
 
     bronze = lake.bronze["flights"].read()
     assert bronze.dtypes == [*SOURCE_TYPES.items(), ("ingested_at", "timestamp_ntz"), ("source", "string")]
@@ -41,12 +44,70 @@ def test_an_undeclared_column_is_text_unless_types_are_inferred(lake, infer_type
     assert values(lake.bronze["flights"].read(), "scheduled_departure", "taxi_out") == [(5, taxi_out)]
 
 
-def test_a_record_that_is_cut_short_stops_the_load(lake):
+def test_types_are_inferred_from_all_values(spark, tmp_path):
+    columns = {
+        "int": ["1", "", "-2"],
+        "bigint": ["1", "", str(2**40)],
+        "double": ["1", "1e3", ".5"],
+        "boolean": ["true", "FALSE", ""],
+        "date": ["2024-01-03", "", ""],
+        "timestamp_ntz": ["2024-01-03", "2024-03-10 02:30:00", ""],
+        "string": ["1", "2024-01-03", "5d"],
+    }
+    rows = [dict(zip(columns, cells)) for cells in zip(*columns.values())]
+    path = write_csv(tmp_path / "types.csv", rows, list(columns))
+    typed = read_delivery(spark, path, "The file", declared={"double": "int"}, infer_types=True)
+    assert typed.dtypes[:-2] == [(kind, kind) for kind in columns]
+    assert values(typed, "double", "string") == [(0.5, "5d"), (1.0, "1"), (1000.0, "2024-01-03")]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_large_file_is_read_by_several_tasks_whatever_its_line_breaks(spark, tmp_path, multiline):
+    texts = ["plain", 'a "quote"'] + ["\n", 'two\r\n"lines"', "many\n\n" * 900] * multiline
+    records = [record(flight_number=n, remarks=texts[n % len(texts)] if n < 50 else None) for n in range(400)]
+    path = write_csv(tmp_path / "large.csv", [row | {"cancellation_reason": row["remarks"]} for row in records])
+    with unless_configured(spark, "spark.sql.files.maxPartitionBytes", 4000):
+        rows = read_delivery(spark, path, "The file", declared=SOURCE_TYPES, multiline=multiline)
+        found = values(rows.selectExpr("flight_number", "remarks", "cancellation_reason", "spark_partition_id()"))
+    assert [row[:3] for row in found] == [(row["flight_number"], row["remarks"], row["remarks"]) for row in records]
+    assert len({row[3] for row in found}) > 3
+
+
+@pytest.fixture(scope="module")
+def loaded_once(spark, tmp_path_factory):
+    lake = Lake(spark, tmp_path_factory.mktemp("loaded"))
     write_sources(lake, [record()])
-    with open(lake.sources["flights"], "a") as file:
-        file.write("2024,1\n")
-    with pytest.raises(GateError, match="flights.csv has a record"):
-        history.refresh(lake)
+    history.build_bronze(lake)
+    return lake
+
+
+@pytest.mark.parametrize(
+    ("damage", "multiline", "message"),
+    [
+        ({"note 10.": '"late crew'}, False, "second.csv has a line on which a quote stays open"),
+        ({"note 10.": '"late crew'}, True, "second.csv has a quote that never closes"),
+        ({"note 10.": '"late crew', "note 20.": '"no gate'}, True, "second.csv has a record that does not fit"),
+        ({"note 10.": '"two\nlines"'}, False, "second.csv has a line on which a quote stays open"),
+        ({"note 10.": "cut\n2024,1"}, False, "second.csv has a record that does not fit"),
+        ({"TAIL_NUMBER": "TAIL", "DAY": "D"}, False, "second.csv: The flights file lacks the columns DAY, TAIL_NUMBER"),
+        ({"REMARKS": "NOTES"}, False, "second.csv has another header"),
+    ],
+)
+def test_a_faulty_file_is_named_and_the_earlier_bronze_stays_whole(loaded_once, tmp_path, damage, multiline, message):
+    # Made up for the test: the second of two files is damaged on purpose.
+    write_csv(tmp_path / "first.csv", [record()] * 200)
+    second = Path(write_csv(tmp_path / "second.csv", [record(remarks=f"note {number}.") for number in range(100)]))
+    for sound, damaged in damage.items():
+        second.write_text(second.read_text().replace(sound, damaged))
+
+    lake = Lake(loaded_once.spark, loaded_once.root)
+    lake.sources["flights"] = str(tmp_path)
+    before = sorted(Path(lake.root, "bronze").rglob("*"))
+    with pytest.raises(GateError, match=message):
+        history.refresh(lake, multiline=multiline)
+    with pytest.raises(GateError, match="second.csv"):
+        landing.land_feed_files(lake, {january(10): str(tmp_path)}, multiline=multiline)
+    assert sorted(Path(lake.root, "bronze").rglob("*")) == before
 
 
 def test_nothing_is_written_if_a_source_or_a_key_column_is_missing(lake):
@@ -65,6 +126,15 @@ def test_a_blank_key_stops_the_load_before_silver(spark, lake):
     assert not Path(lake.root).exists()
 
 
+def test_a_key_that_still_repeats_leaves_silver_and_its_rejects_untouched(spark, lake, monkeypatch):
+    history.build_silver(lake, frame(spark, [record()] * 2))
+    before = sorted(Path(lake.root).rglob("*"))
+    monkeypatch.setattr(mastering, "rank_records", lambda rows: mastering.prepare(rows).selectExpr("*", "1L as row_rank"))
+    with pytest.raises(GateError, match="repeated_keys = 1"):
+        history.build_silver(lake, frame(spark, [record(day=9)] * 2))
+    assert sorted(Path(lake.root).rglob("*")) == before
+
+
 @pytest.mark.parametrize("step", ["silver", "gold", "export"])
 def test_a_step_needs_the_layer_before_it(lake, step):
     with pytest.raises(FileNotFoundError):
@@ -128,7 +198,11 @@ def test_a_feed_file_without_a_key_column_is_not_landed(lake, tmp_path):
 
 
 def test_a_failed_header_can_be_turned_into_an_error(spark, messy_dir):
-    lines = read_input(spark, messy_dir, "flight_csv")
-    csv_lines.require_key_headers(lines.where("source in ('plain.csv', 'header_only.csv')"))
+    verdicts = csv_lines.header_gate(read_input(spark, messy_dir, "flight_csv"))
+    csv_lines.require_key_headers(verdicts.where("source in ('plain.csv', 'header_only.csv')"), "the table")
     with pytest.raises(GateError, match="no_day.csv lacks the columns DAY,AIRLINE;"):
-        csv_lines.require_key_headers(lines)
+        csv_lines.require_key_headers(verdicts, "the table")
+
+    many = frame(spark, [(f"{number}.csv", 1, "YEAR") for number in range(25)], LINES_SCHEMA)
+    with pytest.raises(GateError, match="and 5 more of 25 files. All files are listed in the table$"):
+        csv_lines.require_key_headers(csv_lines.header_gate(many), "the table")

@@ -24,6 +24,7 @@ ROUTED_BY_SIZE = [
     "flight_identity_groups",
     "flight_version_history",
     "knock_on_delay_chains",
+    "overlapping_flights",
     "peak_fleet_in_use",
     "scoped_upsert",
     "silver_rejects",

@@ -60,10 +60,21 @@ def test_the_first_row_of_each_key_is_the_same_on_either_route(spark, rows, size
 
 def test_only_large_groups_are_split_and_a_key_stays_in_one_part(spark, rows):
     with limits(spark, part_rows=100):
-        parts = skew.split_groups(rows, "key", ["value"])
+        parts, count = skew.even_parts(rows, "key", ["value"])
+    assert count == 11
     assert values(parts, "key", "value") == values(rows)
-    spread = parts.groupBy("key").agg(F.count_distinct("_part").alias("parts")).where("parts > 1")
-    assert values(spread) == [(None, 2), ("distinct", 3)]
+    spread = F.count_distinct("_part").alias("parts")
+    assert values(parts.groupBy("key").agg(spread).where("parts > 1"), "key") == [(None,), ("distinct",)]
+    assert values(parts.groupBy("key", "value").agg(spread).where("parts > 1")) == []
+
+
+def test_ranked_records_fill_200_partitions_evenly(spark, data_root):
+    records = read_input(spark, str(data_root / "sf0.1"), "flights")
+    with limits(spark, crowded_rows=500, part_rows=records.count() // 200 + 1):
+        ranked = mastering.rank_records(mastering.narrow(records))
+        sizes = values(ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("row_rank") > 0)))
+    assert len(sizes) >= 200
+    assert max(size for _, size in sizes) <= 1.2 * records.count() / 200
 
 
 def test_crowded_keys_are_numbered_like_any_other(rows, tiny_limits):
@@ -81,7 +92,7 @@ def test_even_exact_copies_are_cut_into_several_slices(rows, tiny_limits):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("sizes", [{}, {"broadcast_bytes": 0}, TINY], ids=["broadcast", "shuffled", "salted"])
+@pytest.mark.parametrize("sizes", [{}, {"broadcast_bytes": 64}, TINY], ids=["broadcast", "shuffled", "salted"])
 def test_a_lookup_joins_alike_at_any_size(spark, rows, how, sizes):
     table = frame(spark, [("copies", "a"), ("copies", "b"), (None, "c"), ("small 3", "d")], "key string, label string")
     plain = rows.join(table.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
@@ -97,6 +108,25 @@ def test_a_large_lookup_is_not_broadcast_and_a_crowded_key_reaches_several_tasks
     assert len({task for key, task in tasks if key == "copies"}) > 2
 
 
+def test_a_bloom_filter_keeps_every_match_and_few_others(spark):
+    numbers, table = spark.range(20_000), spark.range(0, 20_000, 100)
+    with limits(spark, broadcast_bytes=1000):
+        joined = Lookup(table).join(numbers, ["id"], "left_semi")
+    assert re.search("SortMergeJoin.*BroadcastHashJoin", plan_of(joined), re.DOTALL)
+    assert values(joined) == values(table)
+    assert skew._bloom_filtered(numbers, table, ["id"], words=63).count() < 2 * table.count()
+
+
+def test_the_overlaps_of_one_crowded_bucket_are_found_by_several_tasks(spark):
+    records = [record(at=1000 + number % 50, elapsed=30, flight_number=number) for number in range(60)]
+    flights = mastering.master(frame(spark, [*records, record(tail="N2"), record(at=930, tail="N2")]))
+    days = DateRange.spanning(flight_dates(flights))
+    with limits(spark, crowded_rows=100):
+        spread = timeline.overlapping_pairs(flights, days).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in spread) == values(timeline.overlapping_pairs(flights, days))
+    assert len({row.task for row in spread if row.tail_number == "N1"}) > 3
+
+
 def test_mastering_thins_out_copies_before_its_only_shuffle(spark, messy_dir):
     plan = plan_of(mastering.master(read_input(spark, messy_dir, "flights")))
     _, before_the_shuffle = plan.split("Exchange")
@@ -113,7 +143,7 @@ def test_work_per_aircraft_reuses_the_shuffle_that_masters(spark, messy_dir):
         feed_history.value_changes(records, feed),
         mastering.rank_records(records),
     ]
-    assert [plan_of(result).count("Exchange") for result in results] == [1] * len(results)
+    assert [plan_of(result).count(" Exchange") for result in results] == [1] * len(results)
 
 
 def test_a_crowded_tail_costs_the_other_aircraft_no_further_shuffle(spark, skewed_dir, tiny_limits):

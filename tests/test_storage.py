@@ -1,3 +1,4 @@
+from itertools import islice
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ import pytest
 from groundtime.operators import csv_lines
 from groundtime.session import unless_configured
 from groundtime.sources import csv_files
-from groundtime.sources.scratch import scratch_folder
+from groundtime.sources.scratch import rolling_folders, scratch_folder
 from groundtime.sources.tables import DatedTable
 from tests.support import data_files, frame, january, values
 
@@ -45,6 +46,11 @@ def test_scratch_folders_lie_in_the_checkpoint_folder_and_remove_only_themselves
     assert local.parent.exists()
 
 
+def test_a_loop_keeps_only_its_latest_states(spark):
+    taken = [Path(folder.path.removeprefix("file:")) for folder in islice(rolling_folders(spark), 4)]
+    assert [folder.exists() for folder in taken] == [False, False, True, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from groundtime.operators import feed_checks, mastering
+from groundtime.plans import backfill
 from groundtime.queries import common, sql
-from groundtime.schema import SOURCE_COLUMNS
+from groundtime.schema import FEED_SCHEMA, SOURCE_COLUMNS
 from groundtime.sources.inputs import read_input
 from groundtime.sources.lake import Lake
 from groundtime.streaming.feed import FeedStream
-from tests.support import assert_matches_sql, values
+from tests.support import arrow_table, assert_matches_sql, january, record, store_history, values, write_csv
 
 
 @pytest.fixture
@@ -82,3 +83,35 @@ def test_silver_and_gold_end_as_if_the_feed_were_one_batch(spark, messy_dir, del
     assert_matches_sql(common.stored_silver(restarted), messy_dir, sql.statement("flights_upsert"))
     assert_matches_sql(common.stored_gold(restarted), messy_dir, sql.statement("incremental_availability"))
     assert sum(restarted.batch_rejects(f"stream-{batch}").read().count() for batch in range(3)) == 8
+
+
+def test_a_file_without_a_key_column_is_set_aside_and_a_new_history_replays_the_inbox(lake, tmp_path):
+    inbox = tmp_path / "feed inbox"
+    inbox.mkdir()
+    feed = arrow_table([record(tail=None, run_date=january(9)), record(day=4, run_date=january(9))], FEED_SCHEMA)
+    pq.write_table(feed[:1], inbox / "sound.parquet")
+    pq.write_table(feed[1:].drop_columns("tail_number"), inbox / "keyless.parquet")
+
+    for files_per_batch in (1, 2):
+        store_history(lake, [record()])
+        FeedStream(lake, str(inbox), files_per_batch).merge().awaitTermination()
+        assert values(lake.silver.read(), "day", "tail_number") == [(3, "N1"), (3, "UNKNOWN")]
+        assert values(lake.other_rejects.read_batches(), "day", "reject_reason") == [(4, "MISSING_KEY_COLUMNS")]
+
+
+def test_csv_files_are_merged_as_they_arrive_and_every_line_is_accounted_for(lake, tmp_path):
+    store_history(lake, [record(delay=1)])
+    inbox = tmp_path / "inbox"
+    write_csv(inbox / "b.csv", [record(delay=20), record(day=4), record(day=32), record(elapsed="soon")])
+    write_csv(inbox / "keyless.csv", [record()], ["year", "month", "day", "airline", "flight_number"])
+    FeedStream(lake, str(inbox)).merge_csv_files().awaitTermination()
+    write_csv(inbox / "a.csv", [record(delay=30), record(day=4)])
+    restarted = Lake(lake.spark, lake.root)
+    FeedStream(restarted, str(inbox)).merge_csv_files().awaitTermination()
+
+    assert values(restarted.silver.read(), "day", "departure_delay") == [(3, 20), (4, 0)]
+    assert [(Path(source).name, *rest) for source, *rest in values(backfill.account_for_lines(restarted))] == [
+        ("a.csv", True, "", 2, 0, 0, 1, 1),
+        ("b.csv", True, "", 4, 1, 1, 1, 1),
+        ("keyless.csv", False, "TAIL_NUMBER,SCHEDULED_DEPARTURE", 1, 0, 0, 0, 0),
+    ]
