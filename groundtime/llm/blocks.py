@@ -81,7 +81,7 @@ class WordBlocks:
         )
 
     def resolve(self, answers: DataFrame, resolver: Resolver, schema: StructType) -> DataFrame:
-        """What `resolver` makes of every row. `answers` has each request's `word` and `blocks`, and the word's entry."""
+        """What `resolver` makes of every row. `answers` has each request's `word`, `blocks` and entry."""
         split, arrow_schema = self._split, to_arrow_schema(schema)
 
         def resolve_block(parcels: pa.Table, answer_parcels: pa.Table) -> pa.Table:

@@ -86,7 +86,7 @@ def fit(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `labelled`, using at most `sample_per_side` texts per side of a contest.
 
-    The sample is drawn by a hash of `doc_id`. Rows with a null `lang` or without a letter teach
+    The sample is drawn by a hash of id and text. Rows with a null `lang` or without a letter teach
     nothing. A language outside `families` is a family of its own, and no usable rows give a model
     that calls every text undetermined. `penalty` is the cost of a training text inside the margin.
     """
@@ -110,8 +110,10 @@ def fit(
 
     samples = _samples(usable, contests, counts, sample_per_side)
     fitted = samples.repartitionById(len(contests), "contest").groupBy("contest")
-    machines = fitted.applyInArrow(fit_machine, "contest int, weights binary").collect()
-    return LanguageModel(grouped, {contests[n]: np.frombuffer(weights, np.float32) for n, weights in machines})
+    machines = dict.fromkeys(contests, np.zeros(1 << _FEATURE_BITS, np.float32))
+    for number, weights in fitted.applyInArrow(fit_machine, "contest int, weights binary").collect():
+        machines[contests[number]] = np.frombuffer(weights, np.float32)
+    return LanguageModel(grouped, machines)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -151,7 +153,7 @@ def _samples(usable: DataFrame, contests: list[tuple[Side, Side]], counts: Mappi
     ]
     # There is at most one entry for each ordered pair of languages.
     shares = F.broadcast(usable.sparkSession.createDataFrame(pa.Table.from_pylist(entries)))
-    drawn = usable.withColumn("lot", F.pmod(F.xxhash64("doc_id"), 1 << 52) / (1 << 52)).join(shares, "lang")
+    drawn = usable.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), 1 << 52) / (1 << 52)).join(shares, "lang")
     place = F.row_number().over(Window.partitionBy("contest", "sign").orderBy("lot", "text"))
     placed = drawn.where("lot < share").withColumn("place", place).where(F.col("place") <= size)
     return placed.select("contest", "sign", "place", F.make_valid_utf8("text").alias("text"))

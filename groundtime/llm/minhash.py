@@ -121,9 +121,10 @@ def duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
         .where("copies > 1 or component < node")
         .selectExpr("set_digest", "coalesce(component, node) as component")
     )
-    component_id = F.coalesce("component", "doc_id")
-    return grouped.join(sketches.drop("signature"), ["set_digest"], "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+    return (
+        grouped.join(sketches.drop("signature"), ["set_digest"], "left")
+        .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) as component_id")
+        .withColumn("kept", F.expr("component_id <=> doc_id"))
     )
 
 

@@ -64,7 +64,8 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
     follows, member = class_counts(bigrams, class_of, 4), np.eye(4)[class_of]
     for item, own in enumerate(class_of):
-        gains = exchange.insertion_gains(follows, own, bigrams[item] @ member, bigrams.T[item] @ member, bigrams[item, item])
+        after, before = bigrams[item] @ member, bigrams.T[item] @ member
+        gains = exchange.insertion_gains(follows, own, after, before, bigrams[item, item])
         moved = [class_counts(bigrams, np.where(np.arange(12) == item, to, class_of), 4) for to in range(4)]
         changes = [exchange.log_likelihood(counts) - exchange.log_likelihood(follows) for counts in moved]
         assert gains - gains[own] == pytest.approx(changes, abs=1e-8)

@@ -24,7 +24,8 @@ def data_dir(tmp_path):
 
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, data_dir):
     clean = [(number, prose(number, 80, lang), lang) for number, lang in enumerate(list(SYLLABLES) * 15)]
-    clean += [(100, prose("unlabelled", 50, "de"), None), (101, prose("long", 40_000), "en"), (None, prose("", 50), "en")]
+    clean += [(100, prose("unlabelled", 50, "de"), None), (None, prose("no id", 50), "en")]
+    clean += [(101, prose("long", 40_000), "en")]
     rejected = [(200, None, "en"), (201, "", None), (202, "12 + 34", "fr"), (203, "точка и запятая", None)]
     copies = [(300, clean[0][1], "en"), (301, clean[1][1] + " ein", "de")]
     leak = (400, f"{prose('a', 100)} {ITEM} {prose('b', 100)}", "en")

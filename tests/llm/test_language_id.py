@@ -23,7 +23,7 @@ def model(spark):
 
 
 def test_held_out_documents_are_recognised(spark, sample_dir):
-    truth = dict(zip(*pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "lang"]).to_pydict().values()))
+    truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
     found = queries.document_languages(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)

@@ -46,9 +46,10 @@ def discovered(spark, texts, **options):
 
 def test_seeds_are_those_of_the_plain_rules(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["a@b.co", "x.y+z", "@", "1.2.3.4", "256", "0" * 12, ".", "-", " ", "+1 (555) 010-0199", "+", "é", "🛠", "7"]
-    parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "_", "\n", "9" * 12 + ".1.1.1"]
-    texts = ["".join(rng.choices(parts, k=12)) for _ in range(400)] + ["a@b.c_d@e.f", "1 " * 50_000, "a@b.co " * 3000]
+    parts = ["a@b.co", "x.y+z", "@", "1.2.3.4", "256", "0" * 12, ".", "-", " ", "+1 (555) 010-0199", "+"]
+    parts += ["é", "🛠", "7", "4111 1111 1111 1111", "4111-1111-1111-1112", "_", "\n", "9" * 12 + ".1.1.1"]
+    texts = ["".join(rng.choices(parts, k=12)) for _ in range(400)]
+    texts += ["a@b.c_d@e.f", "1 " * 50_000, "a@b.co " * 3000]
     rows = [*enumerate(texts), *odd_rows(1000), (0, texts[0]), (1, "the same id: c@d.org"), (None, "e@f.org")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
