@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from groundtime.llm import decontamination, minhash, personal_data, queries
 from groundtime.sources.scratch import rolling_folders, stage
 
-# A text that resembles no learned language scores about 0.25, as both steps are then a toss-up.
-MIN_LANGUAGE_SCORE = 0.35
+# The predicted language must be likelier than not. A text that resembles none of them scores 0.25 to 0.4.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the data folder's `documents`. Each result is written as Parquet and read by the next stage."""
+    """Apply all stages to the data folder's `documents`. Each result is stored as Parquet for the next stage."""
     docs, folders = queries.read_table(spark, sf_dir, "documents"), rolling_folders(spark)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), next(folders))
