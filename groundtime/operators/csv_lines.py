@@ -44,7 +44,7 @@ def header_gate(lines: DataFrame) -> DataFrame:
 
 
 def file_verdicts(lines: DataFrame, records: DataFrame, bad_lines: DataFrame) -> DataFrame:
-    """`header_gate`, with each file's lines after the first, and how many of them are bad or give unusable `records`."""
+    """`header_gate`, with each file's lines after the first, and how many are bad or give unusable `records`."""
     counts = [
         lines.groupBy("source").agg(F.count_if(F.col("line_no") > 1).alias("line_count")),
         bad_lines.groupBy("source").agg(F.count("*").alias("bad_lines")),

@@ -138,7 +138,7 @@ def feed_rejects(feed: DataFrame, per_run: bool = False) -> DataFrame:
     keys = [*FLIGHT_KEY, "run_date"] if per_run else FLIGHT_KEY
     prepared = prepare(usable(feed))
     if per_run:
-        contested = skew.Lookup(prepared.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(keys))
+        contested = skew.Lookup(prepared.groupBy(*keys).count().where("count > 1").select(keys))
         prepared = contested.join(prepared, keys, "left_semi")
     ranked = skew.number_rows(prepared, keys, mastering_order(feed), "row_rank", skew.find_crowded(prepared, keys))
     return losers(ranked).unionByName(unusable(feed))

@@ -42,7 +42,7 @@ def merge_again(lake: Lake) -> None:
 
 
 def account_for_lines(lake: Lake) -> DataFrame:
-    """For each late file: whether it was accepted, and how many of its lines are bad, unusable, stored or duplicates."""
+    """For each late file: whether it was accepted, and how many lines are bad, unusable, stored or duplicates."""
     flights = lake.silver.read()
     from_late_files = F.isnotnull("line_no") if "line_no" in flights.columns else F.lit(False)
     stored = flights.where(from_late_files).groupBy("source").agg(F.count("*").alias("stored_rows"))

@@ -50,24 +50,24 @@ def read_delivery(
 
     lines = read_raw_lines(spark, path, line_end="\n" if multiline else None)
     records = _with_fields(lines)
-    surveyed = _survey(records, header, names, types, infer_types)
-    if multiline and any(file.open_quotes for file in surveyed):
-        refuse_files([f"{file.source} has a quote that never closes" for file in surveyed if file.open_quotes % 2])
+    findings = _inspect(records, header, names, types, infer_types)
+    if multiline and any(file.open_quotes for file in findings):
+        refuse_files([f"{file.source} has a quote that never closes" for file in findings if file.open_quotes % 2])
         records = _with_fields(_joined_lines(lines))
-        surveyed = _survey(records, header, names, types, infer_types)
+        findings = _inspect(records, header, names, types, infer_types)
 
-    for file in surveyed:
+    for file in findings:
         if not file.same_header:
             _checked_header(_first_line(spark, unquote(file.source)), required, subject, file.source)
             raise GateError(f"{file.source} has another header than the other files in {path}")
-    refuse_files([f"{file.source} has a line on which a quote stays open" for file in surveyed if file.open_quotes])
-    unfit = [file for file in surveyed if file.malformed or (file.misfits and not infer_types)]
+    refuse_files([f"{file.source} has a line on which a quote stays open" for file in findings if file.open_quotes])
+    unfit = [file for file in findings if file.malformed or (file.misfits and not infer_types)]
     refuse_files([f"{file.source} has a record that does not fit its header or its types" for file in unfit])
 
-    if misfits := {name for file in surveyed for name in file.misfits}:
+    if misfits := {name for file in findings for name in file.misfits}:
         types = {name: kind for name, kind in types.items() if name not in misfits}
-        surveyed = _survey(records, header, names, types, infer_types)
-    inferred = [csv_text.narrowest_type(file.fitting[number] for file in surveyed) for number in range(len(names))]
+        findings = _inspect(records, header, names, types, infer_types)
+    inferred = [csv_text.narrowest_type(file.fitting[number] for file in findings) for number in range(len(names))]
     return records.where(F.col("line_text") != header).select(
         *[_field(number).cast(types.get(name, inferred[number])).alias(name) for number, name in enumerate(names)],
         load_time().alias("ingested_at"),
@@ -98,7 +98,7 @@ def _field(number: int) -> Column:
     return F.nullif(F.get("fields", number), F.lit(""))
 
 
-def _survey(records: DataFrame, header: str, names: list[str], types: Mapping[str, str], infer: bool) -> list[Row]:
+def _inspect(records: DataFrame, header: str, names: list[str], types: Mapping[str, str], infer: bool) -> list[Row]:
     """One row per file: what is wrong with it, and the `fitting` types of each column that is to be inferred."""
     is_header = F.col("line_text") == header
     in_first_block = F.when(F.col("block") == 0, F.col("position"))

@@ -23,7 +23,7 @@ def read_raw_lines(spark: SparkSession, path: str, line_end: str | None = None)
 
 
 def located_lines(text: DataFrame) -> DataFrame:
-    """Each line of a batch or stream of text as `line_text`, with its file as `source` and the `block` that holds it."""
+    """Each line of a batch or stream of text as `line_text`, with its file as `source` and its `block` in it."""
     return text.selectExpr("_metadata.file_path as source", "_metadata.file_block_start as block", "value as line_text")
 
 

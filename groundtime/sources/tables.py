@@ -174,8 +174,9 @@ class DatedTable:
             rows = rows.repartition(summary_tasks, self.date_column)
         written = Observation()
         # An observed date would pass through a calendar that lacks ten days of October 1582, so its number is taken.
+        days = F.collect_set(F.unix_date(self.date_column)).alias("days")
         (
-            rows.observe(written, F.count("*").alias("rows"), F.collect_set(F.unix_date(self.date_column)).alias("days"))
+            rows.observe(written, F.count("*").alias("rows"), days)
             .write.option("partitionOverwriteMode", overwrite_mode)
             .parquet(self.path, mode="overwrite", partitionBy=self.date_column)
         )

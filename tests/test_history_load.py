@@ -129,7 +129,8 @@ def test_a_blank_key_stops_the_load_before_silver(spark, lake):
 def test_a_key_that_still_repeats_leaves_silver_and_its_rejects_untouched(spark, lake, monkeypatch):
     history.build_silver(lake, frame(spark, [record()] * 2))
     before = sorted(Path(lake.root).rglob("*"))
-    monkeypatch.setattr(mastering, "rank_records", lambda rows: mastering.prepare(rows).selectExpr("*", "1L as row_rank"))
+    both_winning = mastering.prepare(frame(spark, [record(day=9)] * 2)).selectExpr("*", "1L as row_rank")
+    monkeypatch.setattr(mastering, "rank_records", lambda _: both_winning)
     with pytest.raises(GateError, match="repeated_keys = 1"):
         history.build_silver(lake, frame(spark, [record(day=9)] * 2))
     assert sorted(Path(lake.root).rglob("*")) == before

@@ -152,14 +152,16 @@ def test_a_refused_run_publishes_no_vintage_and_revises_none(report):
     feed = whole_run(11) + whole_run(12, {10: 500}, at=1500)[1:] + whole_run(13, {10: 100})
     vintages = report("availability_vintages", [record(1)], feed)
     assert {run_day for run_day, *_ in vintages} == {11, 13}
-    assert [row for row in vintages if row[1] == 10] == [(11, 10, "AA", 1380, 480, None), (13, 10, "AA", 1340, 480, -40)]
+    of_the_tenth = [row for row in vintages if row[1] == 10]
+    assert of_the_tenth == [(11, 10, "AA", 1380, 480, None), (13, 10, "AA", 1340, 480, -40)]
 
 
 def test_the_vintages_are_what_the_daily_job_enters_in_its_ledger(spark, messy_dir):
     job = common.daily_job(spark, messy_dir, read_input(spark, messy_dir, "flight_feed"))
     job.run()
     totals = queries.ground_time.availability_vintages(spark, messy_dir).groupBy("run_date", "flight_date")
-    assert values(totals.sum("availability")) == values(job.lake.ledger.read(), "run_date", "flight_date", "availability")
+    ledger = values(job.lake.ledger.read(), "run_date", "flight_date", "availability")
+    assert values(totals.sum("availability")) == ledger
 
 
 @pytest.mark.parametrize(
