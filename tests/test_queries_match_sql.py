@@ -5,7 +5,8 @@ import re
 import pytest
 
 from groundtime import queries
-from groundtime.queries import sql
+from groundtime.operators import feed_history
+from groundtime.queries import common, sql
 from tests.support import assert_matches_sql, limits, plan_of
 
 QUERIES = queries.catalog()
@@ -14,7 +15,6 @@ QUERIES = queries.catalog()
 ROUTED_BY_SIZE = [
     "aircraft_day_availability",
     "availability_restatement",
-    "availability_vintages",
     "common_clock_availability",
     "csv_schema_drift",
     "csv_typed_landing",
@@ -48,3 +48,11 @@ def test_on_empty_tables(spark, empty_dir, name):
 def test_on_the_routes_of_large_and_skewed_tables(spark, skewed_dir, name):
     with limits(spark, crowded_rows=40, part_rows=100, broadcast_bytes=0):
         assert assert_matches_sql(QUERIES[name](spark, skewed_dir), skewed_dir, sql.statement(name)) > 0
+
+
+def test_vintages_on_the_routes_of_large_and_skewed_tables(spark, skewed_dir):
+    """The daily job would refuse every run of so skewed a feed, so here they all count as accepted."""
+    all_runs = sql.statement("availability_vintages").replace(*map(sql.expand, ["${accepted_run_rows}", "${run_rows}"]))
+    with limits(spark, crowded_rows=40, part_rows=100, broadcast_bytes=0):
+        vintages = feed_history.vintages(*common.history_and_feed(spark, skewed_dir))
+        assert assert_matches_sql(vintages, skewed_dir, all_runs) > 0
