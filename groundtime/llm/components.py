@@ -1,47 +1,20 @@
-"""Connected components by alternating large-star and small-star (Kiveris et al., 2014)."""
+"""Connected components of links: across the cluster, and among the rows of one task."""
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from groundtime.sources.scratch import rolling_folders, stage, stage_and_measure
+from groundtime.operators import graph
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that is linked to some `other` one, with the smallest node of its `component`.
 
-    The two steps rewire the links until every component is a star around its smallest node, which
-    takes about log n turns even for a chain. A node's neighbours are only aggregated and joined,
-    never collected, so a hub may have any number of them. Each turn is written to the shared
-    checkpoint folder. Repeated links, links of a node to itself and links with a null end are ignored.
+    Large-star and small-star steps alternate until every component is a star, so none is ever
+    gathered. Repeated links, links of a node to itself and links with a null end are ignored.
     """
-    folders = rolling_folders(links.sparkSession, live=3)
-    edges = links.where("node != other").selectExpr("greatest(node, other) as node", "least(node, other) as other")
-    while True:
-        edges = stage(edges.distinct(), next(folders))
-        both_ways = edges.selectExpr("stack(2, node, other, other, node) as (node, other)")
-        lowest, outside_stars = stage_and_measure(
-            both_ways.groupBy("node").agg(
-                F.least(F.min("other"), "node").alias("component"), F.count("*").alias("degree")
-            ),
-            F.count_if(F.expr("component < node and degree > 1")),
-            next(folders),
-        )
-        if not outside_stars:
-            return lowest.select("node", "component")
-        edges = _small_star(_large_star(edges, lowest))
-
-
-def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
-    """Hand every node's larger neighbours to the lowest node around it. Edges lead from larger to smaller."""
-    around_other = lowest.selectExpr("node as other", "component")
-    return edges.join(around_other, "other").selectExpr("node", "component as other")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand every node and its smaller neighbours to the lowest of them."""
-    lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
-    return edges.join(lowest, "node").selectExpr("if(other = lowest, node, other) as node", "lowest as other")
+    edges = links.where("node != other").selectExpr("greatest(node, other) as node", "least(node, other) as target")
+    stars = graph.connected_components(edges)
+    return stars.selectExpr("explode(array(node, target)) as node", "target as component").distinct()
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

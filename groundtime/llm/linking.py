@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from groundtime.llm.batches import run_bounds, whole_runs
 from groundtime.llm.components import unite
+from groundtime.operators.skew import Lookup
 from groundtime.sources.scratch import stage_and_measure
 
 # Given rows with their details, a test that tells for two arrays of row numbers which of those pairs match.
@@ -28,7 +29,7 @@ def spanning_links(members: DataFrame, details: DataFrame, matcher: Matcher, til
     `members` has `group`, `node` and a `weight` of at least 1; a tile weighs about `tile_weight`.
     `details` has `node` and the columns that `matcher` reads. Groups of one never fetch theirs.
     """
-    shared = (
+    shared = Lookup(
         members.groupBy("group")
         .agg(
             F.count("*").alias("size"),
@@ -36,8 +37,9 @@ def spanning_links(members: DataFrame, details: DataFrame, matcher: Matcher, til
             F.min_by("node", F.xxhash64("group", "node")).alias("anchor"),
         )
         .where("size > 1")
+        .drop("size")
     )
-    dealt = members.join(shared, "group").selectExpr(
+    dealt = shared.join(members, ["group"]).selectExpr(
         "*", "explode(if(node = anchor, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))) as tile"
     )
     loose = F.expr("tiles > 1 and root != anchor")
@@ -52,17 +54,22 @@ def spanning_links(members: DataFrame, details: DataFrame, matcher: Matcher, til
     return links.withColumnRenamed("root", "other")
 
 
-def _remaining_cells(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Put the loose members in tiles of their own, and pair those with each other and with all other tiles."""
-    counts = members.where("loose").groupBy("group").agg(F.ceil(F.sum("weight") / tile_weight).alias("loose_tiles"))
-    paired = members.join(counts, "group").selectExpr(
+def tile_cells(members: DataFrame) -> DataFrame:
+    """Deal a group's members into tiles, and repeat each for every cell (`tile`, `other_tile`) that its `own` is in.
+
+    The `loose` members fill `loose_tiles`, which meet all tiles. The others need not be compared with
+    each other, so their `tiles` meet only the loose ones.
+    """
+    return members.selectExpr(
         "*",
         "if(loose, pmod(xxhash64(node), loose_tiles), loose_tiles + pmod(xxhash64(node), tiles)) as own",
         "explode(sequence(0, loose_tiles - 1 + if(loose, tiles, 0))) as met",
-    )
-    return paired.selectExpr(
-        "group", "node", "root", "anchor", "least(own, met) as tile", "greatest(own, met) as other_tile"
-    )
+    ).selectExpr("*", "least(own, met) as tile", "greatest(own, met) as other_tile")
+
+
+def _remaining_cells(members: DataFrame, tile_weight: int) -> DataFrame:
+    counts = members.where("loose").groupBy("group").agg(F.ceil(F.sum("weight") / tile_weight).alias("loose_tiles"))
+    return tile_cells(Lookup(counts).join(members, ["group"])).select(*_CELL, "node", "root", "anchor")
 
 
 def _roots(cells: DataFrame, details: DataFrame, matcher: Matcher) -> DataFrame:

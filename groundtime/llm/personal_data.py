@@ -57,7 +57,7 @@ def find_spans(docs: DataFrame, known: DataFrame | None = None, bootstrap: Boots
     trusted = _trusted_patterns(mentions, bootstrap)
     columns = [*DOCUMENT_KEY, "kind", "start", "end", "start_byte", "end_byte"]
     in_context = mentions.where("not seed").select(*columns, F.explode("patterns").alias("pattern"))
-    discovered = in_context.join(trusted, "pattern", "left_semi").select(columns).distinct()
+    discovered = Lookup(trusted).join(in_context, ["pattern"], "left_semi").select(columns).distinct()
     return mentions.where("seed").select(columns).unionByName(discovered)
 
 
@@ -88,13 +88,13 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Every row and column stays, and a text without spans, null or not, is unchanged.
     """
     before = "if(i = 0, 0, spans[i - 1].covered)"
-    redacted = f"""concat(
+    # Bytes can be cut at any place at once, where characters would have to be counted from the start each time.
+    redacted = f"""transform(array(binary(row.text)), bytes -> concat(
         array_join(transform(spans, (span, i) -> if(
             span.start_byte < {before},
             '',
-            concat(string(substring(binary(row.text), {before} + 1, span.start_byte - {before})),
-                   '<', upper(span.kind), '>'))), ''),
-        string(substring(binary(row.text), element_at(spans, -1).covered + 1)))"""
+            string(substring(bytes, {before} + 1, span.start_byte - {before})) || '<' || upper(span.kind) || '>')), ''),
+        string(substring(bytes, element_at(spans, -1).covered + 1))))[0]"""
     text = F.expr(f"if(array_size(spans) = 0, row.text, {redacted})")
     return spans_per_document(docs, spans).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -111,8 +111,8 @@ def _mentions(docs: DataFrame, known: DataFrame | None) -> DataFrame:
     apart = apart.where("seed or overlaps is not true")
 
     if known is not None:
-        listed = known.selectExpr("value", "true as listed").distinct()
-        apart = apart.join(listed, "value", "left").withColumn("seed", F.expr("seed or listed is true"))
+        listed = Lookup(known.selectExpr("value", "true as listed").distinct())
+        apart = listed.join(apart, ["value"], "left").withColumn("seed", F.expr("seed or listed is true"))
     # Only a hash of each value is kept, so no personal data is left in scratch tables.
     return apart.select(
         *DOCUMENT_KEY,
