@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: list each vector's cap filters, join on the filters, and verify the cosines.
 
-Equal vectors become one node. Filters with the same members are verified once, a crowded filter is
-cut into tiles, and a pair counts only under the first filter that it shares. So links are counted
-exactly, inside tasks, and no pair is ever shuffled.
+Equal vectors become one node. A crowded filter is cut into tiles, and a pair counts only under the
+fullest filter that it shares. So a group of near copies is compared once although it meets in many
+filters, links are counted exactly and inside tasks, and no pair is ever shuffled.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from groundtime.llm.batches import run_bounds, whole_runs
 from groundtime.llm.cap_filters import CapFilters, unit_rows
 from groundtime.llm.components import connected_components, unite
+from groundtime.llm.linking import tile_cells
 from groundtime.operators.skew import Lookup
 from groundtime.sources.scratch import stage
 
@@ -48,7 +49,8 @@ def duplicate_vectors(
     count, dimensions = nodes.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
     filters = CapFilters.tuned(dimensions or 0, count, threshold, recall, seed)
 
-    found = stage(_verified(_cells(nodes, stage(_passed_filters(nodes, filters)), tile_vectors), threshold))
+    listed = stage(_shared_filters(stage(_passed_filters(nodes, filters))))
+    found = stage(_verified(_cells(nodes, listed, tile_vectors), threshold))
     components = connected_components(found.selectExpr("node", "root as other"))
     linked = Lookup(
         nodes.join(found.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")
@@ -88,25 +90,46 @@ def _passed_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
     return nodes.select("node", "embedding").mapInArrow(decode, "node bigint, filter bigint")
 
 
-def _cells(nodes: DataFrame, passed: DataFrame, tile_vectors: int) -> DataFrame:
-    """A row for each node, each shared filter of it, and each tile of that filter that its `own` tile has to meet."""
-    shared = (
+def _shared_filters(passed: DataFrame) -> DataFrame:
+    """For each `node`, the `filters` that it shares, fullest first. Of filters with the same members, one is enough."""
+    shared = Lookup(
         passed.groupBy("filter")
         .agg(F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where("size > 1")
         .groupBy("size", "first", "members")
         .agg(F.min("filter").alias("filter"))
-        .select("filter", F.ceil(F.col("size") / tile_vectors).alias("tiles"))
+        .select("filter", "size")
     )
-    listed = passed.join(shared, "filter").groupBy("node").agg(F.collect_set(F.struct("filter", "tiles")).alias("all"))
-    return (
-        nodes.join(listed, "node")
-        .selectExpr("*", "array_size(embedding) as length", "all.filter as filters", "inline(all)")
-        .selectExpr("*", "pmod(xxhash64(digest), tiles) as own", "explode(sequence(0, tiles - 1)) as met")
+    fullest_first = F.sort_array(F.collect_set(F.struct(-F.col("size"), "filter")))["filter"]
+    return shared.join(passed, ["filter"]).groupBy("node").agg(fullest_first.alias("filters"))
+
+
+def _cells(nodes: DataFrame, listed: DataFrame, tile_vectors: int) -> DataFrame:
+    """Each vector in each pair of tiles that has to be compared, with the `earlier` filters of its list.
+
+    Members of a filter whose lists begin with the same other filter, their home, have met there
+    already. The largest such crowd is compared only with the remaining, loose members.
+    """
+    members = listed.selectExpr("node", "filters[0] as home", "posexplode(filters) as (place, filter)")
+    crowd = F.max(F.when(F.col("home") != F.col("filter"), F.struct("count", "home")))
+    layouts = Lookup(
+        members.groupBy("filter", "home")
+        .count()
+        .groupBy("filter")
+        .agg(F.sum("count").alias("size"), crowd.alias("crowd"))
         .selectExpr(
-            *["length", "filter", "least(own, met) as tile", "greatest(own, met) as other_tile", "own"],
-            *["digest", "node", "copies", "embedding", "filter(filters, other -> other < filter) as earlier"],
+            "filter",
+            "crowd.home as crowd_home",
+            f"ceil(coalesce(crowd.count, 0) / {tile_vectors}) as tiles",
+            f"ceil((size - coalesce(crowd.count, 0)) / {tile_vectors}) as loose_tiles",
         )
+        .where("loose_tiles > 0")
+    )
+    placed = tile_cells(layouts.join(members, ["filter"]).withColumn("loose", F.expr("not home <=> crowd_home")))
+    return placed.join(nodes.join(listed, "node"), "node").selectExpr(
+        "array_size(embedding) as length",
+        *["filter", "tile", "other_tile", "own", "digest", "node", "copies", "embedding"],
+        "slice(filters, 1, place) as earlier",
     )
 
 
