@@ -17,12 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from groundtime.llm.batches import PARCEL_SCHEMA, gathered, pack, slices, unpack
-from groundtime.session import shuffle_partitions
 
 BLOCK_BYTES = 32 << 20
 
 _SMALLEST_BLOCK_BYTES = 1 << 20
 _BLOCKS_PER_REQUEST = 4096
+# A vocabulary grows about with the square root of its text (Heaps' law). A text of n² times this many bytes
+# is given n buckets, which puts some tens of thousands of words in each.
+_BUCKET_UNIT_BYTES = 50_000
 _WORDS_PER_BATCH = 1 << 16
 _UNPACKED_AT_ONCE_BYTES = 2 << 20
 _SPLIT_AT_ONCE_BYTES = 1 << 19
@@ -43,6 +45,8 @@ class WordBlocks:
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
         for_all_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_BLOCK_BYTES)
         self._count = max(math.ceil(size / block_bytes), for_all_cores)
+        request_groups = math.ceil(self._count / _BLOCKS_PER_REQUEST)
+        self._buckets = request_groups * math.ceil(math.sqrt(size / request_groups / _BUCKET_UNIT_BYTES))
         self._split = split
         self._parcels = self._send(rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), self._count)))
 
@@ -68,13 +72,12 @@ class WordBlocks:
             found = pa.table({"block": pa.repeat(key[0], len(words)), "word": words, "count": counts})
             return pa.Table.from_batches(found.to_batches(_WORDS_PER_BATCH), found.schema)
 
-        buckets = min(shuffle_partitions(self._parcels.sparkSession), 4 * self._count)
         return (
             self._parcels.groupBy("target")
             .applyInArrow(distinct_words, "block int, word string, count bigint")
             .withColumn("request", F.expr(f"block div {_BLOCKS_PER_REQUEST}"))
-            .withColumn("bucket", F.pmod(F.xxhash64("word", "request"), buckets).cast("int"))
-            .repartitionById(buckets, "bucket")
+            .withColumn("bucket", F.pmod(F.xxhash64("word", "request"), self._buckets).cast("int"))
+            .repartitionById(self._buckets, "bucket")
             .groupBy("word", "request", "bucket")
             .agg(F.collect_list("block").alias("blocks"), F.sum("count").alias("count"))
             .drop("request")
