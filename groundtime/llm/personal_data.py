@@ -82,10 +82,11 @@ def spans_per_document(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def redact(docs: DataFrame, spans: DataFrame, length_column: str | None = None) -> DataFrame:
     """`docs` with each of the `spans` replaced by a tag such as `<EMAIL>`. Overlapping spans share the first one's tag.
 
-    Every row and column stays, and a text without spans, null or not, is unchanged.
+    Every row and column stays, and a row without spans is unchanged, whether or not its text is null.
+    In the other rows, a `length_column` is set to the characters of the new text.
     """
     before = "if(i = 0, 0, spans[i - 1].covered)"
     # Bytes can be cut at any place at once, where characters would have to be counted from the start each time.
@@ -95,8 +96,15 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
             '',
             string(substring(bytes, {before} + 1, span.start_byte - {before})) || '<' || upper(span.kind) || '>')), ''),
         string(substring(bytes, element_at(spans, -1).covered + 1))))[0]"""
-    text = F.expr(f"if(array_size(spans) = 0, row.text, {redacted})")
-    return spans_per_document(docs, spans).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    changed = F.col("row").withField("text", F.col("redacted"))
+    if length_column:
+        changed = changed.withField(length_column, F.length("redacted").cast(docs.schema[length_column].dataType))
+    return (
+        spans_per_document(docs, spans)
+        .withColumn("redacted", F.expr(f"if(array_size(spans) > 0, {redacted}, null)"))
+        .select(F.when(F.isnull("redacted"), F.col("row")).otherwise(changed).alias("row"))
+        .select("row.*")
+    )
 
 
 def _mentions(docs: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -113,7 +121,7 @@ def _mentions(docs: DataFrame, known: DataFrame | None) -> DataFrame:
     if known is not None:
         listed = Lookup(known.selectExpr("value", "true as listed").distinct())
         apart = listed.join(apart, ["value"], "left").withColumn("seed", F.expr("seed or listed is true"))
-    # Only a hash of each value is kept, so no personal data is left in scratch tables.
+    # Only a hash of each value is kept, so the scratch tables hold no identifier.
     return apart.select(
         *DOCUMENT_KEY,
         *["kind", "start", "end", "start_byte", "end_byte", "seed"],

@@ -30,6 +30,11 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     store, folder = fs.FileSystem.from_uri(folder_uri)
     store.create_dir(folder)
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    stream = store.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        store.delete_file(draft)
+        raise
     store.move(draft, f"{folder}/{name}")

@@ -46,7 +46,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, data_
     }
 
     kept = in_order([*clean, clean[5], (500, f"{prose('c', 50)} <EMAIL>", "en")])
-    expected = [(doc_id, text, lang or "de", len(text), "extra") for doc_id, text, lang in kept]
+    recounted = {500: len(kept[-1][1])}
+    expected = [(doc_id, text, lang or "de", recounted.get(doc_id), "extra") for doc_id, text, lang in kept]
     assert values(docs, "doc_id", "text", "lang", "n_chars", "score") == expected
     library = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
     encoded = values(corpus_pipeline.STAGES[-1][1](spark, docs, data_dir), "doc_id", "token_ids", "round_trip")

@@ -67,7 +67,7 @@ def test_payloads_come_back_whole_through_chunks_of_other_sizes(spark, tmp_path)
 
     with pytest.raises(PythonException, match="do not match its digest"):
         warc.write_archives(chunks.where("chunk_no != 3"), str(tmp_path / "gap"), CAPTURED)
-    assert not (tmp_path / "gap" / "_SUCCESS").exists()
+    assert list((tmp_path / "gap").glob("_*")) == []
 
 
 def test_a_huge_record_is_never_held_whole(tmp_path):
