@@ -1,13 +1,19 @@
 """From raw documents to the token ids of those fit to train on.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
-the stage before it kept. All but the last return the columns that they were given.
+the stage before it kept. All but the last return the columns that they were given, extra ones too.
+Every stage reads whole texts, treats the copies of a repeated row alike, and gives no rows for no rows.
+
+Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.llm import decontamination, minhash, personal_data, queries
+from groundtime.session import start_session
 from groundtime.sources.scratch import rolling_folders, stage
 
 # The predicted language must be likelier than not. A text that resembles none of them scores 0.25 to 0.4.
@@ -39,9 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and let `n_chars` count the text as it then is. Every row stays."""
-    redacted = personal_data.redact(docs, personal_data.find_spans(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by tags, and count those texts' `n_chars` anew. Rows without any stay as they are."""
+    return personal_data.redact(docs, personal_data.find_spans(docs), length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), next(folders))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.data_dir).write.parquet(arguments.output)
