@@ -89,12 +89,12 @@ class DailyJob:
         if not lake.withdrawals.has_rows_on(run_date):
             entry = lake.spark.range(1).select(F.lit(run_date).alias("run_date"), load_time().alias("withdrawn_at"))
             lake.withdrawals.replace_dates(entry, [run_date])
-        # A run's outcomes are stored before it reaches Silver, and cleared only when it has left.
-        if not lake.outcomes.has_rows_on(run_date):
-            return
-
         silver.require_whole(lake)
         stored, from_run = lake.silver.read_dates(days), F.col("run_date").eqNullSafe(run_date)
+        # The run's outcomes are cleared last, so they tell of a withdrawal that reached Silver but not Gold.
+        if not lake.outcomes.has_rows_on(run_date) and stored.where(from_run).isEmpty():
+            return
+
         restored = merging.without_run(stored, run_date, self._records_before(run_date))
         silver.stage_dates(lake, stored.where(~from_run).unionByName(restored, allowMissingColumns=True), days)
         if not lake.undone.has_rows_on(run_date):

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from groundtime.session import side_by_side, unless_configured
 from groundtime.sources import files
 
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -171,7 +173,7 @@ class DatedTable:
 
     def _write(self, rows: DataFrame, overwrite_mode: str, summary_tasks: int) -> tuple[int, set[date]]:
         if not self.holds_records:
-            rows = rows.repartition(summary_tasks, self.date_column)
+            rows = rows.repartition(summary_tasks, self.date_column) if summary_tasks > 1 else rows.coalesce(1)
         written = Observation()
         # An observed date would pass through a calendar that lacks ten days of October 1582, so its number is taken.
         days = F.collect_set(F.unix_date(self.date_column)).alias("days")
@@ -189,6 +191,10 @@ class DatedTable:
 
 def _overwrite_with_nothing(spark: SparkSession, folders: list[str]) -> None:
     """A partitioned write of no rows leaves no data file behind."""
-    if folders:
+    options = {"partitionOverwriteMode": "static", **_NO_SUCCESS_FILE}
+
+    def overwrite(folder: str) -> None:
         nothing = spark.sql("select 0 as value, 0 as part where false")
-        side_by_side(spark, *[partial(nothing.write.parquet, folder, "overwrite", "part") for folder in folders])
+        nothing.write.options(**options).parquet(folder, mode="overwrite", partitionBy="part")
+
+    side_by_side(spark, *[partial(overwrite, folder) for folder in folders])
