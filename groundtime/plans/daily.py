@@ -29,13 +29,15 @@ log = logging.getLogger(__name__)
 class DailyJob:
     """Processes the feed runs that `plans.landing` has stored in the lake.
 
-    `history` is the records that Silver was loaded from, if the lake's Bronze does not hold them.
+    `history` is the records that Silver was loaded from, if the lake's Bronze does not hold them. To
+    catch up, as many as `runs_per_merge` runs are merged in one pass, which changes no result.
     """
 
     lake: Lake
     band: VolumeBand
     policy: FeedPolicy = FeedPolicy()
     history: DataFrame | None = None
+    runs_per_merge: int = 30
 
     def run(self) -> list[date]:
         """Check the new runs, process every accepted one that is not finished, oldest first, and return their dates."""
@@ -45,12 +47,20 @@ class DailyJob:
         runs = self.open_runs()
         if not runs:
             return []
-        # Only publishing changes Silver, so each run is staged while the one before it is being finished.
+        # A run that was stopped half-way may be in Silver already, so it is finished before any other is merged.
+        begun = list(filter(self.lake.outcomes.has_rows_on, runs))
+        if len(begun) > 1:
+            # Only their days together show where Silver ended before them, and so which edge of Gold was cut off.
+            silver.require_whole(self.lake)
+            corrections.refresh_gold(self.lake, self._days_of(*begun))
+        fresh, size = [run_date for run_date in runs if run_date not in begun], self.runs_per_merge
+        merges = [[run_date] for run_date in begun] + [fresh[at : at + size] for at in range(0, len(fresh), size)]
+        # Only publishing changes Silver, so each merge is staged while the one before it is being finished.
         meanwhile = partial(self.quarantine, runs)
-        for run_date in runs:
-            side_by_side(self.lake.spark, partial(self.stage, run_date), meanwhile)
+        for together in merges:
+            side_by_side(self.lake.spark, partial(self.stage, together), meanwhile)
             silver.publish(self.lake)
-            meanwhile = partial(self.finish, run_date)
+            meanwhile = partial(self.finish, together)
         side_by_side(self.lake.spark, partial(self.report, runs), meanwhile)
         return runs
 
@@ -112,33 +122,36 @@ class DailyJob:
         """Store the duplicates that lose within each of the runs."""
         self.lake.run_rejects.replace_dates(mastering.feed_rejects(self.lake.feed.read_dates(runs), per_run=True), runs)
 
-    def stage(self, run_date: date) -> None:
-        """Write aside the Silver dates of an accepted run with the run merged in. What later runs wrote stays."""
-        lake = self.lake
-        feed = lake.feed.read_dates([run_date])
-        outcomes = silver.stage_merge(lake, feed, self._days_of(run_date), merging.Rule.LATEST_RUN_WINS)
+    def stage(self, runs: Sequence[date]) -> None:
+        """Write aside the Silver dates of accepted runs with those runs merged in. What later runs wrote stays."""
+        lake, days = self.lake, self._days_of(*runs)
+        if len(runs) > 1:
+            outcomes = silver.stage_runs(lake, runs, days, self.policy.window_days)
+        else:
+            outcomes = silver.stage_merge(lake, lake.feed.read_dates(runs), days, merging.Rule.LATEST_RUN_WINS)
+            outcomes = outcomes.withColumn("run_date", F.lit(runs[0]))
         # A second attempt may find its own changes already in Silver, so the first attempt's counts are kept.
-        if not lake.outcomes.has_rows_on(run_date):
-            lake.outcomes.replace_dates(outcomes.withColumn("run_date", F.lit(run_date)), [run_date])
+        if not lake.outcomes.has_rows_on(runs[0]):
+            lake.outcomes.replace_dates(outcomes, runs)
 
-    def finish(self, run_date: date) -> None:
-        """Refresh Gold for a merged run, and enter the run's days in the ledger."""
-        lake, days = self.lake, self._days_of(run_date)
+    def finish(self, runs: Sequence[date]) -> None:
+        """Refresh Gold for merged runs, and enter their days in the ledger."""
+        lake, days = self.lake, self._days_of(*runs)
         corrections.refresh_gold(lake, days)
-        totals = lake.gold.read_dates(days).groupBy("flight_date").agg(F.sum("availability").alias("availability"))
-        entries = (
-            lake.outcomes.read_dates([run_date])
-            .join(totals, "flight_date", "left")
-            .selectExpr(
-                "run_date",
-                "flight_date",
-                "replaced_rows + inserted_rows as row_count",
-                "rows_before + inserted_rows as stored_rows",
-                "coalesce(availability, 0) as availability",
-            )
+        outcomes = lake.outcomes.read_dates(runs)
+        if len(runs) == 1:
+            totals = lake.gold.read_dates(days).groupBy("flight_date").agg(F.sum("availability").alias("published"))
+            outcomes = outcomes.join(totals, "flight_date", "left")
+            outcomes = outcomes.withColumn("availability", F.coalesce("availability", "published"))
+        entries = outcomes.selectExpr(
+            "run_date",
+            "flight_date",
+            "replaced_rows + inserted_rows as row_count",
+            "rows_before + inserted_rows as stored_rows",
+            "coalesce(availability, 0) as availability",
         )
-        lake.ledger.replace_dates(entries, [run_date])
-        log.info("Run %s is finished", run_date)
+        lake.ledger.replace_dates(entries, runs)
+        log.info("Runs finished: %s", ", ".join(map(str, runs)))
 
     def report(self, runs: Sequence[date]) -> None:
         """Store the row drift and change rate of all merged runs, and warn where `runs` fail them. Neither blocks."""
@@ -147,13 +160,16 @@ class DailyJob:
             "row_drift": feed_checks.row_drift(outcomes, self.policy),
             "change_rate": feed_checks.change_rate(outcomes, outcomes, self.policy),
         }
-        for name, rows in reports.items():
+
+        def store(name: str, rows: DataFrame) -> None:
             table = self.lake.report(name)
             table.replace(rows)
             for failure in table.read(rows.schema).where(F.col("run_date").isin(runs) & ~F.col("passed")).collect():
                 details = ", ".join(f"{column} = {value}" for column, value in failure.asDict().items())
                 log.warning("Check %s failed: %s", name, details)
 
+        side_by_side(self.lake.spark, *[partial(store, *report) for report in reports.items()])
+
     def _standing_runs(self) -> list[date]:
         accepted = {row.run_date for row in self.lake.verdicts.read().where("accepted").collect()}
         return sorted(accepted.difference(self.lake.withdrawals.dates()))
@@ -172,6 +188,7 @@ class DailyJob:
         numbered = [records.where(on_its_days).withColumn("_layer", F.lit(n)) for n, records in enumerate(layers)]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
-    def _days_of(self, run_date: date) -> list[date]:
-        """An accepted run carries exactly these flight dates."""
-        return [run_date - timedelta(days=age) for age in range(self.policy.window_days, 0, -1)]
+    def _days_of(self, *runs: date) -> list[date]:
+        """Accepted runs carry exactly these flight dates."""
+        ages = range(1, self.policy.window_days + 1)
+        return sorted({run_date - timedelta(days=age) for run_date in runs for age in ages})

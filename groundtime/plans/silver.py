@@ -14,8 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.operators import merging
+from groundtime.operators import calendar, catching_up, merging
 from groundtime.operators.gates import GateError
+from groundtime.session import side_by_side
 from groundtime.sources import files
 from groundtime.sources.lake import Lake
 from groundtime.sources.tables import DatedTable
@@ -63,12 +64,27 @@ def stage_merge(lake: Lake, feed: DataFrame, dates: Sequence[date], rule: mergin
     stage_dates(lake, merging.merge(lake.silver.read_dates(dates), feed, rule).withColumnRenamed("outcome", "_outcome"))
     staged = lake.pending_merge.read(notes=True).withColumnRenamed("_outcome", "outcome")
     per_date = merging.outcome_counts(staged).toArrow()
-    repeated_keys = sum(per_date["repeated_keys"].to_pylist())
-    if repeated_keys:
-        raise GateError(f"The merge would leave {repeated_keys} repeated keys in Silver")
+    _require_unique(sum(per_date["repeated_keys"].to_pylist()))
     return lake.spark.createDataFrame(per_date.drop_columns("repeated_keys"))
 
 
+def stage_runs(lake: Lake, runs: Sequence[date], dates: Sequence[date], window_days: int) -> DataFrame:
+    """`stage_merge` for several landed runs at once. The counts are per run, and have the `availability` after it."""
+    spark = lake.spark
+    require_whole(lake)
+    stage_dates(lake, catching_up.merge_runs(lake.silver.read_dates(dates), lake.feed.read_dates(runs)))
+    staged = lake.pending_merge.read(notes=True)
+    beside = lake.silver.read_dates(calendar.with_neighbours(dates).difference(dates))
+    repeated_keys, counts, totals = side_by_side(
+        spark,
+        lambda: catching_up.repeated_keys(staged).count(),
+        lambda: catching_up.outcomes_per_run(staged).toArrow(),
+        lambda: catching_up.availability_per_run(staged, beside, runs, window_days).toArrow(),
+    )
+    _require_unique(repeated_keys)
+    return spark.createDataFrame(counts.join(totals, ["run_date", "flight_date"])).fillna({"availability": 0})
+
+
 def stage_dates(lake: Lake, rows: DataFrame, emptied: Sequence[date] = ()) -> None:
     """Write aside `rows` as all that their dates are to hold. Any other of the dates `emptied` is to hold nothing."""
     lake.pending_merge.replace(rows.hint("rebalance", "flight_date"), emptied)
@@ -86,6 +102,11 @@ def publish(lake: Lake) -> None:
     files.touch(spark, _marker(lake, "PUBLISHED"))
 
 
+def _require_unique(repeated_keys: int) -> None:
+    if repeated_keys:
+        raise GateError(f"The merge would leave {repeated_keys} repeated keys in Silver")
+
+
 @contextmanager
 def _new_load(lake: Lake) -> Iterator[None]:
     """Silver then holds no feed run, so the ledger is emptied and the daily job merges the runs again."""

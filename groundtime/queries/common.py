@@ -110,8 +110,8 @@ def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
 
 def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     """`lake_with_silver`, with the Gold that belongs to it."""
-    lake = lake_with_silver(spark, data_dir)
-    history.refresh(lake, ["gold"])
+    lake = Lake.temporary(spark)
+    _store_silver_and_gold(lake, data_dir)
     return lake
 
 
@@ -119,17 +119,13 @@ def daily_job(spark: SparkSession, data_dir: str, feed: DataFrame, keyless_runs:
     """The daily job of a temporary lake that holds the history's Silver and Gold, and has landed and checked `feed`."""
     lake, records = Lake.temporary(spark), read_input(spark, data_dir, "flights")
 
-    def load_history() -> None:
-        _store_silver(lake, records)
-        history.refresh(lake, ["gold"])
-
     def land_and_check() -> DailyJob:
         landing.land_feed(lake, feed, keyless_runs)
         job = DailyJob(lake, VolumeBand.around(profiling.rows_per_day(records)), history=records)
         job.screen()
         return job
 
-    return side_by_side(spark, load_history, land_and_check)[-1]
+    return side_by_side(spark, lambda: _store_silver_and_gold(lake, data_dir), land_and_check)[-1]
 
 
 def stored_silver(lake: Lake) -> DataFrame:
@@ -142,3 +138,13 @@ def stored_gold(lake: Lake) -> DataFrame:
 
 def _store_silver(lake: Lake, records: DataFrame) -> None:
     silver.start_over(lake, mastering.master_by_date(records))
+
+
+def _store_silver_and_gold(lake: Lake, data_dir: str) -> None:
+    """Gold's one shuffle by aircraft also masters its few columns, so it need not wait for Silver."""
+    spark = lake.spark
+    side_by_side(
+        spark,
+        lambda: _store_silver(lake, read_input(spark, data_dir, "flights")),
+        lambda: lake.gold.replace(airline_days(spark, data_dir)),
+    )

@@ -49,8 +49,12 @@ def prepare_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mastered history after merging the whole feed as one batch."""
     records, feed = common.history_and_feed(spark, data_dir)
-    corrections.quarantine_batch(Lake.temporary(spark), feed, "whole-feed")
-    return merging.upsert(records, feed)
+    merged, _ = side_by_side(
+        spark,
+        lambda: merging.upsert(records, feed),
+        lambda: corrections.quarantine_batch(Lake.temporary(spark), feed, "whole-feed"),
+    )
+    return merged
 
 
 def scoped_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ VERSION_SCHEMA = f"{SOURCE_SCHEMA}, filed_under date"
 GOLD_SCHEMA = "flight_date date, airline string, availability bigint, night_availability bigint"
 DELIVERY_SCHEMA = "run_date date, flight_date date, row_count bigint, unusable_rows bigint"
 VERDICT_SCHEMA = "run_date date, feed_rows bigint, accepted boolean, reasons string"
+# `availability` is null for a run that was merged alone, since Gold then tells it.
 OUTCOME_SCHEMA = (
     "run_date date, flight_date date, rows_before bigint, replaced_rows bigint, changed_rows bigint, "
-    "inserted_rows bigint"
+    "inserted_rows bigint, availability bigint"
 )
 LEDGER_SCHEMA = "run_date date, flight_date date, row_count bigint, stored_rows bigint, availability bigint"
 WITHDRAWAL_SCHEMA = "run_date date, withdrawn_at timestamp_ntz"

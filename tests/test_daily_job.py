@@ -1,6 +1,7 @@
 """The daily job with a feed of three days. However it is interrupted, it must end like an unbroken one."""
 
 import shutil
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -103,6 +104,22 @@ def test_the_ledger_and_the_reports_describe_each_run(unbroken):
     assert rates == [(january(8), 0.5, True), (january(10), None, False)]
 
 
+def test_catching_up_in_one_pass_equals_merging_run_by_run(loaded, tmp_path_factory):
+    """The runs come on both sides of one that is merged already, and one of them adds a flight."""
+    ahead = copy_of(loaded, tmp_path_factory.mktemp("ahead"))
+    deliver(ahead, run(9, elapsed=250))
+    job_for(ahead).run()
+    deliver(ahead, FIRST + LAST + run(11, elapsed=300, extra=[record(8, at=5, delay=-30, tail="N4")]))
+    job_for(ahead).screen()
+
+    def after_merging(runs_per_merge):
+        lake = copy_of(ahead, tmp_path_factory.mktemp("caught_up"))
+        replace(job_for(lake), runs_per_merge=runs_per_merge).run()
+        return contents(lake)[:3], values(lake.outcomes.read().drop("availability"))
+
+    assert after_merging(3) == after_merging(1)
+
+
 def test_a_finished_job_changes_nothing_when_started_again(spark, unbroken):
     tables = (unbroken.silver, unbroken.gold, unbroken.ledger, unbroken.verdicts)
     before = [data_files(table) for table in tables]
@@ -238,11 +255,29 @@ def test_gold_follows_an_emptied_date_and_a_table_widened_across_a_gap(spark, la
     assert_gold_is_current(lake)
 
 
+def test_a_catch_up_across_a_gap_that_dies_before_gold_still_completes_the_old_edge(spark, loaded, tmp_path):
+    lake = copy_of(loaded, tmp_path)
+    deliver(lake, run(20, elapsed=60) + run(22, elapsed=60))
+
+    def die(*_):
+        raise ConnectionError
+
+    lake.gold.replace_dates = die
+    with pytest.raises(ConnectionError):
+        job_for(lake).run()
+    restarted = Lake(spark, lake.root)
+    job_for(restarted).run()
+    assert_gold_is_current(restarted)
+
+
 def test_a_merge_that_would_leave_a_repeated_key_is_not_published(spark, lake):
     silver.start_over(lake, prepare(frame(spark, [record(), record()])))
     before = data_files(lake.silver)
     with pytest.raises(GateError, match="1 repeated keys"):
         corrections.merge_batch(lake, feed_frame(spark, [record(tail="N2")]))
+    deliver(lake, run(4, elapsed=60) + run(5, elapsed=60))
+    with pytest.raises(GateError, match="1 repeated keys"):
+        job_for(lake).stage([january(4), january(5)])
     assert data_files(lake.silver) == before
 
 
