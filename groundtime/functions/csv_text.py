@@ -43,11 +43,9 @@ def leaves_a_quote_open(line: Column) -> Column:
 
 
 def fitting_types(field: Column) -> Column:
-    """One bit for each inferable type that holds the field; null for null."""
-    return sum(
-        (field.rlike(rf"\A(?:{form})\z") & field.try_cast(kind).isNotNull()).cast("int") * (1 << bit)
-        for bit, (kind, form) in enumerate(_TYPE_FORMS.items())
-    ) + F.when(field.isNotNull(), 0)
+    """One bit for each inferable type that holds the field; null if it is empty."""
+    holds = (field.rlike(rf"\A(?:{form})\z") & field.try_cast(kind).isNotNull() for kind, form in _TYPE_FORMS.items())
+    return F.when(field != "", sum(test.cast("int") * (1 << bit) for bit, test in enumerate(holds)))
 
 
 def narrowest_type(fitting: Iterable[int | None]) -> str:

@@ -9,7 +9,7 @@ from groundtime.operators import availability, calendar, feed_checks, fleet, mas
 from groundtime.operators.calendar import DateRange
 from groundtime.operators.feed_checks import VolumeBand
 from groundtime.operators.skew import Routes
-from groundtime.plans import history, landing, silver
+from groundtime.plans import landing, silver
 from groundtime.plans.daily import DailyJob
 from groundtime.schema import LINEAGE_COLUMNS, PREPARED_COLUMNS, SOURCE_COLUMNS
 from groundtime.session import side_by_side

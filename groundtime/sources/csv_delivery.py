@@ -69,7 +69,7 @@ def read_delivery(
         findings = _inspect(records, header, names, types, infer_types)
     inferred = [csv_text.narrowest_type(file.fitting[number] for file in findings) for number in range(len(names))]
     return records.where(F.col("line_text") != header).select(
-        *[_field(number).cast(types.get(name, inferred[number])).alias(name) for number, name in enumerate(names)],
+        *[_typed_field(number, types.get(name, inferred[number])).alias(name) for number, name in enumerate(names)],
         load_time().alias("ingested_at"),
         "source",
     )
@@ -94,28 +94,35 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return records.withColumn("fields", csv_text.fields(F.col("line_text")))
 
 
-def _field(number: int) -> Column:
-    return F.nullif(F.get("fields", number), F.lit(""))
+def _typed_field(number: int, kind: str) -> Column:
+    return F.expr(f"cast(nullif(fields[{number}], '') as {kind})")
 
 
 def _inspect(records: DataFrame, header: str, names: list[str], types: Mapping[str, str], infer: bool) -> list[Row]:
     """One row per file: what is wrong with it, and the `fitting` types of each column that is to be inferred."""
-    is_header = F.col("line_text") == header
-    in_first_block = F.when(F.col("block") == 0, F.col("position"))
-    broken = F.col("fields").isNull()
-    misfits, fitting = [], []
-    for number, name in enumerate(names):
-        field = F.when(~is_header, _field(number))
-        if types.get(name, "string") != "string":
-            misfits.append(F.when(F.count(field) > F.count(field.try_cast(types[name])), name))
-        fitting.append(F.bit_and(csv_text.fitting_types(field)) if infer and name not in types else F.lit(0))
-    ragged = F.count_if(broken | (F.array_size("fields") != len(names))) > 0
-    per_file = records.groupBy("source").agg(
-        F.min(in_first_block).eqNullSafe(F.min(F.when(is_header, in_first_block))).alias("same_header"),
-        F.count_if(broken & csv_text.leaves_a_quote_open(F.col("line_text"))).alias("open_quotes"),
-        (ragged | (F.count_if(is_header) > 1)).alias("malformed"),
-        F.array_compact(F.array(*misfits)).alias("misfits"),
-        F.array(*fitting).alias("fitting"),
+    is_header, broken = F.col("line_text") == header, F.col("fields").isNull()
+    inferred = F.lit([infer and name not in types for name in names])
+    fitting = F.zip_with("fields", inferred, lambda text, wanted: F.when(wanted, csv_text.fitting_types(text)))
+    typed = {number: name for number, name in enumerate(names) if types.get(name, "string") != "string"}
+    misfits = [
+        f"if(bool_or(get(values, {n}) != '' and try_cast(get(values, {n}) as {types[name]}) is null), '{name}', null)"
+        for n, name in typed.items()
+    ]
+    per_line = records.select(
+        "source",
+        F.when(F.col("block") == 0, F.col("position")).alias("in_first_block"),
+        is_header.alias("is_header"),
+        (broken & csv_text.leaves_a_quote_open(F.col("line_text"))).alias("open_quote"),
+        (broken | (F.array_size("fields") != len(names))).alias("ragged"),
+        F.when(~is_header, F.col("fields")).alias("values"),
+        F.when(~is_header & F.lit(infer and len(types) < len(names)), fitting).alias("fitting"),
+    )
+    per_file = per_line.groupBy("source").agg(
+        F.expr("min(in_first_block) <=> min(in_first_block) filter (where is_header) as same_header"),
+        F.expr("count_if(open_quote) as open_quotes"),
+        F.expr("bool_or(ragged) or count_if(is_header) > 1 as malformed"),
+        F.expr(f"array_compact(array({', '.join(misfits)})) as misfits"),
+        F.expr(f"array({', '.join(f'bit_and(fitting[{number}])' for number in range(len(names)))}) as fitting"),
     )
     return sorted(per_file.collect())
 
