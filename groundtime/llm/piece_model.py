@@ -16,6 +16,8 @@ from groundtime.llm.batches import offsets_of
 # SentencePiece writes a space as this character. Here it is a space again, which is a third of the bytes.
 _SPACE_MARK = "▁"
 _UNKNOWN, _LONE = 0, 1
+# A word with more characters than this is cut into parts of so many pieces.
+_LONG_WORD, _PIECES_PER_PART = 1024, 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,6 +39,8 @@ class PieceModel:
     # Whether the scores rank merges, as in a BPE model, or are the log probabilities of a unigram model.
     ranks_merges: bool
     normalize: Callable[[str], str]
+    # How many characters of the normalised text each of its pieces covers. Only used to cut very long words.
+    piece_sizes: Callable[[str], list[int]]
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -54,7 +58,14 @@ class PieceModel:
                 surfaces.append(piece.encode())
                 pieces[piece] = piece_id, model.get_score(piece_id)
         ranks = all(score.is_integer() for _, score in pieces.values())
-        return cls(pieces, surfaces, model.unk_id(), [byte_ids[b] for b in sorted(byte_ids)], ranks, model.Normalize)
+        # Of the bytes that spell out a character, only the first one counts.
+        byte_sizes = {model.id_to_piece(piece_id): int(byte[0] & 0xC0 != 0x80) for byte, piece_id in byte_ids.items()}
+
+        def piece_sizes(text: str) -> list[int]:
+            return [byte_sizes.get(piece, len(piece)) for piece in model.encode(text, out_type=str)]
+
+        by_byte = [byte_ids[byte] for byte in sorted(byte_ids)]
+        return cls(pieces, surfaces, model.unk_id(), by_byte, ranks, model.Normalize, piece_sizes)
 
     def speller(self) -> Callable[[pa.Array], pa.Array]:
         """A function from lists of ids to the bytes of their texts."""
@@ -72,9 +83,9 @@ class PieceModel:
         return spell
 
     def splitter(self) -> "WordSplitter":
-        neighbours = {pair for piece in self.pieces for pair in pairwise(piece)}
+        neighbours = sorted({pair for piece in self.pieces for pair in pairwise(piece)})
         letters = [piece for piece in self.pieces if len(piece) == 1]
-        return WordSplitter(self.normalize, letters, sorted(neighbours), joins_unknown=not self.byte_ids)
+        return WordSplitter(self.normalize, self.piece_sizes, letters, neighbours, joins_unknown=not self.byte_ids)
 
 
 @dataclass
@@ -83,9 +94,13 @@ class WordSplitter:
 
     No segmentation can span such a cut, so the words can be encoded apart with the same result.
     Unlike cutting at spaces, this also keeps words short in scripts that have none.
+
+    A long run without such a place, as of one letter or a gene sequence, would make a lattice too
+    large for one row. It is cut where the model says that a piece ends, which changes no id either.
     """
 
     normalize: Callable[[str], str]
+    piece_sizes: Callable[[str], list[int]]
     letters: list[str]
     neighbours: list[tuple[str, str]]
     # A run of unknown characters is one word if it is to become one unknown token.
@@ -102,6 +117,11 @@ class WordSplitter:
         cut[1:-1] = ~joinable.take(kinds[:-1] * len(joinable) + kinds[1:])
         cut[text_starts] = True
         word_starts = np.flatnonzero(cut)
+        if (is_long := np.diff(word_starts) > _LONG_WORD).any():
+            for row in np.unique(np.searchsorted(text_starts, word_starts[:-1][is_long], side="right") - 1):
+                places = text_starts[row] + offsets_of(self.piece_sizes(texts[row].as_py()))[:-1:_PIECES_PER_PART]
+                cut[places[is_long[np.searchsorted(word_starts[:-1], places, side="right") - 1]]] = True
+            word_starts = np.flatnonzero(cut)
 
         data = joined.encode()
         character_bytes = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)

@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 
 from groundtime.llm import piece_lattice, queries
 from groundtime.llm.piece_model import PieceModel, tokenizer_file
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, text_array
 from tests.support import in_order, values
 
 
@@ -60,6 +60,16 @@ def test_viterbi_gives_the_ids_of_the_library(spark, unigram_file):
     assert_encodes_like_the_library(spark, list(enumerate([*texts, "axyzb", "", None])), unigram_file)
 
 
+@pytest.mark.parametrize("model", ["model_file", "unigram_file"])
+def test_endless_words_are_folded_in_short_parts_with_the_same_ids(spark, request, model):
+    path, rng = request.getfixturevalue(model), random.Random(2)
+    texts = ["a" * 1_000_001, f"b{' ' * 300_003}c", "".join(rng.choices("abc", k=50_000))]
+    texts += [f"🛠 é\x00 {'=' * 70_001}{'ab' * 900} cab 🛠"]
+    words = PieceModel.load(path).splitter()(text_array(texts[:3])).values.to_pylist()
+    assert max(map(len, words)) <= 1024
+    assert_encodes_like_the_library(spark, list(enumerate(texts)), path)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, ""), (2, None)]], ids=["no rows", "no words"])
 def test_tables_without_words(spark, model_file, rows):
     assert_encodes_like_the_library(spark, rows, model_file)
