@@ -52,11 +52,13 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: Containment
     candidates = stage(_candidates(texts, sketched, widths, ceiling))
 
     suspects = Lookup(candidates.select(*DOCUMENT_KEY).distinct()).join(texts, DOCUMENT_KEY, "left_semi")
-    sought = Lookup(sketched.join(candidates, "item", "semi").select(F.explode("shingles").alias("shingle")).distinct())
+    # One item may be quoted by a large share of all documents, so the joins on items must spread it.
+    suspected = Lookup(sketched.join(candidates.select("item").distinct(), "item", "semi").drop("minima"))
+    sought = Lookup(suspected.table.select(F.explode("shingles").alias("shingle")).distinct())
     phrases = suspects.select(*DOCUMENT_KEY, F.explode(_shingles(widths, _phrase)).alias("shingle"))
     present = sought.join(phrases, ["shingle"], "left_semi").toDF("in_doc", "in_text", "found")
     return (
-        candidates.join(sketched, "item")
+        suspected.join(candidates, ["item"])
         .withColumn("shingle", F.explode("shingles"))
         .join(present, F.expr("doc_id <=> in_doc and text_hash = in_text and shingle = found"), "semi")
         .groupBy(*DOCUMENT_KEY, "item", "item_id", "item_shingles")

@@ -6,7 +6,7 @@ import pytest
 from groundtime.llm import decontamination
 from groundtime.llm.decontamination import Containment
 from tests.llm.corpus import documents, odd_rows, prose, words
-from tests.support import in_order, limits, values
+from tests.support import in_order, limits, plan_of, values
 
 pytestmark = pytest.mark.usefixtures("no_python_in_tasks")
 
@@ -57,6 +57,15 @@ def test_matches_are_those_of_comparing_every_item_with_every_document(spark, pl
         assert values(found) == brute_force(docs, items, percent)
 
 
+def test_an_item_that_most_documents_quote_is_spread_and_found_in_all(spark):
+    item = prose("quoted everywhere", 20)
+    docs = [(number, f"{prose(number, 30)} {item if number % 4 else ''}") for number in range(400)]
+    with limits(spark, broadcast_bytes=0, crowded_rows=50):
+        found = decontamination.contained_items(documents(spark, docs), documents(spark, [(1, item)], ITEMS))
+        assert re.search(r"hashpartitioning\(coalesce\(item#.*_salt", plan_of(found))
+        assert values(found) == brute_force(docs, [(1, item)], 80)
+
+
 def test_clean_documents_stay_with_all_their_columns(spark, planted):
     rows, items = planted
     docs = documents(spark, rows)
