@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from groundtime.llm.rows import DOCUMENT_KEY, document_key
 from groundtime.operators.skew import Lookup
-from groundtime.sources.scratch import rolling_folders, stage, stage_and_measure
+from groundtime.sources.files import OwnFolder
+from groundtime.sources.scratch import rolling_folders, stage
 
 # The forms of the seeds. Possessive repeats and look-behinds leave the matches as they would be
 # without them, but keep a long run of digits or letters from overflowing the stack or taking quadratic time.
@@ -57,13 +58,13 @@ def find_spans(docs: DataFrame, known: DataFrame | None = None, bootstrap: Boots
     trusted = _trusted_patterns(mentions, bootstrap)
     columns = [*DOCUMENT_KEY, "kind", "start", "end", "start_byte", "end_byte"]
     in_context = mentions.where("not seed").select(*columns, F.explode("patterns").alias("pattern"))
-    discovered = Lookup(trusted).join(in_context, ["pattern"], "left_semi").select(columns).distinct()
+    discovered = trusted.join(in_context, ["pattern"], "left_semi").select(columns).distinct()
     return mentions.where("seed").select(columns).unionByName(discovered)
 
 
 def learn_patterns(docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Each `pattern` that `find_spans` trusts, with its `confidence`, for review. A `_` stands for the identifier."""
-    return _trusted_patterns(_mentions(docs, known), bootstrap)
+    return _trusted_patterns(_mentions(docs, known), bootstrap).table
 
 
 def spans_per_document(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -198,34 +199,37 @@ def _patterns(before: Column, after: Column) -> Column:
     )
 
 
-def _trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap) -> Lookup:
     """Score the graph of patterns and distinct identifiers. Copies of a passage add no edge, and so no trust."""
     graph = stage(
         mentions.select(F.explode("patterns").alias("pattern"), "instance", "seed")
         .groupBy("pattern", "instance")
         .agg(F.bool_or("seed").alias("seed"))
     )
-    folders = rolling_folders(mentions.sparkSession)
-    votes, trusted_before = graph.withColumn("score", F.col("seed").cast("double")), 0
-    for _ in range(max(bootstrap.iterations, 1)):
-        # Decimals add up to the same in any order, so a pattern at the threshold always falls on the same side.
-        confidence = F.sum(F.col("score").cast("decimal(24, 9)")) / (F.count("*") + bootstrap.doubt)
-        scored = votes.groupBy("pattern").agg(confidence.cast("double").alias("confidence"))
-        trusted, trusted_now = stage_and_measure(
-            scored.where(F.col("confidence") >= bootstrap.min_confidence), F.count("*"), next(folders)
-        )
-        if trusted_now == trusted_before:
+    folders = rolling_folders(mentions.sparkSession, live=3)
+    trusted = _reaching(graph.withColumn("score", F.col("seed").cast("double")), bootstrap, next(folders))
+    trusted_before = 0
+    for _ in range(bootstrap.iterations - 1):
+        if (trusted_now := trusted.table.count()) == trusted_before:
             break
-        votes, trusted_before = _votes(graph, trusted), trusted_now
+        votes, trusted_before = _votes(graph, trusted, next(folders)), trusted_now
+        trusted = _reaching(votes, bootstrap, next(folders))
     return trusted
 
 
-def _votes(graph: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Each edge with its identifier's `score`. No identifier vouches for the pattern to which it owes that score."""
-    best = (
-        graph.join(trusted, "pattern")
-        .groupBy("instance")
-        .agg(F.max(F.struct("confidence", "pattern")).alias("best"))
-    )
+def _reaching(votes: DataFrame, bootstrap: Bootstrap, folder: OwnFolder) -> Lookup:
+    """Each `pattern` whose edges' scores give it enough `confidence`."""
+    # Decimals add up to the same in any order, so a pattern at the threshold always falls on the same side.
+    confidence = F.sum(F.col("score").cast("decimal(24, 9)")) / (F.count("*") + bootstrap.doubt)
+    scored = votes.groupBy("pattern").agg(confidence.cast("double").alias("confidence"))
+    return Lookup(scored.where(F.col("confidence") >= bootstrap.min_confidence), folder)
+
+
+def _votes(graph: DataFrame, trusted: Lookup, folder: OwnFolder) -> DataFrame:
+    """Each edge with its identifier's `score`. No identifier vouches for the pattern to which it owes that score.
+
+    One pattern or one identifier may have a large share of all edges, so both joins spread crowded keys.
+    """
+    best = trusted.join(graph, ["pattern"]).groupBy("instance").agg(F.expr("max(struct(confidence, pattern)) as best"))
     score = F.expr("case when seed then 1.0 when best.pattern != pattern then best.confidence else 0.0 end")
-    return graph.join(best, "instance", "left").withColumn("score", score)
+    return Lookup(best, folder).join(graph, ["instance"], "left").withColumn("score", score)
