@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from groundtime.llm.batches import slices
 from groundtime.llm.components import connected_components
 from groundtime.llm.linking import spanning_links
-from groundtime.llm.rows import without
+from groundtime.llm.rows import once_each, without
 from groundtime.llm.words import shingle_sets
 from groundtime.operators.skew import Lookup
 from groundtime.sources.scratch import stage
@@ -129,8 +129,11 @@ def duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose id `duplicate_groups` keeps."""
-    return without(docs, duplicate_groups(docs, minhash).where("not kept"))
+    """The rows of `docs`, with all their columns, whose id `duplicate_groups` keeps.
+
+    Rows that repeat both id and text are copies too, and one of them stays.
+    """
+    return without(once_each(docs), duplicate_groups(docs, minhash).where("not kept"))
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:

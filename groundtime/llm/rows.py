@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.operators.skew import Lookup
+from groundtime.operators.skew import Lookup, first_per_key
 
 # Tells documents apart even where an id is null or repeated. Rows that agree in it are copies.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -18,3 +18,13 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not among `ids`. Texts are shuffled only if the ids are too many to send."""
     boxed = docs.select("doc_id", F.struct("*").alias("row"))
     return Lookup(ids.select("doc_id")).join(boxed, ["doc_id"], "left_anti").select("row.*")
+
+
+def once_each(docs: DataFrame) -> DataFrame:
+    """One row of `docs` for each id and text: the first by its values as text. Only repeated ids are shuffled."""
+    repeated = Lookup(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.is_empty():
+        return docs
+    boxed = docs.select(*document_key(), F.struct("*").alias("row"))
+    firsts = first_per_key(repeated.join(boxed, ["doc_id"], "left_semi"), DOCUMENT_KEY, [F.col("row").cast("string")])
+    return repeated.join(boxed, ["doc_id"], "left_anti").unionByName(firsts).select("row.*")

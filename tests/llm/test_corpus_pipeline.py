@@ -45,7 +45,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, data_
         "personal_data": [],
     }
 
-    kept = in_order([*clean, clean[5], (500, f"{prose('c', 50)} <EMAIL>", "en")])
+    kept = in_order([*clean, (500, f"{prose('c', 50)} <EMAIL>", "en")])
     recounted = {500: len(kept[-1][1])}
     expected = [(doc_id, text, lang or "de", recounted.get(doc_id), "extra") for doc_id, text, lang in kept]
     assert values(docs, "doc_id", "text", "lang", "n_chars", "score") == expected

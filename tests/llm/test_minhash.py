@@ -57,7 +57,14 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, rows)
     kept = minhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert values(kept, "doc_id") == [(doc_id,) for doc_id, *_, stays in brute_force(rows, 5) if stays]
+    assert values(kept, "doc_id") == in_order({(doc_id,) for doc_id, *_, stays in brute_force(rows, 5) if stays})
+
+
+def test_a_repeated_row_stays_once_and_another_text_under_its_id_stays_too(spark):
+    staying = [(1, "first text", "a"), (1, "second text", "b"), (None, "no id", "a"), (2, None, "a"), (3, "alone", "a")]
+    rows = [*staying, (1, "first text", "b"), *staying[:4] * 3]
+    kept = minhash.drop_near_duplicates(documents(spark, rows, "doc_id bigint, text string, source string"))
+    assert values(kept, "doc_id", "text", "source") == in_order(staying)
 
 
 def test_no_rows_give_no_rows(spark):
