@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
 the stage before it kept. All but the last return the columns that they were given, extra ones too.
-Every stage reads whole texts, treats the copies of a repeated row alike, and gives no rows for no rows.
+Every stage reads whole texts and gives no rows for no rows. The near-duplicate stage keeps a repeated
+row once, and the others treat its copies alike.
 
 Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 """
@@ -34,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that share 80% of their five-word shingles, keep the one with the smallest id.
 
-    Texts without words are copies of nothing, and stay.
+    Texts without words are copies of no other document, and stay. Rows that repeat both id and text stay once.
     """
     return minhash.drop_near_duplicates(docs)
 
