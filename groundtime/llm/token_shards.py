@@ -4,6 +4,9 @@ The documents' tokens form one stream, by `doc_id`, which is cut into sequences
 keyed permutation gives each sequence its slot, and each range of slots is one shard file with no
 header and a fixed stride. A trainer reads the files front to back, and resumes at any slot by arithmetic.
 
+The tokens wait in scratch files while the documents' places in the stream are worked out. Each file's
+places are then sent to a task that reads it, so the tokens are shuffled just once, to their shard.
+
 A folder holds `shard-000000.bin` and so on, `documents.parquet` with each document's place in the
 stream, and `manifest.json`, which is written last and so marks the folder as complete.
 """
@@ -15,20 +18,22 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groundtime.llm.batches import PARCEL_SCHEMA, gathered, pack, slices, unpack
+from groundtime.llm.batches import PARCEL_SCHEMA, gathered, offsets_of, pack, slices, unpack
 from groundtime.llm.byte_pairs import BytePairs
 from groundtime.llm.feistel import FeistelPermutation
 from groundtime.llm.stores import new_file, open_file, unused_folder
-from groundtime.operators.skew import Lookup
 from groundtime.session import shuffle_partitions
 from groundtime.sources import files
 from groundtime.sources.scratch import scratch_folder, stage, stage_and_measure
 
 _MANIFEST = "manifest.json"
 _BYTES_READ_AT_ONCE = 4 << 20
+_DOCUMENTS_READ_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -87,16 +92,17 @@ def write_shards(
     The files depend on nothing but the rows and these arguments. A null or empty text gives only its
     end token. Null ids come first, rows with one id go by a hash of their tokens, and repeated rows
     are each written. Other columns are ignored, and no rows give a manifest without shards.
+    Both `folder` and the session's checkpoint folder must be on stores that Arrow can open.
     """
     spark = docs.sparkSession
     uri = unused_folder(spark, folder)
     with scratch_folder(spark, "tokens") as scratch:
         encoded, tokens = stage_and_measure(_encoded(docs, tokenizer), F.sum("n_tokens"), scratch)
         manifest = Manifest(tokens, sequence_tokens, shard_sequences, tokenizer.dtype.str, tokenizer.end_id, key)
-        places = Lookup(_stream_places(encoded))
-        places.table.select("doc_id", "start", "n_tokens").write.parquet(f"{folder}/documents.parquet")
+        places = stage(_stream_places(encoded))
+        places.select("doc_id", "start", "n_tokens").write.parquet(f"{folder}/documents.parquet")
         if manifest.shards:
-            _write_files(_fragments(places.join(encoded.select("row", "tokens"), ["row"]), manifest), uri, manifest)
+            _write_files(_parcels(places, manifest), uri, manifest)
     with new_file(uri, _MANIFEST) as file:
         file.write(json.dumps(asdict(manifest), indent=2).encode())
     return manifest
@@ -150,47 +156,69 @@ def _encoded(docs: DataFrame, tokenizer: BytePairs) -> DataFrame:
     texts = docs.selectExpr("bigint(doc_id) as doc_id", "make_valid_utf8(text) as text")
     return texts.mapInArrow(encode, "doc_id bigint, tokens binary").selectExpr(
         "*",
-        "monotonically_increasing_id() as row",
         "xxhash64(tokens) as tie_break",
         f"length(tokens) div {tokenizer.dtype.itemsize} as n_tokens",
     )
 
 
 def _stream_places(encoded: DataFrame) -> DataFrame:
-    """Each row's `start` in the stream: a running sum within ranges of ids, on top of the sums of earlier ranges."""
-    order = ["doc_id", "tie_break", "row"]
-    # Range boundaries come from a sample, so they are staged for both readers to see the same ones.
-    ranged = stage(
-        encoded.drop("tokens")
-        .repartitionByRange(shuffle_partitions(encoded.sparkSession), *order)
-        .withColumn("range", F.spark_partition_id())
+    """Each document's `start` in the stream: a running sum within ranges of ids, on top of those of earlier ranges.
+
+    Its tokens lie in a `row` of a staged `file`. Only a file's first row carries its `uri`.
+    """
+    order = ["doc_id", "tie_break", "file", "row"]
+    stored = encoded.selectExpr(
+        *["doc_id", "tie_break", "n_tokens"],
+        "xxhash64(_metadata.file_path) as file",
+        "_metadata.row_index as row",
+        "if(_metadata.row_index = 0, _metadata.file_path, null) as uri",
     )
+    # Range boundaries come from a sample, so they are staged for both readers to see the same ones.
+    in_ranges = stored.repartitionByRange(shuffle_partitions(encoded.sparkSession), *order)
+    ranged = stage(in_ranges.withColumn("range", F.spark_partition_id()))
     # This has one row per shuffle partition.
     totals = ranged.groupBy("range").agg(F.sum("n_tokens").alias("total"))
     earlier = F.broadcast(totals.selectExpr("range", "sum(total) over (order by range) - total as earlier"))
     within = F.sum("n_tokens").over(Window.partitionBy("range").orderBy(order)) - F.col("n_tokens")
-    return ranged.join(earlier, "range").select("row", "doc_id", (F.col("earlier") + within).alias("start"), "n_tokens")
-
-
-def _fragments(placed: DataFrame, manifest: Manifest) -> DataFrame:
-    """The `data` that each document has in each `sequence`, and at which byte of the sequence it lies."""
-    width, stride = np.dtype(manifest.dtype).itemsize, manifest.stride
-    return (
-        placed.selectExpr("tokens", f"start * {width} as first", f"(start + n_tokens) * {width} as beyond")
-        .selectExpr("*", f"explode(sequence(first div {stride}, (beyond - 1) div {stride})) as sequence")
-        .selectExpr("*", f"greatest(first, sequence * {stride}) as low")
-        .selectExpr("*", f"least(beyond, (sequence + 1) * {stride}) as high")
-        .selectExpr("sequence", f"low % {stride} as at", "substring(tokens, low - first + 1, high - low) as data")
+    return ranged.join(earlier, "range").select(
+        "doc_id", (F.col("earlier") + within).alias("start"), "n_tokens", "file", "row", "uri"
     )
 
 
-def _write_files(fragments: DataFrame, uri: str, manifest: Manifest) -> None:
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches):
-            shards, places = np.divmod(manifest.order.forward(table["sequence"].to_numpy()), manifest.shard_sequences)
-            offsets = places * manifest.stride + table["at"].to_numpy()
-            yield pack(pa.table({"offset": offsets, "data": table["data"]}), shards)
+def _parcels(places: DataFrame, manifest: Manifest) -> DataFrame:
+    """The staged tokens in parcels for their shards. A task holds one file's places and streams its tokens."""
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = pa.Table.from_batches(batches).sort_by("row")
+        starts = own["start"].to_numpy()
+        with open_file(own["uri"][0].as_py()) as file:
+            staged = pq.ParquetFile(file, buffer_size=_BYTES_READ_AT_ONCE, pre_buffer=False)
+            for table in gathered(staged.iter_batches(_DOCUMENTS_READ_AT_ONCE, columns=["tokens"], use_threads=False)):
+                yield pack(*_fragments(table["tokens"].combine_chunks(), starts[: table.num_rows], manifest))
+                starts = starts[table.num_rows :]
+
+    # The places are small, so Spark would otherwise leave all files to a few tasks.
+    by_file = places.select("file", "row", "uri", "start").repartition(shuffle_partitions(places.sparkSession), "file")
+    return by_file.groupBy("file").applyInArrow(route, PARCEL_SCHEMA)
+
+
+def _fragments(tokens: pa.BinaryArray, starts: np.ndarray, manifest: Manifest) -> tuple[pa.Table, np.ndarray]:
+    """Cut documents where sequences end: each fragment's `data` and byte `offset` in its shard, and those shards."""
+    stride, sizes = manifest.stride, pc.binary_length(tokens).to_numpy()
+    first = starts * np.dtype(manifest.dtype).itemsize
+    counts = (first + sizes - 1) // stride - first // stride + 1
+    document = np.repeat(np.arange(len(tokens)), counts)
+    sequence = first[document] // stride + np.arange(len(document)) - offsets_of(counts)[document]
+    low = np.maximum(first[document], sequence * stride)
+    high = np.minimum((first + sizes)[document], (sequence + 1) * stride)
+
+    bounds = pa.py_buffer(offsets_of(high - low).astype(np.int32))
+    data = pa.Array.from_buffers(pa.binary(), len(document), [None, bounds, tokens.buffers()[2]])
+    shards, slots = np.divmod(manifest.order.forward(sequence), manifest.shard_sequences)
+    return pa.table({"offset": slots * stride + low % stride, "data": data}), shards
+
+
+def _write_files(parcels: DataFrame, uri: str, manifest: Manifest) -> None:
     def write(key: tuple, parcels: pa.Table) -> pa.Table:
         shard = key[0].as_py()
         content = np.full(len(manifest.slots(shard)) * manifest.sequence_tokens, manifest.end_id, manifest.dtype)
@@ -202,5 +230,5 @@ def _write_files(fragments: DataFrame, uri: str, manifest: Manifest) -> None:
             file.write(raw)
         return pa.table({"shard": [shard]})
 
-    by_slot_range = fragments.mapInArrow(route, PARCEL_SCHEMA).repartitionById(manifest.shards, "target")
+    by_slot_range = parcels.repartitionById(manifest.shards, "target")
     by_slot_range.groupBy("target").applyInArrow(write, "shard bigint").write.format("noop").mode("overwrite").save()
