@@ -1,4 +1,4 @@
-"""Helpers for Arrow data inside tasks. They keep a task's memory bounded by bytes, whatever the size of its rows."""
+"""Arrow data within and between tasks. A task's memory stays bounded by bytes, whatever the size of its rows."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -7,9 +7,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+
+from groundtime.session import shuffle_partitions
 
 PARCEL_SCHEMA = "target int, parcel binary"
 
+_OWN_PARTITIONS = 4096
+
+
+def deliver(rows: DataFrame, target: str, targets: int) -> DataFrame:
+    """Bring together the rows of each `target`, a column that numbers so many `targets` of equal size from 0.
+
+    Up to 4,096 targets have a partition each, or as many as the session has shuffle partitions. Beyond
+    that they share partitions evenly, since a shuffle into millions of them would be all overhead.
+    """
+    return rows.repartitionById(min(targets, max(shuffle_partitions(rows.sparkSession), _OWN_PARTITIONS)), target)
+
 
 def slices(texts: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 4096) -> Iterator[slice]:
     """Consecutive stretches of `texts` within both limits. A text over the byte limit is a stretch of its own."""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from groundtime.llm.batches import PARCEL_SCHEMA, gathered, pack, slices, unpack
+from groundtime.llm.batches import PARCEL_SCHEMA, deliver, gathered, pack, slices, unpack
+from groundtime.operators.skew import find_crowded
 
 BLOCK_BYTES = 32 << 20
 
@@ -38,7 +39,8 @@ class WordBlocks:
     """Rows with a `text` that `split` cuts into words, in blocks of about `block_bytes` of text.
 
     A row's block follows from its values alone, so a task that is run again builds the same blocks,
-    and copies of a text under different ids are spread over all of them.
+    and copies of a text under different ids are spread over all of them. The rows of a crowded id
+    are counted first, and the repeats of each are dealt to the blocks in turn.
     """
 
     def __init__(self, rows: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES):
@@ -46,15 +48,17 @@ class WordBlocks:
         for_all_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_BLOCK_BYTES)
         self._count = max(math.ceil(size / block_bytes), for_all_cores)
         request_groups = math.ceil(self._count / _BLOCKS_PER_REQUEST)
-        self._buckets = request_groups * math.ceil(math.sqrt(size / request_groups / _BUCKET_UNIT_BYTES))
+        self._buckets_per_group = math.ceil(math.sqrt(size / request_groups / _BUCKET_UNIT_BYTES))
+        self._buckets = request_groups * self._buckets_per_group
         self._split = split
-        self._parcels = self._send(rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), self._count)))
+        self._parcels = self._send(_dealt(rows, self._count))
 
     def requests(self, counted: str | None = None) -> DataFrame:
         """Each `word`, the `blocks` that hold it, and its `count` in the rows whose column `counted` is true.
 
-        A word has one row per 4,096 blocks. Rows are partitioned by `bucket`, so grouping by that
-        and any other column needs no further shuffle.
+        A word has one row per group of 4,096 blocks. A `bucket` serves one such group, so its answers
+        travel in full parcels however large the corpus. Rows are partitioned by it, so grouping by
+        that and any other column needs no further shuffle.
         """
         split = self._split
 
@@ -72,15 +76,17 @@ class WordBlocks:
             found = pa.table({"block": pa.repeat(key[0], len(words)), "word": words, "count": counts})
             return pa.Table.from_batches(found.to_batches(_WORDS_PER_BATCH), found.schema)
 
-        return (
+        bucket = F.col("request") * self._buckets_per_group + F.pmod(F.xxhash64("word"), self._buckets_per_group)
+        asked = (
             self._parcels.groupBy("target")
             .applyInArrow(distinct_words, "block int, word string, count bigint")
             .withColumn("request", F.expr(f"block div {_BLOCKS_PER_REQUEST}"))
-            .withColumn("bucket", F.pmod(F.xxhash64("word", "request"), self._buckets).cast("int"))
-            .repartitionById(self._buckets, "bucket")
-            .groupBy("word", "request", "bucket")
+            .select("block", "word", "count", bucket.cast("int").alias("bucket"))
+        )
+        return (
+            deliver(asked, "bucket", self._buckets)
+            .groupBy("word", "bucket")
             .agg(F.collect_list("block").alias("blocks"), F.sum("count").alias("count"))
-            .drop("request")
         )
 
     def resolve(self, answers: DataFrame, resolver: Resolver, schema: StructType) -> DataFrame:
@@ -108,7 +114,24 @@ class WordBlocks:
             for table in gathered(batches):
                 yield pack(table.drop_columns("block"), table["block"].to_numpy())
 
-        return rows.mapInArrow(parcels, PARCEL_SCHEMA).repartitionById(self._count, "target")
+        return deliver(rows.mapInArrow(parcels, PARCEL_SCHEMA), "target", self._count)
+
+
+def _dealt(rows: DataFrame, blocks: int) -> DataFrame:
+    """Add each row's `block`."""
+    home = F.pmod(F.xxhash64(*rows.columns), blocks)
+    crowded = find_crowded(rows, rows.drop("text").columns)
+    if crowded is None:
+        return rows.withColumn("block", home)
+    shares = (
+        rows.where(crowded)
+        .groupBy(rows.columns)
+        .agg(F.count("*").alias("repeats"))
+        .selectExpr("*", f"explode(sequence(0, least(repeats, {blocks}) - 1)) as step")
+        .withColumn("block", ((home + F.col("step")) % blocks).cast("int"))
+    )
+    repeated = deliver(shares, "block", blocks).selectExpr("*", f"explode(sequence(step, repeats - 1, {blocks}))")
+    return rows.where(~crowded).withColumn("block", home).unionByName(repeated.select(*rows.columns, "block"))
 
 
 def _unpacked(parcels: pa.Table) -> Iterator[pa.Table]:

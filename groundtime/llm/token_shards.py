@@ -23,7 +23,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groundtime.llm.batches import PARCEL_SCHEMA, gathered, offsets_of, pack, slices, unpack
+from groundtime.llm.batches import PARCEL_SCHEMA, deliver, gathered, offsets_of, pack, slices, unpack
 from groundtime.llm.byte_pairs import BytePairs
 from groundtime.llm.feistel import FeistelPermutation
 from groundtime.llm.stores import new_file, open_file, unused_folder
@@ -230,5 +230,5 @@ def _write_files(parcels: DataFrame, uri: str, manifest: Manifest) -> None:
             file.write(raw)
         return pa.table({"shard": [shard]})
 
-    by_slot_range = parcels.repartitionById(manifest.shards, "target")
+    by_slot_range = deliver(parcels, "target", manifest.shards)
     by_slot_range.groupBy("target").applyInArrow(write, "shard bigint").write.format("noop").mode("overwrite").save()
