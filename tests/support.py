@@ -111,8 +111,8 @@ def limits(spark, **sizes):
 
 def duckdb_over(data_dir):
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
