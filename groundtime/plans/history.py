@@ -18,7 +18,7 @@ from groundtime.session import side_by_side
 from groundtime.sources import csv_files, files
 from groundtime.sources.csv_delivery import read_delivery
 from groundtime.sources.lake import SILVER_SCHEMA, Lake
-from groundtime.sources.tables import DatedTable
+from groundtime.sources.tables import DatedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,8 @@ def build_bronze(lake: Lake, infer_types: bool = True, multiline: bool = False)
     """Land the three CSV sources unchanged, with lineage. Nothing is written unless every line of all three is sound.
 
     Without `infer_types`, the flights' undeclared columns are text. Only with `multiline` may a
-    quoted field hold line breaks; otherwise a line with an open quote stops the load.
+    quoted field hold line breaks; otherwise a line with an open quote stops the load. The tables
+    are written aside and published once all three are whole, so a failed write leaves Bronze as it was.
     """
     spark = lake.spark
     files.require(spark, lake.sources.values())
@@ -68,7 +69,10 @@ def build_bronze(lake: Lake, infer_types: bool = True, multiline: bool = False)
         return read_delivery(spark, path, subject, REQUIRED_HEADERS, SOURCE_TYPES, infer_types, multiline)
 
     tables = dict(zip(lake.sources, side_by_side(spark, *[partial(read, name) for name in lake.sources])))
-    written = side_by_side(spark, *[partial(lake.bronze[name].replace, rows) for name, rows in tables.items()])
+    with files.OwnFolder(spark, f"{lake.root}/bronze", "load") as aside:
+        drafts = [partial(Table(spark, f"{aside.path}/{name}").replace, rows) for name, rows in tables.items()]
+        written = side_by_side(spark, *drafts)
+        side_by_side(spark, *[partial(lake.bronze[name].replace_with_draft, aside, name) for name in tables])
     counts = {f"bronze_{name}": count for name, count in zip(tables, written)}
     log.info("Flights schema: %s", tables["flights"].schema.simpleString())
     log.info("Bronze stored: %s", counts)

@@ -90,7 +90,7 @@ class OwnFolder:
         self._store.cancelDeleteOnExit(self._location)
 
     def publish(self, name: str, target: str) -> None:
-        """Rename a finished file of this folder to `target`, so that readers never see half of it."""
+        """Rename a finished file or folder in this one to `target`, so that readers never see half of it."""
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE

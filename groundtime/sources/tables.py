@@ -36,6 +36,12 @@ class Table:
         rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path, mode="overwrite")
         return written.get["rows"]
 
+    def replace_with_draft(self, aside: files.OwnFolder, name: str) -> None:
+        """Make the finished table `name` in `aside` this one. Its folder is renamed, so no half of it is ever read."""
+        if files.exists(self.spark, self.path):
+            _overwrite_with_nothing(self.spark, [self.path])
+        aside.publish(name, self.path)
+
     def batch(self, name: str) -> "Table":
         """A table within this one, which is replaced apart from the other batches."""
         return Table(self.spark, f"{self.path}/batch={name}")

@@ -10,6 +10,7 @@ from groundtime.session import unless_configured
 from groundtime.sources.csv_delivery import read_delivery
 from groundtime.sources.inputs import read_input
 from groundtime.sources.lake import Lake
+from groundtime.sources.tables import Table
 from tests.support import data_files, frame, in_order, january, record, values, write_csv, write_sources
 
 # Made up for the tests: text that a CSV reader or writer might damage.
@@ -37,6 +38,26 @@ def test_bronze_holds_every_value_unchanged(lake, line_breaks):
     assert values(lake.bronze["airports"].read(), "airport_code", "latitude") == [("ORG", 1.5)]
 
 
+def test_a_write_that_fails_leaves_all_of_bronze_as_it_was(lake, monkeypatch):
+    write_sources(lake, [record()])
+    history.build_bronze(lake)
+    before = [values(table.read()) for table in lake.bronze.values()]
+    write_sources(lake, [record(day=4), record(day=5)])
+    replace = Table.replace
+
+    def fail_on_the_last_flight(table, rows):
+        return replace(table, rows.where("day < 5 or raise_error('disk lost')") if "day" in rows.columns else rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk lost"):
+        patch.setattr(Table, "replace", fail_on_the_last_flight)
+        history.build_bronze(lake)
+    assert [values(table.read()) for table in lake.bronze.values()] == before
+
+    history.build_bronze(lake)
+    assert values(lake.bronze["flights"].read(), "day") == [(4,), (5,)]
+    assert {str(path) for path in Path(lake.root, "bronze").iterdir()} == {table.path for table in lake.bronze.values()}
+
+
 @pytest.mark.parametrize(("infer_types", "taxi_out"), [(True, 21), (False, "21")])
 def test_an_undeclared_column_is_text_unless_types_are_inferred(lake, infer_types, taxi_out):
     write_sources(lake, [record(at="0005", taxi_out=21)], [*SOURCE_COLUMNS, "taxi_out"])
