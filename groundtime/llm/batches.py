@@ -78,15 +78,16 @@ def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterat
         yield pa.Table.from_batches(rest)
 
 
-def pack(table: pa.Table, targets: np.ndarray) -> pa.RecordBatch:
+def pack(table: pa.Table, targets: np.ndarray, zstd_level: int = 1) -> pa.RecordBatch:
     """One compressed parcel of rows for each target. Text and token ids take half the shuffle space this way."""
+    options = {"compression": "zstd", "compression_level": zstd_level}
     order = np.argsort(targets, kind="stable")
     distinct, starts = np.unique(targets[order], return_index=True)
     table, parcels = table.combine_chunks(), []
     for start, stop in pairwise([*starts, len(order)]):
         parcel = pa.BufferOutputStream()
         rows = table.take(order[start:stop])
-        pq.write_table(rows, parcel, compression="zstd", use_dictionary=False, write_statistics=False)
+        pq.write_table(rows, parcel, use_dictionary=False, write_statistics=False, **options)
         parcels.append(parcel.getvalue().to_pybytes())
     return pa.record_batch({"target": pa.array(distinct, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
 

@@ -34,6 +34,8 @@ from groundtime.sources.scratch import scratch_folder, stage, stage_and_measure
 _MANIFEST = "manifest.json"
 _BYTES_READ_AT_ONCE = 4 << 20
 _DOCUMENTS_READ_AT_ONCE = 256
+# A word is only a few bytes of ids, and the fastest levels overlook such short repeats.
+_ZSTD_LEVEL = 5
 
 
 @dataclass(frozen=True)
@@ -194,8 +196,8 @@ def _parcels(places: DataFrame, manifest: Manifest) -> DataFrame:
         with open_file(own["uri"][0].as_py()) as file:
             staged = pq.ParquetFile(file, buffer_size=_BYTES_READ_AT_ONCE, pre_buffer=False)
             for table in gathered(staged.iter_batches(_DOCUMENTS_READ_AT_ONCE, columns=["tokens"], use_threads=False)):
-                yield pack(*_fragments(table["tokens"].combine_chunks(), starts[: table.num_rows], manifest))
-                starts = starts[table.num_rows :]
+                these, starts = np.split(starts, [table.num_rows])
+                yield pack(*_fragments(table["tokens"].combine_chunks(), these, manifest), _ZSTD_LEVEL)
 
     # The places are small, so Spark would otherwise leave all files to a few tasks.
     by_file = places.select("file", "row", "uri", "start").repartition(shuffle_partitions(places.sparkSession), "file")
