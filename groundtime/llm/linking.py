@@ -2,7 +2,8 @@
 
 A group is dealt into tiles that fit a task, and one random member, its anchor, visits every tile.
 If the group consists of near copies, all of them reach the anchor and the work is linear. Only
-the members that do not are then held against the other tiles, so no connection is missed.
+the members that do not are then held against the other tiles, so no connection is missed. Where
+those are many, a screen first sets aside the ones that provably have no further link.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,18 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.llm.batches import run_bounds, whole_runs
-from groundtime.llm.components import unite
+from groundtime.llm.components import connected_components, unite
 from groundtime.operators.skew import Lookup
-from groundtime.sources.scratch import stage_and_measure
+from groundtime.sources.scratch import stage, stage_and_measure
 
 # Given rows with their details, a test that tells for two arrays of row numbers which of those pairs match.
 Matcher = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given each `node` with the `root` of what it is connected to, every `node` that might still link to another root.
+# Of the two ends of any such link, at least one `leads`.
+Screen = Callable[[DataFrame], DataFrame]
 
 _CELL = ("group", "tile", "other_tile")
+# Screening a member costs about as much as holding it against this many tiles.
+_TILES_PER_SCREENING = 4
 
 
-def spanning_links(members: DataFrame, details: DataFrame, matcher: Matcher, tile_weight: int) -> DataFrame:
-    """Links (`node`, `other`) with the same connected components as all matching pairs within the groups.
+def spanning_links(
+    members: DataFrame, details: DataFrame, matcher: Matcher, screen: Screen, tile_weight: int
+) -> DataFrame:
+    """Links (`node`, `other`) that connect every matching pair within a group, unless `screen` rules it out.
 
     `members` has `group`, `node` and a `weight` of at least 1; a tile weighs about `tile_weight`.
     `details` has `node` and the columns that `matcher` reads. Groups of one never fetch theirs.
@@ -42,16 +50,18 @@ def spanning_links(members: DataFrame, details: DataFrame, matcher: Matcher, til
     dealt = shared.join(members, ["group"]).selectExpr(
         "*", "explode(if(node = anchor, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))) as tile"
     )
-    loose = F.expr("tiles > 1 and root != anchor")
+    unvisited = F.ceil(F.avg(F.when(F.col("tiles") > 1, F.expr("if(root = anchor, 0, tiles - 1)"))))
     within_tiles = _roots(dealt.selectExpr("*", "tile as other_tile", "node as root"), details, matcher)
-    rooted, loose_members = stage_and_measure(within_tiles.where("root != node or tiles > 1"), F.count_if(loose))
+    rooted, tiles_to_visit = stage_and_measure(within_tiles.where("root != node or tiles > 1"), unvisited)
 
-    links = rooted.select("node", "root")
-    if loose_members:
-        tiled = rooted.where("tiles > 1").select("group", "node", "root", "anchor", "weight", "tiles").distinct()
-        across_tiles = _roots(_remaining_cells(tiled.withColumn("loose", loose), tile_weight), details, matcher)
-        links = links.unionByName(across_tiles.select("node", "root"))
-    return links.withColumnRenamed("root", "other")
+    links = rooted.selectExpr("node", "root as other")
+    if not tiles_to_visit:
+        return links
+    tiled = rooted.where("tiles > 1").selectExpr("group", "node", "weight", "root", "true as leads")
+    if tiles_to_visit > _TILES_PER_SCREENING:
+        tiled = _screened(tiled.drop("root", "leads"), links, screen)
+    across_tiles = _roots(_remaining_cells(stage(tiled.distinct()), tile_weight), details, matcher)
+    return links.unionByName(across_tiles.selectExpr("node", "root as other"))
 
 
 def tile_cells(members: DataFrame) -> DataFrame:
@@ -67,9 +77,35 @@ def tile_cells(members: DataFrame) -> DataFrame:
     ).selectExpr("*", "least(own, met) as tile", "greatest(own, met) as other_tile")
 
 
+def _screened(members: DataFrame, links: DataFrame, screen: Screen) -> DataFrame:
+    """The `members` that pass the screen. Their `root` stands for all that they are linked to, in any group."""
+    nodes = members.select("node").distinct().join(connected_components(links), "node", "left")
+    rooted = stage(nodes.selectExpr("node", "coalesce(component, node) as root"))
+    return members.join(rooted.join(screen(rooted), "node"), "node")
+
+
 def _remaining_cells(members: DataFrame, tile_weight: int) -> DataFrame:
-    counts = members.where("loose").groupBy("group").agg(F.ceil(F.sum("weight") / tile_weight).alias("loose_tiles"))
-    return tile_cells(Lookup(counts).join(members, ["group"])).select(*_CELL, "node", "root", "anchor")
+    """The cells in which all links that are still missing lie.
+
+    Such a link has an end outside its group's heaviest root, the new `anchor`, and it has an end that
+    leads. Whichever of those two sets of members is lighter meets all the others.
+    """
+    total, leading = F.sum("weight"), F.sum("leading")
+    outside = total - F.max("weight")
+    layouts = Lookup(
+        members.groupBy("group", "root")
+        .agg(total.alias("weight"), F.expr("sum(if(leads, weight, 0)) as leading"))
+        .groupBy("group")
+        .agg(
+            F.max_by("root", F.struct("weight", "root")).alias("anchor"),
+            (leading < outside).alias("by_leaders"),
+            F.ceil(F.least(leading, outside) / tile_weight).alias("loose_tiles"),
+            F.ceil((total - F.least(leading, outside)) / tile_weight).alias("tiles"),
+        )
+        .where("loose_tiles > 0")
+    )
+    placed = layouts.join(members, ["group"]).withColumn("loose", F.expr("if(by_leaders, leads, root != anchor)"))
+    return tile_cells(placed).select(*_CELL, "node", "root", "anchor")
 
 
 def _roots(cells: DataFrame, details: DataFrame, matcher: Matcher) -> DataFrame:

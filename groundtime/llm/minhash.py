@@ -5,12 +5,16 @@
 3. Nodes that agree in a whole band of minima share a bucket, where their signatures are compared.
 4. The clusters of likely links fetch their texts once, and each link is confirmed on the full sets.
 5. Large-star and small-star turn the confirmed links into components.
+
+A passage that many documents share crowds their buckets without making them alike. Counting which
+of their shingles occur elsewhere at all shows exactly which of them need not be compared.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from groundtime.llm.batches import slices
 from groundtime.llm.components import connected_components
-from groundtime.llm.linking import spanning_links
+from groundtime.llm.linking import Screen, spanning_links
 from groundtime.llm.rows import once_each, without
 from groundtime.llm.words import shingle_sets
 from groundtime.operators.skew import Lookup
@@ -45,7 +49,7 @@ class MinHash:
     bands: int = 40
     band_rows: int = 6
     seed: int = 0
-    # About how many documents of a bucket or cluster are compared in one piece. It never changes the result.
+    # About how many documents of a bucket or cluster are compared in one piece. No link is lost to it.
     tile_documents: int = 1024
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
@@ -113,8 +117,10 @@ def duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
             (1 + F.first("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight"),
         )
     )
-    clusters = connected_components(_likely_links(nodes, minhash))
-    components = connected_components(_confirmed_links(clusters, nodes, texts, minhash))
+    node_texts = texts.withColumnRenamed("doc_id", "node")
+    screen = partial(_prospects, texts=node_texts, minhash=minhash)
+    clusters = connected_components(_likely_links(nodes, screen, minhash))
+    components = connected_components(_confirmed_links(clusters, nodes, node_texts, screen, minhash))
 
     grouped = Lookup(
         nodes.join(components, "node", "left")
@@ -154,14 +160,45 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return sketches.withColumn("set_digest", F.expr("if(n_shingles > 0 and doc_id is not null, set_digest, null)"))
 
 
-def _likely_links(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+def _likely_links(nodes: DataFrame, screen: Screen, minhash: MinHash) -> DataFrame:
     rows = minhash.band_rows
     buckets = [f"xxhash64({band}, substring(signature, {band * rows + 1}, {rows}))" for band in range(minhash.bands)]
     members = nodes.selectExpr(f"explode(array({', '.join(buckets)})) as group", "node", "1 as weight")
-    return spanning_links(members, nodes.select("node", "signature"), minhash.signature_matcher, minhash.tile_documents)
+    signatures = nodes.select("node", "signature")
+    return spanning_links(members, signatures, minhash.signature_matcher, screen, minhash.tile_documents)
 
 
-def _confirmed_links(clusters: DataFrame, nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirmed_links(
+    clusters: DataFrame, nodes: DataFrame, texts: DataFrame, screen: Screen, minhash: MinHash
+) -> DataFrame:
     members = clusters.join(nodes, "node").selectExpr("component as group", "node", "weight")
-    wanted = Lookup(clusters.select("node")).join(texts.withColumnRenamed("doc_id", "node"), ["node"], "left_semi")
-    return spanning_links(members, wanted, minhash.exact_matcher, minhash.tile_documents)
+    wanted = Lookup(clusters.select("node")).join(texts, ["node"], "left_semi")
+    return spanning_links(members, wanted, minhash.exact_matcher, screen, minhash.tile_documents)
+
+
+def _prospects(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each `node` of `members` with enough shingles in common with other roots to link to one of them.
+
+    At a similarity of s, each set has at least the share s of its shingles in the other. The smaller
+    set even has the share 2s / (1 + s), and a node that reaches this `leads`.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, minhash.shingle_words)
+        return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
+    # Without this mark, Spark would work out every set once more to see whether it is empty.
+    sets = Lookup(members).join(texts, ["node"]).withColumn("shingles", shingles_of.asNondeterministic()("text"))
+    shingles = sets.selectExpr("node", "root", "bigint(array_size(shingles)) as size", "explode(shingles) as shingle")
+    holders = shingles.groupBy("shingle").agg(F.expr("min(root) < max(root) as several"))
+    common = Lookup(holders.where("several").select("shingle"))
+    numerator, denominator = Fraction(str(minhash.threshold)).as_integer_ratio()
+    return (
+        common.join(shingles, ["shingle"], "left_semi")
+        .groupBy("node", "size")
+        .count()
+        .where(f"count * {denominator} >= size * {numerator}")
+        .groupBy("node")
+        .agg(F.expr(f"bool_or(count * {denominator + numerator} >= size * {2 * numerator}) as leads"))
+    )

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from groundtime.llm import minhash
+from groundtime.llm import linking, minhash
 from groundtime.llm.components import connected_components
 from groundtime.llm.linking import spanning_links
 from groundtime.llm.minhash import MinHash
@@ -52,6 +52,40 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, settings, sizes):
         assert values(minhash.duplicate_groups(documents(spark, rows), settings)) == brute_force(rows, 2)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_across_tiles(spark, monkeypatch):
+    def own(name, count):
+        return " ".join(f"{name}-{number}" for number in range(count))
+
+    # Made up for the test: a passage that is 74% or 83% of most texts, which is too little for any two of them.
+    passage = own("passage", 100)
+    rows = [(doc_id, f"{passage} {own(doc_id, 35 if doc_id < 100 else 20)}") for doc_id in range(160)]
+    rows += [(200 + doc_id, f"{text} changed") for doc_id, text in rows[::20]]
+    compared, remaining_cells = [], linking._remaining_cells
+
+    def recorded(*arguments):
+        cells = remaining_cells(*arguments)
+        compared.extend(values(cells, "node"))
+        return cells
+
+    monkeypatch.setattr(linking, "_remaining_cells", recorded)
+    settings = MinHash(tile_documents=4)
+    assert values(minhash.duplicate_groups(documents(spark, rows), settings)) == brute_force(rows, 5)
+    with_near_copy = {(doc_id,) for doc_id, _ in rows if doc_id % 20 == 0}
+    assert set(compared) <= with_near_copy
+
+    # The bare passage is close enough to each of the shorter texts, and so joins them all.
+    rows.append((999, passage))
+    assert values(minhash.duplicate_groups(documents(spark, rows), settings)) == brute_force(rows, 5)
+
+
+def test_the_screen_keeps_pairs_exactly_at_the_threshold(spark):
+    pairs = ["a b c d e f g h i", "a b c d e f g h z", "k l m n", "k l m n o"]
+    rows = [*enumerate(pairs), (4, "k l m x"), (5, "p q r s"), (6, "p q r s"), (6, None)]
+    roots = frame(spark, [(node, min(node, 5)) for node in range(7)], "node bigint, root bigint")
+    passed = minhash._prospects(roots, frame(spark, rows, "node bigint, text string"), MinHash(shingle_words=1))
+    assert values(passed) == [(0, True), (1, True), (2, True), (3, False)]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = edited_families() + odd_rows(1000)
     docs = documents(spark, rows)
@@ -83,7 +117,13 @@ def test_signatures_estimate_the_similarity_and_bands_find_pairs_at_the_threshol
     assert settings.may_link(signatures[::2], signatures[1::2]).all()
 
 
-def test_a_crowded_group_is_linked_in_small_pieces_without_listing_its_pairs(spark):
+@pytest.mark.parametrize(
+    ("alike", "leads"), [(900, "true"), (0, "node % 2 = 1")], ids=["mostly one colour", "pairs with one leader"]
+)
+def test_a_crowded_group_is_linked_in_small_pieces_without_listing_its_pairs(spark, alike, leads):
+    def screen(nodes):
+        return nodes.selectExpr("node", f"{leads} as leads")
+
     def same_colour(rows):
         cells = rows.group_by(["tile", "other_tile"]).aggregate([([], "count_all")])
         assert max(cells["count_all"].to_pylist()) < 200
@@ -91,8 +131,8 @@ def test_a_crowded_group_is_linked_in_small_pieces_without_listing_its_pairs(spa
         return lambda left, right: colour[left] == colour[right]
 
     members = spark.range(1000).selectExpr("0 as group", "id as node", "1 as weight")
-    colours = spark.range(1000).selectExpr("id as node", "if(id < 900, 0, id div 2 * 2) as colour")
-    links = values(spanning_links(members, colours, same_colour, tile_weight=50))
+    colours = spark.range(1000).selectExpr("id as node", f"if(id < {alike}, 0, id div 2 * 2) as colour")
+    links = values(spanning_links(members, colours, same_colour, screen, tile_weight=50))
     assert components(range(1000), links) == dict(values(colours))
     assert len(links) < 25_000
 
