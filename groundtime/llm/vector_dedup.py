@@ -2,16 +2,18 @@
 
 Equal vectors become one node. A crowded filter is cut into tiles, and a pair counts only under the
 fullest filter that it shares. So a group of near copies is compared once although it meets in many
-filters, links are counted exactly and inside tasks, and no pair is ever shuffled.
+filters, links are counted exactly and inside tasks, and no pair is ever shuffled. The core of a
+large group is not compared at all: the triangle inequality shows that all of it is linked.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.llm.batches import run_bounds, whole_runs
@@ -24,6 +26,8 @@ from groundtime.sources.scratch import stage
 _CELL = ("length", "filter", "tile", "other_tile")
 _DECODED_AT_ONCE = 512
 _FILTERS_COMPARED_AT_ONCE = 512
+# Far more than rounding can change a cosine by.
+_ROUNDING_MARGIN = 1e-9
 
 
 def duplicate_vectors(
@@ -50,7 +54,9 @@ def duplicate_vectors(
     filters = CapFilters.tuned(dimensions or 0, count, threshold, recall, seed)
 
     listed = stage(_shared_filters(stage(_passed_filters(nodes, filters))))
-    found = stage(_verified(_cells(nodes, listed, tile_vectors), threshold))
+    cores = stage(_cores(nodes, listed, threshold, tile_vectors))
+    compared = _verified(_cells(nodes, listed.join(cores, "node", "left"), tile_vectors), threshold)
+    found = stage(compared.unionByName(_core_links(nodes.join(cores, "node"))))
     components = connected_components(found.selectExpr("node", "root as other"))
     linked = Lookup(
         nodes.join(found.groupBy("digest").agg(F.sum("links").alias("links")), "digest", "left")
@@ -104,13 +110,46 @@ def _shared_filters(passed: DataFrame) -> DataFrame:
     return shared.join(passed, ["filter"]).groupBy("node").agg(fullest_first.alias("filters"))
 
 
+def _cores(nodes: DataFrame, listed: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+    """Each `node` that belongs to a `core`, which has a negative number so that it can stand among the filters.
+
+    Of many nodes with the same fullest filter, the core is those within half the threshold's angle
+    of their mean direction. Any two of them are within the whole angle of each other.
+    """
+    homes = listed.selectExpr("node", "-1 - filters[0] as core")
+    crowded = Lookup(homes.groupBy("core").count().where(F.col("count") > tile_vectors).select("core"))
+    members = crowded.join(homes, ["core"]).join(nodes, "node").select("core", "node", _unit("embedding").alias("unit"))
+    centres = Lookup(
+        members.selectExpr("core", "posexplode(unit) as (axis, value)")
+        .groupBy("core", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("core")
+        .agg(F.expr("sort_array(collect_list(struct(axis, value))).value as total"))
+        .select("core", _unit("total").alias("centre"))
+    )
+    cosine = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (total, term) -> total + term)")
+    is_central = (cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN).eqNullSafe(True)
+    judged = centres.join(members, ["core"]).groupBy("node", "core").agg(F.bool_and(is_central).alias("central"))
+    return judged.where("central").drop("central")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What `_verified` would find within each core: every node is linked to all of its other rows."""
+    totals = Lookup(members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("root")))
+    return totals.join(members.drop("embedding"), ["core"]).selectExpr(
+        "digest", "node", "root", "rows - copies as links"
+    )
+
+
 def _cells(nodes: DataFrame, listed: DataFrame, tile_vectors: int) -> DataFrame:
     """Each vector in each pair of tiles that has to be compared, with the `earlier` filters of its list.
 
     Members of a filter whose lists begin with the same other filter, their home, have met there
-    already. The largest such crowd is compared only with the remaining, loose members.
+    already. The largest such crowd is compared only with the remaining, loose members. A core comes
+    before all filters, and is the home of its nodes in their first one.
     """
-    members = listed.selectExpr("node", "filters[0] as home", "posexplode(filters) as (place, filter)")
+    members = listed.selectExpr("node", "core", "filters[0] as home", "posexplode(filters) as (place, filter)")
+    members = members.withColumn("home", F.expr("if(place = 0, coalesce(core, home), home)")).drop("core")
     crowd = F.max(F.when(F.col("home") != F.col("filter"), F.struct("count", "home")))
     layouts = Lookup(
         members.groupBy("filter", "home")
@@ -129,7 +168,7 @@ def _cells(nodes: DataFrame, listed: DataFrame, tile_vectors: int) -> DataFrame:
     return placed.join(nodes.join(listed, "node"), "node").selectExpr(
         "array_size(embedding) as length",
         *["filter", "tile", "other_tile", "own", "digest", "node", "copies", "embedding"],
-        "slice(filters, 1, place) as earlier",
+        "if(core is null, array(), array(core)) || slice(filters, 1, place) as earlier",
     )
 
 
@@ -176,5 +215,10 @@ def _have_a_common_item(lists: pa.ListArray, left: np.ndarray, right: np.ndarray
     return common
 
 
+def _unit(vector: str) -> Column:
+    """The array column `vector` at length 1, in double precision."""
+    return F.aggregate(vector, F.lit(0.0), F.hypot, lambda norm: F.transform(vector, lambda x: F.try_divide(x, norm)))
+
+
 def _unit_matrix(embeddings: pa.ListArray) -> np.ndarray:
     return unit_rows(embeddings.flatten().to_numpy().reshape(len(embeddings), -1))

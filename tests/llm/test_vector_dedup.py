@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from groundtime.llm import vector_dedup
 from groundtime.llm.cap_filters import CapFilters, unit_rows
 from groundtime.llm.vector_dedup import duplicate_vectors
 from tests.llm.corpus import components, with_clashing_columns
@@ -42,6 +43,33 @@ def test_links_are_counted_once_each_and_none_below_the_threshold(spark, tile_ve
     assert values(found) == brute_force(vectors)
 
 
+def test_the_core_of_a_large_group_is_linked_without_being_compared(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    core = at_cosine(random, np.repeat(unit_rows(random.standard_normal((1, 64))), 300, axis=0), 0.995)
+    vectors = np.concatenate([core, core[:7], 1e30 * core[:3]]).astype(np.float32)
+    compared, verified = [], vector_dedup._verified
+
+    def recorded(cells, threshold):
+        compared.extend(values(cells, "node"))
+        return verified(cells, threshold)
+
+    monkeypatch.setattr(vector_dedup, "_verified", recorded)
+    found = duplicate_vectors(embeddings(spark, list(enumerate(vectors))), tile_vectors=16)
+    assert values(found) == brute_force(vectors)
+    assert compared == []
+
+
+def test_links_between_a_core_and_its_fringe_are_counted_once_each(spark):
+    random = np.random.default_rng(4)
+    centre = np.repeat(unit_rows(random.standard_normal((1, 64))), 40, axis=0)
+    rings = [at_cosine(random, centre, cosine) for cosine in (0.999, 0.99, 0.987, 0.975, 0.955)]
+    # Mirrored in the centre, two vectors just outside the core are just too far apart.
+    mirrored = 2 * 0.987 * centre - rings[2]
+    vectors = random.permutation(np.concatenate([*rings, mirrored, rings[0][:5]])).astype(np.float32)
+    found = duplicate_vectors(embeddings(spark, list(enumerate(vectors))), recall=1 - 1e-6, tile_vectors=32)
+    assert values(found) == brute_force(vectors)
+
+
 @pytest.mark.parametrize(("dimensions", "indexed"), [(3, 100), (64, 50_000), (384, 10**9)])
 def test_pairs_at_the_threshold_share_a_filter_and_strangers_rarely_do(dimensions, indexed):
     random = np.random.default_rng(1)
