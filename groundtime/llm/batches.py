@@ -7,13 +7,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.session import shuffle_partitions
 
 PARCEL_SCHEMA = "target int, parcel binary"
 
 _OWN_PARTITIONS = 4096
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, max_bytes: int = 2 << 20) -> None:
+    """From now on, have Spark hand rows to Python in small batches, unless the session has a limit of its own.
+
+    A batch is held several times outside the executor's heap, and 10,000 texts make a large one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, max_bytes)
+
+
+def release_memory() -> None:
+    """Give back what Arrow and the C library keep of freed memory, also from this worker's earlier tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def deliver(rows: DataFrame, target: str, targets: int) -> DataFrame:

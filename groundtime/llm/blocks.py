@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from groundtime.llm.batches import PARCEL_SCHEMA, deliver, gathered, pack, slices, unpack
+from groundtime.llm.batches import PARCEL_SCHEMA, deliver, gathered, limit_batches, pack, release_memory, slices, unpack
 from groundtime.operators.skew import find_crowded
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 _SMALLEST_BLOCK_BYTES = 1 << 20
 _BLOCKS_PER_REQUEST = 4096
@@ -44,6 +44,7 @@ class WordBlocks:
     """
 
     def __init__(self, rows: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES):
+        limit_batches(rows.sparkSession)
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
         for_all_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_BLOCK_BYTES)
         self._count = max(math.ceil(size / block_bytes), for_all_cores)
@@ -113,6 +114,7 @@ class WordBlocks:
         def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in gathered(batches):
                 yield pack(table.drop_columns("block"), table["block"].to_numpy())
+                release_memory()
 
         return deliver(rows.mapInArrow(parcels, PARCEL_SCHEMA), "target", self._count)
 
@@ -137,8 +139,9 @@ def _dealt(rows: DataFrame, blocks: int) -> DataFrame:
 def _unpacked(parcels: pa.Table) -> Iterator[pa.Table]:
     """A block's rows, a few megabytes at a time."""
     for some in slices(parcels["parcel"], _UNPACKED_AT_ONCE_BYTES):
+        release_memory()
         yield unpack(parcels[some])
-        pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _split_rows(rows: pa.Table, split: Splitter) -> Iterator[tuple[pa.Table, pa.ListArray]]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundtime.llm.batches import slices
+from groundtime.llm.batches import limit_batches, slices
 
 UNDETERMINED = "und"
 
@@ -130,6 +130,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             languages, scores = map(np.concatenate, zip(*map(model.predict, _features(texts, letters))))
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
 
+    limit_batches(docs.sparkSession)
     # Without this mark, a filter on the result would have Spark predict every text twice.
     predicted = docs.withColumn("lang_pred", predict.asNondeterministic()(F.make_valid_utf8("text")))
     return predicted.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})

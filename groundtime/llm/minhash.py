@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.llm.batches import slices
+from groundtime.llm.batches import limit_batches, slices
 from groundtime.llm.components import connected_components
 from groundtime.llm.linking import Screen, spanning_links
 from groundtime.llm.rows import once_each, without
@@ -105,6 +105,7 @@ def duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     either, and is kept. Rows that repeat an id count as one document with several texts. Texts of
     any length are used whole, other columns are ignored, and no rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = stage(_sketches(texts, minhash))
     nodes = stage(
