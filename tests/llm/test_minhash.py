@@ -52,7 +52,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, settings, sizes):
         assert values(minhash.duplicate_groups(documents(spark, rows), settings)) == brute_force(rows, 2)
 
 
-def test_documents_that_only_share_a_passage_are_not_compared_across_tiles(spark, monkeypatch):
+def test_documents_that_only_share_a_passage_do_not_meet_across_tiles(spark, monkeypatch):
     def own(name, count):
         return " ".join(f"{name}-{number}" for number in range(count))
 
@@ -60,18 +60,20 @@ def test_documents_that_only_share_a_passage_are_not_compared_across_tiles(spark
     passage = own("passage", 100)
     rows = [(doc_id, f"{passage} {own(doc_id, 35 if doc_id < 100 else 20)}") for doc_id in range(160)]
     rows += [(200 + doc_id, f"{text} changed") for doc_id, text in rows[::20]]
-    compared, remaining_cells = [], linking._remaining_cells
+    compared, leaders, remaining_cells = set(), set(), linking._remaining_cells
 
-    def recorded(*arguments):
-        cells = remaining_cells(*arguments)
-        compared.extend(values(cells, "node"))
-        return cells
+    def recorded(members, tile_weight):
+        compared.update(values(members, "node"))
+        leaders.update(values(members.where("leads"), "node"))
+        return remaining_cells(members, tile_weight)
 
     monkeypatch.setattr(linking, "_remaining_cells", recorded)
     settings = MinHash(tile_documents=4)
     assert values(minhash.duplicate_groups(documents(spark, rows), settings)) == brute_force(rows, 5)
     with_near_copy = {(doc_id,) for doc_id, _ in rows if doc_id % 20 == 0}
-    assert set(compared) <= with_near_copy
+    # The longer texts are set aside. The shorter ones might still contain a leader, and so meet only those.
+    assert compared <= with_near_copy | {(doc_id,) for doc_id in range(100, 160)}
+    assert leaders <= with_near_copy
 
     # The bare passage is close enough to each of the shorter texts, and so joins them all.
     rows.append((999, passage))
