@@ -2,13 +2,18 @@
 
     P(word | previous word) = P(class of word | class of previous word) x P(word | its class)
 
-Classes come from exchange clustering. Frequent words move between classes on their own. The others
-have too few neighbours for that, so they move in pools of words with the same ending, which also
-gives a class to words never seen. Every word keeps its own count, in a table that is never gathered.
+Classes come from exchange clustering. Every word seen at least `min_count` times moves between classes
+on its own, however many such words there are. Rarer ones move in pools of words with the same ending,
+which also gives a class to words never seen. What is clustered is numbered as items: the boundary
+between texts, then the pools, then the words by falling count. Words, their counts and their
+neighbours stay in tables that are never gathered; only each item's class is, as one byte by default.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groundtime.llm import exchange
-from groundtime.llm.batches import gathered, slices
+from groundtime.llm.batches import offsets_of
 from groundtime.llm.blocks import BLOCK_BYTES, WordBlocks
 from groundtime.llm.exchange import BOUNDARY
 from groundtime.llm.words import lower_words, word_hashes
-from groundtime.sources.scratch import stage
+from groundtime.operators.skew import number_rows
+from groundtime.session import unless_configured
+from groundtime.sources.scratch import scratch_folder, stage
 
 _ENDING_BYTES = 3
-_PAIRS_PER_BATCH = 1 << 16
-_SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, perplexity double"
+_TOKENS_PER_SHARD = 1 << 21
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COUNTS = "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double"
 
 
 @dataclass(frozen=True)
@@ -34,7 +42,8 @@ class Settings:
     """The shape of the model."""
 
     classes: int = 64
-    frequent_words: int = 4096
+    # A word seen less often in training takes the class of its ending's pool.
+    min_count: int = 5
     ending_pools: int = 512
     exchange_steps: int = 10
     # Added to the count of every word, and of one unseen word per pool.
@@ -44,23 +53,14 @@ class Settings:
 
 
 @dataclass(frozen=True)
-class Items:
-    """Numbers what is clustered: the boundary between texts, then the pools, then the `frequent` words."""
+class _Totals:
+    """The size of the training corpus."""
 
-    frequent: pa.Array
-    pools: int
-
-    def __len__(self) -> int:
-        return 1 + self.pools + len(self.frequent)
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The item of each word."""
-        rank = pc.index_in(words, self.frequent)
-        items = 1 + self.pools + rank.fill_null(0).to_numpy()
-        rare = rank.is_null().to_numpy(zero_copy_only=False)
-        endings = pc.binary_slice(words.filter(rare).cast(pa.binary()), -_ENDING_BYTES)
-        items[rare] = 1 + word_hashes(endings) % self.pools
-        return items
+    texts: int
+    tokens: int
+    # How many distinct words move on their own, and how many each pool has.
+    single_words: int
+    pooled_words: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -84,25 +84,15 @@ class ClassModel:
         own = self.class_of[items]
         return np.log10(transitions[self.class_of[previous], own] * (counts + smoothing) / mass[own])
 
-    def score_texts(self, rows: pa.Table, words: pa.ListArray, entries: pa.Table) -> dict:
-        """The result columns of `score` for some rows, given the entry of each of their words."""
-        texts_seen, train_tokens = int(self.follows[BOUNDARY].sum()), int(self.follows.sum())
-        distinct_tokens = self.class_words.sum() + (texts_seen > 0)
-        items = _with_ends(entries["item"].to_numpy(), words, BOUNDARY)
-        counts = _with_ends(entries["count"].to_numpy(), words, texts_seen)
-        n_tokens = np.diff(words.offsets) + 1
-        row_of = np.repeat(np.arange(len(words)), n_tokens)
-        scores = np.bincount(row_of, self.log_probabilities(np.roll(items, 1), items, counts))
-        return {
-            "doc_id": rows["doc_id"],
-            "held_out": pc.invert(rows["trains"]),
-            "n_tokens": n_tokens,
-            "n_known": np.bincount(row_of, counts > 0),
-            "train_tokens": np.full(len(words), train_tokens),
-            "base_score": np.bincount(row_of, np.log10((counts + 1) / (train_tokens + distinct_tokens + 1))),
-            "score": scores,
-            "perplexity": 10 ** (-scores / n_tokens),
-        }
+    def score_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The result of `score` for encoded texts: what unseen words of their `items` score, plus `familiarity`."""
+        for texts in batches:
+            items, n_tokens = _items(texts["items"]), texts["n_tokens"].to_numpy()
+            row_of = np.repeat(np.arange(len(texts)), n_tokens)
+            if_unseen = np.bincount(row_of, self.log_probabilities(np.roll(items, 1), items, np.zeros(len(items))))
+            scores = if_unseen + texts["familiarity"].to_numpy()
+            scored = texts.drop_columns(["items", "familiarity"]).append_column("score", pa.array(scores))
+            yield scored.append_column("perplexity", pa.array(10 ** (-scores / n_tokens)))
 
 
 def score(
@@ -122,56 +112,95 @@ def score(
     rows = docs.select("doc_id", "text", (~held_out.eqNullSafe(True)).alias("trains"))
     blocks = WordBlocks(rows, lower_words, block_bytes)
     same_word = Window.partitionBy("word")
-    requests = stage(
-        blocks.requests(counted="trains").select(
-            "word",
-            "blocks",
-            F.sum("count").over(same_word).alias("count"),
-            (F.row_number().over(same_word.orderBy(F.array_min("blocks"))) == 1).alias("first_request"),
-        )
+    requests = blocks.requests(counted="trains").select(
+        "word",
+        "blocks",
+        F.sum("count").over(same_word).alias("count"),
+        (F.row_number().over(same_word.orderBy(F.array_min("blocks"))) == 1).alias("first_request"),
     )
 
-    vocabulary = requests.where("first_request and count > 0")
-    frequent = vocabulary.orderBy(F.desc("count"), "word").select("word").limit(settings.frequent_words).toArrow()
-    items = Items(frequent["word"].combine_chunks(), settings.ending_pools)
-    item = F.arrow_udf(lambda words: pa.array(items.of(words), pa.int32()), "int")("word").alias("item")
-
-    model = _fit(rows.where("trains"), vocabulary.select(item, "count"), items, settings)
-    schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(f"held_out boolean, {_SCORES}")]).toNullable()
-    return blocks.resolve(requests.select("word", "blocks", "count", item), model.score_texts, schema)
-
-
-def _fit(training: DataFrame, vocabulary: DataFrame, items: Items, settings: Settings) -> ClassModel:
-    words, tokens = np.zeros((2, len(items)))
-    for item, *counts in vocabulary.groupBy("item").agg(F.count("*"), F.sum("count")).collect():
-        words[item], tokens[item] = counts
-
-    # Dealt out in order of frequency, the commonest items start in different classes.
-    initial = np.full(len(items), BOUNDARY)
-    initial[1 + np.argsort(-tokens[1:], kind="stable")] = 1 + np.arange(len(items) - 1) % settings.classes
-    bigrams = _item_bigrams(training, items)
-    class_of, follows = exchange.cluster(bigrams, initial, settings.classes, settings.exchange_steps)
-    return ClassModel(settings, class_of, follows, np.bincount(class_of, words, len(follows)))
-
-
-def _item_bigrams(training: DataFrame, items: Items) -> DataFrame:
-    def pairs(texts: pa.Array) -> np.ndarray:
-        words = lower_words(texts)
-        stream = _with_ends(items.of(words.values), words, BOUNDARY).astype(np.min_scalar_type(-len(items) ** 2))
-        return np.roll(stream, 1) * len(items) + stream
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches):
-            found = np.concatenate([pairs(texts[part]) for texts in table["text"].chunks for part in slices(texts)])
-            distinct, counts = np.unique(found, return_counts=True)
-            yield from pa.table({"pair": distinct.astype(np.int64), "count": counts}).to_batches(_PAIRS_PER_BATCH)
-
-    counted = training.select("text").mapInArrow(count, "pair bigint, count bigint")
-    return (
-        counted.groupBy("pair")
-        .agg(F.sum("count").alias("count"))
-        .selectExpr(f"int(pair div {len(items)}) as first", f"int(pair % {len(items)}) as second", "count")
-    )
+    def schema(columns: str) -> StructType:
+        return StructType([rows.schema["doc_id"], *StructType.fromDDL(f"{_COUNTS}, {columns}")]).toNullable()
+
+    # Each step is staged, so nothing reads its shuffle files once it has ended.
+    with unless_configured(docs.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+        with scratch_folder(docs.sparkSession, "words") as folder:
+            requests = stage(requests, folder)
+            totals = _totals(requests.where("first_request and count > 0"), rows.where("trains").count(), settings)
+            encode = partial(_encode, totals, settings.word_smoothing)
+            answers = _with_items(requests, settings).select("word", "blocks", "count", "item")
+            texts = stage(blocks.resolve(answers, encode, schema("items binary, familiarity double")))
+        model = _fit(texts.where("not held_out").select("items"), totals, settings)
+    return texts.mapInArrow(model.score_texts, schema("score double, perplexity double"))
+
+
+def _totals(vocabulary: DataFrame, texts: int, settings: Settings) -> _Totals:
+    pool = F.when(F.col("count") < settings.min_count, _pool(settings)).otherwise(0)
+    words, tokens = np.zeros((2, 1 + settings.ending_pools), np.int64)
+    pools = vocabulary.withColumn("pool", pool).groupBy("pool")
+    for place, *counts in pools.agg(F.count("*"), F.sum("count")).collect():
+        words[place], tokens[place] = counts
+    return _Totals(texts, texts + int(tokens.sum()), int(words[0]), words[1:])
+
+
+def _pool(settings: Settings) -> Column:
+    """The item of the pool for each `word`."""
+
+    def of(words: pa.Array) -> pa.Array:
+        endings = pc.binary_slice(words.cast(pa.binary()), -_ENDING_BYTES)
+        return pa.array(1 + word_hashes(endings) % settings.ending_pools, pa.int32())
+
+    return F.arrow_udf(of, "int")("word")
+
+
+def _with_items(requests: DataFrame, settings: Settings) -> DataFrame:
+    """Add each word's `item`."""
+    moves_alone = F.col("count") >= max(settings.min_count, 1)
+    alone = requests.where(moves_alone)
+    # As one crowded group, the words are sorted and numbered by many tasks.
+    words = alone.where("first_request").select("word", "count", F.lit(0).alias("group"))
+    ranked = number_rows(words, ["group"], [F.desc("count"), "word"], "rank", crowded=F.lit(True))
+    items = ranked.select("word", (F.col("rank") + settings.ending_pools).cast("int").alias("item"))
+    return alone.join(items, "word").unionByName(requests.where(~moves_alone).withColumn("item", _pool(settings)))
+
+
+def _encode(totals: _Totals, smoothing: float, rows: pa.Table, words: pa.ListArray, entries: pa.Table) -> dict:
+    """Each text's `items`, and all that does not depend on classes. `familiarity` is what its words' counts add."""
+    distinct_tokens = totals.single_words + totals.pooled_words.sum() + (totals.texts > 0)
+    items = _with_ends(entries["item"].to_numpy(), words, BOUNDARY).astype(np.int32)
+    counts = _with_ends(entries["count"].to_numpy(), words, totals.texts)
+    n_tokens = np.diff(words.offsets) + 1
+    row_of = np.repeat(np.arange(len(words)), n_tokens)
+    return {
+        "doc_id": rows["doc_id"],
+        "held_out": pc.invert(rows["trains"]),
+        "n_tokens": n_tokens,
+        "n_known": np.bincount(row_of, counts > 0),
+        "train_tokens": np.full(len(words), totals.tokens),
+        "base_score": np.bincount(row_of, np.log10((counts + 1) / (totals.tokens + distinct_tokens + 1))),
+        "items": [items[start:stop].tobytes() for start, stop in pairwise(offsets_of(n_tokens))],
+        "familiarity": np.bincount(row_of, np.log10(1 + counts / smoothing)),
+    }
+
+
+def _fit(training: DataFrame, totals: _Totals, settings: Settings) -> ClassModel:
+    # Dealt out in order of frequency, the commonest words start in different classes.
+    classes = np.arange(1, 1 + settings.classes, dtype=np.min_scalar_type(settings.classes))
+    initial = np.insert(np.resize(classes, settings.ending_pools + totals.single_words), 0, BOUNDARY)
+    shards = max(math.ceil(totals.tokens / _TOKENS_PER_SHARD), training.sparkSession.sparkContext.defaultParallelism)
+    class_of, follows = exchange.cluster(training, initial, settings.classes, settings.exchange_steps, _pairs, shards)
+    of_pools, of_words = np.split(class_of[1:], [settings.ending_pools])
+    words = np.bincount(of_pools, totals.pooled_words, len(follows)) + np.bincount(of_words, minlength=len(follows))
+    return ClassModel(settings, class_of, follows, words)
+
+
+def _pairs(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    items = _items(texts["items"])
+    return np.roll(items, 1), items, np.ones(len(items), np.int8)
+
+
+def _items(encoded: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(encoded.to_pylist()), np.int32)
 
 
 def _with_ends(values: np.ndarray, words: pa.ListArray, end: int) -> np.ndarray:

@@ -6,41 +6,61 @@ current ones. Moves made together can spoil each other, so only a random share o
 that share is halved until the likelihood does rise.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from groundtime.llm.batches import deliver, gathered, release_memory
 from groundtime.sources.scratch import stage
 
 # This item marks the boundary between texts. It stays alone in the class of the same number.
 BOUNDARY = 0
 
 _MOVED_SHARE = 0.6
+_ITEMS_PER_ROW = 4096
+_COUNTED_AT_ONCE_BYTES = 6 << 20
+_MERGED_AT_ONCE_BYTES = 2 << 20
 
+# From some rows, the first and the second item of each of their pairs, and how often it occurs.
+PairReader = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-def cluster(bigrams: DataFrame, initial: np.ndarray, classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+
+def _listed_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return rows["first"].to_numpy(), rows["second"].to_numpy(), rows["count"].to_numpy()
+
+
+def cluster(
+    bigrams: DataFrame,
+    initial: np.ndarray,
+    classes: int,
+    steps: int,
+    pairs: PairReader = _listed_pairs,
+    shards: int = 1,
+) -> tuple[np.ndarray, np.ndarray]:
     """The class of each item, and how often each class is followed by each.
 
-    `bigrams` has one row with the `count` of each pair of a `first` and a `second` item, numbered like
-    the places of `initial`, which holds their classes at the start. There are `classes` besides the
-    boundary's. The search ends after `steps`, or when no move helps. It does not depend on partitioning.
+    `bigrams` has the `count` of pairs of a `first` and a `second` item, or rows from which `pairs` reads
+    those. Repeated pairs add up. Items are numbered like the places of `initial`, which holds their
+    classes at the start, and are dealt into `shards`, of which a task holds one at a time. There are
+    `classes` besides the boundary's. The search ends after `steps`, or when no move helps. It depends
+    on neither partitioning nor shards.
     """
-    sides = bigrams.selectExpr(f"stack(2, first, second, second, first + {len(initial)}) as (item, other)", "count")
-    # A list has at most two entries per item, however large the corpus: one as a successor and one as a predecessor.
-    listed = sides.repartition("item").groupBy("item").agg(F.collect_list(F.struct("other", "count")).alias("all"))
-    neighbours = stage(listed.select("item", "all.other", "all.count"))
+    neighbours = stage(_neighbours(bigrams, pairs, len(initial), shards))
 
     random = np.random.default_rng(0)
-    class_of, follows = initial, _class_bigrams(neighbours, initial, classes + 1)
+    class_of = initial.astype(np.min_scalar_type(classes))
+    follows = _class_bigrams(neighbours, class_of, classes + 1)
     for _ in range(steps):
-        moves = random.permutation(_best_moves(neighbours, class_of, follows))
+        best = _best_classes(neighbours, class_of, follows)
+        moves = random.permutation(np.flatnonzero(best != class_of))
         made = int(np.ceil(len(moves) * _MOVED_SHARE))
         while made:
             moved = class_of.copy()
-            moved[moves[:made, 0]] = moves[:made, 1]
+            moved[moves[:made]] = best[moves[:made]]
             counted = _class_bigrams(neighbours, moved, classes + 1)
             if log_likelihood(counted) > log_likelihood(follows):
                 class_of, follows = moved, counted
@@ -56,59 +76,150 @@ def log_likelihood(follows: np.ndarray) -> float:
     return _n_log_n(follows).sum() - 2 * _n_log_n(follows.sum(axis=1)).sum()
 
 
-def insertion_gains(follows: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, repeats: float) -> np.ndarray:
+def insertion_gains(
+    follows: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: np.ndarray
+) -> np.ndarray:
     """For each class, what the likelihood gains if an item is put there, once it is taken out of its `own`.
 
     `after` and `before` count the classes next to the item, and `repeats` how often it follows itself.
+    For several items at once, these arguments and the result have a row per item.
     """
-    after, before, rest = after.copy(), before.copy(), follows.copy()
-    after[own] -= repeats
-    before[own] -= repeats
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= repeats
-
-    now, sizes = _n_log_n(rest), follows.sum(axis=1)
-    gains = (_n_log_n(rest + after) - now) + (_n_log_n(rest.T + before) - now.T)
-    np.fill_diagonal(gains, _n_log_n(rest.diagonal() + after + before + repeats) - now.diagonal())
-    size = after.sum() + repeats
-    sizes[own] -= size
-    return gains.sum(axis=1) - 2 * (_n_log_n(sizes + size) - _n_log_n(sizes))
+    shape, sizes = after.shape, follows.sum(axis=1)
+    own, repeats = np.atleast_1d(own, repeats)
+    after, before = np.array(after, float, ndmin=2), np.array(before, float, ndmin=2)
+    at_own, size = (np.arange(len(own)), own), after.sum(axis=1)
+    own_after, own_before = after[at_own] - repeats, before[at_own] - repeats
+    after[at_own] = before[at_own] = 0
+
+    within = own_after + own_before + repeats
+    staying = _growth(follows[own, own] - within, within) - 2 * _growth(sizes[own] - size, size)
+    distinct, places = np.unique(size, return_inverse=True)
+    gains = _growth(follows.diagonal(), after + before + repeats[:, None])
+    gains -= 2 * _growth(sizes, distinct[:, None])[places]
+    for cells, side, opposite_own in [(follows, after, own_before), (follows.T, before, own_after)]:
+        rest = cells[own] - side
+        now = _n_log_n(rest)
+        staying += (_n_log_n(cells)[own] - now).sum(axis=1)
+        rows = np.flatnonzero(opposite_own)
+        gains[rows] += _n_log_n(rest[rows] + opposite_own[rows, None]) - now[rows]
+        # Taking an item out changes no cell between two other classes, so equal counts gain the same there.
+        for neighbour, counts in enumerate(side.T.copy()):
+            rows = np.flatnonzero(counts > 0)
+            distinct, places = np.unique(counts[rows], return_inverse=True)
+            grown = _growth(cells[:, neighbour], distinct[:, None])
+            grown[:, neighbour] = 0
+            gains[rows] += grown[places]
+    gains[at_own] = staying
+    return gains.reshape(shape)
+
+
+def _neighbours(bigrams: DataFrame, pairs: PairReader, items: int, shards: int) -> DataFrame:
+    """Rows for the items from `start` to `stop` by `step`, with all that comes `after` and `before` each of them.
+
+    Both are packed counts, whose keys have the item's place in the row above the bits of the neighbour.
+    """
+    bits, per_shard = items.bit_length(), -(-items // shards)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches, _COUNTED_AT_ONCE_BYTES):
+            first, second, occurrences = pairs(table)
+            parcels = {"shard": np.arange(shards, dtype=np.int32)}
+            for side, item, other in [("after", first, second), ("before", second, first)]:
+                place, shard = np.divmod(item, shards)
+                keys, counts = _added_up((shard.astype(np.int64) * per_shard + place) << bits | other, occurrences)
+                bounds = pairwise(np.searchsorted(keys, np.arange(shards + 1) * per_shard << bits))
+                parcels[side] = [_packed(keys[a:b] % (per_shard << bits), counts[a:b]) for a, b in bounds]
+            yield pa.record_batch(parcels)
+            release_memory()
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = dict.fromkeys(["after", "before"], np.zeros((2, 0), np.int64))
+        for table in gathered(batches, _MERGED_AT_ONCE_BYTES):
+            for side in held:
+                held[side] = _added_up(*map(np.concatenate, zip(held[side], *map(_unpacked, table[side]))))
+                release_memory()
+        for place in range(0, per_shard, _ITEMS_PER_ROW):
+            start = key[0].as_py() + place * shards
+            row = {"start": start, "stop": min(start + _ITEMS_PER_ROW * shards, items), "step": shards}
+            for side, (keys, counts) in held.items():
+                a, b = np.searchsorted(keys, [place << bits, (place + _ITEMS_PER_ROW) << bits])
+                row[side] = _packed(keys[a:b] - (place << bits), counts[a:b])
+            if start < items:
+                yield pa.RecordBatch.from_pylist([row])
+
+    sent = deliver(bigrams.mapInArrow(send, "shard int, after binary, before binary"), "shard", shards)
+    return sent.groupBy("shard").applyInArrow(merge, "start long, stop long, step long, after binary, before binary")
+
+
+def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts. Most counts are 1, and need only a sort."""
+    distinct, sums = np.unique(keys, return_counts=True)
+    others = counts != 1
+    np.add.at(sums, np.searchsorted(distinct, keys[others]), counts[others] - 1)
+    return distinct, sums
+
+
+def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    parcel = pa.BufferOutputStream()
+    options = {"column_encoding": "BYTE_STREAM_SPLIT", "compression": "zstd"}
+    gaps = pa.table({"gap": np.diff(keys, prepend=0), "count": counts})
+    pq.write_table(gaps, parcel, use_dictionary=False, write_statistics=False, store_schema=False, **options)
+    return parcel.getvalue().to_pybytes()
+
+
+def _unpacked(parcel: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    gaps = pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False)
+    return np.cumsum(gaps["gap"].to_numpy()), gaps["count"].to_numpy()
 
 
 def _class_bigrams(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         follows = np.zeros((classes, classes))
-        for item, after, _, _ in _contexts(batches, class_of, classes):
-            follows[class_of[item]] += after
+        for items, row in _rows(batches):
+            after, _ = _context(items, row["after"], class_of, classes)
+            follows += np.eye(classes)[class_of[items]].T @ after
         yield pa.record_batch({"follows": [follows.tobytes()]})
 
-    parts = neighbours.mapInArrow(count, "follows binary").collect()
+    parts = neighbours.drop("before").mapInArrow(count, "follows binary").collect()
     return sum((np.frombuffer(part.follows) for part in parts), np.zeros(classes**2)).reshape(classes, classes)
 
 
-def _best_moves(neighbours: DataFrame, class_of: np.ndarray, follows: np.ndarray) -> np.ndarray:
+def _best_classes(neighbours: DataFrame, class_of: np.ndarray, follows: np.ndarray) -> np.ndarray:
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves = []
-        for item, *context in _contexts(batches, class_of, len(follows)):
-            gains = insertion_gains(follows, class_of[item], *context)
-            best = 1 + int(gains[1:].argmax())
-            if item != BOUNDARY and gains[best] > gains[class_of[item]] + 1e-6:
-                moves.append({"item": item, "target": best})
-        if moves:
-            yield pa.RecordBatch.from_pylist(moves)
+        for items, row in _rows(batches):
+            own = class_of[items]
+            after, repeats = _context(items, row.pop("after"), class_of, len(follows))
+            before, _ = _context(items, row.pop("before"), class_of, len(follows))
+            gains = insertion_gains(follows, own, after, before, repeats)
+            helps = (items != BOUNDARY) & (gains[:, 1:].max(axis=1) > gains[np.arange(len(own)), own] + 1e-6)
+            chosen = np.where(helps, 1 + gains[:, 1:].argmax(axis=1), own).astype(own.dtype)
+            yield pa.RecordBatch.from_pylist([row | {"chosen": chosen.tobytes()}])
+
+    best, proposals = class_of.copy(), neighbours.mapInArrow(propose, "start long, stop long, step long, chosen binary")
+    for start, stop, step, chosen in proposals.collect():
+        best[start:stop:step] = np.frombuffer(chosen, best.dtype)
+    return best
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, dict]]:
+    """The items and the values of each row of neighbours."""
+    for batch in batches:
+        for values in zip(*batch.columns):
+            row = dict(zip(batch.column_names, values))
+            yield np.arange(*(row[name].as_py() for name in ("start", "stop", "step"))), row
 
-    return np.array(sorted(neighbours.mapInArrow(propose, "item bigint, target bigint").collect()), np.int64)
 
+def _context(items: np.ndarray, side: pa.BinaryScalar, class_of: np.ndarray, classes: int) -> tuple:
+    """For each item, the counts of the classes on one side of it, and how often it stands there itself."""
+    (keys, counts), bits = _unpacked(side), len(class_of).bit_length()
+    places, others = keys >> bits, keys & ((1 << bits) - 1)
+    by_class = np.bincount(places * classes + class_of[others], counts, len(items) * classes)
+    itself = others == items[places]
+    return by_class.reshape(-1, classes), np.bincount(places[itself], counts[itself], len(items))
 
-def _contexts(batches: Iterator[pa.RecordBatch], class_of: np.ndarray, classes: int) -> Iterator[tuple]:
-    """Each item, the counts of the classes after and before it, and how often it follows itself."""
-    side_and_class = np.concatenate([class_of, class_of + classes])
-    for batch in batches:
-        for item, others, counts in zip(batch["item"].to_pylist(), batch["other"], batch["count"]):
-            others, counts = others.values.to_numpy(), counts.values.to_numpy()
-            after, before = np.bincount(side_and_class[others], counts, 2 * classes).reshape(2, classes)
-            yield item, after, before, counts[others == item].sum()
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:

@@ -11,8 +11,8 @@ from groundtime.llm.class_model import ClassModel, Settings
 from tests.llm.corpus import documents, lower_words, odd_rows
 from tests.support import frame, in_order, values
 
-SMALL = Settings(classes=4, frequent_words=30, ending_pools=4, exchange_steps=8)
-ONE_STEP = Settings(classes=4, frequent_words=30, ending_pools=4, exchange_steps=1)
+SMALL = Settings(classes=4, ending_pools=4, exchange_steps=8)
+ONE_STEP = Settings(classes=4, ending_pools=4, exchange_steps=1)
 
 
 def class_counts(bigrams, class_of, classes):
@@ -48,6 +48,31 @@ def test_the_model_learns_word_order_that_the_base_cannot_see(spark):
     assert backwards[3] > 100
 
 
+def test_words_of_any_rank_find_their_own_class_whatever_their_ending(spark):
+    # Made up for the test: 9,000 words with one ending, each seen six times, of two kinds that take turns.
+    rng, texts = random.Random(0), []
+    for _ in range(7):
+        pairs = [f"{a}aing {b}bing" for a, b in zip(rng.sample(range(4500), 4500), rng.sample(range(4500), 4500))]
+        texts += [" ".join(f"the {pair}" for pair in pairs[start : start + 10]) for start in range(0, 4500, 10)]
+    docs, settings = documents(spark, list(enumerate(texts))), Settings(classes=4, ending_pools=4)
+    scored = class_model.score(docs, F.col("doc_id") >= 6 * 450, settings).where("held_out")
+    # With every word in the class of its kind, only the choice among 4,500 is left for two tokens in three.
+    assert np.median(values(scored, "perplexity")) < 1.25 * 4500 ** (2 / 3)
+
+
+def test_exchange_counts_every_pair_however_the_items_are_sharded(spark):
+    random = np.random.default_rng(2)
+    first, second, counts = *random.zipf(1.2, (2, 20_000)) % 9000, random.integers(1, 4, 20_000)
+    rows = np.column_stack([first, second, counts]).tolist()
+    bigrams = frame(spark, list(map(tuple, rows)), "first int, second int, count bigint")
+    initial = np.array([0, *random.integers(1, 4, 8999)])
+    (class_of, follows), (sharded, _) = (exchange.cluster(bigrams, initial, 3, 1, shards=n) for n in (1, 7))
+    expected = np.zeros((4, 4))
+    np.add.at(expected, (class_of[first], class_of[second]), counts)
+    assert (follows == expected).all()
+    assert (class_of == sharded).all() and (class_of != initial).any()
+
+
 def test_exchange_recovers_planted_classes(spark):
     planted = np.array([0, *[1, 2, 3] * 6])
     pairs = [(a, b, 5) for a in range(1, 19) for b in range(1, 19) if planted[b] == planted[a] % 3 + 1]
