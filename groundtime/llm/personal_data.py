@@ -4,7 +4,12 @@ The seeds are emails, IP addresses, card numbers and phone numbers that pass a s
 form, and any identifiers that the caller knows. The words around them become patterns, such as
 "card number: _". Patterns and identifiers then score each other in turn: a pattern is trusted as far
 as the identifiers it points at are, and an identifier as far as its best pattern. So an identifier
-that fails every test of form is still found if it stands where personal data usually does.
+that fails the seeds' tests is still found if it stands where personal data usually does.
+
+A pattern points only at candidates of at least six characters: a token of ASCII letters and digits
+that has a digit, or groups of digits joined by spaces or brackets. Context alone cannot tell anything
+else from ordinary words and numbers, so a name or a short code is found only if the caller knows it.
+Known values are found whatever their form.
 """
 
 from dataclasses import dataclass
@@ -30,9 +35,17 @@ SEED_KINDS = tuple(SEED_FORMS)
 # What a pattern can point at: a token of ASCII letters and digits, with single marks inside, that has a digit.
 DISCOVERED_KIND = "identifier"
 _TOKEN_FORM = r"(?<![\p{L}0-9])(?<![A-Za-z0-9][._/@-])(?:[A-Za-z]++[._/@-]?+)*+[0-9](?:[._/@-]?[A-Za-z0-9])*+"
+# Or several groups of digits, such as "(555) 010 0199". The start of a longer token is no group.
+_GROUP = r"(?:\([0-9]++\)|\[[0-9]++\]|[0-9]++(?:-[0-9]++)*+(?![._/@-]?[A-Za-z0-9]))"
+_GROUPS_FORM = rf"(?=[0-9(\[])(?:(?![0-9])|(?<![\p{{L}}0-9])(?<![A-Za-z0-9][._/@-])){_GROUP}(?:(?:-|\h*+){_GROUP})++"
 _SHORTEST_IDENTIFIER = 6
 _CONTEXT_CHARACTERS = 48
 
+# What words are made of. In scripts written without spaces, or with attached particles, a word may end anywhere.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_IN_WORD = rf"[\p{{L}}\p{{M}}\p{{Nd}}&&[^{_UNSPACED}]]"
+_WORD_EDGE = rf"(?:(?<!{_IN_WORD})|(?!{_IN_WORD}))"
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -50,9 +63,10 @@ def find_spans(docs: DataFrame, known: DataFrame | None = None, bootstrap: Boots
     """The personal data in whole texts: `doc_id`, `text_hash`, `kind`, `start`, `end`, `start_byte` and `end_byte`.
 
     `start` and `end` count code points from 0, and `end` is exclusive. Seeds are the leftmost matches
-    of each kind, and may overlap those of another kind. An `identifier` overlaps nothing, and is a
-    `value` listed in `known` or a token that a trusted pattern points at. Null and empty texts have
-    no spans, rows that repeat both id and text count once, and other columns are ignored.
+    of each kind, and may overlap those of another kind. An `identifier` is a `value` listed in `known`,
+    spelled exactly so and cutting no word, or a candidate that a trusted pattern points at. It never
+    lies within another span. Blank known values are ignored, null and empty texts have no spans, rows
+    that repeat both id and text count once, and other columns are ignored.
     """
     mentions = stage(_mentions(docs, known))
     trusted = _trusted_patterns(mentions, bootstrap)
@@ -109,19 +123,26 @@ def redact(docs: DataFrame, spans: DataFrame, length_column: str | None = None)
 
 
 def _mentions(docs: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Every seed, and every other token that might be an identifier, with its place and the `patterns` around it."""
-    placed = _placed_matches(docs).where(_passes_test(F.col("kind"), F.col("value")))
+    """Every seed, and every candidate for an identifier, with its place and the `patterns` around it."""
+    cuts = _cuts_by_form(docs)
+    if known is not None:
+        cuts = cuts.unionByName(_cuts_by_value(docs, known))
+    placed = _placed_matches(cuts).where(F.col("listed") | _passes_test(F.col("kind"), F.col("value")))
 
-    is_seed = F.col("kind") != DISCOVERED_KIND
+    has_form = F.col("kind") != DISCOVERED_KIND
     document = Window.partitionBy(*DOCUMENT_KEY)
-    inside_earlier = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start")) > F.col("start")
-    reaches_later = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start"))) < F.col("end")
-    apart = placed.withColumns({"seed": is_seed, "overlaps": inside_earlier | reaches_later})
+    inside_earlier = F.max(F.when(has_form, F.col("end"))).over(document.orderBy("start")) > F.col("start")
+    reaches_later = F.min(F.when(has_form, F.col("start"))).over(document.orderBy(F.desc("start"))) < F.col("end")
+    apart = placed.withColumns({"seed": has_form | F.col("listed"), "overlaps": inside_earlier | reaches_later})
     apart = apart.where("seed or overlaps is not true")
 
-    if known is not None:
-        listed = Lookup(known.selectExpr("value", "true as listed").distinct())
-        apart = listed.join(apart, ["value"], "left").withColumn("seed", F.expr("seed or listed is true"))
+    # A candidate yields to any mention that contains it, a known value only to one that is sure to be reported.
+    outer = document.orderBy("start", F.desc("end"), has_form.desc(), F.desc("seed"))
+    outer = outer.rowsBetween(Window.unboundedPreceding, -1)
+    seeds_reach = F.max(F.when(F.col("seed"), F.col("end"))).over(outer)
+    reach = F.when(F.col("listed"), seeds_reach).when(~has_form, F.max("end").over(outer))
+    apart = apart.withColumn("contained", reach >= F.col("end")).where("contained is not true")
+
     # Only a hash of each value is kept, so the scratch tables hold no identifier.
     return apart.select(
         *DOCUMENT_KEY,
@@ -131,32 +152,63 @@ def _mentions(docs: DataFrame, known: DataFrame | None) -> DataFrame:
     )
 
 
-def _placed_matches(docs: DataFrame) -> DataFrame:
-    """The matches of every form. Spark reports no positions, so they are running sums over matches and gaps."""
+def _cut(kind: str, finder: Column, form: Column, listed: bool = False) -> Column:
+    """Each `value` of a form in `text`, and each `gap` around them. `finder` tells the cuts of one text apart."""
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        finder.alias("finder"),
+        F.lit(listed).alias("listed"),
+        F.regexp_extract_all("text", form, 0).alias("value"),
+        F.split("text", form).alias("gap"),
+    )
+
+
+def _cuts_by_form(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     has_digit = F.col("has_digit")
     needs = {"email": text.contains("@"), "phone": has_digit & text.contains("+")}
-    forms = SEED_FORMS | {DISCOVERED_KIND: _TOKEN_FORM}
+    forms = [*SEED_FORMS.items(), (DISCOVERED_KIND, _TOKEN_FORM), (DISCOVERED_KIND, _GROUPS_FORM)]
     cuts = [
-        F.when(
-            needs.get(kind, has_digit),
-            F.struct(
-                F.lit(kind).alias("kind"),
-                F.regexp_extract_all(text, F.lit(form), 0).alias("value"),
-                F.split(text, form).alias("gap"),
-            ),
-        )
-        for kind, form in forms.items()
+        F.when(needs.get(kind, has_digit), _cut(kind, F.lit(str(number)), F.lit(form)))
+        for number, (kind, form) in enumerate(forms)
     ]
+    texts = docs.select(*document_key(), "text", text.rlike("[0-9]").alias("has_digit"))
+    return texts.select(*DOCUMENT_KEY, F.inline(F.array(*cuts)))
+
+
+def _cuts_by_value(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Texts cut at known values. A text is searched only for those whose words and marks it has in a row."""
+
+    def pieces(text: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(rf"{_IN_WORD}++|\S"), 0).alias("pieces")
+
+    values = known.select(F.col("value").cast("string")).distinct().select("value", pieces("value"))
+    listed = Lookup(values.selectExpr("value", "xxhash64(pieces) as run", "size(pieces) as width").where("width > 0"))
+    widths = [width for (width,) in listed.table.select("width").distinct().collect()]
+
+    texts = docs.select(*document_key(), "text")
+    hashes = "transform(pieces, (piece, i) -> xxhash64(transform(sequence(i, i + width - 1), j -> get(pieces, j))))"
+    runs = (
+        texts.select(*DOCUMENT_KEY, pieces("text"))
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+        .selectExpr(*DOCUMENT_KEY, f"explode(array_distinct({hashes})) as run")
+    )
+    sought = Lookup(listed.join(runs, ["run"]).select(*DOCUMENT_KEY, "value").distinct())
+    literal = F.regexp_replace("value", r"\p{Punct}", r"\\$0")
+    form = F.concat(F.lit("(?="), literal, F.lit(f"){_WORD_EDGE}"), literal, F.lit(_WORD_EDGE))
+    cut = _cut(DISCOVERED_KIND, F.col("value"), form, listed=True)
+    return sought.join(texts, DOCUMENT_KEY).select(*DOCUMENT_KEY, F.inline(F.array(cut)))
+
+
+def _placed_matches(cuts: DataFrame) -> DataFrame:
+    """The matches of every cut. Spark reports no positions, so they are running sums over matches and gaps."""
+    cut = [*DOCUMENT_KEY, "kind", "finder", "listed"]
     matches = (
-        docs.select(*document_key(), "text", text.rlike("[0-9]").alias("has_digit"))
-        .select(*DOCUMENT_KEY, F.inline(F.array(*cuts)))
-        .withColumn("next_gap", F.slice("gap", 2, F.array_size("value")))
-        .select(*DOCUMENT_KEY, "kind", F.posexplode(F.arrays_zip("value", "gap", "next_gap")).alias("number", "match"))
+        cuts.withColumn("next_gap", F.slice("gap", 2, F.array_size("value")))
+        .select(*cut, F.posexplode(F.arrays_zip("value", "gap", "next_gap")).alias("number", "match"))
         .where("match.value is not null")
         .selectExpr(
-            *DOCUMENT_KEY,
-            *["kind", "number", "match.value"],
+            *[*cut, "number", "match.value"],
             "length(match.gap) + length(match.value) as characters",
             "octet_length(match.gap) + octet_length(match.value) as bytes",
             f"right(match.gap, {_CONTEXT_CHARACTERS}) as before",
@@ -165,7 +217,7 @@ def _placed_matches(docs: DataFrame) -> DataFrame:
         .repartition(*DOCUMENT_KEY)
         .distinct()
     )
-    so_far = Window.partitionBy(*DOCUMENT_KEY, "kind").orderBy("number")
+    so_far = Window.partitionBy(*cut).orderBy("number")
     return matches.withColumns(
         {"end": F.sum("characters").over(so_far), "end_byte": F.sum("bytes").over(so_far)}
     ).withColumns({"start": F.expr("end - length(value)"), "start_byte": F.expr("end_byte - octet_length(value)")})

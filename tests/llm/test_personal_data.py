@@ -80,6 +80,30 @@ def test_copies_and_common_words_earn_no_trust_but_known_values_do(spark):
     assert discovered(spark, texts, known=frame(spark, [(badge,) for badge in badges[1:]], "value string")) == badges
 
 
+def test_a_trusted_pattern_finds_digit_groups_whole(spark):
+    numbers = ["555 010 0199", "(555) 010-0198", "555 [010] 0197", "4111 1111 1111 1112", "555010 019600"]
+    texts = [f"Contact: person{number}@example.org" for number in range(60)]
+    texts += [f"é contact {number}." for number in numbers]
+    texts += ["contact 555 010 0195 10.0.0.1", "contact 4111 1111 1111 1111", "contact 1 2", "sizes 100 200 300"]
+    assert discovered(spark, texts) == sorted([*numbers, "555 010 0195"])
+
+
+def test_known_values_are_found_whatever_their_form(spark):
+    listed = ["555 010 0199", "X7", "Zoë Roe", "Roe", "山田", r"(a\E*$)", "a@b.org", "Kim c@d.org", "", " ", None]
+    cases = {
+        "🛠 555 010 0199 12, X7 X7.": "🛠 <IDENTIFIER> 12, <IDENTIFIER> <IDENTIFIER>.",
+        "Zoë Roe's Roebuck, Roe, AX7, x7": "<IDENTIFIER>'s Roebuck, <IDENTIFIER>, AX7, x7",
+        r"山田さん key(a\E*$)s": "<IDENTIFIER>さん key<IDENTIFIER>s",
+        "a@b.org or Kim c@d.org": "<EMAIL> or <IDENTIFIER>",
+        None: None,
+    }
+    docs = documents(spark, [*enumerate(cases), (None, "X7"), (None, "X7")])
+    spans = personal_data.find_spans(docs, frame(spark, [(value,) for value in listed], "value string"))
+    expected = [*enumerate(cases.values()), *[(None, "<IDENTIFIER>")] * 2]
+    assert values(personal_data.redact(docs, spans), "doc_id", "text") == in_order(expected)
+    assert spans.where("kind = 'identifier'").count() == 9
+
+
 def test_learned_patterns_can_be_reviewed(spark):
     docs = documents(spark, [(number, f"Mail: a{number}@example.org") for number in range(9)])
     assert values(personal_data.learn_patterns(docs)) == [("mail _", 0.9)]
