@@ -2,7 +2,7 @@
 
 Aggregates need none of this, because Spark combines rows before it shuffles them. Ranking every
 row and joining do: left alone, they send a whole key to one task. A sample finds the crowded keys.
-It only chooses the route that a key takes, never the result.
+It only chooses the route that a key takes and the number of tasks, never the result.
 """
 
 import math
@@ -35,6 +35,8 @@ class Limits(NamedTuple):
     part_rows: int = 5_000_000
     # A larger lookup table is not sent to every executor.
     broadcast_bytes: int = 64 * 1024 * 1024
+    # About the most rows for a task that works on whole groups, and so holds them in several sorts and hash tables.
+    task_rows: int = 400_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":
@@ -47,21 +49,8 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     There cannot be more such keys than partitions, and only a hash of each is fetched.
     """
-    partitions, limits = shuffle_partitions(rows.sparkSession), Limits.of(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / limits.crowded_rows)
-    digest = F.xxhash64(*keys)
-    largest = (
-        rows.sample(fraction, seed=0)
-        .select(digest.alias("digest"))
-        .rollup("digest")
-        .count()
-        .where(F.col("count") >= limits.crowded_rows * fraction)
-        .orderBy(F.desc("count"))
-    )
-    sampled_rows = dict(largest.take(partitions + 1))
-    even_share = sampled_rows.pop(None, 0) / partitions
-    crowded = [key for key, count in sampled_rows.items() if count >= even_share]
-    return digest.isin(crowded) if crowded else None
+    crowded, _ = _crowded_and_size(rows, keys)
+    return crowded
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -89,16 +78,32 @@ class Routes:
         return reduce(DataFrame.unionByName, self._parts)
 
 
+def in_groups(rows: DataFrame, group: Sequence[str]) -> Routes:
+    """The rows shuffled on `group`, in as many partitions as their number calls for. Crowded groups stay as they lie.
+
+    Adaptive execution goes by compressed bytes, and would give one task millions of narrow rows. So it
+    may only combine the partitions of a table that fits one task as a whole.
+    """
+    spark = rows.sparkSession
+    crowded, row_count = _crowded_and_size(rows, group)
+    tasks = math.ceil(row_count / Limits.of(spark).task_rows)
+
+    def together(ordinary: DataFrame) -> DataFrame:
+        if tasks <= 1:
+            return ordinary.repartition(*group)
+        return ordinary.repartition(max(tasks, spark.sparkContext.defaultParallelism), *group)
+
+    if crowded is None:
+        return Routes(together(rows))
+    return Routes(together(rows.where(~crowded)), rows.where(crowded), crowded=crowded)
+
+
 def first_per_key_in_groups(rows: DataFrame, keys: Sequence[str], order: Order, group: Sequence[str]) -> Routes:
     """`first_per_key`, shuffled on a `group` of the key's columns, so that later steps per group need no shuffle.
 
     A crowded group is not brought together. Its rows are thinned out and spread by their whole key.
     """
-    crowded = find_crowded(rows, group)
-    if crowded is None:
-        return Routes(first_per_key(rows.repartition(*group), keys, order))
-    routes = Routes(rows.where(~crowded).repartition(*group), rows.where(crowded), crowded=crowded)
-    return routes.each(first_per_key, keys, order)
+    return in_groups(rows, group).each(first_per_key, keys, order)
 
 
 def even_parts(rows: DataFrame, group: str, keys: Sequence[str]) -> tuple[DataFrame, int]:
@@ -192,6 +197,25 @@ class Lookup:
         return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _crowded_and_size(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """What `find_crowded` returns, and about how many rows there are, both from one sample."""
+    partitions, limits = shuffle_partitions(rows.sparkSession), Limits.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / min(limits.crowded_rows, limits.task_rows))
+    digest = F.xxhash64(*keys)
+    largest = (
+        rows.sample(fraction, seed=0)
+        .select(digest.alias("digest"))
+        .rollup("digest")
+        .count()
+        .where(F.isnull("digest") | (F.col("count") >= limits.crowded_rows * fraction))
+        .orderBy(F.desc("count"))
+    )
+    sampled_rows = dict(largest.take(partitions + 1))
+    sample_size = sampled_rows.pop(None, 0)
+    crowded = [key for key, count in sampled_rows.items() if count >= sample_size / partitions]
+    return digest.isin(crowded) if crowded else None, round(sample_size / fraction)
+
+
 def _bloom_filtered(rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
     """All `rows` whose key is in `table`, and few others. Each key sets three bits in one of so many 64-bit `words`."""
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
