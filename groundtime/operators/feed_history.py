@@ -16,8 +16,8 @@ from groundtime.functions.values import sum_where, sums, total
 from groundtime.operators.availability import MEASURES, aircraft_days
 from groundtime.operators.calendar import DateRange, dated_on, flight_dates, one_of, with_neighbours
 from groundtime.operators.feed_checks import FeedPolicy, change_rate
-from groundtime.operators.mastering import key_fault, master, mastering_order, narrow, prepare, usable, with_key
-from groundtime.operators.skew import Lookup, first_per_key_in_groups
+from groundtime.operators.mastering import key_fault, master_by_key, mastering_order, narrow, prepare, usable, with_key
+from groundtime.operators.skew import Lookup, first_per_key_in_groups, in_groups
 from groundtime.schema import BUSINESS_KEY, FLIGHT_KEY, payload_columns
 
 
@@ -61,7 +61,7 @@ def versions(history: DataFrame, feed: DataFrame) -> DataFrame:
     }
     changes = _run_records(history.where(carried), feed).where("previous is distinct from payload")
     reached = changes.withColumns(validity)
-    unreached = master(history.where(~carried)).withColumn("version_no", F.lit(1))
+    unreached = master_by_key(history.where(~carried)).united().withColumn("version_no", F.lit(1))
     return reached.unionByName(unreached, allowMissingColumns=True).select(
         *BUSINESS_KEY, *validity, *payload_columns(history)
     )
@@ -158,10 +158,11 @@ def shorter_feeds(history: DataFrame, feed: DataFrame, credible: Sequence[date],
 def key_health(history: DataFrame, feed: DataFrame) -> DataFrame:
     """For each run: its unusable rows and repeated keys, and the whole table's rows and repeated keys after it."""
     history, feed, carried = narrow(history), narrow(feed), _carried_by(feed)
+    counts = F.count("*").alias("feed_rows"), F.count("fault").alias("unusable_rows")
     delivered = (
-        with_key(feed)
-        .groupBy(*FLIGHT_KEY, "run_date")
-        .agg(F.count("*").alias("feed_rows"), F.count(key_fault(feed)).alias("unusable_rows"))
+        in_groups(with_key(feed).select(*FLIGHT_KEY, "run_date", key_fault(feed).alias("fault")), FLIGHT_KEY)
+        .each(lambda rows: rows.groupBy(*FLIGHT_KEY, "run_date").agg(*counts))
+        .united()
     )
     held = F.count("*").alias("held")
     reached = (
@@ -170,7 +171,7 @@ def key_health(history: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(held)
         .withColumn("held_before", F.lag("held").over(_by_run()))
     )
-    unreached = master(history.where(~carried)).groupBy(*FLIGHT_KEY).agg(held)
+    unreached = master_by_key(history.where(~carried)).each(lambda rows: rows.groupBy(*FLIGHT_KEY).agg(held)).united()
     per_run = (
         delivered.unionByName(reached, allowMissingColumns=True)
         .unionByName(unreached, allowMissingColumns=True)

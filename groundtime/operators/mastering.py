@@ -93,6 +93,12 @@ def master(records: DataFrame) -> DataFrame:
     return with_clock_minutes(skew.first_per_key(with_key(records), FLIGHT_KEY, mastering_order(records)))
 
 
+def master_by_key(records: DataFrame) -> skew.Routes:
+    """`master` for a whole history. At the cost of a sample, more records make more tasks instead of fuller ones."""
+    keyed, order = with_key(records), mastering_order(records)
+    return skew.first_per_key_in_groups(keyed, FLIGHT_KEY, order, FLIGHT_KEY).each(with_clock_minutes)
+
+
 def master_by_aircraft(records: DataFrame) -> skew.Routes:
     """`master`, with each aircraft's flights in one partition, so that work per aircraft needs no further shuffle."""
     keyed, order = with_key(records), mastering_order(records)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundtime import queries
+from groundtime.operators import feed_history
 from groundtime.queries import common, sql
-from tests.support import assert_matches_sql, limits, plan_of, record, values, write_data_dir
+from tests.support import assert_matches_sql, january, limits, plan_of, record, values, write_data_dir
 
 QUERIES = queries.catalog()
 TASK_ROWS = 50
@@ -22,13 +23,14 @@ def small_tasks(spark):
 
 @pytest.fixture(scope="module")
 def fleet_dir(tmp_path_factory):
-    """Three records of each aircraft: a flight by day that was delivered twice, and one in the next night."""
+    """Each aircraft has a flight by day that was delivered twice, and one in the next night that the feed corrects."""
     flights = [
         record(day, at, delay=number % 90 + later, tail=f"N{number}")
         for number in range(AIRCRAFT)
         for day, at, later in [(3, 900, 0), (3, 900, 5), (4, 2300, 0)]
     ]
-    return write_data_dir(tmp_path_factory.mktemp("fleet"), flights=flights)
+    feed = [record(4, 2300, tail=f"N{number}", run_date=january(5)) for number in range(AIRCRAFT)]
+    return write_data_dir(tmp_path_factory.mktemp("fleet"), flights=flights, flight_feed=feed)
 
 
 def tasks_per_shuffle(result):
@@ -52,6 +54,8 @@ def test_a_table_that_fits_one_task_is_not_spread(spark, fleet_dir):
     ("name", "records_per_aircraft"),
     [
         ("key_gate", [3]),
+        # The feed, the feed with the history of its dates, and the rest of the history.
+        ("merge_key_check", [1, 2, 2]),
     ],
 )
 def test_each_shuffle_gets_tasks_by_its_rows(spark, fleet_dir, name, records_per_aircraft):
@@ -60,9 +64,14 @@ def test_each_shuffle_gets_tasks_by_its_rows(spark, fleet_dir, name, records_per
     assert assert_matches_sql(result, fleet_dir, sql.statement(name)) > 0
 
 
-@pytest.mark.parametrize("name", ["key_gate"])
+@pytest.mark.parametrize("name", ["key_gate", "merge_key_check"])
 def test_small_tasks_beside_crowded_keys_give_the_same_rows(spark, skewed_dir, name):
     with limits(spark, crowded_rows=40):
         result = QUERIES[name](spark, skewed_dir)
     assert max(tasks_per_shuffle(result)) > 1
     assert assert_matches_sql(result, skewed_dir, sql.statement(name)) > 0
+
+
+def test_versions_get_tasks_by_their_rows_whether_or_not_the_feed_reaches_them(spark, fleet_dir):
+    versions = feed_history.versions(*common.history_and_feed(spark, fleet_dir))
+    assert tasks_per_shuffle(versions) == [2 * AIRCRAFT // TASK_ROWS] * 2
