@@ -128,7 +128,8 @@ def longest_night_slots(flights: DataFrame, days: DateRange) -> DataFrame:
     begins = clock.timestamp_at(clock.midnight_of("flight_date") + F.col("slot.begins"))
     return (
         _daily_timelines(flights, days, ["tail_number"])
-        .groupBy("flight_date", "tail_number")
+        # A minimum of structs needs sorted rows, and the timelines are already sorted in this order.
+        .groupBy("tail_number", "flight_date")
         .agg(F.least(before_a_flight, after_the_last).alias("slot"), F.sum("flight_minutes").alias("flight_minutes"))
         .where("flight_minutes > 0")
         .select(

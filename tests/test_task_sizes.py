@@ -56,6 +56,7 @@ def test_a_table_that_fits_one_task_is_not_spread(spark, fleet_dir):
         ("key_gate", [3]),
         # The feed, the feed with the history of its dates, and the rest of the history.
         ("merge_key_check", [1, 2, 2]),
+        ("night_maintenance_slots", [3]),
     ],
 )
 def test_each_shuffle_gets_tasks_by_its_rows(spark, fleet_dir, name, records_per_aircraft):
@@ -64,7 +65,7 @@ def test_each_shuffle_gets_tasks_by_its_rows(spark, fleet_dir, name, records_per
     assert assert_matches_sql(result, fleet_dir, sql.statement(name)) > 0
 
 
-@pytest.mark.parametrize("name", ["key_gate", "merge_key_check"])
+@pytest.mark.parametrize("name", ["key_gate", "merge_key_check", "night_maintenance_slots"])
 def test_small_tasks_beside_crowded_keys_give_the_same_rows(spark, skewed_dir, name):
     with limits(spark, crowded_rows=40):
         result = QUERIES[name](spark, skewed_dir)
@@ -75,3 +76,8 @@ def test_small_tasks_beside_crowded_keys_give_the_same_rows(spark, skewed_dir, n
 def test_versions_get_tasks_by_their_rows_whether_or_not_the_feed_reaches_them(spark, fleet_dir):
     versions = feed_history.versions(*common.history_and_feed(spark, fleet_dir))
     assert tasks_per_shuffle(versions) == [2 * AIRCRAFT // TASK_ROWS] * 2
+
+
+def test_night_slots_are_found_without_sorting_the_timelines_again(spark, fleet_dir):
+    after_the_timelines, _ = plan_of(QUERIES["night_maintenance_slots"](spark, fleet_dir)).split("Window ", 1)
+    assert "Sort [" not in after_the_timelines
