@@ -57,6 +57,7 @@ def test_a_table_that_fits_one_task_is_not_spread(spark, fleet_dir):
         # The feed, the feed with the history of its dates, and the rest of the history.
         ("merge_key_check", [1, 2, 2]),
         ("night_maintenance_slots", [3]),
+        ("peak_fleet_in_use", [3]),
     ],
 )
 def test_each_shuffle_gets_tasks_by_its_rows(spark, fleet_dir, name, records_per_aircraft):
@@ -65,7 +66,7 @@ def test_each_shuffle_gets_tasks_by_its_rows(spark, fleet_dir, name, records_per
     assert assert_matches_sql(result, fleet_dir, sql.statement(name)) > 0
 
 
-@pytest.mark.parametrize("name", ["key_gate", "merge_key_check", "night_maintenance_slots"])
+@pytest.mark.parametrize("name", ["key_gate", "merge_key_check", "night_maintenance_slots", "peak_fleet_in_use"])
 def test_small_tasks_beside_crowded_keys_give_the_same_rows(spark, skewed_dir, name):
     with limits(spark, crowded_rows=40):
         result = QUERIES[name](spark, skewed_dir)
