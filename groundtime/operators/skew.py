@@ -24,6 +24,8 @@ Order = Sequence[Column | str]
 _SAMPLED_ROWS_PER_CROWDED_KEY = 50
 # A Bloom filter within the broadcast limit is of use for a table up to about this many times that limit.
 _FILTERED_MULTIPLE = 100
+# Setting a group apart costs a second scan, so it may stay whole up to this many times a task's rows.
+_WHOLE_GROUP_MULTIPLE = 2
 
 
 class Limits(NamedTuple):
@@ -74,6 +76,11 @@ class Routes:
         """Apply `work` that never combines two groups. Only the crowded groups have to be shuffled for it."""
         return Routes(*[work(part, *arguments) for part in self._parts], crowded=self.crowded)
 
+    def each_by_route(self, work: Callable[..., DataFrame], *arguments) -> "Routes":
+        """`each`, for `work` that is also told whether its groups are the `crowded` ones."""
+        parts = [work(part, *arguments, crowded=number > 0) for number, part in enumerate(self._parts)]
+        return Routes(*parts, crowded=self.crowded)
+
     def united(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self._parts)
 
@@ -82,11 +89,13 @@ def in_groups(rows: DataFrame, group: Sequence[str]) -> Routes:
     """The rows shuffled on `group`, in as many partitions as their number calls for. Crowded groups stay as they lie.
 
     Adaptive execution goes by compressed bytes, and would give one task millions of narrow rows. So it
-    may only combine the partitions of a table that fits one task as a whole.
+    may only combine the partitions of a table that fits one task as a whole. A group that is too large
+    for one task is crowded however small its share of the table, or that task would grow with the table.
     """
     spark = rows.sparkSession
-    crowded, row_count = _crowded_and_size(rows, group)
-    tasks = math.ceil(row_count / Limits.of(spark).task_rows)
+    task_rows = Limits.of(spark).task_rows
+    crowded, row_count = _crowded_and_size(rows, group, most_rows=_WHOLE_GROUP_MULTIPLE * task_rows)
+    tasks = math.ceil(row_count / task_rows)
 
     def together(ordinary: DataFrame) -> DataFrame:
         if tasks <= 1:
@@ -197,8 +206,11 @@ class Lookup:
         return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _crowded_and_size(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
-    """What `find_crowded` returns, and about how many rows there are, both from one sample."""
+def _crowded_and_size(rows: DataFrame, keys: Sequence[str], most_rows: float = math.inf) -> tuple[Column | None, int]:
+    """What `find_crowded` returns, and about how many rows there are, both from one sample.
+
+    Keys with more than `most_rows` are crowded too. They can outnumber the partitions, and are then fetched anew.
+    """
     partitions, limits = shuffle_partitions(rows.sparkSession), Limits.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / min(limits.crowded_rows, limits.task_rows))
     digest = F.xxhash64(*keys)
@@ -212,7 +224,10 @@ def _crowded_and_size(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | No
     )
     sampled_rows = dict(largest.take(partitions + 1))
     sample_size = sampled_rows.pop(None, 0)
-    crowded = [key for key, count in sampled_rows.items() if count >= sample_size / partitions]
+    most_sampled = most_rows * fraction
+    if sum(count > most_sampled for count in sampled_rows.values()) == partitions:
+        sampled_rows = dict(largest.where(F.isnotnull("digest") & (F.col("count") > most_sampled)).collect())
+    crowded = [key for key, count in sampled_rows.items() if count >= sample_size / partitions or count > most_sampled]
     return digest.isin(crowded) if crowded else None, round(sample_size / fraction)
 
 

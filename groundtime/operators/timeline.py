@@ -141,13 +141,19 @@ def longest_night_slots(flights: DataFrame, days: DateRange) -> DataFrame:
     )
 
 
-def busy_spans(flights: DataFrame, days: DateRange) -> DataFrame:
-    """When each aircraft is under way for each airline on each date, as spans that do not overlap."""
-    return (
-        _daily_timelines(flights, days, ["tail_number", "airline"])
-        .select("flight_date", "airline", "tail_number", F.greatest("starts", "busy_until").alias("starts"), "ends")
-        .where("starts < ends")
-    )
+def busy_spans(flights: DataFrame, days: DateRange, crowded: bool = True) -> DataFrame:
+    """When each aircraft is under way for each airline on each date, as spans that do not overlap.
+
+    Of the flights that start in the same minute, only the longest can add a span. Unless tails may be
+    `crowded`, such flights are too rare to be worth the hash tables that would combine them first.
+    """
+    owner = ["tail_number", "airline"]
+    legs = _daily_legs(flights, days, owner)
+    if crowded:
+        legs = legs.groupBy(*owner, "flight_date", "starts").agg(F.max("ends").alias("ends"))
+    before = _started_earlier([*owner, "flight_date"]).orderBy("starts", F.desc("ends"))
+    newly_busy = F.greatest("starts", F.max("ends").over(before)).alias("starts")
+    return legs.select("flight_date", "airline", "tail_number", newly_busy, "ends").where("starts < ends")
 
 
 def daily_peaks(spans: DataFrame) -> DataFrame:
@@ -226,6 +232,19 @@ def _daily_timelines(flights: DataFrame, days: DateRange, owner: Sequence[str])
     `starts` and `ends` count from the date's midnight, as does `busy_until`, the latest end of the
     rows before. `flight_minutes` adds up what the row's flights spend on the day itself.
     """
+    return (
+        _daily_legs(flights, days, owner)
+        .groupBy(*owner, "flight_date", "starts")
+        .agg(
+            F.max("ends").alias("ends"),
+            F.sum(minutes_within("starts", "ends", 0, DAY_MINUTES)).alias("flight_minutes"),
+        )
+        .withColumn("busy_until", F.max("ends").over(_started_earlier([*owner, "flight_date"])))
+    )
+
+
+def _daily_legs(flights: DataFrame, days: DateRange, owner: Sequence[str]) -> DataFrame:
+    """Each leg once for every date whose day or night it enters. `starts` and `ends` count from that midnight."""
     earliest, latest = days.bounds()
     first = F.greatest(clock.whole_days(F.col("starts") - NIGHT_END) + 1, F.unix_date(earliest))
     last = F.least(clock.whole_days(F.col("ends") - 1), F.unix_date(latest))
@@ -239,10 +258,4 @@ def _daily_timelines(flights: DataFrame, days: DateRange, owner: Sequence[str])
             F.greatest(F.col("starts") - midnight, F.lit(0)).alias("starts"),
             (F.col("ends") - midnight).alias("ends"),
         )
-        .groupBy(*owner, "flight_date", "starts")
-        .agg(
-            F.max("ends").alias("ends"),
-            F.sum(minutes_within("starts", "ends", 0, DAY_MINUTES)).alias("flight_minutes"),
-        )
-        .withColumn("busy_until", F.max("ends").over(_started_earlier([*owner, "flight_date"])))
     )

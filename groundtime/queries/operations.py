@@ -62,7 +62,7 @@ def operator_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most aircraft that each airline has under way at once on each date, and when."""
     flights, days = common.with_days(common.known_flights, spark, data_dir)
-    return timeline.daily_peaks(flights.each(timeline.busy_spans, days).united())
+    return timeline.daily_peaks(flights.each_by_route(timeline.busy_spans, days).united())
 
 
 def ground_stays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundtime import queries
-from groundtime.operators import feed_history
+from groundtime.operators import feed_history, mastering, skew, timeline
+from groundtime.operators.calendar import DateRange
 from groundtime.queries import common, sql
-from tests.support import assert_matches_sql, january, limits, plan_of, record, values, write_data_dir
+from tests.support import assert_matches_sql, frame, january, limits, plan_of, record, values, write_data_dir
 
 QUERIES = queries.catalog()
 TASK_ROWS = 50
@@ -82,3 +83,44 @@ def test_versions_get_tasks_by_their_rows_whether_or_not_the_feed_reaches_them(s
 def test_night_slots_are_found_without_sorting_the_timelines_again(spark, fleet_dir):
     after_the_timelines, _ = plan_of(QUERIES["night_maintenance_slots"](spark, fleet_dir)).split("Window ", 1)
     assert "Sort [" not in after_the_timelines
+
+
+@pytest.mark.parametrize("large_groups", [1, 20], ids=["one", "more than there are partitions"])
+def test_groups_too_large_for_a_task_are_set_apart_however_small_their_share(spark, large_groups):
+    large = [(f"large {number:02}",) for number in range(large_groups) for _ in range(2 * TASK_ROWS + 1)]
+    others = [("fits",)] * (2 * TASK_ROWS) + [(f"small {number}",) for number in range(2 * AIRCRAFT)]
+    rows = frame(spark, large + others, "key string")
+    with limits(spark, crowded_rows=40):
+        assert skew.find_crowded(rows, ["key"]) is None
+        routes = skew.in_groups(rows, ["key"])
+    assert routes.crowded is not None
+    assert values(rows.where(routes.crowded)) == large
+    assert values(routes.united()) == values(rows)
+
+
+def test_a_placeholder_tail_with_a_small_share_is_spread_and_counts_once_in_the_peak(spark, tmp_path):
+    flights = [record(day, tail=f"N{number}") for number in range(AIRCRAFT) for day in (3, 4)]
+    flights += [record(delay=number % 30, tail="TBD", flight_number=number) for number in range(4 * TASK_ROWS)]
+    with limits(spark, crowded_rows=40):
+        peaks = QUERIES["peak_fleet_in_use"](spark, write_data_dir(tmp_path, flights=flights))
+    assert re.search(r"Exchange hashpartitioning\(.*flight_number", plan_of(peaks))
+    assert re.search(r"Exchange hashpartitioning\(tail_number.*starts", plan_of(peaks))
+    assert values(peaks) == [(january(3), "AA", AIRCRAFT + 1, 540), (january(4), "AA", AIRCRAFT, 540)]
+
+
+def test_the_peak_holds_no_hash_table_of_ordinary_flights(spark, fleet_dir):
+    assert "HashAggregate(keys=[tail_number" not in plan_of(QUERIES["peak_fleet_in_use"](spark, fleet_dir))
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_flights_that_start_together_make_one_busy_span(spark, crowded):
+    times = [(900, 20), (900, 60), (900, 60), (900, 40), (930, 10), (930, 45), (2330, 60), (2350, 70)]
+    records = [record(at=at, elapsed=elapsed, flight_number=number) for number, (at, elapsed) in enumerate(times)]
+    spans = timeline.busy_spans(mastering.master(frame(spark, records)), DateRange(january(3), january(4)), crowded)
+    assert values(spans, F.dayofmonth("flight_date"), "starts", "ends") == [
+        (3, 540, 600),
+        (3, 600, 615),
+        (3, 1410, 1470),
+        (3, 1470, 1500),
+        (4, 0, 60),
+    ]
