@@ -1,13 +1,12 @@
 """From delivered records to one row per flight. The history and the feed go through the same steps."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from groundtime.functions import clock
-from groundtime.functions.values import any_blank
+from groundtime.functions.values import any_blank, sum_where
 from groundtime.operators import skew
 from groundtime.schema import FLIGHT_KEY, MINUTE_COLUMNS, UNKNOWN_TAIL, payload_columns, undeclared_columns
-from groundtime.session import side_by_side
 
 # Why a row was set aside.
 DUPLICATE_KEY = "DUPLICATE_BUSINESS_KEY"
@@ -38,9 +37,7 @@ def prepare(records: DataFrame) -> DataFrame:
 
 def key_fault(records: DataFrame) -> Column:
     """Why a delivered record cannot be matched to a flight; null if it can. A null tail is no fault."""
-    blank_tail = F.trim("tail_number") == ""
-    blank_key = blank_tail | any_blank(records, ["airline", "flight_number", "scheduled_departure"])
-    return F.when(clock.flight_date().isNull(), NO_REAL_DATE).when(blank_key, BLANK_KEY)
+    return _key_fault(records, clock.flight_date())
 
 
 def usable(records: DataFrame) -> DataFrame:
@@ -116,11 +113,11 @@ def rank_records(records: DataFrame) -> DataFrame:
     The shuffle that ranks the records also arranges them by date, so they can be stored without another.
     """
     prepared = prepare(records)
-    (in_parts, parts), crowded = side_by_side(
-        records.sparkSession,
-        lambda: skew.even_parts(prepared, "flight_date", FLIGHT_KEY),
-        lambda: skew.find_crowded(prepared, FLIGHT_KEY),
-    )
+    per_date = skew.group_sizes(prepared, "flight_date")
+    in_parts, parts = skew.even_parts(prepared, "flight_date", FLIGHT_KEY, per_date)
+    # The key includes the date, so no key has more records than the fullest date.
+    sizes = per_date["_rows"].to_pylist()
+    crowded = skew.find_crowded(prepared, FLIGHT_KEY, skew.Counted(sum(sizes), max(sizes, default=0)))
     keys, order = [*FLIGHT_KEY, "_part"], mastering_order(records)
     return skew.number_rows(in_parts, keys, order, "row_rank", crowded, parts).drop("_part")
 
@@ -139,12 +136,37 @@ def feed_rejects(feed: DataFrame, per_run: bool = False) -> DataFrame:
     """The feed rows that a merge sets aside: losing duplicates and unusable rows.
 
     With `per_run`, a record competes only with those of its own `run_date`. Few do, so only the keys
-    of the others are shuffled.
+    of the others are shuffled. Counting them also shows whether there are crowded keys or unusable
+    rows, and the feed is searched for those only if there are.
     """
     keys = [*FLIGHT_KEY, "run_date"] if per_run else FLIGHT_KEY
-    prepared = prepare(usable(feed))
+    prepared, faulty, counted = prepare(usable(feed)), unusable(feed), None
     if per_run:
-        contested = skew.Lookup(prepared.groupBy(*keys).count().where("count > 1").select(keys))
+        contested, counted, any_unusable = _contested_keys(feed, keys)
         prepared = contested.join(prepared, keys, "left_semi")
-    ranked = skew.number_rows(prepared, keys, mastering_order(feed), "row_rank", skew.find_crowded(prepared, keys))
-    return losers(ranked).unionByName(unusable(feed))
+        faulty = faulty if any_unusable else faulty.limit(0)
+    crowded = skew.find_crowded(prepared, keys, counted)
+    return losers(skew.number_rows(prepared, keys, mastering_order(feed), "row_rank", crowded)).unionByName(faulty)
+
+
+def _contested_keys(feed: DataFrame, keys: list[str]) -> tuple[skew.Lookup, skew.Counted, bool]:
+    """From one pass: the usable keys that repeat, the count of their records, and whether any key is unusable."""
+    copies = with_key(feed).groupBy(*keys).count()
+    fault = _key_fault(copies, F.col("flight_date"))
+    repeats = fault.isNull() & (F.col("count") > 1)
+    seen = Observation()
+    observed = copies.observe(
+        seen,
+        sum_where(repeats, "count").alias("rows"),
+        F.max(F.when(repeats, F.col("count"))).alias("most_per_key"),
+        F.count(fault).alias("unusable_keys"),
+    )
+    contested = skew.Lookup(observed.where(repeats).select(keys))
+    counts = seen.get
+    return contested, skew.Counted(counts["rows"], counts["most_per_key"] or 0), counts["unusable_keys"] > 0
+
+
+def _key_fault(records: DataFrame, flight_date: Column) -> Column:
+    blank_tail = F.trim("tail_number") == ""
+    blank_key = blank_tail | any_blank(records, ["airline", "flight_number", "scheduled_departure"])
+    return F.when(flight_date.isNull(), NO_REAL_DATE).when(blank_key, BLANK_KEY)

@@ -46,11 +46,22 @@ class Limits(NamedTuple):
         return cls(*[int(spark.conf.get(f"spark.groundtime.{name}", str(size))) for name, size in defaults.items()])
 
 
-def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+class Counted(NamedTuple):
+    """What an exact count has shown of a table: its `rows`, and a number of them that no key exceeds."""
+
+    rows: int
+    most_per_key: int
+
+
+def find_crowded(rows: DataFrame, keys: Sequence[str], counted: Counted | None = None) -> Column | None:
     """A test for the keys that would each overfill a shuffle partition; None if there are none.
 
-    There cannot be more such keys than partitions, and only a hash of each is fetched.
+    There cannot be more such keys than partitions, and only a hash of each is fetched. The rows are
+    not read at all if what was `counted` of them already rules such a key out.
     """
+    spark = rows.sparkSession
+    if counted and counted.most_per_key < max(Limits.of(spark).crowded_rows, counted.rows / shuffle_partitions(spark)):
+        return None
     crowded, _ = _crowded_and_size(rows, keys)
     return crowded
 
@@ -115,16 +126,23 @@ def first_per_key_in_groups(rows: DataFrame, keys: Sequence[str], order: Order,
     return in_groups(rows, group).each(first_per_key, keys, order)
 
 
-def even_parts(rows: DataFrame, group: str, keys: Sequence[str]) -> tuple[DataFrame, int]:
+def group_sizes(rows: DataFrame, group: str) -> pa.Table:
+    """Each value of `group` in order, with the exact number of its `_rows`. This is for a column with few values."""
+    return rows.groupBy(group).agg(F.count("*").alias("_rows")).toArrow().sort_by(group)
+
+
+def even_parts(
+    rows: DataFrame, group: str, keys: Sequence[str], counts: pa.Table | None = None
+) -> tuple[DataFrame, int]:
     """Add `_part`, the number of one of several even partitions that each hold few groups, and say how many they are.
 
     The groups are laid end to end and that line is cut into equal stretches. A key's hash gives its
     place within a large group, and a small group is never cut. The groups are counted exactly, so
-    this is for a column with few values, such as a date.
+    this is for a column with few values, such as a date. `counts` is their `group_sizes`, if already known.
     """
     spark = rows.sparkSession
     limits = Limits.of(spark)
-    counts = rows.groupBy(group).agg(F.count("*").alias("_rows")).toArrow().sort_by(group)
+    counts = group_sizes(rows, group) if counts is None else counts
     sizes = counts["_rows"].to_numpy()
     total = max(int(sizes.sum()), 1)
     parts = max(shuffle_partitions(spark), math.ceil(total / limits.part_rows))

@@ -100,6 +100,18 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows):
+    """The same rows, and a counter that goes up by one whenever Spark reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 @contextmanager
 def limits(spark, **sizes):
     """Other `skew.Limits` inside the block."""

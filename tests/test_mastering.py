@@ -8,7 +8,7 @@ from groundtime.operators.gates import GateError
 from groundtime.operators.merging import Rule
 from groundtime.schema import BRONZE_SCHEMA, BUSINESS_KEY, REQUIRED_HEADERS
 from groundtime.sources.inputs import read_input
-from tests.support import feed_frame, frame, january, plan_of, record, values
+from tests.support import counting_reads, feed_frame, frame, january, limits, plan_of, record, values
 
 EARLIER, LATER = datetime(2024, 1, 31), datetime(2024, 2, 2)
 
@@ -115,3 +115,40 @@ def test_each_rule_decides_between_a_stored_and_an_incoming_row(spark, rule, rep
 def test_a_feed_without_a_key_column_is_refused(spark):
     with pytest.raises(GateError, match=BUSINESS_KEY[-1]):
         merging.upsert(mastering.master(frame(spark, [])), feed_frame(spark, []).drop(BUSINESS_KEY[-1]))
+
+
+def test_a_history_whose_dates_each_fit_a_partition_is_not_sampled(spark):
+    history = [record(day, flight_number=number) for day in range(1, 21) for number in (1, 1, 2)]
+    records, reads = counting_reads(frame(spark, history))
+    with limits(spark, crowded_rows=2):
+        assert Counter(values(mastering.rank_records(records), "row_rank")) == {(1,): 40, (2,): 20}
+    assert reads.value == 2 * len(history)
+
+
+def test_the_rejects_of_sound_runs_are_found_in_two_passes(spark):
+    runs = [record(), record(cancelled=1), record(day=4), record(day=4, run_date=january(21))]
+    feed, reads = counting_reads(feed_frame(spark, runs))
+    assert values(mastering.feed_rejects(feed, per_run=True), "day", "cancelled", "row_rank") == [(3, 1, 2)]
+    assert reads.value == 2 * len(runs)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"crowded_rows": 3, "broadcast_bytes": 0}], ids=["together", "crowded apart"])
+def test_odd_rows_of_a_run_are_set_aside_once_each(spark, sizes):
+    # Made up for the test: blank and null keys, dates that do not exist, and copies of both.
+    blank = [record(airline=None), record(airline=None), record(tail=" "), record(flight_number=None), record(at=None)]
+    undated = [record(day=None), record(30, month=2), record(30, month=2)]
+    feed = feed_frame(spark, [record(), record(tail="UNKNOWN"), *[record(tail=None)] * 4, *blank, *undated])
+    with limits(spark, **sizes):
+        rejects = mastering.feed_rejects(feed, per_run=True)
+    assert ("slice" in plan_of(rejects)) == bool(sizes)
+    assert Counter(values(rejects, "reject_reason", "row_rank")) == {
+        (mastering.BLANK_KEY, None): len(blank),
+        (mastering.NO_REAL_DATE, None): len(undated),
+        **{(mastering.DUPLICATE_KEY, rank): 1 for rank in range(2, 6)},
+    }
+    assert values(rejects) == values(mastering.feed_rejects(feed))
+
+
+@pytest.mark.parametrize(("rows", "rejected"), [([], 0), ([record()], 0), ([record(airline="")], 1)])
+def test_a_run_without_repeated_keys_loses_only_its_unusable_rows(spark, rows, rejected):
+    assert mastering.feed_rejects(feed_frame(spark, rows), per_run=True).count() == rejected
