daily_run_restart: merge and quarantine each run once across a stop

Symptom: A daily job that was stopped and started again redid work it had done: for seven accepted runs it staged six merges and rebuilt Gold five times.
Evidence: The event log shows the stopped run merged twice although it was published, the next run staged ahead and then staged again, and the duplicates of six runs set aside twice.
Fix: A merge is published under the name of the feed files it holds, so a restart that finds that name goes straight to Gold and the ledger; runs are staged and quarantined in their turn, not ahead of it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2158 -> 1855 s, shuffle 7.18 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.38 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8381 -> 6995 s, shuffle 43.29 -> 35.91 GB, spill 4.72 -> 4.59 GB, read 21.91 -> 15.08 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 1019 -> 940 MB; with hot keys, at 1 GB of input CPU 2265 -> 1943 s, shuffle 7.89 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.41 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -49,19 +49,21 @@ class DailyJob:
             return []
         # A run that was stopped half-way may be in Silver already, so it is finished before any other is merged.
         begun = list(filter(self.lake.outcomes.has_rows_on, runs))
-        if len(begun) > 1:
+        merged = begun if begun and silver.is_latest_change(self.lake, self.lake.feed.edition(begun)) else []
+        in_doubt = [] if merged else begun
+        if len(in_doubt) > 1:
             # Only their days together show where Silver ended before them, and so which edge of Gold was cut off.
-            silver.require_whole(self.lake)
-            corrections.refresh_gold(self.lake, self._days_of(*begun))
+            corrections.refresh_gold(self.lake, self._days_of(*in_doubt))
         fresh, size = [run_date for run_date in runs if run_date not in begun], self.runs_per_merge
-        merges = [[run_date] for run_date in begun] + [fresh[at : at + size] for at in range(0, len(fresh), size)]
-        # Only publishing changes Silver, so each merge is staged while the one before it is being finished.
-        meanwhile = partial(self.quarantine, runs)
+        merges = [[run_date] for run_date in in_doubt] + [fresh[at : at + size] for at in range(0, len(fresh), size)]
+        # Work done ahead would have to be repeated after a stop, so a merge is finished before the next begins.
         for together in merges:
-            side_by_side(self.lake.spark, partial(self.stage, together), meanwhile)
-            silver.publish(self.lake)
-            meanwhile = partial(self.finish, together)
-        side_by_side(self.lake.spark, partial(self.report, runs), meanwhile)
+            if merged:
+                self.finish(merged)
+            side_by_side(self.lake.spark, partial(self.stage, together), partial(self.quarantine, together))
+            silver.publish(self.lake, self.lake.feed.edition(together))
+            merged = together
+        side_by_side(self.lake.spark, partial(self.report, runs), partial(self.finish, merged))
         return runs
 
     def screen(self) -> None:

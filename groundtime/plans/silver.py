@@ -90,9 +90,14 @@ def stage_dates(lake: Lake, rows: DataFrame, emptied: Sequence[date] = ()) -> No
     lake.pending_merge.replace(rows.hint("rebalance", "flight_date"), emptied)
 
 
-def publish(lake: Lake) -> None:
-    """Replace the dates of Silver that were written aside. Their files are moved, not written again."""
+def publish(lake: Lake, name: str | None = None) -> None:
+    """Replace the dates of Silver that were written aside. Their files are moved, not written again.
+
+    With a `name` for the change, a restarted job can ask `is_latest_change` whether it was made.
+    """
     spark, pending = lake.spark, lake.pending_merge
+    if name:
+        files.touch(spark, _marker(lake, f"NAMED_{name}"))
     files.touch(spark, _marker(lake, "PUBLISHING"))
     # Once files have begun to move, the dates hold new rows and must not be cleared again.
     if not files.exists(spark, _marker(lake, "CLEARED")):
@@ -102,6 +107,12 @@ def publish(lake: Lake) -> None:
     files.touch(spark, _marker(lake, "PUBLISHED"))
 
 
+def is_latest_change(lake: Lake, name: str) -> bool:
+    """Whether what was last written aside is published under this name. If that was cut short, it is completed."""
+    require_whole(lake)
+    return all(files.exists(lake.spark, _marker(lake, step)) for step in (f"NAMED_{name}", "PUBLISHED"))
+
+
 def _require_unique(repeated_keys: int) -> None:
     if repeated_keys:
         raise GateError(f"The merge would leave {repeated_keys} repeated keys in Silver")

@@ -1,5 +1,6 @@
 """Parquet tables addressed by path."""
 
+import hashlib
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
@@ -103,6 +104,11 @@ class DatedTable:
     def has_rows_on(self, day: date) -> bool:
         return files.holds_data(self.spark, self._folder(day))
 
+    def edition(self, dates: Iterable[date]) -> str:
+        """A name for the files of just these dates, which changes whenever one is written again. No data is read."""
+        paths = [f"{day}/{name}" for day in dates for name in files.child_names(self.spark, self._folder(day))]
+        return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
+
     def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> int:
         """Store `rows` in place of the whole table, and return how many they are. All of `dates` get a folder."""
         count, written_dates = self._write(rows, "static", self._cores())

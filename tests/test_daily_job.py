@@ -146,6 +146,64 @@ def test_a_job_that_dies_while_writing_ends_like_an_unbroken_one(spark, loaded,
     assert contents(restarted) == contents(unbroken)
 
 
+def stop_before_gold(lake, runs_per_merge=30):
+    def die(*_):
+        raise ConnectionError
+
+    stopping = Lake(lake.spark, lake.root)
+    stopping.gold.replace_dates = die
+    with pytest.raises(ConnectionError):
+        replace(job_for(stopping), runs_per_merge=runs_per_merge).run()
+
+
+def runs_given_to(step, monkeypatch):
+    """A list that gets every run with which this step of any job is called."""
+    given, original = [], getattr(DailyJob, step)
+
+    def noting(job, runs):
+        given.extend(runs)
+        original(job, runs)
+
+    monkeypatch.setattr(DailyJob, step, noting)
+    return given
+
+
+@pytest.mark.parametrize("runs_per_merge", [1, 2])
+def test_a_restart_merges_and_quarantines_no_run_twice(loaded, unbroken, tmp_path, monkeypatch, runs_per_merge):
+    lake = copy_of(loaded, tmp_path)
+    deliver(lake, FIRST + REFUSED + LAST)
+    staged, quarantined = runs_given_to("stage", monkeypatch), runs_given_to("quarantine", monkeypatch)
+    stop_before_gold(lake, runs_per_merge)
+
+    assert job_for(lake).run() == staged == quarantined == [january(8), january(10)]
+    assert contents(lake)[:3] == contents(unbroken)[:3]
+    assert values(lake.run_rejects.read()) == values(unbroken.run_rejects.read())
+    assert values(lake.report("row_drift").read()) == values(unbroken.report("row_drift").read())
+
+
+def test_a_stopped_run_whose_files_were_replaced_is_merged_again(spark, loaded, tmp_path):
+    lake = copy_of(loaded, tmp_path)
+    deliver(lake, run(8, elapsed=200))
+    stop_before_gold(lake)
+    # A second delivery that got no further than Bronze. It repeats a flight without a tail.
+    lake.feed.replace_dates(feed_frame(spark, run(8, elapsed=250, extra=[record(6, tail=None)] * 2)))
+
+    assert job_for(lake).run() == [january(8)]
+    flights = values(lake.silver.read_dates([january(6)]), "tail_number", "elapsed_time")
+    assert flights == [("N1", 250), ("N2", 120), ("UNKNOWN", 60)]
+    assert values(lake.run_rejects.read(), "tail_number") == [("UNKNOWN",)]
+    assert_gold_is_current(lake)
+
+
+def test_runs_that_were_staged_but_not_published_are_merged_on_restart(loaded, unbroken, tmp_path):
+    lake = copy_of(loaded, tmp_path)
+    deliver(lake, FIRST + LAST)
+    job_for(lake).stage([january(8), january(10)])
+
+    assert job_for(lake).run() == [january(8), january(10)]
+    assert contents(lake) == contents(unbroken)
+
+
 @pytest.mark.parametrize("dates_moved", [0, 2])
 def test_gold_is_not_built_from_a_half_published_merge(spark, loaded, tmp_path, monkeypatch, dates_moved):
     lake, moves = copy_of(loaded, tmp_path), [files.move_into] * dates_moved
