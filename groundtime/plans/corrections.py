@@ -30,10 +30,13 @@ def quarantine_batch(lake: Lake, feed: DataFrame, batch: str) -> None:
     log.info("Batch %s: %d rows set aside", batch, rejected_rows)
 
 
-def merge_batch(lake: Lake, feed: DataFrame, rule: merging.Rule = merging.Rule.FEED_WINS) -> Merged:
-    """Merge the usable rows of `feed` into stored Silver."""
+def merge_batch(
+    lake: Lake, feed: DataFrame, rule: merging.Rule = merging.Rule.FEED_WINS, dates: list[date] | None = None
+) -> Merged:
+    """Merge the usable rows of `feed` into stored Silver. A caller that knows all their `dates` saves a pass."""
     require_columns(feed.columns, BUSINESS_KEY, "The feed")
-    dates = calendar.flight_dates(mastering.usable(feed))
+    if dates is None:
+        dates = calendar.flight_dates(mastering.usable(feed))
     outcomes = silver.stage_merge(lake, feed, dates, rule)
     silver.publish(lake)
     log.info("Silver: %d dates rewritten", len(dates))

@@ -7,11 +7,14 @@ a watermark: a correction counts however late it arrives.
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from groundtime.functions import clock
 from groundtime.operators import csv_lines, feed_checks, mastering, merging
 from groundtime.operators.feed_checks import FeedPolicy
 from groundtime.plans import backfill, corrections, landing, silver
@@ -23,6 +26,34 @@ from groundtime.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 
+class _Contents(NamedTuple):
+    """A batch's dates with usable rows, whether any row is unusable, and its files in which no row has a whole key."""
+
+    dates: list[date]
+    any_unusable: bool
+    suspect_files: list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Contents":
+        """All from one pass, since Spark reads every column of a batch anew for each job on it."""
+        usable = mastering.key_fault(rows).isNull()
+        groups = (
+            rows.withColumns({"flight_date": clock.flight_date(), "_usable": usable})
+            .groupingSets([["_file"], ["flight_date"]], "_file", "flight_date")
+            .agg(
+                F.expr("bool_or(_usable) as any_usable"),
+                F.expr("bool_or(not _usable) as any_unusable"),
+                F.expr("bool_or(_usable and tail_number is not null) as any_whole_key"),
+            )
+            .collect()
+        )
+        return cls(
+            sorted(group.flight_date for group in groups if group.flight_date and group.any_usable),
+            any(group.any_unusable for group in groups),
+            [group["_file"] for group in groups if group["_file"] and not group.any_whole_key],
+        )
+
+
 @dataclass(frozen=True)
 class FeedStream:
     """The feed in `inbox`, read at most `files_per_batch` files at a time.
@@ -52,14 +83,18 @@ class FeedStream:
         """
 
         def apply(rows: DataFrame, batch: str) -> None:
-            refused = keyless_files(rows)
+            contents = _Contents.of(rows)
+            refused = keyless_files(rows.where(F.col("_file").isin(*contents.suspect_files)))
             for file, absent in refused.items():
                 log.warning("%s is set aside, as it lacks the columns %s", file, ", ".join(absent))
             is_refused = F.col("_file").isin(*refused)
             feed, keyless = (rows.where(test).drop("_file") for test in (~is_refused, is_refused))
             set_aside = mastering.set_aside(keyless, F.lit(mastering.MISSING_KEY_COLUMNS))
-            self.lake.batch_rejects(batch).replace(mastering.unusable(feed).unionByName(set_aside))
-            merged = corrections.merge_batch(self.lake, feed, merging.Rule.BEST_FEED_ROW_WINS)
+            unusable = mastering.unusable(feed.where(F.lit(contents.any_unusable)))
+            self.lake.batch_rejects(batch).replace(unusable.unionByName(set_aside))
+            # A date may occur only in a refused file, and must then be left alone.
+            dates = None if refused else contents.dates
+            merged = corrections.merge_batch(self.lake, feed, merging.Rule.BEST_FEED_ROW_WINS, dates)
             if refresh_gold:
                 corrections.refresh_gold(self.lake, merged.dates)
 

@@ -14,7 +14,16 @@ from groundtime.schema import FEED_SCHEMA, SOURCE_COLUMNS
 from groundtime.sources.inputs import read_input
 from groundtime.sources.lake import Lake
 from groundtime.streaming.feed import FeedStream
-from tests.support import arrow_table, assert_matches_sql, january, record, store_history, values, write_csv
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    data_files,
+    january,
+    record,
+    store_history,
+    values,
+    write_csv,
+)
 
 
 @pytest.fixture
@@ -99,6 +108,45 @@ def test_a_file_without_a_key_column_is_set_aside_and_a_new_history_replays_the_
         assert values(lake.other_rejects.read_batches(), "day", "reject_reason") == [(4, "MISSING_KEY_COLUMNS")]
 
 
+def merge_files(lake, inbox, **tables):
+    """Deliver the tables as one batch, and return how many of its rows were read to merge it."""
+    inbox.mkdir(exist_ok=True)
+    for name, table in tables.items():
+        pq.write_table(table, inbox / f"{name}.parquet")
+    job = FeedStream(lake, str(inbox)).merge()
+    job.awaitTermination()
+    return sum(progress.numInputRows for progress in job.recentProgress)
+
+
+def feed_file(*records):
+    return arrow_table([row | {"run_date": january(9)} for row in records], FEED_SCHEMA)
+
+
+def test_a_sound_batch_is_read_only_twice(lake, tmp_path):
+    store_history(lake, [record()])
+    feed = feed_file(record(elapsed=90), record(elapsed=90), record(day=4, tail=None))
+    assert merge_files(lake, tmp_path / "inbox", sound=feed) == 2 * len(feed)
+    assert values(lake.gold.read(), "flight_date", "availability") == [(january(3), 1350), (january(4), 1380)]
+    assert values(lake.batch_rejects("stream-0").read(), "reject_reason") == []
+
+
+def test_empty_unusable_and_keyless_files_leave_their_dates_alone(lake, tmp_path):
+    store_history(lake, [record(3), record(4)])
+    inbox, before = tmp_path / "inbox", [data_files(lake.silver), data_files(lake.gold)]
+    merge_files(lake, inbox, empty=feed_file())
+    # Made up for the test: a null key that comes twice, and a date that does not exist.
+    unusable = feed_file(record(3, airline=None), record(3, airline=None), record(32, airline=None))
+    merge_files(lake, inbox, unusable=unusable)
+    merge_files(lake, inbox, keyless=feed_file(record(4)).drop_columns("tail_number"))
+
+    assert [data_files(lake.silver), data_files(lake.gold)] == before
+    assert values(lake.other_rejects.read_batches(), "day", "reject_reason") == [
+        *[(3, mastering.BLANK_KEY)] * 2,
+        (4, mastering.MISSING_KEY_COLUMNS),
+        (32, mastering.NO_REAL_DATE),
+    ]
+
+
 def test_csv_files_are_merged_as_they_arrive_and_every_line_is_accounted_for(lake, tmp_path):
     store_history(lake, [record(delay=1)])
     inbox = tmp_path / "inbox"
